@@ -6,27 +6,31 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def row_text(*values: Column) -> Column:
-    """Write values as one text that no other values of the same types would give.
+def row_hash(*values: Column) -> Column:
+    """A repeatable MD5 of the values, as 32 lower-case hexadecimal digits.
 
-    Each value is preceded by its length, so null differs from empty text, and characters cannot
-    move between neighbours unnoticed.
+    What is hashed is a CSV line in which every value is quoted and a null is not. So null differs
+    from empty text, and characters cannot move between neighbouring values unnoticed.
     """
-    texts = [value.cast("string") for value in values]
-    return F.concat_ws(
-        "|", *(F.concat_ws(":", F.octet_length(text).cast("string"), text) for text in texts)
-    )
-
-
-def row_hash(*values: Column) -> Column:
-    """A repeatable MD5 of the values, as 32 lower-case hexadecimal digits."""
-    return F.md5(row_text(*values))
+    quote, doubled, nothing = F.lit('"'), F.lit('""'), F.lit("")
+    escaped = (F.replace(value.cast("string"), quote, doubled) for value in values)
+    fields = (F.coalesce(F.concat(quote, text, quote), nothing) for text in escaped)
+    return F.md5(F.concat_ws(",", *fields))
 
 
 def content_uuid(*values: Column) -> Column:
-    """A repeatable UUID of the values: version 8 of RFC 9562, cut from their SHA-256."""
-    digest = F.sha2(row_text(*values), 256)
-    return F.regexp_replace(digest, r"\A(.{8})(.{4}).(.{3}).(.{3})(.{12}).*", "$1-$2-8$3-8$4-$5")
+    """A repeatable UUID (version 8 of RFC 9562) that holds 120 hashed bits of the values.
+
+    The values are hashed as they are, under two seeds, which is far cheaper than writing them as
+    text. ``xxhash64`` skips nulls, so it is also told where they are.
+    """
+    nulls = F.array(*(value.isNull() for value in values))
+    halves = (F.xxhash64(F.lit(seed), nulls, *values).cast("string") for seed in (1, 2))
+    text = F.md5(F.concat_ws(",", *halves))
+    # From right to left: a dash, the variant digit, the version digit, and another dash.
+    for position, mark in ((21, "-"), (17, "-8"), (13, "-8"), (9, "-")):
+        text = F.overlay(text, F.lit(mark), position, len(mark) - 1)
+    return text
 
 
 def nulls_last(*names: str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from airstrata.functions.timestamps import HOUR, MINUTE, ceil_time
 from airstrata.marts import measures
-from airstrata.operators.history import next_start
+from airstrata.operators.history import is_open, next_start
 from airstrata.operators.joins import lookup
 from airstrata.operators.projection import union_all
 from airstrata.operators.timeline import Timeline
@@ -168,10 +168,10 @@ def low_visibility_spells(departures: DataFrame, history: DataFrame) -> DataFram
 
     foggy = versions_in_force(history).where(F.col("horiz_vision") < LOW_VISIBILITY_KM)
     runs = Timeline(["airport_rk"], "effective_from_dttm").merge_runs(
-        foggy.select("airport_rk", "effective_from_dttm", "effective_to_dttm", "is_current_flg"),
-        adjoin,
+        foggy.select("airport_rk", "effective_from_dttm", "effective_to_dttm"), adjoin
     )
-    end = F.when(~F.col("last.is_current_flg"), next_start(F.col("last.effective_to_dttm")))
+    valid_to = F.col("last.effective_to_dttm")
+    end = F.when(~is_open(valid_to), next_start(valid_to))
     spells = checkpoint(
         runs.select(
             F.col("airport_rk").alias("station"),

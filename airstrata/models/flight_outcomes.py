@@ -1,12 +1,13 @@
 """Predicting delays and cancellations from the schedule and the weather at departure.
 
-All three models are linear, with a ridge penalty. Their features are fixed functions of one row:
-codes are hashed rather than indexed, and nothing is scaled or imputed from data. So only the
-coefficients are learned, from flights before ``score_from``, and an unseen code is harmless.
+All three models are linear. Their features are fixed functions of one row, with codes hashed rather
+than indexed, so everything that is learned comes from flights before ``score_from``, and an unseen
+code is harmless. A lasso penalty keeps a feature out until the data clearly supports it.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -28,11 +29,9 @@ FLIGHT = ("carrier_code", "carrier_flight_num", "origin_airport_dk", "scheduled_
 CODES = ("carrier_code", "origin_airport_dk", "dest_airport_dk")
 CODE_SLOTS = 2**13
 
-# The penalties do not grow with the data: a code earns its own effect by having enough flights.
-# Measured features are enlarged, so that the same penalty holds them back less than the codes.
-LOGISTIC_PENALTY = 50.0
-LINEAR_PENALTY = 1000.0
-MEASURED_SCALE = 4.0
+# A feature gets a weight once its effect is about this many standard errors from none.
+EVIDENCE_NEEDED = 3.0
+PASSES = 20
 
 # A few absurd arrival times must not drag the fit: the time made up or lost is clipped for training.
 LONGEST_CREDIBLE_CHANGE_MINUTES = 240
@@ -68,11 +67,12 @@ def predict_arrival_delay(with_weather: DataFrame, score_from: date) -> DataFram
     limit = LONGEST_CREDIBLE_CHANGE_MINUTES
     change = _clip(F.col("arr_delay_min").cast("double") - delay, -limit, limit)
     past, future = _split(rows.withColumn("label", change), score_from)
-    if examples := past.count():
-        ridge = LinearRegression(regParam=LINEAR_PENALTY / examples, standardization=False, solver="l-bfgs")
-        future = ridge.fit(past).transform(future)
+    examples, mean, spread = _describe_labels(past)
+    if spread:
+        model = LinearRegression(solver="l-bfgs", **_lasso(examples, spread)).fit(past)
+        future = model.transform(future)
     else:
-        future = future.withColumn("prediction", F.lit(0.0))
+        future = future.withColumn("prediction", F.lit(mean))
     predicted = F.round(delay + F.col("prediction"), DIGITS).alias("predicted_arr_delay")
     return future.select(*FLIGHT, "dep_delay_min", "arr_delay_min", predicted)
 
@@ -80,14 +80,25 @@ def predict_arrival_delay(with_weather: DataFrame, score_from: date) -> DataFram
 def _with_chance(rows: DataFrame, outcome: str, score_from: date) -> DataFrame:
     labelled = _with_features(rows).withColumn("label", F.col(outcome).cast("double"))
     past, future = _split(labelled, score_from)
-    examples, positives = past.agg(F.count("*"), F.count_if(outcome)).first()
-    if positives in (0, examples):
-        return future.withColumn("chance", F.lit((positives + 1) / (examples + 2)))
-    model = LogisticRegression(regParam=LOGISTIC_PENALTY / examples, standardization=False).fit(past)
+    examples, mean, spread = _describe_labels(past)
+    if not spread:
+        return future.withColumn("chance", F.lit((mean * examples + 1) / (examples + 2)))
+    model = LogisticRegression(**_lasso(examples, spread)).fit(past)
     chance = vector_to_array(F.col("probability"))[1]
     return model.transform(future).withColumn("chance", F.round(chance, DIGITS))
 
 
+def _describe_labels(past: DataFrame) -> tuple[int, float, float]:
+    """The number of examples, and the mean and standard deviation of their labels."""
+    examples, mean, spread = past.agg(F.count("*"), F.avg("label"), F.stddev_pop("label")).first()
+    return examples, mean or 0.0, spread or 0.0
+
+
+def _lasso(examples: int, spread: float) -> dict[str, float]:
+    penalty = EVIDENCE_NEEDED * spread / math.sqrt(examples)
+    return {"elasticNetParam": 1.0, "regParam": penalty, "maxIter": PASSES}
+
+
 def _with_features(rows: DataFrame, **further: Column) -> DataFrame:
     vision, wind = _clip(F.col("horiz_vision"), 0, 16), _clip(F.col("wind_speed"), 0, 30)
     measured = {
@@ -104,12 +115,8 @@ def _with_features(rows: DataFrame, **further: Column) -> DataFrame:
         "thousand_miles": _clip(F.col("distance_miles"), 0, 5000) / 1000,
         **further,
     }
-    rows = rows.withColumns(
-        {
-            name: F.coalesce(value.cast("double"), F.lit(0.0)) * MEASURED_SCALE
-            for name, value in measured.items()
-        }
-    )
+    numbers = {name: value.cast("double") for name, value in measured.items()}
+    rows = rows.withColumns(numbers).fillna(0.0, subset=list(measured))
     hasher = FeatureHasher(inputCols=list(CODES), outputCol="codes", numFeatures=CODE_SLOTS)
     assembler = VectorAssembler(inputCols=[*measured, "codes"], outputCol="features")
     return assembler.transform(hasher.transform(rows))

@@ -51,6 +51,11 @@ def is_current(valid_to: Column) -> Column:
     return valid_to > wall_clock(CURRENT_AFTER)
 
 
+def is_open(valid_to: Column) -> Column:
+    """Whether no later version starts before the open end."""
+    return next_start(valid_to) >= wall_clock(OPEN_END)
+
+
 def next_start(valid_to: Column) -> Column:
     """The moment at which the following version starts, or the open end."""
     return shift(valid_to, 1, "MILLISECOND")

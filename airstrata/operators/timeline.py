@@ -70,16 +70,16 @@ class Timeline:
         asked = events.select(*moment).dropna().distinct()
         merged = union_all([states.select(*moment, state.alias("_state")), asked])
         is_question = F.col("_state").isNull()
+        so_far = self._within_day(is_question).rowsBetween(Window.unboundedPreceding, 0)
+        swept = self._with_day(merged).withColumn("_latest", F.last("_state", True).over(so_far))
 
-        closing = F.max_by("_state", F.when(~is_question, F.col(self.time)))
+        closing = F.max_by("_latest", self.time)
         earlier_days = self._across_days().rowsBetween(Window.unboundedPreceding, -1)
-        days = self._by_day(merged).agg(F.last(closing, True).over(earlier_days).alias("_opening"))
-
-        so_far = self._within_day(is_question).rowsBetween(Window.unboundedPreceding, 0)
+        days = swept.groupBy(*self._day_keys()).agg(
+            F.last(closing, True).over(earlier_days).alias("_opening")
+        )
         answers = (
-            self._with_day(merged)
-            .withColumn("_latest", F.last("_state", True).over(so_far))
-            .where(is_question)
+            swept.where(is_question)
             .join(days, self._day_keys(), "left")
             .select(*moment, F.coalesce("_latest", "_opening").alias("_state"))
         )

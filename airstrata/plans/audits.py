@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstrata import tables
+from airstrata.functions.clocks import clock_to_timestamp, is_valid_clock
+from airstrata.functions.timestamps import minutes_between
 from airstrata.operators.constraints import length_violations, unique_violations
 from airstrata.operators.history import next_start
 from airstrata.operators.projection import union_all
 from airstrata.plans import flights, weather
-from airstrata.settings import REPORTING_PERIOD, Period
+from airstrata.settings import HOME_AIRPORTS, REPORTING_PERIOD, Period
 
 
 def conflicting_flight_keys(staged: DataFrame) -> DataFrame:
@@ -26,7 +30,7 @@ def conflicting_flight_keys(staged: DataFrame) -> DataFrame:
 def overlong_flight_text(raw: DataFrame) -> DataFrame:
     """Raw flight values that are too long for a staged or fact column."""
     limits = tables.CANCELLED_FLIGHTS.max_lengths
-    return length_violations(raw, {flights.RAW_NAMES.get(name, name): limits[name] for name in limits})
+    return length_violations(raw, {flights.raw_name(name): limits[name] for name in limits})
 
 
 def overlong_weather_text(raw: DataFrame) -> DataFrame:
@@ -73,6 +77,30 @@ def reconcile_flight_layers(
     )
 
 
+def legacy_minute_differences(staged: DataFrame, origins: Sequence[str] = HOME_AIRPORTS) -> DataFrame:
+    """Per origin and fact clock, how many times ``legacy_minutes`` would store too early.
+
+    It sizes the differences to expect when the facts are compared with an old warehouse's.
+    """
+    exact, legacy = (
+        clock_to_timestamp(F.col("flight_date"), F.col("reading"), legacy_minutes)
+        for legacy_minutes in (False, True)
+    )
+    in_a_fact = ~F.col("cancelled_flag") | (F.col("clock") == "scheduled_dep_tm")
+    flight = ["origin_airport_dk", "cancelled_flag", "flight_date"]
+    return (
+        staged.where(F.col("origin_airport_dk").isin(list(origins)))
+        .unpivot(flight, list(tables.FLIGHT_CLOCKS), "clock", "reading")
+        .where(in_a_fact & is_valid_clock(F.col("reading")))
+        .groupBy("origin_airport_dk", "cancelled_flag", "clock")
+        .agg(
+            F.count("*").alias("times"),
+            F.count_if(legacy < exact).alias("early_times"),
+            F.sum(minutes_between(legacy, exact)).alias("minutes_lost"),
+        )
+    )
+
+
 def audit_airport_codes(staged: DataFrame, dictionary: DataFrame, readings: DataFrame) -> DataFrame:
     """Each code that flights use: ``missing``, ``ambiguous``, ``no_weather`` or ``ok``."""
     ends = F.posexplode(F.array("origin_airport_dk", "dest_airport_dk"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,10 @@ FRACTIONAL = ("distance_miles", *tables.FLIGHT_DELAYS)
 NATURAL_KEY = ("carrier_flight_num", "flight_date", "scheduled_dep_tm", "origin_airport_dk")
 
 
+def raw_name(staged_name: str) -> str:
+    return RAW_NAMES.get(staged_name, staged_name)
+
+
 def scheduled_departure() -> Column:
     """A staged flight's scheduled departure as wall-clock time; null if its clock is invalid."""
     return clock_to_timestamp(F.col("flight_date"), F.col("scheduled_dep_tm"))
@@ -43,28 +48,11 @@ def inspect_flights(raw: DataFrame, period: Period = REPORTING_PERIOD) -> DataFr
     """Add to raw flights what staging makes of them.
 
     ``is_dropped`` marks rows without a date or outside the period. For the others, ``reason`` is
-    the first rule that rejects the row, or null. ``flight_date`` and ``clocks`` hold parsed values.
+    the first rule that rejects the row, or null. ``flight_date`` and ``parsed_<clock>`` hold values.
     """
-    clocks = (parse_integer(F.col(name)).alias(name) for name in tables.FLIGHT_CLOCKS)
-    parsed = evaluate_once(
-        raw,
-        {"flight_date": parse_month_first_date(F.col("flight_dt")), "clocks": F.struct(*clocks)},
-    )
+    judged = evaluate_once(evaluate_once(raw, _parsed_values()), {"reason": _rejection_reason()})
     outside = ~F.col("flight_date").between(period.first, period.last)
-    bad_clock = any_of(
-        is_unreadable(F.col(name), F.col("clocks")[name]) for name in tables.FLIGHT_CLOCKS
-    )
-    bad_number = any_of(exceeds_int(F.col(RAW_NAMES.get(name, name))) for name in FRACTIONAL)
-    limits = {RAW_NAMES.get(name, name): size for name, size in tables.FLIGHT_TEXT_LIMITS.items()}
-    reason = (
-        F.when(F.col("flight_date").isNull(), "bad_date")
-        .when(bad_clock, "bad_clock")
-        .when(bad_number, "bad_number")
-        .when(any_too_long(limits), "too_long")
-    )
-    return parsed.withColumns(
-        {"is_dropped": F.coalesce(outside, F.col("flight_dt").isNull()), "reason": reason}
-    )
+    return judged.withColumn("is_dropped", F.coalesce(outside, F.col("flight_dt").isNull()))
 
 
 def screen_flights(
@@ -78,24 +66,20 @@ def screen_flights(
     Converted rows have the staged values, not yet rounded, and the raw columns named in ``keep``.
     A row is also rejected, as ``incomplete``, if a staged value named in ``required`` is null.
     """
-    values = {name: F.col(RAW_NAMES.get(name, name)) for name in tables.FLIGHT_VALUES}
-    values |= {name: F.col("clocks")[name] for name in tables.FLIGHT_CLOCKS}
-    values["cancelled_flag"] = flag_to_boolean(F.col("cancelled_flg"))
-    incomplete = F.when(any_of(values[name].isNull() for name in required), "incomplete")
-    rows = inspect_flights(raw, period).where(~F.col("is_dropped"))
-    rows = rows.withColumn("reason", F.coalesce("reason", incomplete))
-    is_accepted = F.col("reason").isNull()
+    values = _staged_values()
+    rows = inspect_flights(raw, period).where("NOT is_dropped")
+    if required:
+        incomplete = F.when(any_of(values[name].isNull() for name in required), "incomplete")
+        rows = rows.withColumn("reason", F.coalesce("reason", incomplete))
     return Screened(
-        rows.where(is_accepted).select(*(values[name].alias(name) for name in values), *keep),
-        rows.where(~is_accepted).select("reason", "flight_date", *raw.columns),
+        rows.where("reason IS NULL").select(*values.values(), *keep),
+        rows.where("reason IS NOT NULL").select("reason", "flight_date", *raw.columns),
     )
 
 
 def with_flight_id(converted: DataFrame) -> DataFrame:
     """Add an id derived from the unrounded values, so a repeat has the id of its original."""
-    # Adding zero turns -0.0 into 0.0, which is equal to it but is written differently.
-    values = (F.col(name) + 0.0 if name in FRACTIONAL else F.col(name) for name in tables.FLIGHT_VALUES)
-    return converted.select(content_uuid(*values).alias("flight_id"), "*")
+    return converted.select(_flight_id(), "*")
 
 
 def rounded(converted: DataFrame) -> DataFrame:
@@ -126,3 +110,40 @@ def reload_month(warehouse: Warehouse, year: int, month: int, load: Load | None
     quarantine = quarantine_table(tables.STAGED_FLIGHTS, rejected)
     warehouse.replace_months(quarantine, rejected, [*period.months(), UNDATED], load)
     warehouse.replace_months(tables.STAGED_FLIGHTS, staged, period.months(), load)
+
+
+# These expressions take hundreds of calls into the JVM to build, and streams need them every batch.
+
+
+@cache
+def _parsed_values() -> dict[str, Column]:
+    clocks = {f"parsed_{name}": parse_integer(F.col(name)) for name in tables.FLIGHT_CLOCKS}
+    return {"flight_date": parse_month_first_date(F.col("flight_dt")), **clocks}
+
+
+@cache
+def _rejection_reason() -> Column:
+    bad_clock = any_of(
+        is_unreadable(F.col(name), F.col(f"parsed_{name}")) for name in tables.FLIGHT_CLOCKS
+    )
+    bad_number = any_of(exceeds_int(F.col(raw_name(name))) for name in FRACTIONAL)
+    limits = {raw_name(name): limit for name, limit in tables.FLIGHT_TEXT_LIMITS.items()}
+    return (
+        F.when(F.col("flight_date").isNull(), "bad_date")
+        .when(bad_clock, "bad_clock")
+        .when(bad_number, "bad_number")
+        .when(any_too_long(limits), "too_long")
+    )
+
+
+@cache
+def _staged_values() -> dict[str, Column]:
+    values = {name: F.col(raw_name(name)) for name in tables.FLIGHT_VALUES}
+    values |= {name: F.col(f"parsed_{name}") for name in tables.FLIGHT_CLOCKS}
+    values["cancelled_flag"] = flag_to_boolean(F.col("cancelled_flg"))
+    return {name: value.alias(name) for name, value in values.items()}
+
+
+@cache
+def _flight_id() -> Column:
+    return content_uuid(*map(F.col, tables.FLIGHT_VALUES)).alias("flight_id")

@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from airstrata.session import in_background
 from airstrata.warehouse import Load, Table, Warehouse
 
 
@@ -20,13 +21,17 @@ class RowsRejected(ValueError):
     """A strict run met rows that it could not accept."""
 
 
+def quarantine_name(table: Table) -> str:
+    return f"{table}_rejected"
+
+
 def quarantine_table(table: Table, rejected: DataFrame) -> Table:
     """The quarantine of a table; stored by month as well if its rows carry the table's date."""
     columns = dict(rejected.dtypes)
     dated_by = table.partitioned_by_month_of
     is_dated = dated_by is not None and columns.get(dated_by) == table.columns[dated_by]
     return Table(
-        f"{table}_rejected", columns, partitioned_by_month_of=dated_by if is_dated else None
+        quarantine_name(table), columns, partitioned_by_month_of=dated_by if is_dated else None
     )
 
 
@@ -39,9 +44,16 @@ def add_to_quarantine(
 def refresh(
     warehouse: Warehouse, table: Table, rows: Screened, strict: bool, load: Load | None
 ) -> None:
-    """Replace a table and its quarantine. If ``strict``, one rejected row keeps the old table."""
+    """Replace a table and its quarantine. If ``strict``, one rejected row keeps the old table.
+
+    The two are written side by side, but the table is published only after its quarantine.
+    """
     quarantine = quarantine_table(table, rows.rejected)
-    warehouse.replace(quarantine, rows.rejected, load)
-    if strict and (count := warehouse.read(quarantine).count()):
-        raise RowsRejected(f"{table} was not changed: {count} rows are in {quarantine}")
-    warehouse.replace(table, rows.accepted, load)
+
+    def set_aside() -> None:
+        warehouse.replace(quarantine, rows.rejected, load)
+        if strict and (count := warehouse.read(quarantine).count()):
+            raise RowsRejected(f"{table} was not changed: {count} rows are in {quarantine}")
+
+    with in_background(warehouse.spark, set_aside) as quarantining:
+        warehouse.replace(table, rows.accepted, load, precondition=quarantining.result)

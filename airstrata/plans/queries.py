@@ -27,7 +27,7 @@ from airstrata.plans import (
     raw,
     weather,
 )
-from airstrata.plans.quarantine import quarantine_table
+from airstrata.plans.quarantine import quarantine_name, quarantine_table
 from airstrata.session import run_together
 from airstrata.settings import REPORTING_PERIOD
 from airstrata.sources.jdbc import Database
@@ -82,6 +82,14 @@ def flight_file_report(spark: SparkSession, folder: str) -> DataFrame:
     return raw.store_report(extract.new_warehouse(), tables.RAW_FLIGHTS, report)
 
 
+def weather_file_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each station file loads, or is rejected for a bad line in its folder."""
+    extract = Extract(spark, folder)
+    records = tables.WEATHER_FORMAT.parse(mark_headers(extract.archive("weather_lines")))
+    report = raw.file_report(records, by_folder=True)
+    return raw.store_report(extract.new_warehouse(), tables.RAW_WEATHER, report)
+
+
 # Staged and modelled layers
 
 
@@ -126,7 +134,12 @@ def airport_dictionary(spark: SparkSession, folder: str) -> DataFrame:
 
 def weather_history(spark: SparkSession, folder: str) -> DataFrame:
     """The type-2 history: which reading was in force at each station, and when."""
-    return weather.for_clients(_stored_history(spark, folder))
+    return weather.for_clients(_warehouse_with_history(spark, folder).read(tables.WEATHER_HISTORY))
+
+
+def rejected_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine of the weather history: staged readings that are no version, and why."""
+    return _warehouse_with_history(spark, folder).read(quarantine_name(tables.WEATHER_HISTORY))
 
 
 def completed_flights(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,6 +163,18 @@ def cancelled_flights(spark: SparkSession, folder: str) -> DataFrame:
     return _fact_values(warehouse, tables.CANCELLED_FLIGHTS)
 
 
+def rejected_departures(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantines of both facts: staged flights from the home airports that are in neither."""
+    warehouse = _warehouse_ready_for_facts(Extract(spark, folder))
+    refreshes = (facts.refresh_completed_flights, facts.refresh_cancelled_flights)
+    run_together(spark, *(partial(refresh, warehouse) for refresh in refreshes))
+    columns = ["reason", "cancelled_flag", "carrier_code", *flights.NATURAL_KEY, "candidates"]
+    return union_all(
+        warehouse.read(quarantine_name(table)).select(*columns)
+        for table in (tables.COMPLETED_FLIGHTS, tables.CANCELLED_FLIGHTS)
+    )
+
+
 def publish_to_database(
     spark: SparkSession, folder: str, url: str | None = None, name: str = "completed_flights"
 ) -> DataFrame:
@@ -271,7 +296,13 @@ def audit_airport_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_weather_history(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each station's stored history is sound."""
-    return audits.audit_weather_history(_stored_history(spark, folder))
+    history = _warehouse_with_history(spark, folder).read(tables.WEATHER_HISTORY)
+    return audits.audit_weather_history(history)
+
+
+def legacy_minute_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How many times in the facts differ under the old handling of minutes 1 to 9."""
+    return audits.legacy_minute_differences(Extract(spark, folder).staged_flights())
 
 
 # Enrichment
@@ -386,11 +417,11 @@ def _fact_values(warehouse: Warehouse, table: Table) -> DataFrame:
     return warehouse.read(table).select(*facts.fact_values(table))
 
 
-def _stored_history(spark: SparkSession, folder: str) -> DataFrame:
+def _warehouse_with_history(spark: SparkSession, folder: str) -> Warehouse:
     warehouse = Extract(spark, folder).new_warehouse(tables.RAW_WEATHER)
     weather.refresh_staged_weather(warehouse)
     weather.refresh_history(warehouse)
-    return warehouse.read(tables.WEATHER_HISTORY)
+    return warehouse
 
 
 def _embedded_database_url(extract: Extract) -> str:

@@ -18,7 +18,7 @@ from airstrata.operators.joins import lookup
 from airstrata.sources.delimited import DelimitedFormat
 from airstrata.sources.folders import Folder
 from airstrata.sources.lines import in_scan_order, number_lines, scan_lines
-from airstrata.sources.scratch import Scratch
+from airstrata.sources.scratch import Scratch, checkpoint
 from airstrata.warehouse import Load, Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -62,7 +62,7 @@ def load_flight_months(
     Missing and malformed files are skipped, unless ``strict``. The run fails if no file loads.
     """
     with Scratch(warehouse.spark) as scratch:
-        records = read_records(location, tables.FLIGHT_FORMAT, month_endings(months), scratch)
+        records = read_records(location, tables.FLIGHT_FORMAT, scratch, month_endings(months))
         report = flight_file_report(records, months)
         _replace(warehouse, tables.RAW_FLIGHTS, records, report, strict, load, may_start_empty=False)
 
@@ -72,7 +72,7 @@ def load_airports(
 ) -> None:
     """Replace ``ods.airports_data`` by one airport file, or by all those below a folder."""
     with Scratch(warehouse.spark) as scratch:
-        records = read_records(location, tables.AIRPORT_FORMAT, [EXTENSION], scratch)
+        records = read_records(location, tables.AIRPORT_FORMAT, scratch)
         _replace(warehouse, tables.RAW_AIRPORTS, records, file_report(records), strict, load)
 
 
@@ -113,7 +113,7 @@ def month_endings(months: Sequence[str]) -> list[str]:
 
 
 def read_records(
-    location: str, file_format: DelimitedFormat, endings: Sequence[str], scratch: Scratch
+    location: str, file_format: DelimitedFormat, scratch: Scratch, endings: Sequence[str] = ()
 ) -> DataFrame:
     """One row per line: ``file_name``, ``line_no``, ``is_header``, ``is_bad`` and the fields."""
     source = Folder(scratch.spark, location)
@@ -152,7 +152,7 @@ def file_report(records: DataFrame, by_folder: bool = False) -> DataFrame:
 
 def flight_file_report(records: DataFrame, months: Sequence[str]) -> DataFrame:
     """The report of monthly files, in which a month that a prefix lacks shows as ``missing``."""
-    found = file_report(records)
+    found = checkpoint(file_report(records))
     prefix = F.regexp_replace("file_name", rf"-[0-9]+-[0-9]+\{EXTENSION}\z", "")
     names = F.array(*(F.concat(prefix, F.lit(ending)) for ending in month_endings(months)))
     expected = found.select(F.explode(names).alias("file_name")).distinct()
@@ -191,11 +191,11 @@ def log_problems(table: Table, report: DataFrame) -> None:
 
 
 def _station() -> Column:
-    return F.regexp_extract("file_name", rf"([^/]*)\{EXTENSION}\z", 1)
+    return F.regexp_replace(F.substring_index("file_name", "/", -1), rf"\{EXTENSION}\z", "")
 
 
 def _read_weather_records(location: str, scratch: Scratch) -> DataFrame:
-    records = read_records(location, tables.WEATHER_FORMAT, [EXTENSION], scratch)
+    records = read_records(location, tables.WEATHER_FORMAT, scratch)
     return records.withColumn("station", _station())
 
 

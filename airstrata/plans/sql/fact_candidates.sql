@@ -6,7 +6,8 @@ WITH clocked AS (
             [scheduled_dep_tm],
             [scheduled_dep_tm, actual_dep_tm, wheels_off_tm, wheels_on_tm]
         ) AS clocks
-    FROM stage_flights AS flights LEFT JOIN stage_airports ON iata_code = origin_airport_dk
+    FROM (SELECT *, row_number() OVER () AS staged_row FROM stage_flights) AS flights
+    LEFT JOIN stage_airports ON iata_code = origin_airport_dk
     WHERE origin_airport_dk IN ('JAC', 'LAR', 'GCC', 'RIW')
 ), timed AS (
     SELECT *,

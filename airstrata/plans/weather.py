@@ -12,7 +12,7 @@ from airstrata.functions.keys import row_hash
 from airstrata.functions.parsing import is_unreadable, parse_day_first_timestamp, parse_integer
 from airstrata.functions.timestamps import microsecond_text
 from airstrata.functions.values import any_too_long, coerce
-from airstrata.operators.history import is_current, next_start, with_validity
+from airstrata.operators.history import is_current, is_open, next_start, with_validity
 from airstrata.operators.joins import lookup
 from airstrata.operators.projection import evaluate_once
 from airstrata.operators.timeline import Timeline
@@ -142,8 +142,9 @@ def history_changes(history: DataFrame, readings: DataFrame) -> DataFrame:
         ),
         *(F.col(source).alias(name) for name, source in former.items()),
     )
+    old_end = F.col("old_effective_to_dttm")
     reopened = lookup(stored, earliest, ["station"], "inner").where(
-        next_start(F.col("old_effective_to_dttm")) >= F.col("earliest_new")
+        is_open(old_end) | (next_start(old_end) >= F.col("earliest_new"))
     )
     merged = (
         reopened.unionByName(readings, allowMissingColumns=True)
@@ -151,7 +152,7 @@ def history_changes(history: DataFrame, readings: DataFrame) -> DataFrame:
         .agg(*(F.max(name).alias(name) for name in former))
     )
     versions = to_versions(merged, keep=list(former))
-    return versions.where(~F.col("effective_to_dttm").eqNullSafe(F.col("old_effective_to_dttm")))
+    return versions.where(~F.col("effective_to_dttm").eqNullSafe(old_end))
 
 
 def merge_readings(warehouse: Warehouse, raw: DataFrame, load: Load, scratch: Scratch) -> DataFrame:

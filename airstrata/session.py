@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,6 +17,7 @@ TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -32,8 +34,15 @@ def create_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def in_background(spark: SparkSession, job: Callable[[], Result]) -> Iterator[Future[Result]]:
+    """Run a job beside the enclosed block, which does not end before the job has."""
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        yield pool.submit(inheritable_thread_target(spark)(job))
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Submit independent jobs at once. All of them finish before the first error is raised."""
-    with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    with ExitStack() as started:
+        running = [started.enter_context(in_background(spark, job)) for job in jobs]
     return [job.result() for job in running]

@@ -15,20 +15,23 @@ from pyspark.sql import functions as F
 
 from airstrata.operators.joins import lookup
 from airstrata.sources.folders import Folder
+from airstrata.sources.scratch import checkpoint
 
 PIECE_OF_FILE = r"file_name=([^/]*)/part-[^/]*\z"
 
 
-def scan_lines(source: Folder, endings: Sequence[str], streaming: bool = False) -> DataFrame:
-    """Read ``line_text`` from the files below ``source`` whose names have one of the endings.
+def scan_lines(source: Folder, endings: Sequence[str] = (), streaming: bool = False) -> DataFrame:
+    """Read ``line_text`` from all files below ``source``, or only from those with given endings.
 
-    ``path`` and ``block`` say which split of which file a line is from. Other files are not opened.
+    ``path`` and ``block`` say which split of which file a line is from.
     """
     reader = source.spark.readStream if streaming else source.spark.read
     text = reader.text(source.uri, lineSep="\n", recursiveFileLookup=True)
-    wanted = rf"(?:{'|'.join(map(re.escape, endings))})(?:/part-[^/]*)?\z"
+    if endings:
+        wanted = rf"(?:{'|'.join(map(re.escape, endings))})(?:/part-[^/]*)?\z"
+        text = text.where(F.col("_metadata.file_path").rlike(wanted))
     line = F.col("value")
-    return text.where(F.col("_metadata.file_path").rlike(wanted)).select(
+    return text.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.when(line.endswith("\r"), F.left(line, F.length(line) - 1))
@@ -49,7 +52,7 @@ def number_lines(stored: DataFrame, source: Folder) -> DataFrame:
     """
     in_file_order = Window.partitionBy("file_name").orderBy("path", "block")
     lines_before = F.sum("lines").over(in_file_order) - F.col("lines")
-    splits = (
+    splits = checkpoint(
         stored.groupBy("path", "block")
         .agg(F.min("position").alias("first"), F.count("*").alias("lines"))
         .withColumn("file_name", _file_name(F.col("path"), source))

@@ -146,9 +146,18 @@ class Warehouse:
         self._audit(table, self._scan(table, table.schema, folders))
         self._publish(table, self._version(table).followed_by(table, folders, Load()))
 
-    def replace(self, table: Table, rows: DataFrame, load: Load | None = None) -> None:
-        """Replace the table's schema and contents together."""
-        self._write(table, rows, load, replaced_months=None)
+    def replace(
+        self,
+        table: Table,
+        rows: DataFrame,
+        load: Load | None = None,
+        precondition: Callable[[], None] | None = None,
+    ) -> None:
+        """Replace the table's schema and contents together.
+
+        ``precondition`` is called last before publishing, and can refuse the write by raising.
+        """
+        self._write(table, rows, load, replaced_months=None, precondition=precondition)
 
     def replace_months(
         self, table: Table, rows: DataFrame, months: Collection[str], load: Load | None = None
@@ -182,6 +191,7 @@ class Warehouse:
         load: Load | None,
         replaced_months: Collection[str] | None,
         allowed_months: Collection[str] | None = None,
+        precondition: Callable[[], None] | None = None,
     ) -> None:
         load = load or Load()
         base = self._version(table)
@@ -205,6 +215,8 @@ class Warehouse:
             self._audit(table, self._scan(table, table.schema, kept | written, months))
             if self._before_publish:
                 self._before_publish(table, self._scan(table, table.schema, written))
+            if precondition:
+                precondition()
         except Exception:
             draft.remove()
             raise
