@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.operators.joins import lookup
@@ -63,13 +63,14 @@ def _spikes(values: DataFrame, series: DataFrame) -> DataFrame:
     ordinary = F.coalesce(*(F.when(F.col("measure") == m, s) for m, s in ORDINARY_STEPS.items()))
     tolerance = SPIKE_STEPS * F.greatest("large_step", ordinary)
 
-    def around(side: str) -> list:
-        """The neighbours' values; at either end of a series the median stands in."""
-        return [F.coalesce(f"{neighbour}.{side}", "median") for neighbour in ("previous", "next")]
+    # At either end of a series, the one neighbour mirrored at the median stands in for the other.
+    lowest, highest = F.least("previous.low", "next.low"), F.greatest("previous.high", "next.high")
+    at_an_end = F.col("previous").isNull() | F.col("next").isNull()
+    floor = F.least(lowest, F.when(at_an_end, 2 * F.col("median") - highest))
+    ceiling = F.greatest(highest, F.when(at_an_end, 2 * F.col("median") - lowest))
 
-    def severity(low: str, high: str):
-        below, above = F.least(*around("low")) - F.col(low), F.col(high) - F.greatest(*around("high"))
-        return F.greatest(below, above) / tolerance
+    def severity(low: str, high: str) -> Column:
+        return F.greatest(floor - F.col(low), F.col(high) - ceiling) / tolerance
 
     suspect = lookup(series, normal.drop("size"), INSTRUMENT, "inner").where(severity("low", "high") >= 1)
     return (

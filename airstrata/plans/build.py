@@ -7,11 +7,11 @@ records the build's number in the same commit. So the stored state alone says wh
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date, datetime, timezone
 from functools import partial
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -89,11 +89,6 @@ class BuildFailed(RuntimeError):
         self.stopped = stopped
 
 
-class _Outcome(NamedTuple):
-    table: Table
-    error: Exception | None
-
-
 def build_warehouse(warehouse: Warehouse, settings: BuildSettings) -> list[Table]:
     """Load the given sources and rebuild all that depends on them. Returns the tables written."""
     warehouse.create_layers()
@@ -112,32 +107,25 @@ def resume_build(warehouse: Warehouse) -> list[Table]:
     load = Load("build", record["number"], settings.run_time)
     loaders = _loaders(settings)
     jobs = loaders | _refreshers(settings)
+    due = [t for t in _affected(warehouse, loaders) if not warehouse.has_applied(t, load)]
+    errors: dict[Table, Exception] = {}
+    stopped: list[Table] = []
 
-    def attempt(table: Table) -> _Outcome:
+    def attempt(table: Table) -> None:
         try:
             jobs[table](warehouse, load=load)
         except Exception as error:
             log.exception("%s failed", table)
-            return _Outcome(table, error)
-        return _Outcome(table, None)
+            errors[table] = error
 
-    in_scope = set(loaders)
-    written: list[Table] = []
-    stopped: list[Table] = []
-    errors: dict[Table, Exception] = {}
     for phase in PHASES:
-        in_scope |= {table for table, inputs in phase.items() if in_scope.intersection(inputs)}
-        due = [t for t in phase if t in in_scope and not warehouse.has_applied(t, load)]
-        stopped += [table for table in due if {*errors, *stopped}.intersection(phase[table])]
-        attempts = [partial(attempt, table) for table in due if table not in stopped]
-        for table, error in run_together(warehouse.spark, *attempts):
-            if error is None:
-                written.append(table)
-            else:
-                errors[table] = error
+        broken = {*errors, *stopped}
+        stopped += [table for table in due if broken.intersection(phase.get(table, ()))]
+        ready = [table for table in due if table in phase and table not in stopped]
+        run_together(warehouse.spark, *(partial(attempt, table) for table in ready))
     if errors:
         raise BuildFailed(errors, stopped) from next(iter(errors.values()))
-    return written
+    return due
 
 
 def summarize_tables(warehouse: Warehouse, stored: Sequence[Table] = ALL_TABLES) -> DataFrame:
@@ -176,6 +164,21 @@ def _journal(warehouse: Warehouse) -> Journal:
     return Journal(warehouse.spark, f"{warehouse.root.uri}/builds")
 
 
+def _affected(warehouse: Warehouse, loaded: Collection[Table]) -> list[Table]:
+    """The loaded tables and those that read them, as far as their other inputs exist."""
+    affected = list(loaded)
+    for phase in PHASES:
+        for table, inputs in phase.items():
+            others = [source for source in inputs if source not in affected]
+            if len(others) == len(inputs):
+                continue
+            if missing := [source.name for source in others if not warehouse.exists(source)]:
+                log.warning("%s cannot be built until %s exists", table, ", ".join(missing))
+            else:
+                affected.append(table)
+    return affected
+
+
 def _loaders(settings: BuildSettings) -> dict[Table, Callable[..., None]]:
     load_flights = partial(raw.load_flight_months, months=settings.period.months())
     sources = {
