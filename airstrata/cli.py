@@ -46,7 +46,9 @@ def _build(warehouse: Warehouse, options: argparse.Namespace) -> None:
         legacy_minutes=options.legacy_minutes,
         strict=options.strict,
     )
-    build.summarize_tables(warehouse, build.build_warehouse(warehouse, settings)).show(truncate=False)
+    build.summarize_tables(
+        warehouse, build.build_warehouse(warehouse, settings)
+    ).show(truncate=False)
 
 
 def _resume(warehouse: Warehouse, _: argparse.Namespace) -> None:
@@ -98,7 +100,9 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     def add_scope(subparser: argparse.ArgumentParser) -> None:
-        subparser.add_argument("--first-day", type=date.fromisoformat, default=REPORTING_PERIOD.first)
+        subparser.add_argument(
+            "--first-day", type=date.fromisoformat, default=REPORTING_PERIOD.first
+        )
         subparser.add_argument("--last-day", type=date.fromisoformat, default=REPORTING_PERIOD.last)
         subparser.add_argument("--origins", nargs="+", default=HOME_AIRPORTS, metavar="IATA")
 

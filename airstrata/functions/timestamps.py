@@ -51,7 +51,8 @@ def to_instant(time: Column, zone: str = "UTC") -> Column:
 
     A time that is skipped when the clocks go forward keeps the offset from before the change.
     """
-    return F.timestamp_seconds(epoch_seconds(F.convert_timezone(F.lit(zone), F.lit("UTC"), time)))
+    in_utc = time if zone == "UTC" else F.convert_timezone(F.lit(zone), F.lit("UTC"), time)
+    return F.timestamp_seconds(epoch_seconds(in_utc))
 
 
 def to_utc_wall_clock(instant: Column) -> Column:

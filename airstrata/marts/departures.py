@@ -23,7 +23,13 @@ GOOD_VISIBILITY_KM = 8
 STRONG_WIND_METRES_PER_SECOND = 10
 NO_PHENOMENON = "no rain"
 
-WEATHER_AT_DEPARTURE = ("air_temperature", "humidity", "wind_speed", "description_rain", "horiz_vision")
+WEATHER_AT_DEPARTURE = (
+    "air_temperature",
+    "humidity",
+    "wind_speed",
+    "description_rain",
+    "horiz_vision",
+)
 NUMERIC_WEATHER = ("air_temperature", "humidity", "wind_speed", "horiz_vision")
 AT_STATION = Timeline(["station"], "scheduled_dep")
 
@@ -75,7 +81,9 @@ def delay_by_weather(with_weather: DataFrame) -> DataFrame:
     return (
         with_weather.dropna(subset=["origin_airport_dk"])
         .groupBy("origin_airport_dk", *bands)
-        .agg(measures.flights(), measures.cancelled(), measures.delayed(), measures.mean_dep_delay())
+        .agg(
+            measures.flights(), measures.cancelled(), measures.delayed(), measures.mean_dep_delay()
+        )
     )
 
 
@@ -123,7 +131,9 @@ def weather_delay_correlation(with_weather: DataFrame) -> DataFrame:
     )
 
 
-def weather_before_departure(departures: DataFrame, history: DataFrame, hours: int = 3) -> DataFrame:
+def weather_before_departure(
+    departures: DataFrame, history: DataFrame, hours: int = 3
+) -> DataFrame:
     """The readings of the hours that lead up to each scheduled departure time at each station.
 
     Departures fall on whole minutes, so readings can be totalled per minute, rounded up, and a

@@ -128,4 +128,6 @@ def identity_groups(raw_airports: DataFrame) -> DataFrame:
 
 
 def _flown_between_airports(staged: DataFrame) -> DataFrame:
-    return staged.where(measures.is_flown() & (F.col("origin_airport_dk") != F.col("dest_airport_dk")))
+    return staged.where(
+        measures.is_flown() & (F.col("origin_airport_dk") != F.col("dest_airport_dk"))
+    )

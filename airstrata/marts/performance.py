@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from airstrata import tables
 from airstrata.functions.clocks import is_valid_clock, next_time_showing
-from airstrata.functions.timestamps import HOUR, minutes_between, month_start, shift, to_utc_wall_clock
+from airstrata.functions.timestamps import (
+    HOUR,
+    minutes_between,
+    month_start,
+    shift,
+    to_utc_wall_clock,
+)
 from airstrata.marts import measures
 from airstrata.operators.projection import union_all
 from airstrata.operators.ranking import exact_percentiles, top_ranked

@@ -36,7 +36,9 @@ def marts(
 ) -> dict[str, Mart]:
     """All marts by name, each listed after the marts that it reads."""
 
-    def departure_weather(staged: DataFrame, dictionary: DataFrame, history: DataFrame) -> DataFrame:
+    def departure_weather(
+        staged: DataFrame, dictionary: DataFrame, history: DataFrame
+    ) -> DataFrame:
         at_stations = departures.departures_at_stations(staged, dictionary)
         return departures.departure_weather(at_stations, history)
 
@@ -51,10 +53,14 @@ def marts(
         "delay_by_weather": Mart(departures.delay_by_weather, with_weather),
         "cancellations_by_weather": Mart(departures.cancellations_by_weather, with_weather),
         "weather_delay_correlation": Mart(departures.weather_delay_correlation, with_weather),
-        "weather_before_departure": Mart(departures.weather_before_departure, with_weather + history),
+        "weather_before_departure": Mart(
+            departures.weather_before_departure, with_weather + history
+        ),
         "low_visibility_spells": Mart(departures.low_visibility_spells, with_weather + history),
         "compact_weather_history": Mart(stations.compact_history, history),
-        "hourly_weather_snapshots": Mart(partial(stations.hourly_snapshots, period=period), history),
+        "hourly_weather_snapshots": Mart(
+            partial(stations.hourly_snapshots, period=period), history
+        ),
         "daily_weather_summary": Mart(partial(stations.daily_summary, period=period), history),
         "weather_reporting_gaps": Mart(stations.reporting_gaps, [STAGED_WEATHER]),
         "nearest_weather_station": Mart(stations.nearest_stations, [RAW_AIRPORTS, RAW_WEATHER]),

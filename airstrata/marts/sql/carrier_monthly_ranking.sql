@@ -7,7 +7,8 @@ WITH rates AS (
     WHERE carrier_code IS NOT NULL
     GROUP BY flight_month, carrier_code
 ), ranked AS (
-    SELECT *, rank() OVER (PARTITION BY flight_month ORDER BY on_time_rate DESC)::INT AS carrier_rank
+    SELECT *,
+        rank() OVER (PARTITION BY flight_month ORDER BY on_time_rate DESC)::INT AS carrier_rank
     FROM rates
 )
 SELECT ranked.*, earlier.carrier_rank AS previous_rank

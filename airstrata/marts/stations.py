@@ -24,7 +24,9 @@ START, END = "effective_from_dttm", "effective_to_dttm"
 def compact_history(history: DataFrame) -> DataFrame:
     """The history with neighbouring versions merged wherever their stored values are equal."""
     versions = versions_in_force(history).select(
-        "airport_rk", START, END, "is_current_flg", F.struct(*tables.HISTORY_MEASURES).alias("values")
+        "airport_rk", START, END, "is_current_flg", F.struct(
+            *tables.HISTORY_MEASURES
+        ).alias("values")
     )
     runs = Timeline(["airport_rk"], START).merge_runs(
         versions, lambda earlier, later: earlier["values"] == later["values"]
@@ -119,7 +121,9 @@ def reporting_gaps(staged: DataFrame, tolerance: int = 3) -> DataFrame:
     )
 
 
-def nearest_stations(raw_airports: DataFrame, readings: DataFrame, reach_km: float = 100) -> DataFrame:
+def nearest_stations(
+    raw_airports: DataFrame, readings: DataFrame, reach_km: float = 100
+) -> DataFrame:
     """The nearest reporting station of each airfield, so that it can borrow that weather."""
     names = {"latitude_deg": "latitude", "longitude_deg": "longitude", "icao_code": "site"}
     located = raw_airports.withColumnsRenamed(names).where(

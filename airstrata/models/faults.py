@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from airstrata.operators.joins import lookup
 from airstrata.operators.ranking import exact_percentiles
 from airstrata.operators.timeline import Timeline
-from airstrata.sources.scratch import checkpoint
+from airstrata.sources.scratch import Scratch
 
 # The measures that are watched, each with a step that is ordinary even at the calmest station.
 # Visibility is left out: it rests at its maximum for days and then collapses within minutes.
@@ -38,23 +38,24 @@ def faulty_readings(staged: DataFrame) -> DataFrame:
     """One row per station, time, measure and value that is a ``spike`` or ``stuck``.
 
     A spike lies beyond both of its neighbours by several large steps. A stuck value repeats the one
-    before it in a run too long to be chance. ``severity`` is 1 at the threshold and grows from there.
+    before it in a run too long to be chance. ``severity`` starts at 1, the threshold.
     """
+    scratch = Scratch(staged.sparkSession, "faults")
     numeric = [F.col(name).cast("double") for name in ORDINARY_STEPS]
-    values = checkpoint(
-        staged.select("station", "local_time", *numeric)
+    values = (
+        scratch.materialize(staged.select("station", "local_time", *numeric))
         .unpivot(["station", "local_time"], list(ORDINARY_STEPS), "measure", "value")
         .dropna()
     )
     moments = values.groupBy(*INSTRUMENT, "local_time").agg(
         F.min("value").alias("low"), F.max("value").alias("high")
     )
-    series = checkpoint(SERIES.with_neighbours(moments, ["low", "high"]))
-    faults = _spikes(values, series).unionByName(_stuck(series))
+    series = scratch.materialize(SERIES.with_neighbours(moments, ["low", "high"]))
+    faults = _spikes(values, series, scratch).unionByName(_stuck(series, scratch))
     return faults.select("station", "local_time", "measure", "value", "fault", "severity")
 
 
-def _spikes(values: DataFrame, series: DataFrame) -> DataFrame:
+def _spikes(values: DataFrame, series: DataFrame, scratch: Scratch) -> DataFrame:
     steps = series.withColumn("step", F.round(F.abs(F.col("low") - F.col("previous.low")), 1))
     normal = exact_percentiles(series, INSTRUMENT, "low", {"median": 50}).join(
         exact_percentiles(steps.dropna(subset=["step"]), INSTRUMENT, "step", {"large_step": 90}),
@@ -72,16 +73,19 @@ def _spikes(values: DataFrame, series: DataFrame) -> DataFrame:
     def severity(low: str, high: str) -> Column:
         return F.greatest(floor - F.col(low), F.col(high) - ceiling) / tolerance
 
-    suspect = lookup(series, normal.drop("size"), INSTRUMENT, "inner").where(severity("low", "high") >= 1)
+    compared = lookup(series, normal.drop("size"), INSTRUMENT, "inner")
+    suspect = scratch.materialize(compared.where(severity("low", "high") >= 1))
     return (
         lookup(values, suspect, [*INSTRUMENT, "local_time"], "inner")
-        .select(*READING, F.lit("spike").alias("fault"), severity("value", "value").alias("severity"))
+        .select(
+            *READING, F.lit("spike").alias("fault"), severity("value", "value").alias("severity")
+        )
         .where(F.col("severity") >= 1)
         .distinct()
     )
 
 
-def _stuck(series: DataFrame) -> DataFrame:
+def _stuck(series: DataFrame, scratch: Scratch) -> DataFrame:
     is_repeat = (F.col("low") == F.col("previous.high")) & (F.col("high") == F.col("previous.low"))
     habits = series.groupBy(*INSTRUMENT).agg(
         F.least((F.count_if(is_repeat) + 1) / (F.count("*") + 2), F.lit(0.9)).alias("repeat_rate")
@@ -89,10 +93,15 @@ def _stuck(series: DataFrame) -> DataFrame:
     repeats = series.where(is_repeat).select(*READING[:-1], "position", F.col("low").alias("value"))
     runs = SERIES.merge_runs(repeats, lambda one, other: other["position"] == one["position"] + 1)
     severity = F.col("length") * F.log("repeat_rate") / math.log(STUCK_BELOW_CHANCE)
-    stuck_runs = checkpoint(
+    stuck_runs = scratch.materialize(
         lookup(runs.where(F.col("length") + 1 >= SHORTEST_STUCK_RUN), habits, INSTRUMENT, "inner")
         .where(severity >= 1)
-        .select(*INSTRUMENT, "first.local_time", F.col("last.position").alias("end"), severity.alias("severity"))
+        .select(
+            *INSTRUMENT,
+            "first.local_time",
+            F.col("last.position").alias("end"),
+            severity.alias("severity"),
+        )
     )
     return (
         SERIES.as_of_join(repeats, stuck_runs)

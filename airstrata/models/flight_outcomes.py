@@ -33,7 +33,7 @@ CODE_SLOTS = 2**13
 EVIDENCE_NEEDED = 3.0
 PASSES = 20
 
-# A few absurd arrival times must not drag the fit: the time made up or lost is clipped for training.
+# A few absurd arrival times must not drag the fit, so training clips the time made up or lost.
 LONGEST_CREDIBLE_CHANGE_MINUTES = 240
 
 # Tasks add up in varying order, which shows in the last digits. Reruns agree up to these.

@@ -19,8 +19,8 @@ FEWEST_PARTITIONS = 8
 def weather_regimes(history: DataFrame, regimes: int = 6) -> DataFrame:
     """Each version that is ever in force and has all five measures, with its ``regime``.
 
-    The model is fitted on the distinct value combinations, weighted by their versions. They are laid
-    out by their values alone, so that the seeded start and thus the groups are the same in any run.
+    The model is fitted on the distinct value combinations, weighted by their versions. Their layout
+    depends on their values alone, so the seeded start, and thus the groups, are the same each run.
     """
     versions = checkpoint(
         versions_in_force(history).select("airport_rk", "effective_from_dttm", *MEASURES).dropna()
@@ -33,14 +33,18 @@ def weather_regimes(history: DataFrame, regimes: int = 6) -> DataFrame:
     features = _standardized(versions)
     partitions = max(FEWEST_PARTITIONS, point_count // POINTS_PER_PARTITION)
     training = points.repartition(partitions, *MEASURES).sortWithinPartitions(*MEASURES)
-    k_means = KMeans(k=regimes, seed=SEED, weightCol="count", predictionCol="regime", maxIter=200, tol=0.002)
+    k_means = KMeans(
+        k=regimes, seed=SEED, weightCol="count", predictionCol="regime", maxIter=200, tol=0.002
+    )
     model = k_means.fit(training.withColumn("features", features))
     return model.transform(versions.withColumn("features", features)).drop("features")
 
 
 def _standardized(versions: DataFrame) -> Column:
     """The measures as a vector, each with mean 0 and variance 1; a constant one is 0."""
-    moments = versions.agg(*(F.array(F.avg(F.col(name).cast("double")), F.stddev_pop(name)) for name in MEASURES))
+    moments = versions.agg(
+        *(F.array(F.avg(F.col(name).cast("double")), F.stddev_pop(name)) for name in MEASURES)
+    )
     scaled = [
         (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
         for name, (mean, deviation) in zip(MEASURES, moments.first())

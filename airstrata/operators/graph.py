@@ -39,7 +39,7 @@ def least_costs(
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """The ``score`` of each ``node`` of edges with ``source``, ``target`` and a positive ``weight``.
+    """Each ``node``'s ``score``, from edges with ``source``, ``target`` and a positive ``weight``.
 
     Scores start even. Nodes without outgoing edges share their score evenly among all nodes.
 
@@ -115,7 +115,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     def are_stars(links: DataFrame) -> bool:
         roles = links.select(F.posexplode(F.array("parent", "node")).alias("is_child", "member"))
-        counts = roles.groupBy("member").agg(F.max("is_child").alias("is_child"), F.count("*").alias("links"))
+        counts = roles.groupBy("member").agg(
+            F.max("is_child").alias("is_child"), F.count("*").alias("links")
+        )
         return counts.where((F.col("is_child") == 1) & (F.col("links") > 1)).isEmpty()
 
     with Scratch(edges.sparkSession, "components") as scratch:

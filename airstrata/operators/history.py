@@ -28,22 +28,29 @@ def with_validity(
     of them end before they start. Keys and times must not be null.
 
     Any number of rows may share a moment. They first meet in salted groups; only each group's last
-    row goes on to the window over its day, while the overtaken ones stay spread by their salt.
+    row goes on to the window over its day, while the overtaken ones stay spread by their salt. A
+    marker row closes each day with the time at which the series goes on.
     """
-    time = F.col(series.time)
-    day_keys = [*series.keys, "day"]
+    time, is_marker = F.col(series.time), F.col("_salt").isNull()
     order = [time, *(F.col(name).asc_nulls_last() for name in tie_breaks)]
-    heat = Window.partitionBy(*series.keys, time, "_salt").orderBy(*order)
-    final = Window.partitionBy(*day_keys, "_salt").orderBy(*order)
-    overtaken = F.col("_salt").isNotNull()
-    next_time = F.coalesce("_next_today", "next_day_start", wall_clock(OPEN_END))
-    return (
+    same_moment = Window.partitionBy(*series.keys, time, "_salt").orderBy(*order)
+    day_group = [*series.keys, "day", "_salt_if_overtaken"]
+    same_day = Window.partitionBy(*day_group).orderBy(is_marker, *order)
+    salted = (
         rows.withColumn("_salt", F.pmod(F.xxhash64(*tie_breaks), F.lit(TIE_SALTS)))
-        .withColumn("_salt", F.lead("_salt").over(heat))
+        .withColumn("_salt_if_overtaken", F.lead("_salt").over(same_moment))
         .withColumn("day", time.cast("date"))
-        .withColumn("_next_today", F.when(overtaken, time).otherwise(F.lead(time).over(final)))
-        .join(series.next_day_starts(rows), day_keys, "left")
-        .select(*rows.columns, shift(next_time, -1, "MILLISECOND").alias(valid_to))
+    )
+    markers = series.next_day_starts(rows).select(
+        *series.keys, "day", F.coalesce("next_day_start", wall_clock(OPEN_END)).alias(series.time)
+    )
+    is_overtaken = F.col("_salt_if_overtaken").isNotNull()
+    next_time = F.when(is_overtaken, time).otherwise(F.lead(time).over(same_day))
+    return (
+        union_all([salted, markers])
+        .withColumn(valid_to, shift(next_time, -1, "MILLISECOND"))
+        .where(~is_marker)
+        .select(*rows.columns, valid_to)
     )
 
 

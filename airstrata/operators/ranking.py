@@ -17,7 +17,7 @@ from airstrata.operators.joins import lookup
 def exact_percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
 ) -> DataFrame:
-    """Per group, its ``size`` n and for each percent p the value at position p*n/100, rounded up."""
+    """Each group's ``size`` n, and per percent p its value at position p*n/100, rounded up."""
     group = Window.partitionBy(*keys)
     position = F.sum("count").over(group.orderBy(value))
     size = F.sum("count").over(group)
@@ -28,7 +28,9 @@ def exact_percentiles(
         .groupBy(*keys, "size")
         .agg(
             *(
-                F.min(F.when(F.col("position") * 100 >= F.col("size") * percent, F.col(value))).alias(name)
+                F.min(
+                    F.when(F.col("position") * 100 >= F.col("size") * percent, F.col(value))
+                ).alias(name)
                 for name, percent in percents.items()
             )
         )

@@ -71,7 +71,9 @@ def nearest_site(places: DataFrame, sites: DataFrame, reach_km: float) -> DataFr
     site_position = [F.col(name).alias(f"site_{name}") for name in POSITION]
     distance = great_circle_km(*map(F.col, [*POSITION, "site_latitude", "site_longitude"]))
     nearest = (
-        lookup(candidates, sites.select(cube(here, depth), "site", *site_position), ["cube"], "inner")
+        lookup(
+            candidates, sites.select(cube(here, depth), "site", *site_position), ["cube"], "inner"
+        )
         .withColumn("distance_km", distance)
         .where(F.col("distance_km") <= reach_km)
         .groupBy(*POSITION)

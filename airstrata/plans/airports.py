@@ -40,7 +40,7 @@ def refresh_dictionary(warehouse: Warehouse, load: Load | None = None) -> None:
 
 
 def stations_by_airport(dictionary: DataFrame) -> DataFrame:
-    """One ``station`` per ``origin_airport_dk``: the smallest ICAO code listed for the IATA code."""
+    """One ``station`` per ``origin_airport_dk``: the smallest ICAO code listed with it."""
     return (
         dictionary.dropna(subset=["iata_code", "icao_code"])
         .groupBy(F.col("iata_code").alias("origin_airport_dk"))

@@ -57,7 +57,9 @@ def reconcile_flight_layers(
     sightings = union_all(
         [flights.inspect_flights(raw, period).select("origin_code", raw_fate.alias("seen_as"))]
         + [
-            rows.select(F.col("origin_airport_dk").alias("origin_code"), F.lit(name).alias("seen_as"))
+            rows.select(
+                F.col("origin_airport_dk").alias("origin_code"), F.lit(name).alias("seen_as")
+            )
             for name, rows in later.items()
         ]
     )
@@ -77,7 +79,9 @@ def reconcile_flight_layers(
     )
 
 
-def legacy_minute_differences(staged: DataFrame, origins: Sequence[str] = HOME_AIRPORTS) -> DataFrame:
+def legacy_minute_differences(
+    staged: DataFrame, origins: Sequence[str] = HOME_AIRPORTS
+) -> DataFrame:
     """Per origin and fact clock, how many times ``legacy_minutes`` would store too early.
 
     It sizes the differences to expect when the facts are compared with an old warehouse's.

@@ -195,7 +195,11 @@ def _loaders(settings: BuildSettings) -> dict[Table, Callable[..., None]]:
 
 def _refreshers(settings: BuildSettings) -> dict[Table, Callable[..., None]]:
     strict = settings.strict
-    fact = {"origins": settings.origins, "legacy_minutes": settings.legacy_minutes, "strict": strict}
+    fact = {
+        "origins": settings.origins,
+        "legacy_minutes": settings.legacy_minutes,
+        "strict": strict,
+    }
     return {
         tables.STAGED_FLIGHTS: partial(
             flights.refresh_staged_flights, period=settings.period, strict=strict

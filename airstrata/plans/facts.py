@@ -14,6 +14,7 @@ from airstrata.functions.values import any_of, any_too_long
 from airstrata.operators.joins import lookup
 from airstrata.plans.quarantine import Screened, refresh
 from airstrata.settings import HOME_AIRPORTS
+from airstrata.sources.scratch import Scratch
 from airstrata.warehouse import LOAD_TIME, Load, Table, Warehouse
 
 # The delay causes of the completed fact, and the staged columns that they come from.
@@ -38,10 +39,12 @@ def completed_flights(
     origins: Sequence[str] = HOME_AIRPORTS,
     time_zone: str = "UTC",
     legacy_minutes: bool = False,
+    scratch: Scratch | None = None,
 ) -> Screened:
     """Flown departures, with their four clocks as instants and unreported delay causes as 0.
 
     Every clock is read on the flight's date in ``time_zone``; only 2400 moves to the next day.
+    A caller that reads both results passes ``scratch``, so that shared keys are found only once.
     """
     values = {name: F.col(name) for name in fact_values(tables.COMPLETED_FLIGHTS)}
     values |= {name: F.coalesce(source, F.lit(0)) for name, source in DELAY_CAUSES.items()}
@@ -50,7 +53,7 @@ def completed_flights(
         values[name] = to_instant(local, time_zone)
     bad_clock = any_of(~is_valid_clock(F.col(name)) for name in tables.FLIGHT_CLOCKS)
     flown = _departures(staged.where(~F.col("cancelled_flag")), dictionary, origins)
-    return _screen(flown, values, F.when(bad_clock, "bad_clock"))
+    return _screen(flown, values, F.when(bad_clock, "bad_clock"), scratch)
 
 
 def cancelled_flights(
@@ -58,6 +61,7 @@ def cancelled_flights(
     dictionary: DataFrame,
     origins: Sequence[str] = HOME_AIRPORTS,
     legacy_minutes: bool = False,
+    scratch: Scratch | None = None,
 ) -> Screened:
     """Cancelled departures, with the scheduled wall-clock time and the decoded reason."""
     table = tables.CANCELLED_FLIGHTS
@@ -65,12 +69,12 @@ def cancelled_flights(
     values = {name: F.col(name) for name in fact_values(table)}
     values |= {name: compute() for name, compute in table.generated.items()}
     values["scheduled_dep_tm"] = clock_to_timestamp(F.col("flight_date"), clock, legacy_minutes)
-    fault = F.when(any_too_long(table.max_lengths), "too_long")
+    too_long = any_too_long(table.max_lengths)
+    fault = F.when(too_long, "too_long").when(~is_valid_clock(clock), "bad_clock")
     cancelled = staged.where("cancelled_flag").withColumn(
         "cancellation_code", F.rtrim("cancellation_code")
     )
-    departures = _departures(cancelled, dictionary, origins)
-    return _screen(departures, values, fault.when(~is_valid_clock(clock), "bad_clock"))
+    return _screen(_departures(cancelled, dictionary, origins), values, fault, scratch)
 
 
 def one_row_per_candidate(flights: DataFrame) -> DataFrame:
@@ -88,8 +92,9 @@ def refresh_completed_flights(
     load: Load | None = None,
 ) -> None:
     """Replace ``dds.completed_flights`` and its quarantine. The dictionary must exist."""
-    rows = completed_flights(*_inputs(warehouse), origins, time_zone, legacy_minutes)
-    refresh(warehouse, tables.COMPLETED_FLIGHTS, rows, strict, load)
+    with Scratch(warehouse.spark) as scratch:
+        rows = completed_flights(*_inputs(warehouse), origins, time_zone, legacy_minutes, scratch)
+        refresh(warehouse, tables.COMPLETED_FLIGHTS, rows, strict, load)
 
 
 def refresh_cancelled_flights(
@@ -100,8 +105,9 @@ def refresh_cancelled_flights(
     load: Load | None = None,
 ) -> None:
     """Replace ``dds.cancelled_flights`` and its quarantine. The dictionary must exist."""
-    rows = cancelled_flights(*_inputs(warehouse), origins, legacy_minutes)
-    refresh(warehouse, tables.CANCELLED_FLIGHTS, rows, strict, load)
+    with Scratch(warehouse.spark) as scratch:
+        rows = cancelled_flights(*_inputs(warehouse), origins, legacy_minutes, scratch)
+        refresh(warehouse, tables.CANCELLED_FLIGHTS, rows, strict, load)
 
 
 def _inputs(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
@@ -127,24 +133,26 @@ def _departures(staged: DataFrame, dictionary: DataFrame, origins: Sequence[str]
     )
 
 
-def _screen(departures: DataFrame, values: dict[str, Column], fault: Column) -> Screened:
+def _screen(
+    departures: DataFrame, values: dict[str, Column], fault: Column, scratch: Scratch | None
+) -> Screened:
     """Reject flights with a fault, and of the rest all that share the fact's unique key.
 
     A rejected row is the staged flight, with the row that it would have become in ``fact``.
     """
-    key = {f"_key_{name}": values[name] for name in tables.FACT_KEY}
-    fact = F.struct(*(value.alias(name) for name, value in values.items()))
-    flights = departures.withColumns({"fact": fact, "reason": fault, **key})
-    is_accepted = F.col("reason").isNull()
+    key = {f"key_{name}": values[name] for name in tables.FACT_KEY}
+    flights = departures.withColumns({"fault": fault, **key})
     shared = (
-        flights.where(is_accepted)
+        flights.where("fault IS NULL")
         .groupBy(*key)
-        .agg(F.sum("candidates").alias("_holders"))
-        .where(F.col("_holders") > 1)
+        .agg(F.sum("candidates").alias("holders"))
+        .where("holders > 1")
     )
-    judged = lookup(flights, shared, list(key)).select(
-        F.coalesce("reason", F.when(F.col("_holders").isNotNull(), SHARED_KEY)).alias("reason"),
+    judged = lookup(flights, scratch.materialize(shared) if scratch else shared, list(key)).select(
+        F.coalesce("fault", F.when(F.col("holders").isNotNull(), SHARED_KEY)).alias("reason"),
         *departures.columns,
-        "fact",
+        F.struct(*(value.alias(name) for name, value in values.items())).alias("fact"),
+    )
+    return Screened(
+        one_row_per_candidate(judged.where("reason IS NULL")), judged.where("reason IS NOT NULL")
     )
-    return Screened(one_row_per_candidate(judged.where(is_accepted)), judged.where(~is_accepted))

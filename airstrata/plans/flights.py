@@ -48,7 +48,8 @@ def inspect_flights(raw: DataFrame, period: Period = REPORTING_PERIOD) -> DataFr
     """Add to raw flights what staging makes of them.
 
     ``is_dropped`` marks rows without a date or outside the period. For the others, ``reason`` is
-    the first rule that rejects the row, or null. ``flight_date`` and ``parsed_<clock>`` hold values.
+    the first rule that rejects the row, or null. The values that were read are in ``flight_date``
+    and ``parsed_<clock>``.
     """
     judged = evaluate_once(evaluate_once(raw, _parsed_values()), {"reason": _rejection_reason()})
     outside = ~F.col("flight_date").between(period.first, period.last)

@@ -39,7 +39,7 @@ from airstrata.warehouse import LOAD_TIME, Load, Table, Warehouse
 
 
 def init_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Create the layers, store the raw airports, create the layers again, and count what is there."""
+    """Create the layers, store the raw airports, create them again, and count what is there."""
     extract = Extract(spark, folder)
     warehouse = extract.new_warehouse()
     warehouse.create_layers()

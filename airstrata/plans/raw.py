@@ -17,8 +17,8 @@ from airstrata import tables
 from airstrata.operators.joins import lookup
 from airstrata.sources.delimited import DelimitedFormat
 from airstrata.sources.folders import Folder
-from airstrata.sources.lines import in_scan_order, number_lines, scan_lines
-from airstrata.sources.scratch import Scratch, checkpoint
+from airstrata.sources.lines import number_lines, scan_lines
+from airstrata.sources.scratch import Scratch
 from airstrata.warehouse import Load, Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -64,7 +64,9 @@ def load_flight_months(
     with Scratch(warehouse.spark) as scratch:
         records = read_records(location, tables.FLIGHT_FORMAT, scratch, month_endings(months))
         report = flight_file_report(records, months)
-        _replace(warehouse, tables.RAW_FLIGHTS, records, report, strict, load, may_start_empty=False)
+        _replace(
+            warehouse, tables.RAW_FLIGHTS, records, report, strict, load, may_start_empty=False
+        )
 
 
 def load_airports(
@@ -117,14 +119,7 @@ def read_records(
 ) -> DataFrame:
     """One row per line: ``file_name``, ``line_no``, ``is_header``, ``is_bad`` and the fields."""
     source = Folder(scratch.spark, location)
-    return parse_records(scan_lines(source, endings), source, file_format, scratch)
-
-
-def parse_records(
-    scanned: DataFrame, source: Folder, file_format: DelimitedFormat, scratch: Scratch
-) -> DataFrame:
-    """Like ``read_records``, for lines that were already scanned from ``source``."""
-    return number_lines(scratch.materialize(file_format.parse(in_scan_order(scanned))), source)
+    return number_lines(file_format.parse(scan_lines(source, endings)), source, scratch)
 
 
 def file_report(records: DataFrame, by_folder: bool = False) -> DataFrame:
@@ -152,12 +147,17 @@ def file_report(records: DataFrame, by_folder: bool = False) -> DataFrame:
 
 def flight_file_report(records: DataFrame, months: Sequence[str]) -> DataFrame:
     """The report of monthly files, in which a month that a prefix lacks shows as ``missing``."""
-    found = checkpoint(file_report(records))
     prefix = F.regexp_replace("file_name", rf"-[0-9]+-[0-9]+\{EXTENSION}\z", "")
-    names = F.array(*(F.concat(prefix, F.lit(ending)) for ending in month_endings(months)))
-    expected = found.select(F.explode(names).alias("file_name")).distinct()
-    return expected.join(found, "file_name", "left").fillna(
-        {"status": "missing", "records": 0, "bad_lines": 0, "loaded_rows": 0}
+    expected = F.array(*(F.concat(prefix, F.lit(ending)) for ending in month_endings(months)))
+    is_found = F.col("file_name") == F.col("expected")
+    outcome = [name for name in REPORT_COLUMNS if name != "file_name"]
+    return (
+        file_report(records)
+        .withColumn("expected", F.explode(expected))
+        .groupBy("expected")
+        .agg(*(F.max(F.when(is_found, F.col(name))).alias(name) for name in outcome))
+        .withColumnRenamed("expected", "file_name")
+        .fillna({"status": "missing", "records": 0, "bad_lines": 0, "loaded_rows": 0})
     )
 
 

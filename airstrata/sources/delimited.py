@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ class DelimitedFormat:
     def parse(self, lines: DataFrame) -> DataFrame:
         """Replace ``line_text`` by the typed fields and ``is_bad``. An empty field is null."""
         kept = [name for name in lines.columns if name != "line_text"]
-        return self._split(lines).select(*kept, *self.fields, self._is_bad().alias("is_bad"))
+        return self._split(lines).select(*kept, *self.fields, self._is_bad.alias("is_bad"))
 
     def faults(self, lines: DataFrame) -> DataFrame:
         """Replace ``line_text`` by one row per fault, with ``field_no`` and ``field_text``.
@@ -44,13 +45,13 @@ class DelimitedFormat:
         numbers = {name: number for number, name in enumerate(self.fields, start=1)}
         misfits = [
             F.when(misfit, fault(numbers[name], F.col("_texts")[name]))
-            for name, misfit in self._misfits().items()
+            for name, misfit in self._misfits.items()
         ]
         malformed = F.when(F.col("_texts").isNull(), fault(0, F.lit(None).cast("string")))
         kept = [name for name in lines.columns if name != "line_text"]
         return (
             self._split(lines)
-            .where(self._is_bad())
+            .where(self._is_bad)
             .select(*kept, F.inline(F.array_compact(F.array(malformed, *misfits))))
         )
 
@@ -68,10 +69,14 @@ class DelimitedFormat:
             {"sep": self.separator, "escape": '"', "charToEscapeQuoteEscaping": "\n"},
         )
         split = evaluate_once(lines, {"_texts": F.when(line.rlike(shape), texts)})
-        return split.withColumns(
-            {name: parse_field(F.col("_texts")[name], kind) for name, kind in self.fields.items()}
-        )
+        return split.withColumns(self._values)
+
+    @cached_property
+    def _values(self) -> dict[str, Column]:
+        texts = F.col("_texts")
+        return {name: parse_field(texts[name], kind) for name, kind in self.fields.items()}
 
+    @cached_property
     def _misfits(self) -> dict[str, Column]:
         return {
             name: F.col("_texts")[name].isNotNull() & F.col(name).isNull()
@@ -79,5 +84,6 @@ class DelimitedFormat:
             if data_type != "string"
         }
 
+    @cached_property
     def _is_bad(self) -> Column:
-        return F.col("_texts").isNull() | any_of(self._misfits().values())
+        return F.col("_texts").isNull() | any_of(self._misfits.values())

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from airstrata.operators.joins import lookup
 from airstrata.sources.folders import Folder
-from airstrata.sources.scratch import checkpoint
+from airstrata.sources.scratch import Scratch
 
 PIECE_OF_FILE = r"file_name=([^/]*)/part-[^/]*\z"
 
@@ -40,19 +40,16 @@ def scan_lines(source: Folder, endings: Sequence[str] = (), streaming: bool = Fa
     )
 
 
-def in_scan_order(scanned: DataFrame) -> DataFrame:
-    """Add ``position``, which counts up through the lines of each split. Store it before use."""
-    return scanned.withColumn("position", F.monotonically_increasing_id())
-
-
-def number_lines(stored: DataFrame, source: Folder) -> DataFrame:
-    """Turn ``path``, ``block`` and ``position`` into ``file_name``, ``line_no`` and ``is_header``.
+def number_lines(scanned: DataFrame, source: Folder, scratch: Scratch) -> DataFrame:
+    """Store scanned rows, with ``file_name``, ``line_no`` and ``is_header`` for path and block.
 
+    The rows must still be in the order of the scan: parsing them first is fine, a shuffle is not.
     Only one row per split is ever sorted, so a file is never gathered in one task.
     """
+    stored = scratch.materialize(scanned.withColumn("position", F.monotonically_increasing_id()))
     in_file_order = Window.partitionBy("file_name").orderBy("path", "block")
     lines_before = F.sum("lines").over(in_file_order) - F.col("lines")
-    splits = checkpoint(
+    splits = scratch.materialize(
         stored.groupBy("path", "block")
         .agg(F.min("position").alias("first"), F.count("*").alias("lines"))
         .withColumn("file_name", _file_name(F.col("path"), source))

@@ -46,7 +46,11 @@ class Scratch(OwnedFolder):
         self.remove()
 
     def materialize(self, rows: DataFrame) -> DataFrame:
-        """Compute rows once, as Parquet: later scans prune columns and know the true size."""
+        """Compute rows once, as Parquet.
+
+        Later scans prune columns, and a join knows the true size when it is planned: if the rows
+        turn out small they are broadcast, and the other side is not shuffled at all.
+        """
         target = self.new_child("rows").uri
         rows.write.parquet(target)
         return self.spark.read.schema(rows.schema).parquet(target)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from airstrata.plans.quarantine import add_to_quarantine
 from airstrata.session import run_together
 from airstrata.settings import REPORTING_PERIOD, Period
 from airstrata.sources.folders import Folder
-from airstrata.sources.lines import scan_lines
+from airstrata.sources.lines import number_lines, scan_lines
 from airstrata.sources.scratch import Scratch
 from airstrata.streaming import sink
 from airstrata.warehouse import Load, Warehouse
@@ -32,7 +33,7 @@ def start_flight_files(
     table = tables.RAW_FLIGHTS
 
     def append_files(lines: DataFrame, load: Load, scratch: Scratch) -> None:
-        records = raw.parse_records(lines, source, tables.FLIGHT_FORMAT, scratch)
+        records = number_lines(tables.FLIGHT_FORMAT.parse(lines), source, scratch)
         report = scratch.materialize(raw.file_report(records))
         run_together(
             warehouse.spark,
@@ -42,7 +43,7 @@ def start_flight_files(
         )
 
     lines = scan_lines(source, raw.month_endings(months), streaming=True)
-    return sink.start(warehouse, "flight_files", lines, append_files, **trigger)
+    return sink.start(warehouse, table, lines, append_files, **trigger)
 
 
 def start_flight_staging(
@@ -62,18 +63,14 @@ def start_flight_staging(
             lambda: scratch.materialize(staged),
             lambda: add_to_quarantine(warehouse, table, rejected, load),
         )
-        seen = warehouse.read_or_empty(table, table.months_of(staged)).select("flight_id")
-        warehouse.append(table, staged.join(seen, "flight_id", "left_anti"), load)
+        warehouse.append(table, sink.not_yet_stored(warehouse, table, staged, "flight_id"), load)
 
-    return sink.start(warehouse, "flight_staging", raw_flights, append_new, **trigger)
+    return sink.start(warehouse, table, raw_flights, append_new, **trigger)
 
 
 def start_weather_history(
     warehouse: Warehouse, raw_weather: DataFrame, **trigger: Any
 ) -> StreamingQuery:
     """Merge readings into ``dds.h2_weather`` as they arrive, in or out of order."""
-
-    def merge(batch: DataFrame, load: Load, scratch: Scratch) -> None:
-        weather.merge_readings(warehouse, scratch.materialize(batch), load, scratch)
-
-    return sink.start(warehouse, "weather_history", raw_weather, merge, **trigger)
+    merge = partial(weather.merge_readings, warehouse)
+    return sink.start(warehouse, tables.WEATHER_HISTORY, raw_weather, merge, **trigger)

@@ -1,12 +1,13 @@
 """Streams that keep live tables in layer ``dm``.
 
 Each micro-batch is reduced to a small change, which is folded into the stored table. Where repeats
-would distort a count, Spark's state store first drops them; it keeps one short key per row.
+would distort a count, they are dropped first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
@@ -85,8 +86,11 @@ def start_current_weather(
         newest = F.max_by(F.struct(*values), nulls_last(*values))
         return readings.groupBy("station").agg(newest.alias("newest")).select("station", "newest.*")
 
+    def update(batch: DataFrame, load: Load, _: Scratch) -> None:
+        warehouse.upsert(CURRENT_READINGS, batch, latest, load)
+
     readings = weather.screen_readings(weather.screen_weather(raw_weather).accepted).accepted
-    return _fold_into(warehouse, CURRENT_READINGS, readings, latest, latest, trigger)
+    return sink.start(warehouse, CURRENT_READINGS, readings, update, **trigger)
 
 
 def current_weather(warehouse: Warehouse) -> DataFrame:
@@ -103,15 +107,13 @@ def start_hourly_departures(
 ) -> StreamingQuery:
     """Keep counts per airport and scheduled hour. A late row still counts in its own hour."""
 
-    def count(batch: DataFrame) -> DataFrame:
-        return batch.groupBy(ORIGIN, _hour_of("scheduled_dep")).agg(
+    def count(departures: DataFrame) -> DataFrame:
+        return departures.groupBy(ORIGIN, _hour_start()).agg(
             measures.flights(), measures.cancelled(), measures.delayed(), measures.delay_minutes()
         )
 
-    def add_up(counts: DataFrame) -> DataFrame:
-        return _totals(counts, [ORIGIN, "hour_start"])
-
-    departures = _new_departures(raw_flights, period)
+    departures = _departure_events(raw_flights, period)
+    add_up = partial(_totals, keys=[ORIGIN, "hour_start"])
     return _fold_into(warehouse, HOURLY_DEPARTURES, departures, count, add_up, trigger)
 
 
@@ -120,14 +122,14 @@ def start_cancellation_waves(
 ) -> StreamingQuery:
     """Keep each airport's waves of cancellations. A late report can join two waves into one."""
 
-    def one_minute_waves(batch: DataFrame) -> DataFrame:
-        time = F.col("scheduled_dep")
-        return batch.groupBy(ORIGIN, time.alias("wave_start"), time.alias("wave_end")).agg(
+    def one_minute_waves(cancelled: DataFrame) -> DataFrame:
+        time = F.col("time")
+        return cancelled.groupBy(ORIGIN, time.alias("wave_start"), time.alias("wave_end")).agg(
             measures.cancelled(), measures.weather_cancelled()
         )
 
-    cancelled = _new_departures(raw_flights, period, only_cancelled=True)
-    return _fold_into(warehouse, CANCELLATION_WAVES, cancelled, one_minute_waves, join_waves, trigger)
+    events = _departure_events(raw_flights, period).where("cancelled_flag")
+    return _fold_into(warehouse, CANCELLATION_WAVES, events, one_minute_waves, join_waves, trigger)
 
 
 def join_waves(waves: DataFrame) -> DataFrame:
@@ -167,66 +169,67 @@ def start_weather_disruptions(
     """
     stations = stations_by_airport(dictionary)
 
-    def add_cancellations(batch: DataFrame, load: Load) -> None:
-        hours = batch.dropna(subset=[ORIGIN]).groupBy(ORIGIN, "hour_start")
-        counts = lookup(hours.agg(F.count("*").alias("cancelled")), stations, [ORIGIN], "inner")
-        keys = [ORIGIN, "hour_start", "station"]
-        warehouse.upsert(CANCELLED_HOURS, counts, lambda rows: _totals(rows, keys), load)
+    def add_cancellations(events: DataFrame, load: Load) -> None:
+        hours = events.where("cancelled_flag").groupBy(ORIGIN, _hour_start())
+        counts = lookup(hours.agg(measures.cancelled()), stations, [ORIGIN], "inner")
+        add_up = partial(_totals, keys=[ORIGIN, "hour_start", "station"])
+        warehouse.upsert(CANCELLED_HOURS, counts, add_up, load)
 
-    def add_bad_weather(batch: DataFrame, load: Load) -> None:
-        readings = batch.dropna(subset=["station"]).select(*BAD_WEATHER_HOURS.columns)
-        warehouse.upsert(BAD_WEATHER_HOURS, readings, _worst_weather, load)
+    def add_bad_weather(events: DataFrame, load: Load) -> None:
+        readings = events.dropna(subset=["station"]).select(
+            "station", _hour_start(), F.lit(1), "horiz_vision", "wind_speed"
+        )
+        warehouse.upsert(BAD_WEATHER_HOURS, BAD_WEATHER_HOURS.by_position(readings), _worst, load)
 
-    def update(batch: DataFrame, load: Load, scratch: Scratch) -> None:
-        batch = scratch.materialize(batch)
+    def update(events: DataFrame, load: Load, _: Scratch) -> None:
         months, *_ = run_together(
             warehouse.spark,
-            lambda: WEATHER_DISRUPTIONS.months_of(batch),
-            lambda: add_cancellations(batch, load),
-            lambda: add_bad_weather(batch, load),
+            lambda: WEATHER_DISRUPTIONS.months_of(events.select(_hour_start())),
+            lambda: add_cancellations(events, load),
+            lambda: add_bad_weather(events, load),
         )
         sides = (warehouse.read(table, months) for table in (CANCELLED_HOURS, BAD_WEATHER_HOURS))
         alerts = lookup(*sides, ["station", "hour_start"], "inner")
         warehouse.replace_months(WEATHER_DISRUPTIONS, alerts, months, load)
 
-    cancelled = _new_departures(raw_flights, period, only_cancelled=True)
-    events = union_all(
-        [cancelled.select(ORIGIN, _hour_of("scheduled_dep")), _new_bad_readings(raw_weather)]
-    )
-    return sink.start(warehouse, WEATHER_DISRUPTIONS.name, events, update, **trigger)
+    cancelled = _departure_events(raw_flights, period).where("cancelled_flag")
+    events = union_all([cancelled, _bad_weather_events(raw_weather)])
+    update_once = sink.without_repeats(warehouse, WEATHER_DISRUPTIONS, update)
+    return sink.start(warehouse, WEATHER_DISRUPTIONS, events, update_once, **trigger)
 
 
-def _new_departures(raw: DataFrame, period: Period, only_cancelled: bool = False) -> DataFrame:
-    """Staged flights with an origin and a ``scheduled_dep``, each the first time that it comes."""
+def _departure_events(raw: DataFrame, period: Period) -> DataFrame:
+    """Converted flights with an origin, at the ``time`` of their scheduled departure."""
     converted = flights.screen_flights(raw, period).accepted
-    if only_cancelled:
-        converted = converted.where("cancelled_flag")
-    timed = converted.withColumn("scheduled_dep", flights.scheduled_departure())
-    identified = flights.with_flight_id(timed.dropna(subset=[ORIGIN, "scheduled_dep"]))
-    return flights.rounded(identified.dropDuplicates(["flight_id"]))
-
-
-def _new_bad_readings(raw: DataFrame) -> DataFrame:
-    """Staged readings of fog or storm, each the first time that it comes, as totals of one."""
-    is_bad = (F.col("horiz_vision") < LOW_VISIBILITY_KM) | (
-        F.col("wind_speed") >= STORM_METRES_PER_SECOND
-    )
     return (
-        weather.screen_weather(raw)
-        .accepted.where(is_bad & F.col("local_time").isNotNull())
-        .withColumn("reading_id", content_uuid(*map(F.col, weather.READING)))
-        .dropDuplicates(["reading_id"])
+        flights.rounded(flights.with_flight_id(converted))
         .select(
-            "station",
-            _hour_of("local_time"),
-            F.lit(1).alias("bad_readings"),
-            F.col("horiz_vision").alias("min_visibility"),
-            F.col("wind_speed").alias("max_wind_speed"),
+            F.col("flight_id").alias("event_id"),
+            flights.scheduled_departure().alias("time"),
+            ORIGIN,
+            "cancelled_flag",
+            "cancellation_code",
+            "dep_delay_min",
         )
+        .dropna(subset=[ORIGIN, "time"])
+    )
+
+
+def _bad_weather_events(raw: DataFrame) -> DataFrame:
+    """Converted readings of fog or storm that have a ``time``."""
+    is_foggy = F.col("horiz_vision") < LOW_VISIBILITY_KM
+    is_stormy = F.col("wind_speed") >= STORM_METRES_PER_SECOND
+    readings = weather.screen_weather(raw).accepted.dropna(subset=["local_time"])
+    return readings.where(is_foggy | is_stormy).select(
+        content_uuid(*map(F.col, weather.READING)).alias("event_id"),
+        F.col("local_time").alias("time"),
+        "station",
+        "horiz_vision",
+        "wind_speed",
     )
 
 
-def _worst_weather(hours: DataFrame) -> DataFrame:
+def _worst(hours: DataFrame) -> DataFrame:
     return hours.groupBy("station", "hour_start").agg(
         F.sum("bad_readings").alias("bad_readings"),
         F.min("min_visibility").alias("min_visibility"),
@@ -234,8 +237,8 @@ def _worst_weather(hours: DataFrame) -> DataFrame:
     )
 
 
-def _hour_of(time: str) -> Column:
-    return floor_time(F.col(time), HOUR).alias("hour_start")
+def _hour_start() -> Column:
+    return floor_time(F.col("time"), HOUR).alias("hour_start")
 
 
 def _totals(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -246,14 +249,15 @@ def _totals(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _fold_into(
     warehouse: Warehouse,
     table: Table,
-    stream: DataFrame,
+    events: DataFrame,
     summarize: Reduce,
     combine: Reduce,
     trigger: dict[str, Any],
 ) -> StreamingQuery:
-    """Start a stream that summarizes each batch and combines the summary with the stored rows."""
+    """Start a stream that summarizes new events and combines that with the stored rows."""
 
-    def fold(batch: DataFrame, load: Load, scratch: Scratch) -> None:
-        warehouse.upsert(table, scratch.materialize(summarize(batch)), combine, load)
+    def fold(new: DataFrame, load: Load, _: Scratch) -> None:
+        warehouse.upsert(table, summarize(new), combine, load)
 
-    return sink.start(warehouse, table.name, stream, fold, **trigger)
+    fold_once = sink.without_repeats(warehouse, table, fold)
+    return sink.start(warehouse, table, events, fold_once, **trigger)

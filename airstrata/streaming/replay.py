@@ -1,4 +1,4 @@
-"""Feeding stored data to a stream in several deliveries, to backfill it or to rehearse a restart."""
+"""Feeding stored data to a stream in several deliveries, to backfill it or rehearse a restart."""
 
 from __future__ import annotations
 

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from airstrata.sources.scratch import Scratch
 from airstrata.warehouse import Load, Table, Warehouse
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 ApplyBatch = Callable[[DataFrame, Load, Scratch], None]
 
 
@@ -24,9 +20,9 @@ def read_raw_stream(spark: SparkSession, table: Table, location: str) -> DataFra
 
 
 def start(
-    warehouse: Warehouse, name: str, stream: DataFrame, apply_batch: ApplyBatch, **trigger: Any
+    warehouse: Warehouse, target: Table, stream: DataFrame, apply_batch: ApplyBatch, **trigger: Any
 ) -> StreamingQuery:
-    """Start a stream, or restart it from the progress stored in ``<root>/streams/<name>``.
+    """Start the stream into a table, or restart it from ``<root>/streams/<table>``.
 
     ``apply_batch`` gets each micro-batch, the load to pass to its writes, and scratch space that
     lasts for the batch. After a stop, Spark offers the last batch again under the same number, and
@@ -35,23 +31,37 @@ def start(
     """
 
     def apply(batch: DataFrame, number: int) -> None:
-        with Scratch(warehouse.spark, name) as scratch:
-            apply_batch(batch, Load(f"stream {name}", number), scratch)
+        # The id lasts through restarts. Without its progress, a stream gets a new one, so that its
+        # batches, numbered from 0 again, are not mistaken for replays.
+        stream_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with Scratch(warehouse.spark, "batch") as scratch:
+            apply_batch(batch, Load(f"stream {stream_id}", number), scratch)
 
-    progress = warehouse.root / "streams" / name
+    progress = warehouse.root / "streams" / target.name
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", progress.uri)
-    with _state_on_disk(stream.sparkSession):
-        return (writer.trigger(**trigger) if trigger else writer).start()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Unless the session chooses a state store, keep state in RocksDB rather than on the heap."""
-    if spark.conf.get(STATE_STORE_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(STATE_STORE_SETTING)
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
+def not_yet_stored(warehouse: Warehouse, table: Table, rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key the table lacks. Only the keys of the months that they touch are read."""
+    stored = warehouse.read_or_empty(table, table.months_of(rows))
+    return rows.join(stored.select(key), key, "left_anti")
+
+
+def without_repeats(warehouse: Warehouse, target: Table, apply_batch: ApplyBatch) -> ApplyBatch:
+    """Pass on only the events that the stream has never seen; they need ``event_id`` and ``time``.
+
+    A repeat may come at any time, so the ids can never be forgotten. Spark's state store would
+    carry them all on the executors for good. They are kept in the table ``<target>_seen`` instead,
+    which takes a batch last, so that a replay after a stop finds the same events new.
+    """
+    columns = {"event_id": "string", "time": "timestamp_ntz"}
+    seen = Table(f"{target}_seen", columns, partitioned_by_month_of="time")
+
+    def apply_new(batch: DataFrame, load: Load, scratch: Scratch) -> None:
+        events = scratch.materialize(batch.distinct())
+        new = scratch.materialize(not_yet_stored(warehouse, seen, events, "event_id"))
+        apply_batch(new, load, scratch)
+        warehouse.append(seen, new.select(*columns), load)
+
+    return apply_new

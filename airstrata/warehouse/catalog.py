@@ -26,7 +26,9 @@ def register_tables(warehouse: Warehouse) -> list[str]:
 def _select(warehouse: Warehouse, name: str) -> str:
     locations = warehouse.locations(name)
     if not locations:
-        nulls = (f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in warehouse.read(name).dtypes)
+        nulls = (
+            f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in warehouse.read(name).dtypes
+        )
         return f"SELECT {', '.join(nulls)} LIMIT 0"
     parent = commonprefix(locations).rpartition("/")[0]
     folders = ",".join(location.removeprefix(f"{parent}/") for location in locations)

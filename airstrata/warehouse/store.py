@@ -240,7 +240,9 @@ class Warehouse:
         month_by_folder: dict[str, str],
         months: Collection[str] | None = None,
     ) -> DataFrame:
-        folders = [name for name, month in month_by_folder.items() if months is None or month in months]
+        folders = [
+            name for name, month in month_by_folder.items() if months is None or month in months
+        ]
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*self._uris(table, folders))

@@ -60,7 +60,13 @@ def _sent_again(chance: random.Random, row: dict) -> Iterator[dict]:
 
 
 def _flights(chance: random.Random) -> Iterator[dict]:
-    clocks = ["scheduled_dep_tm", "actual_dep_tm", "wheels_off_tm", "wheels_on_tm", "scheduled_arr_tm"]
+    clocks = [
+        "scheduled_dep_tm",
+        "actual_dep_tm",
+        "wheels_off_tm",
+        "wheels_on_tm",
+        "scheduled_arr_tm",
+    ]
     numbers = ["distance", "dep_delay_min", "arr_delay_min", "weather_delay_min"]
     for _ in range(1500):
         row = {
@@ -107,14 +113,25 @@ def _airports(chance: random.Random) -> Iterator[dict]:
     def entry(ident: str | None, latitude: str, longitude: str, **codes: str) -> dict:
         position = {"latitude_deg": Decimal(latitude), "longitude_deg": Decimal(longitude)}
         kind = _pick(chance, ["heliport", "closed"])
-        return {"id": _pick(chance, range(12), rate=0.2), "ident": ident, "type": kind} | position | codes
+        return {
+            "id": _pick(chance, range(12), rate=0.2),
+            "ident": ident,
+            "type": kind,
+        } | position | codes
 
     yield entry("SECOND-LAR", "41", "-105", iata_code="LAR", icao_code="KZZZ")
     yield entry("KODD", "10", "10", iata_code="ODD", icao_code="KODD")
     yield entry("KPOL", "89.9", "0", icao_code="KPOL")
     yield entry("KDAT", "0", "179.9", icao_code="KDAT")
     yield entry("KDAU", "0", "-179.9", icao_code="KDAU")
-    places = [("90", "77"), ("89.6", "180"), ("0", "180"), ("0", "-179.5"), ("91", "0"), ("10", "10")]
+    places = [
+        ("90", "77"),
+        ("89.6", "180"),
+        ("0", "180"),
+        ("0", "-179.5"),
+        ("91", "0"),
+        ("10", "10"),
+    ]
     for number, place in enumerate(places):
         yield entry(f"FIELD{number}", *place)
     yield entry(None, "10", "10", gps_code="FIELD0")

@@ -51,12 +51,12 @@ AIRPORT_LINES = [
     "4,00XX,heliport,Ranch Pad,42,-107,,NA,US,US-WY,,no,,,,,,,",
 ]
 
-_SNOW = '"05.01.2024 06:00";"-2.5";"600.1";"765.0";"80";"North";"3";;"Snow; mist";;"Overcast";"2.5";'
+_SNOW = '"05.01.2024 06:00";"-2.5";"600.1";"765.0";"80";"North";"3";;"Snow; mist";;"Overcast";'
 WEATHER_LINES = {
     "KJAC": [
         '"05.01.2024 07:00:00";"0.5";"600.4";"765.3";"70";"West";"7";"12";;;"Clear";"16.0";"-5.0";',
-        _SNOW + '"-6.0";',
-        _SNOW + '"-7.0";',
+        _SNOW + '"2.5";"-6.0";',
+        _SNOW + '"2.5";"-7.0";',
     ],
     "KLAR": ['"05.01.2024 06:30";"1.4";"580.0";"762.0";"55";"Calm";"0";"";;;"Clear";"0.4";"-8.0";'],
 }

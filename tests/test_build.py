@@ -81,12 +81,16 @@ def test_airports(built):
 
 def test_weather_history(built):
     stored = built.read(tables.WEATHER_HISTORY).orderBy("airport_rk", "effective_from_dttm")
-    assert rows_of(stored, "airport_rk", "effective_from_dttm", "effective_to_dttm", "is_current_flg") == [
+    assert rows_of(
+        stored, "airport_rk", "effective_from_dttm", "effective_to_dttm", "is_current_flg"
+    ) == [
         ("KJAC", at("01-05 06:00"), at("01-05 06:59:59.999"), False),
         ("KJAC", at("01-05 07:00"), OPEN_END, True),
         ("KLAR", at("01-05 06:30"), OPEN_END, True),
     ]
-    assert rows_of(stored, "air_temperature", "horiz_vision", "wind_speed_10_m", "description_rain") == [
+    assert rows_of(
+        stored, "air_temperature", "horiz_vision", "wind_speed_10_m", "description_rain"
+    ) == [
         (-3, 3, None, "Snow; mist"),
         (1, 16, 12, None),
         (1, 0, None, None),
@@ -131,7 +135,11 @@ def test_header_only_files_give_empty_tables_with_their_schemas(warehouse, tmp_p
 
 
 def test_a_period_may_span_years():
-    assert Period(date(2023, 11, 30), date(2024, 1, 1)).months() == ["2023-11", "2023-12", "2024-01"]
+    assert Period(date(2023, 11, 30), date(2024, 1, 1)).months() == [
+        "2023-11",
+        "2023-12",
+        "2024-01",
+    ]
     with pytest.raises(ValueError):
         Period(date(2024, 1, 2), date(2024, 1, 1))
 

@@ -1,4 +1,4 @@
-"""Estimates against exact answers, and models against flights and faults that they have not seen."""
+"""Estimates against exact answers, and models against unseen flights and planted faults."""
 
 from __future__ import annotations
 
@@ -44,11 +44,15 @@ def is_close_count(estimate: int, truth: int) -> bool:
 
 def area_under_roc(outcomes: pd.Series, scores: pd.Series) -> float:
     positives, negatives = outcomes.sum(), (~outcomes).sum()
-    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (
+        positives * negatives
+    )
 
 
 def test_delay_quantiles_are_within_their_rank_error(spark, folder):
-    flown = exact("timed_flights", folder).query("not cancelled_flag").dropna(subset="dep_delay_min")
+    flown = exact("timed_flights", folder).query("not cancelled_flag").dropna(
+        subset="dep_delay_min"
+    )
     groups = flown.groupby(["origin_airport_dk", "flight_month"]).dep_delay_min
     estimates = rows_of(marts.approx_delay_quantiles(spark, folder))
     assert len(estimates) == groups.ngroups
@@ -62,9 +66,13 @@ def test_delay_quantiles_are_within_their_rank_error(spark, folder):
 
 
 def test_aircraft_are_counted_once_across_months(spark, odd_extract):
-    rows = exact("inspected_flights", odd_extract).dropna(subset=["origin_code", "tail_num", "flight_date"])
+    rows = exact("inspected_flights", odd_extract).dropna(
+        subset=["origin_code", "tail_num", "flight_date"]
+    )
     rows = rows[rows.tail_num != ""]
-    periods = pd.concat([rows.assign(period=rows.flight_date.astype(str).str[:7]), rows.assign(period="all")])
+    periods = pd.concat(
+        [rows.assign(period=rows.flight_date.astype(str).str[:7]), rows.assign(period="all")]
+    )
     truth = periods.groupby(["origin_code", "period"]).tail_num.agg(["size", "nunique"])
     estimates = rows_of(marts.approx_distinct_aircraft(spark, odd_extract))
     assert len(estimates) == len(truth)
@@ -88,14 +96,20 @@ def test_busy_routes_stand_out_from_more_routes_than_the_sketch_can_hold(spark):
 
 
 def test_the_profile_counts_nulls_exactly_and_values_closely(spark, odd_extract):
-    raw = run_sql("SELECT *, date_trunc('month', timezone('UTC', processed_dttm))::DATE AS load FROM ods_flights", odd_extract).to_pylist()
+    raw = run_sql(
+        "SELECT *, date_trunc('month', timezone('UTC', processed_dttm))::DATE AS load "
+        "FROM ods_flights",
+        odd_extract,
+    ).to_pylist()
     profile = rows_of(marts.profile_raw_flights(spark, odd_extract))
     assert len(profile) == 30 * len({row["load"] for row in raw})
     for month, name, row_count, null_count, distinct_values in profile:
         values = [row[name] for row in raw if row["load"] == month]
         assert (row_count, null_count) == (len(values), values.count(None))
         distinct = {value if value == value else "NaN" for value in values} - {None}
-        assert is_close_count(distinct_values, len(distinct)) and bool(distinct_values) == bool(distinct)
+        assert is_close_count(
+            distinct_values, len(distinct)
+        ) and bool(distinct_values) == bool(distinct)
 
 
 def test_the_delay_model_beats_visibility_alone(with_weather):
@@ -149,7 +163,9 @@ def test_planted_faults_are_found_and_a_cold_front_is_not_one(spark):
     # Made-up readings: a daily cycle with noise, a lasting drop, three spikes and a stuck sensor.
     chance = random.Random(6)
     hours = range(600)
-    degrees = [8 * math.sin(hour / 3.8) + chance.gauss(0, 0.7) - 25 * (hour > 450) for hour in hours]
+    degrees = [
+        8 * math.sin(hour / 3.8) + chance.gauss(0, 0.7) - 25 * (hour > 450) for hour in hours
+    ]
     degrees[0], degrees[100], degrees[598] = -99.9, degrees[100] + 25, 99.9
     degrees[200:206] = [degrees[200]] * 6
 
@@ -160,7 +176,9 @@ def test_planted_faults_are_found_and_a_cold_front_is_not_one(spark):
 
     calm_spells = [reading(hour) | {"wind_speed": 2 * (hour % 12 == 0)} for hour in hours]
     found = faults.faulty_readings(frame(spark, tables.STAGED_WEATHER.schema, calm_spells))
-    planted = [(hour, "spike") for hour in (0, 100, 598)] + [(hour, "stuck") for hour in range(201, 206)]
+    planted = [(hour, "spike") for hour in (0, 100, 598)] + [
+        (hour, "stuck") for hour in range(201, 206)
+    ]
     assert sorted(rows_of(found, "local_time", "measure", "fault")) == [
         (reading(hour)["local_time"], "air_temperature", fault) for hour, fault in sorted(planted)
     ]
@@ -168,7 +186,9 @@ def test_planted_faults_are_found_and_a_cold_front_is_not_one(spark):
 
 def test_impossible_values_in_the_extract_are_flagged_and_little_else(spark, folder):
     readings = exact("stage_weather", folder).dropna(subset="local_time")
-    impossible = readings[(readings.air_temperature.astype(float).abs() > 90) | (readings.humidity > 100)]
+    impossible = readings[
+        (readings.air_temperature.astype(float).abs() > 90) | (readings.humidity > 100)
+    ]
     spikes = models.detect_faulty_readings(spark, folder).where("fault = 'spike'")
     flagged = set(rows_of(spikes, "station", "local_time"))
     assert set(zip(impossible.station, impossible.local_time)) <= flagged

@@ -42,14 +42,24 @@ def test_a_field_cannot_be_declared_with_an_unknown_type(spark):
 
 
 def test_dates_are_read_month_first_up_to_the_first_space(spark):
-    readable = dict.fromkeys(["1/5/2024 12:00:00 AM", "01/05/2024", "1/5/2024 ?\n"], date(2024, 1, 5))
+    readable = dict.fromkeys(
+        ["1/5/2024 12:00:00 AM", "01/05/2024", "1/5/2024 ?\n"], date(2024, 1, 5)
+    )
     unreadable = ["2/30/2024", "13/1/2024", "1/5/24", "2024-01-05", " 1/5/2024", "1/5/0000", ""]
-    assert_maps(spark, parsing.parse_month_first_date, "string", readable | dict.fromkeys(unreadable))
+    assert_maps(
+        spark, parsing.parse_month_first_date, "string", readable | dict.fromkeys(unreadable)
+    )
 
 
 def test_times_are_read_day_first_on_a_wall_clock(spark):
     readable = {"05.01.2024 06:00": at("01-05 06:00"), "10.3.2024 2:30:59": at("03-10 02:30:59")}
-    unreadable = ["5.1.2024 24:00", "5.1.2024 6:5", "5.1.2024 6:00:60", "5.1.2024", "5.1.2024  6:00"]
+    unreadable = [
+        "5.1.2024 24:00",
+        "5.1.2024 6:5",
+        "5.1.2024 6:00:60",
+        "5.1.2024",
+        "5.1.2024  6:00",
+    ]
     expected = readable | dict.fromkeys(unreadable)
     assert_maps(spark, parsing.parse_day_first_timestamp, "string", expected)
 
@@ -66,12 +76,21 @@ def test_every_clock_value_against_the_calendar(spark):
     for value, *actual in results:
         hour, minute = divmod(value, 100)
         time = at("03-10 00:00") + timedelta(hours=hour, minutes=minute)
-        expected = [f"{hour:02d}:{minute:02d}", time, time.replace(minute=0) if minute < 10 else time]
+        expected = [
+            f"{hour:02d}:{minute:02d}",
+            time,
+            time.replace(minute=0) if minute < 10 else time,
+        ]
         assert actual == (expected if 0 <= value <= 2400 and minute < 60 else [None] * 3)
 
 
 def test_a_clock_next_shows_on_the_same_or_the_following_day(spark):
-    expected = {2350: at("01-05 23:50"), 2400: at("01-06 00:00"), 2349: at("01-06 23:49"), 975: None}
+    expected = {
+        2350: at("01-05 23:50"),
+        2400: at("01-06 00:00"),
+        2349: at("01-06 23:49"),
+        975: None,
+    }
     now = timestamps.wall_clock("2024-01-05 23:50")
     assert_maps(spark, lambda clock: clocks.next_time_showing(clock, now), "int", expected)
 
@@ -82,13 +101,19 @@ def test_a_skipped_hour_keeps_the_winter_offset(spark):
         at("03-10 02:30"): utc("03-10 09:30"),
         at("03-10 03:00"): utc("03-10 09:00"),
     }
-    assert_maps(spark, lambda t: timestamps.to_instant(t, "America/Denver"), "timestamp_ntz", expected)
+    assert_maps(
+        spark, lambda t: timestamps.to_instant(t, "America/Denver"), "timestamp_ntz", expected
+    )
 
 
 def test_times_before_1970_round_in_the_right_direction(spark):
     time = timestamps.wall_clock("1969-12-31 22:00:01")
-    rounded = timestamps.floor_time(time, timestamps.HOUR), timestamps.ceil_time(time, timestamps.HOUR)
-    assert rows_of(spark.range(1), *rounded) == [(datetime(1969, 12, 31, 22), datetime(1969, 12, 31, 23))]
+    rounded = timestamps.floor_time(time, timestamps.HOUR), timestamps.ceil_time(
+        time, timestamps.HOUR
+    )
+    assert rows_of(spark.range(1), *rounded) == [
+        (datetime(1969, 12, 31, 22), datetime(1969, 12, 31, 23))
+    ]
 
 
 def test_floats_round_to_even_and_decimals_away_from_zero(spark):
@@ -100,7 +125,9 @@ def test_floats_round_to_even_and_decimals_away_from_zero(spark):
 
 
 def test_only_zero_is_a_false_flag(spark):
-    assert_maps(spark, values.flag_to_boolean, "double", {0.0: False, 1.0: True, 2.0: True, None: True})
+    assert_maps(
+        spark, values.flag_to_boolean, "double", {0.0: False, 1.0: True, 2.0: True, None: True}
+    )
 
 
 def test_text_length_counts_code_points_without_trailing_spaces(spark):

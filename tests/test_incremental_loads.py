@@ -15,7 +15,10 @@ from tests.samples import at, bag_of, frame, raw_flights, raw_readings, rows_of,
 def test_the_latest_report_wins_in_whatever_order_loads_are_merged(spark, warehouse, order):
     loads = [
         [{"dep_delay_min": 1.0, "processed_dttm": utc("02-05 00:00")}],
-        [{"dep_delay_min": minutes, "processed_dttm": utc("03-05 00:00")} for minutes in (None, 9.0)],
+        [
+            {"dep_delay_min": minutes, "processed_dttm": utc("03-05 00:00")}
+            for minutes in (None, 9.0)
+        ],
     ]
     for index in order:
         corrections.merge_flight_reports(warehouse, raw_flights(spark, *loads[index]), Load())
@@ -43,7 +46,10 @@ def test_reloading_a_month_twice_doubles_nothing_and_leaves_other_months_alone(s
     warehouse.append(tables.RAW_FLIGHTS, raw_flights(spark, late, march | late))
     for _ in range(2):
         flights.reload_month(warehouse, 2024, 3)
-    assert bag_of(warehouse.read(tables.STAGED_FLIGHTS), "dest_airport_dk") == {("DEN",): 2, ("SLC",): 1}
+    assert bag_of(warehouse.read(tables.STAGED_FLIGHTS), "dest_airport_dk") == {
+        ("DEN",): 2,
+        ("SLC",): 1,
+    }
     assert warehouse.read(tables.STAGED_FLIGHTS, ["2024-01"]).inputFiles() == january
     assert warehouse.read("stg.flights_rejected").count() == 3
 
@@ -51,8 +57,12 @@ def test_reloading_a_month_twice_doubles_nothing_and_leaves_other_months_alone(s
 def test_a_late_reading_shortens_a_version_of_an_earlier_month(spark, warehouse):
     def merge(*days: str):
         readings = ({"local_time": f"{day}.2024 00:00", "p": Decimal("765.0")} for day in days)
-        changes = weather.merge_readings(warehouse, raw_readings(spark, *readings), Load(), Scratch(spark))
-        return set(rows_of(changes, "effective_from_dttm", "old_effective_to_dttm", "effective_to_dttm"))
+        changes = weather.merge_readings(
+            warehouse, raw_readings(spark, *readings), Load(), Scratch(spark)
+        )
+        return set(
+            rows_of(changes, "effective_from_dttm", "old_effective_to_dttm", "effective_to_dttm")
+        )
 
     merge("01.01", "01.06")
     june = warehouse.read(tables.WEATHER_HISTORY, ["2024-06"]).inputFiles()

@@ -30,8 +30,12 @@ def random_time(chance: random.Random):
 def series() -> list[tuple]:
     chance = random.Random(1)
     sizes = {"busy": 200, "quiet": 6, "single": 1, "constant": 30}
-    moments = sorted({(key, random_time(chance)) for key, size in sizes.items() for _ in range(size)})
-    return [(key, time, 1 if key == "constant" else chance.choice([1, 1, 2])) for key, time in moments]
+    moments = sorted(
+        {(key, random_time(chance)) for key, size in sizes.items() for _ in range(size)}
+    )
+    return [
+        (key, time, 1 if key == "constant" else chance.choice([1, 1, 2])) for key, time in moments
+    ]
 
 
 def test_neighbours_reach_across_empty_days(spark, series):
@@ -40,12 +44,16 @@ def test_neighbours_reach_across_empty_days(spark, series):
         keys, times, _ = zip(*rows)
         expected += zip(keys, times, itertools.count(1), (None, *times), (*times[1:], None))
     result = TIMELINE.with_neighbours(frame(spark, SERIES_SCHEMA, series), ["time"])
-    assert sorted(rows_of(result, "key", "time", "position", "previous.time", "next.time")) == expected
+    assert sorted(
+        rows_of(result, "key", "time", "position", "previous.time", "next.time")
+    ) == expected
 
 
 def test_as_of_join_keeps_every_event_once(spark, series):
     chance = random.Random(2)
-    events = [(chance.choice(["busy", "quiet", "unknown"]), random_time(chance)) for _ in range(300)]
+    events = [
+        (chance.choice(["busy", "quiet", "unknown"]), random_time(chance)) for _ in range(300)
+    ]
     events += [("quiet", at("03-20 12:00")), ("quiet", at("01-01 00:00"))] * 2
 
     def latest(key, time):
@@ -53,17 +61,25 @@ def test_as_of_join_keeps_every_event_once(spark, series):
 
     undated = [(None, at("03-20 12:00")), ("busy", None)]
     states = frame(spark, SERIES_SCHEMA, series).select("key", "time", F.col("time").alias("since"))
-    result = TIMELINE.as_of_join(frame(spark, "key string, time timestamp_ntz", events + undated), states)
-    expected = [(*event, latest(*event)) for event in events] + [(*event, None) for event in undated]
+    result = TIMELINE.as_of_join(
+        frame(spark, "key string, time timestamp_ntz", events + undated), states
+    )
+    expected = [(*event, latest(*event)) for event in events] + [
+        (*event, None) for event in undated
+    ]
     assert bag_of(result) == Counter(expected)
 
 
 @pytest.mark.parametrize("before, after", [(3 * 3600, 0), (30 * 3600, 3599)])
 def test_sliding_frames_cross_midnight(spark, series, before, after):
     def total(key, time):
-        return sum(v for k, t, v in series if k == key and -before <= (t - time).total_seconds() <= after)
+        return sum(
+            v for k, t, v in series if k == key and -before <= (t - time).total_seconds() <= after
+        )
 
-    result = TIMELINE.sliding(frame(spark, SERIES_SCHEMA, series), {"value": F.sum("value")}, before, after)
+    result = TIMELINE.sliding(
+        frame(spark, SERIES_SCHEMA, series), {"value": F.sum("value")}, before, after
+    )
     assert sorted(rows_of(result)) == [(key, time, total(key, time)) for key, time, _ in series]
 
 
@@ -73,7 +89,9 @@ def test_runs_are_merged_across_days(spark, series):
         times = [time for _, time, _ in rows]
         expected.append((key, times[0], times[-1], len(times), len(times) * value))
     runs = TIMELINE.merge_runs(
-        frame(spark, SERIES_SCHEMA, series), lambda one, other: one["value"] == other["value"], ["value"]
+        frame(
+            spark, SERIES_SCHEMA, series
+        ), lambda one, other: one["value"] == other["value"], ["value"]
     )
     assert sorted(rows_of(runs, "key", "first.time", "last.time", "length", "value")) == expected
 
@@ -83,13 +101,20 @@ def test_percentiles_take_the_value_at_the_position_rounded_up(spark):
     rows = frame(spark, "key int, value int", [(key, v) for key in groups for v in groups[key]])
     result = ranking.exact_percentiles(rows, ["key"], "value", {"p50": 50, "p99": 99})
     assert sorted(rows_of(result)) == [
-        (n, n, *(values[-(-percent * n // 100) - 1] for percent in (50, 99))) for n, values in groups.items()
+        (
+            n,
+            n,
+            *(values[-(-percent * n // 100) - 1] for percent in (50, 99)),
+        ) for n, values in groups.items()
     ]
 
 
 def test_ties_at_the_last_rank_all_stay(spark):
     rows = frame(spark, "key int, value int", [(1, value) for value in (9, 9, 7, 7, 7, 5)])
-    assert bag_of(ranking.top_ranked(rows, ["key"], "value", 3), "value", "rank") == {(9, 1): 2, (7, 3): 3}
+    assert bag_of(ranking.top_ranked(rows, ["key"], "value", 3), "value", "rank") == {
+        (9, 1): 2,
+        (7, 3): 3,
+    }
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
@@ -130,7 +155,9 @@ def test_nearest_site_in_crowds_at_a_pole_and_on_the_date_line(spark):
         north, east = math.radians(latitude), math.radians(longitude)
         return [math.cos(north) * math.cos(east), math.cos(north) * math.sin(east), math.sin(north)]
 
-    sites = [(*position, number) for number, position in enumerate(scatter(150, 0.01) + scatter(9, 0.5))]
+    sites = [
+        (*position, number) for number, position in enumerate(scatter(150, 0.01) + scatter(9, 0.5))
+    ]
     places = scatter(30, 0.02) + scatter(60, 2)
     result = spatial.nearest_site(
         frame(spark, "latitude double, longitude double", places),

@@ -12,7 +12,9 @@ from tests.samples import AIRPORT_LINES, FLIGHT_LINES, WEATHER_LINES, bag_of, ro
 
 def test_missing_and_malformed_flight_files_are_skipped_and_logged(warehouse, tmp_path, caplog):
     write_file(tmp_path / "in/x-2023-01.csv", FLIGHT_LINES[:2])
-    write_file(tmp_path / "in/x-2023-02.csv", [FLIGHT_LINES[0], FLIGHT_LINES[0].replace("406", "abc")])
+    write_file(
+        tmp_path / "in/x-2023-02.csv", [FLIGHT_LINES[0], FLIGHT_LINES[0].replace("406", "abc")]
+    )
     write_file(tmp_path / "in/x-2023-03.csv", [])
     write_file(tmp_path / "in/x-2023-05.csv", FLIGHT_LINES)
     raw.load_flights(warehouse, str(tmp_path / "in"), year=2023, months=[1, 2, 3, 4])

@@ -36,19 +36,22 @@ def split_by_hand(line: str) -> list[str | None] | None:
 
 
 def numbered_lines(source: Folder, endings=()):
-    stored = Scratch(source.spark).materialize(lines.in_scan_order(lines.scan_lines(source, endings)))
-    return lines.number_lines(stored, source)
+    return lines.number_lines(lines.scan_lines(source, endings), source, Scratch(source.spark))
 
 
 @pytest.mark.parametrize("alphabet, longest", [('a," ', 7), (',"\\\r\0﻿#', 5)])
 def test_every_short_line_splits_as_it_does_by_hand(spark, alphabet, longest):
-    texts = ["".join(line) for n in range(longest + 1) for line in itertools.product(alphabet, repeat=n)]
+    texts = [
+        "".join(line) for n in range(longest + 1) for line in itertools.product(alphabet, repeat=n)
+    ]
     records = DelimitedFormat({"a": "string", "b": "string"}).parse(
         frame(spark, "line string, line_text string", zip(texts, texts))
     )
     for line, a, b, is_bad in rows_of(records):
         fields = split_by_hand(line)
-        assert (None if is_bad else [a, b]) == (fields if fields and len(fields) == 2 else None), line
+        assert (None if is_bad else [a, b]) == (
+            fields if fields and len(fields) == 2 else None
+        ), line
 
 
 def test_faults_name_each_misfit_field_or_the_whole_line(spark):
@@ -65,7 +68,9 @@ def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
         assert lines.scan_lines(source).select("block").distinct().count() > 10
         numbered = numbered_lines(source)
-    assert bag_of(numbered, "file_name", F.col("line_no") == F.col("line_text")) == {("big.csv", True): 20_000}
+    assert bag_of(numbered, "file_name", F.col("line_no") == F.col("line_text")) == {
+        ("big.csv", True): 20_000
+    }
     assert rows_of(numbered.where("is_header"), "line_text") == [("1",)]
 
 

@@ -27,9 +27,16 @@ def test_a_flight_is_rejected_for_the_first_rule_that_it_breaks(spark):
     bad_number = too_long | {"distance": float("nan")}
     bad_clock = bad_number | {"wheels_on_tm": "7:30"}
     dates = [bad_clock | {"flight_dt": text} for text in ("2/30/2024", "7/1/2024", None)]
-    accepted, rejected = flights.stage_flights(raw_flights(spark, too_long, bad_number, bad_clock, *dates))
+    accepted, rejected = flights.stage_flights(
+        raw_flights(spark, too_long, bad_number, bad_clock, *dates)
+    )
     assert accepted.isEmpty()
-    assert sorted(rows_of(rejected, "reason")) == [("bad_clock",), ("bad_date",), ("bad_number",), ("too_long",)]
+    assert sorted(rows_of(rejected, "reason")) == [
+        ("bad_clock",),
+        ("bad_date",),
+        ("bad_number",),
+        ("too_long",),
+    ]
 
 
 def test_the_period_is_a_parameter(spark):
@@ -47,7 +54,9 @@ def test_flights_that_only_round_alike_both_stay_with_their_own_ids(spark):
 def test_a_strict_run_keeps_the_old_table_and_shows_why(spark, warehouse):
     warehouse.replace(tables.RAW_FLIGHTS, raw_flights(spark, {}))
     flights.refresh_staged_flights(warehouse, strict=True)
-    warehouse.append(tables.RAW_FLIGHTS, raw_flights(spark, {"flight_dt": "?"}, {"dest_code": "SLC"}))
+    warehouse.append(
+        tables.RAW_FLIGHTS, raw_flights(spark, {"flight_dt": "?"}, {"dest_code": "SLC"})
+    )
     with pytest.raises(RowsRejected):
         flights.refresh_staged_flights(warehouse, strict=True)
     assert warehouse.read(tables.STAGED_FLIGHTS).count() == 1
@@ -80,15 +89,21 @@ def test_completed_clocks_are_read_in_the_chosen_zone(spark):
 
 def test_legacy_minutes_apply_to_cancelled_flights_too(spark):
     clocks = [{"cancelled_flg": 1.0, "scheduled_dep_tm": c} for c in ("901", "905", "1007", "2405")]
-    accepted, rejected = facts.cancelled_flights(staged(spark, *clocks), dictionary(spark), legacy_minutes=True)
+    accepted, rejected = facts.cancelled_flights(
+        staged(spark, *clocks), dictionary(spark), legacy_minutes=True
+    )
     assert rows_of(accepted, "scheduled_dep_tm") == [(at("01-05 10:00"),)]
     assert bag_of(rejected, "reason") == {("shared_key",): 2, ("bad_clock",): 1}
 
 
 def test_of_readings_at_one_time_the_last_in_order_is_in_force(spark):
-    raw = raw_readings(spark, {"t": None}, {"t": Decimal("9.0")}, {"local_time": "06.01.2024 00:00"})
+    raw = raw_readings(
+        spark, {"t": None}, {"t": Decimal("9.0")}, {"local_time": "06.01.2024 00:00"}
+    )
     history = weather.weather_history(weather.stage_weather(raw).accepted).accepted
-    assert set(rows_of(history.where("NOT is_current_flg"), "air_temperature", "effective_to_dttm")) == {
+    assert set(
+        rows_of(history.where("NOT is_current_flg"), "air_temperature", "effective_to_dttm")
+    ) == {
         (9, at("01-05 05:59:59.999")),
         (None, at("01-05 23:59:59.999")),
     }

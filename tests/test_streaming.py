@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -38,8 +40,21 @@ def test_a_batch_that_is_offered_again_after_a_crash_counts_once(spark, warehous
     with pytest.raises(StreamingQueryException, match="connection lost"):
         deliver(start, CrashAfterCommit(spark, warehouse.root.uri), {})
     deliver(start, warehouse, {"tail_num": "a repeat but for this"}, {"dep_delay_min": 20.0})
-    assert rows_of(warehouse.read(monitors.HOURLY_DEPARTURES)) == [("JAC", at("01-05 07:00"), 2, 0, 1, 20)]
-    assert spark.conf.get(sink.STATE_STORE_SETTING, None) is None
+    assert rows_of(warehouse.read(monitors.HOURLY_DEPARTURES)) == [
+        ("JAC", at("01-05 07:00"), 2, 0, 1, 20)
+    ]
+
+
+def test_a_stream_that_lost_its_progress_neither_skips_nor_doubles(
+    spark, warehouse, deliver, tmp_path
+):
+    deliver(monitors.start_hourly_departures, warehouse, {})
+    tables_only = shutil.copytree(
+        tmp_path / "warehouse", tmp_path / "restored", ignore=shutil.ignore_patterns("streams")
+    )
+    restored = Warehouse(spark, str(tables_only))
+    deliver(monitors.start_hourly_departures, restored, {"dest_code": "SLC"})
+    assert rows_of(restored.read(monitors.HOURLY_DEPARTURES), "flights") == [(2,)]
 
 
 def test_a_late_cancellation_joins_two_waves(warehouse, deliver):
@@ -60,15 +75,23 @@ def test_staging_continues_a_table_that_a_batch_job_built(spark, warehouse, deli
     warehouse.replace(tables.STAGED_FLIGHTS, flights.stage_flights(raw_flights(spark, {})).accepted)
     arriving = [{"scheduled_dep_tm": "730"}, {"dest_code": "SLC"}, {"flight_dt": "?"}]
     deliver(loads.start_flight_staging, warehouse, *arriving)
-    assert bag_of(warehouse.read(tables.STAGED_FLIGHTS), "dest_airport_dk") == {("DEN",): 1, ("SLC",): 1}
+    assert bag_of(warehouse.read(tables.STAGED_FLIGHTS), "dest_airport_dk") == {
+        ("DEN",): 1,
+        ("SLC",): 1,
+    }
     assert rows_of(warehouse.read("stg.flights_rejected"), "reason") == [("bad_date",)]
 
 
 def test_a_malformed_file_is_recorded_and_does_not_stop_the_stream(warehouse, tmp_path):
-    for name, lines in {"x-2024-01.csv": ["a line that is cut off"], "x-2024-02.csv": FLIGHT_LINES}.items():
+    for name, lines in {
+        "x-2024-01.csv": ["a line that is cut off"],
+        "x-2024-02.csv": FLIGHT_LINES,
+    }.items():
         write_file(tmp_path / "in" / name, lines)
         months = ["2024-01", "2024-02"]
-        loads.start_flight_files(warehouse, str(tmp_path / "in"), months, availableNow=True).awaitTermination()
+        loads.start_flight_files(
+            warehouse, str(tmp_path / "in"), months, availableNow=True
+        ).awaitTermination()
     assert bag_of(warehouse.read(tables.RAW_FLIGHTS), "file_name") == {("x-2024-02.csv",): 8}
     assert sorted(rows_of(warehouse.read("ods.flights_files"), "status", "first_bad_line")) == [
         ("loaded", None),

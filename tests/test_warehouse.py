@@ -110,7 +110,13 @@ def test_inserts_coerce_values_and_fill_only_omitted_columns(spark, warehouse):
 
 
 def test_a_replayed_load_is_ignored(spark, warehouse):
-    for load in [Load("feed", 0), Load("feed", 1), Load("other", 0), Load("feed", 0), Load("feed", 1)]:
+    for load in [
+        Load("feed", 0),
+        Load("feed", 1),
+        Load("other", 0),
+        Load("feed", 0),
+        Load("feed", 1),
+    ]:
         warehouse.append(DAYS, days(spark, (1, 1)), load)
     assert warehouse.read(DAYS).count() == 3
 
@@ -131,7 +137,9 @@ def test_the_slower_of_two_writers_is_refused(spark, warehouse):
         warehouse.replace(table, spark.range(1))
 
     with pytest.raises(FileExistsError):
-        Warehouse(spark, warehouse.root.uri, before_publish=overtake).replace(NUMBERS, spark.range(5))
+        Warehouse(spark, warehouse.root.uri, before_publish=overtake).replace(
+            NUMBERS, spark.range(5)
+        )
     assert warehouse.read(NUMBERS).count() == 1
 
 
