@@ -8,7 +8,8 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
 
-from airstrata.marts.publish import refresh_marts
+from airstrata.marts.publish import marts, refresh_marts
+from airstrata.models.publish import model_marts
 from airstrata.plans import build, flights
 from airstrata.session import create_session
 from airstrata.settings import HOME_AIRPORTS, REPORTING_PERIOD, Period
@@ -62,9 +63,10 @@ def _reload_month(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _marts(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Refresh marts in layer dm."""
+    """Refresh marts in layer dm. The flight models score the period's last month."""
     period = Period(options.first_day, options.last_day)
-    print(*refresh_marts(warehouse, options.names or None, period, options.origins), sep="\n")
+    known = marts(period, options.origins) | model_marts(score_from=period.last.replace(day=1))
+    print(*refresh_marts(warehouse, known, options.names or None), sep="\n")
 
 
 def _export(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -123,9 +125,9 @@ def _parser() -> argparse.ArgumentParser:
     command("resume", _resume)
     command("reload-month", _reload_month).add_argument("month", type=month, help="like 2024-03")
 
-    marts = command("marts", _marts)
-    marts.add_argument("names", nargs="*", help="all marts if none is named")
-    add_scope(marts)
+    refreshing = command("marts", _marts)
+    refreshing.add_argument("names", nargs="*", help="all marts if none is named")
+    add_scope(refreshing)
 
     export = command("export", _export)
     export.add_argument("table", help="like dds.completed_flights")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from airstrata.marts import departures, network, performance, rotations, stations, summaries
+from airstrata.session import run_together
 from airstrata.settings import HOME_AIRPORTS, REPORTING_PERIOD, Period
 from airstrata.tables import (
     AIRPORT_DICTIONARY,
@@ -34,7 +35,7 @@ class Mart(NamedTuple):
 def marts(
     period: Period = REPORTING_PERIOD, origins: Sequence[str] = HOME_AIRPORTS
 ) -> dict[str, Mart]:
-    """All marts by name, each listed after the marts that it reads."""
+    """All marts by name."""
 
     def departure_weather(
         staged: DataFrame, dictionary: DataFrame, history: DataFrame
@@ -94,21 +95,20 @@ def store_mart(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
 
 
 def refresh_marts(
-    warehouse: Warehouse,
-    names: Collection[str] | None = None,
-    period: Period = REPORTING_PERIOD,
-    origins: Sequence[str] = HOME_AIRPORTS,
+    warehouse: Warehouse, known: Mapping[str, Mart], names: Collection[str] | None = None
 ) -> list[str]:
-    """Replace the named marts and the marts that they read, or all. Returns those replaced."""
-    known = marts(period, origins)
-    wanted = set(known if names is None else names)
-    if unknown := wanted - known.keys():
+    """Replace the named marts, or all, after the marts that they read. Returns those replaced."""
+    if unknown := set(names or ()) - known.keys():
         raise ValueError(f"there is no mart {', '.join(sorted(unknown))}")
-    for name in reversed(known):
-        if name in wanted:
-            wanted |= {str(table).removeprefix("dm.") for table in known[name].inputs}
-    refreshed = [name for name in known if name in wanted]
-    for name in refreshed:
-        compute, inputs = known[name]
-        store_mart(warehouse, name, compute(*map(warehouse.read, inputs)))
-    return refreshed
+    wanted = list(known if names is None else names)
+    inputs = {str(table) for name in wanted for table in known[name].inputs}
+    earlier = [name for name in known if f"dm.{name}" in inputs]
+    done = refresh_marts(warehouse, known, earlier) if earlier else []
+
+    def refresh(name: str) -> str:
+        mart = known[name]
+        store_mart(warehouse, name, mart.compute(*map(warehouse.read, mart.inputs)))
+        return name
+
+    remaining = (partial(refresh, name) for name in dict.fromkeys(wanted) if name not in done)
+    return done + run_together(warehouse.spark, *remaining)

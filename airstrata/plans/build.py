@@ -93,7 +93,7 @@ def build_warehouse(warehouse: Warehouse, settings: BuildSettings) -> list[Table
     """Load the given sources and rebuild all that depends on them. Returns the tables written."""
     warehouse.create_layers()
     journal = _journal(warehouse)
-    number = (journal.latest() or {}).get("number", 0) + 1
+    number = journal.length() + 1
     journal.add(number, {"number": number, "settings": settings.to_record()})
     return resume_build(warehouse)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, time, timezone
 from functools import partial
 from urllib.parse import urlparse
 
@@ -346,20 +346,27 @@ def flight_load_changes(spark: SparkSession, folder: str) -> DataFrame:
     return corrections.load_changes(Extract(spark, folder).raw(tables.RAW_FLIGHTS))
 
 
-def reload_flight_month(spark: SparkSession, folder: str) -> DataFrame:
-    """The flights as staged on 1 May 2024, with March staged again from all raw rows."""
+def reload_flight_month(
+    spark: SparkSession,
+    folder: str,
+    staged_on: date = date(2024, 5, 1),
+    month: date = date(2024, 3, 1),
+) -> DataFrame:
+    """The flights as they were staged on one day, with one month staged again from all raw rows."""
     warehouse = Extract(spark, folder).new_warehouse(tables.RAW_FLIGHTS)
-    known_then = warehouse.read(tables.RAW_FLIGHTS).where(_loaded_before(2024, 5))
+    known_then = warehouse.read(tables.RAW_FLIGHTS).where(_loaded_before(staged_on))
     warehouse.replace(tables.STAGED_FLIGHTS, flights.stage_flights(known_then).accepted)
-    flights.reload_month(warehouse, 2024, 3)
+    flights.reload_month(warehouse, month.year, month.month)
     return warehouse.read(tables.STAGED_FLIGHTS).select(*tables.FLIGHT_VALUES)
 
 
-def merge_late_weather(spark: SparkSession, folder: str) -> DataFrame:
-    """The versions that change when the history of 1 June 2024 takes in all later loads."""
+def merge_late_weather(
+    spark: SparkSession, folder: str, built_on: date = date(2024, 6, 1)
+) -> DataFrame:
+    """The versions that change when the history as built on one day takes in all later loads."""
     extract = Extract(spark, folder)
     warehouse = extract.new_warehouse()
-    readings, known_then = extract.raw(tables.RAW_WEATHER), _loaded_before(2024, 6)
+    readings, known_then = extract.raw(tables.RAW_WEATHER), _loaded_before(built_on)
     staged_then = weather.stage_weather(readings.where(known_then)).accepted
     warehouse.replace(tables.WEATHER_HISTORY, weather.weather_history(staged_then).accepted)
     changes = weather.merge_readings(
@@ -437,5 +444,5 @@ def _found_in(table_name: str, findings: DataFrame) -> DataFrame:
     return findings.select(F.lit(table_name).alias("table_name"), "*")
 
 
-def _loaded_before(year: int, month: int) -> Column:
-    return F.col(LOAD_TIME) < datetime(year, month, 1, tzinfo=timezone.utc)
+def _loaded_before(day: date) -> Column:
+    return F.col(LOAD_TIME) < datetime.combine(day, time.min, timezone.utc)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+JOBS_AT_A_TIME = 4
+
 # These settings only affect speed. No result depends on them or on the session's time zone.
 TUNING = {
     "spark.sql.adaptive.enabled": "true",
@@ -42,7 +44,7 @@ def in_background(spark: SparkSession, job: Callable[[], Result]) -> Iterator[Fu
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
-    """Submit independent jobs at once. All of them finish before the first error is raised."""
-    with ExitStack() as started:
-        running = [started.enter_context(in_background(spark, job)) for job in jobs]
+    """Run independent jobs side by side. All of them finish before the first error is raised."""
+    with ThreadPoolExecutor(max_workers=JOBS_AT_A_TIME) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]

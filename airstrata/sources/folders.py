@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -14,7 +15,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         path = self._new_path(location)
         self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(path)
@@ -63,13 +64,23 @@ class OwnedFolder(Folder):
 
 
 class Journal(Folder):
-    """A folder of numbered JSON records, each of which appears whole or not at all."""
+    """A folder of JSON records numbered 1, 2, 3, each of which appears whole or not at all."""
+
+    def length(self) -> int:
+        """The number of records. It is found by bisection: a stream leaves too many to list."""
+
+        def is_missing(number: int) -> bool:
+            return not self._files.exists(self._new_path(self._path, _record_name(number)))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
 
     def latest(self) -> dict[str, Any] | None:
-        records = [name for name in self.names() if name.endswith(".json")]
-        if not records:
+        if (length := self.length()) == 0:
             return None
-        stream = self._files.open(self._new_path(self._path, records[-1]))
+        stream = self._files.open(self._new_path(self._path, _record_name(length)))
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
@@ -83,4 +94,8 @@ class Journal(Folder):
             stream.write(json.dumps(record, indent=1).encode())
         finally:
             stream.close()
-        pending.move_to(self / f"{number:010d}.json")
+        pending.move_to(self / _record_name(number))
+
+
+def _record_name(number: int) -> str:
+    return f"{number:010d}.json"

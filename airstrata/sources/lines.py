@@ -7,12 +7,12 @@ A line archive is a table of ``file_name``, ``line_no`` and ``line_text`` that h
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airstrata.functions.values import any_of
 from airstrata.operators.joins import lookup
 from airstrata.sources.folders import Folder
 from airstrata.sources.scratch import Scratch
@@ -27,12 +27,12 @@ def scan_lines(source: Folder, endings: Sequence[str] = (), streaming: bool = Fa
     """
     reader = source.spark.readStream if streaming else source.spark.read
     text = reader.text(source.uri, lineSep="\n", recursiveFileLookup=True)
+    path, line = F.col("_metadata.file_path"), F.col("value")
     if endings:
-        wanted = rf"(?:{'|'.join(map(re.escape, endings))})(?:/part-[^/]*)?\z"
-        text = text.where(F.col("_metadata.file_path").rlike(wanted))
-    line = F.col("value")
+        wanted = (path.endswith(end) | path.contains(f"{end}/part-") for end in endings)
+        text = text.where(any_of(wanted))
     return text.select(
-        F.col("_metadata.file_path").alias("path"),
+        path.alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.when(line.endswith("\r"), F.left(line, F.length(line) - 1))
         .otherwise(line)

@@ -26,7 +26,8 @@ class Deliveries:
     @classmethod
     def of_raw_rows(cls, raw: DataFrame, parent: Folder) -> Deliveries:
         """Split a raw table into deliveries of similar size, in the order of its load times."""
-        loaded = F.unix_micros(LOAD_TIME)
+        # A millisecond of scatter lets a cut fall inside a load that holds much of the table.
+        loaded = F.unix_micros(LOAD_TIME) + F.pmod(F.xxhash64("*"), F.lit(1000))
         shares = [number / DELIVERIES for number in range(1, DELIVERIES)]
         cuts = raw.agg(F.percentile_approx(loaded, shares, 100)).first()[0] or []
         delivery = sum(((loaded > cut).cast("int") for cut in cuts), F.lit(0))

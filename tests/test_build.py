@@ -11,6 +11,7 @@ import pytest
 
 from airstrata import cli, tables
 from airstrata.marts.publish import marts, refresh_marts
+from airstrata.models.publish import model_marts
 from airstrata.plans import build
 from airstrata.settings import Period
 from airstrata.warehouse import Warehouse
@@ -145,17 +146,19 @@ def test_a_period_may_span_years():
 
 
 def test_a_mart_is_refreshed_after_the_marts_that_it_reads(copy):
-    assert refresh_marts(copy, ["delay_by_weather"]) == ["departure_weather", "delay_by_weather"]
+    refreshed = refresh_marts(copy, marts(), ["delay_by_weather"])
+    assert refreshed == ["departure_weather", "delay_by_weather"]
     bands = rows_of(copy.read("dm.delay_by_weather"))
     # Flight 101 left late and flight 105 was cancelled, both under KJAC's last reading.
     assert ("JAC", "good", "light", 2, 1, 1, 15.0) in bands
     with pytest.raises(ValueError, match="no mart"):
-        refresh_marts(copy, ["delay_by_horoscope"])
+        refresh_marts(copy, marts(), ["delay_by_horoscope"])
 
 
 def test_all_marts_can_be_built_from_the_stored_tables(copy):
-    refresh_marts(copy)
-    assert copy.table_names("dm") == sorted(f"dm.{name}" for name in marts())
+    known = marts() | model_marts(score_from=date(2024, 6, 1))
+    refresh_marts(copy, known)
+    assert copy.table_names("dm") == sorted(f"dm.{name}" for name in known)
 
 
 def test_the_command_line_builds_and_queries_a_warehouse(spark, tmp_path, capsys, monkeypatch):

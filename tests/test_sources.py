@@ -105,11 +105,12 @@ def test_an_archive_survives_a_round_trip_in_which_its_large_file_is_split(spark
 def test_a_journal_never_overwrites_a_record(spark, tmp_path):
     journal = Journal(spark, str(tmp_path / "journal"))
     assert journal.latest() is None
-    journal.add(9, {"name": "nine"})
-    journal.add(10, {"name": "ten"})
+    for number in range(1, 11):
+        journal.add(number, {"number": number})
+        assert journal.length() == number
     with pytest.raises(FileExistsError):
-        journal.add(10, {"name": "rival"})
-    assert journal.latest() == {"name": "ten"}
+        journal.add(10, {"number": "rival"})
+    assert journal.latest() == {"number": 10}
 
 
 def test_scratch_space_lies_in_the_shared_folder_and_removes_only_itself(spark):
