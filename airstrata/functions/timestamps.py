@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 MINUTE = 60
 HOUR = 60 * MINUTE
-DAY = 24 * HOUR
 
 
 def wall_clock(text: str) -> Column:

@@ -16,7 +16,7 @@ from airstrata.operators.timeline import Timeline
 from airstrata.plans.airports import stations_by_airport
 from airstrata.plans.flights import scheduled_departure
 from airstrata.plans.weather import versions_in_force
-from airstrata.sources.scratch import checkpoint
+from airstrata.sources.scratch import materialize
 
 LOW_VISIBILITY_KM = 2
 GOOD_VISIBILITY_KM = 8
@@ -182,7 +182,7 @@ def low_visibility_spells(departures: DataFrame, history: DataFrame) -> DataFram
     )
     valid_to = F.col("last.effective_to_dttm")
     end = F.when(~is_open(valid_to), next_start(valid_to))
-    spells = checkpoint(
+    spells = materialize(
         runs.select(
             F.col("airport_rk").alias("station"),
             F.col("first.effective_from_dttm").alias("spell_start"),
@@ -192,7 +192,7 @@ def low_visibility_spells(departures: DataFrame, history: DataFrame) -> DataFram
     )
 
     impact = ["flights", "cancelled", "delay_minutes"]
-    per_minute = checkpoint(
+    per_minute = materialize(
         departures.groupBy("station", "scheduled_dep").agg(
             measures.flights(), measures.cancelled(), measures.delay_minutes()
         )

@@ -12,7 +12,7 @@ from airstrata.marts import measures
 from airstrata.operators.graph import connected_components, least_costs, page_rank
 from airstrata.operators.joins import lookup
 from airstrata.settings import HOME_AIRPORTS
-from airstrata.sources.scratch import checkpoint
+from airstrata.sources.scratch import materialize
 
 # Codes of one kind identify the same airport whichever of these columns holds them.
 CODE_KINDS = {
@@ -25,7 +25,7 @@ CODE_KINDS = {
 
 def route_reachability(staged: DataFrame, starts: Sequence[str] = HOME_AIRPORTS) -> DataFrame:
     """Every airport that can be reached from each start, with the fewest legs and fewest miles."""
-    routes = checkpoint(
+    routes = materialize(
         _flown_between_airports(staged)
         .where(F.col("distance_miles") > 0)
         .groupBy(F.col("origin_airport_dk").alias("airport"), "dest_airport_dk")
@@ -54,7 +54,7 @@ def earliest_arrivals(
     legs: DataFrame, starts: Sequence[str] = HOME_AIRPORTS, transfer_minutes: int = 30
 ) -> DataFrame:
     """How early a traveller from each start could reach each airport with one day's legs."""
-    hops = checkpoint(
+    hops = materialize(
         legs.where(F.col("arrived") > F.col("departed")).select(
             F.col("scheduled_dep").cast("date").alias("travel_date"),
             F.col("origin_airport_dk").alias("airport"),
@@ -84,7 +84,7 @@ def earliest_arrivals(
 
 def network_rank(staged: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """How central each airport is: its PageRank over routes weighted by their flights."""
-    routes = checkpoint(
+    routes = materialize(
         _flown_between_airports(staged)
         .groupBy("origin_airport_dk", "dest_airport_dk")
         .count()

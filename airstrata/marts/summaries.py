@@ -76,6 +76,8 @@ def busiest_routes(raw: DataFrame, share: float = 0.001, shards: int = 64) -> Da
         .select(route.alias("route"), (F.spark_partition_id() % shards).alias("shard"))
         .groupBy("shard")
         .agg(sketch.alias("sketch"), F.count("*").alias("all_rows"))
+        # Unlike a plain total, one constant group yields no sketch to read if there are no rows.
+        .groupBy(F.lit(True))
         .agg(merged.alias("sketch"), F.sum("all_rows").alias("all_rows"))
         .select("all_rows", F.inline(leaders))
         .where(F.col("count") >= 0.9 * share * F.col("all_rows"))

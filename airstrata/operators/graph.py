@@ -12,7 +12,7 @@ from airstrata.operators.joins import lookup
 from airstrata.operators.projection import union_all
 from airstrata.sources.scratch import Scratch, checkpoint
 
-STEPS_PER_CHECKPOINT = 4
+ITERATIONS_PER_CUT = 5
 
 
 def least_costs(
@@ -26,67 +26,73 @@ def least_costs(
     """
     keys = [name for name in seeds.columns if name not in costs]
     lowest = [F.min(name).alias(name) for name in costs]
-    known = F.col("_improved").isNotNull()
+    was_known = F.col("improved").isNotNull()
     improved = any_of(
-        ~F.min(name).eqNullSafe(F.min(F.when(known, F.col(name)))) for name in costs
+        ~F.min(name).eqNullSafe(F.min(F.when(was_known, F.col(name)))) for name in costs
     )
-    best = checkpoint(seeds.groupBy(*keys).agg(*lowest, F.lit(True).alias("_improved")))
-    while not (frontier := best.where("_improved").drop("_improved")).isEmpty():
-        offers = step(frontier).select(*keys, *costs)
-        merged = union_all([best, offers]).groupBy(*keys).agg(*lowest, improved.alias("_improved"))
-        best = checkpoint(merged)
-    return best.drop("_improved")
+    with Scratch(seeds.sparkSession, "costs") as scratch:
+        best = scratch.materialize(seeds.groupBy(*keys).agg(*lowest, F.lit(True).alias("improved")))
+        while not (frontier := best.where("improved").drop("improved")).isEmpty():
+            states = union_all([best, step(frontier)]).groupBy(*keys)
+            best = scratch.materialize(states.agg(*lowest, improved.alias("improved")))
+        return checkpoint(best.drop("improved"))
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each ``node``'s ``score``, from edges with ``source``, ``target`` and a positive ``weight``.
 
     Scores start even. Nodes without outgoing edges share their score evenly among all nodes.
+    """
+
+    def received(links: DataFrame, amount: Column) -> DataFrame:
+        score = F.sum(F.col("share") * amount).alias("score")
+        return links.groupBy(F.col("receiver").alias("sender")).agg(score)
 
-    That share needs the total score of such dead ends in every iteration. To keep it inside the
-    plan, an extra node, the pool, mirrors every edge into a dead end, and so always holds that
-    total. It links to all nodes, and hands out the random jump along the same links.
+    is_pool = F.col("sender.is_pool")
+    passed_on = damping * F.col("score") + F.when(is_pool, 1 - damping).otherwise(0)
+    with Scratch(edges.sparkSession, "ranks") as scratch:
+        links = _links_with_pool(edges, scratch)
+        scores = received(links.where(is_pool), F.lit(1))
+        for done in range(iterations):
+            if done % ITERATIONS_PER_CUT == 0:
+                scores = scratch.materialize(scores)
+            scores = received(lookup(links, scores, ["sender"], "inner"), passed_on)
+        return checkpoint(scores.where(~is_pool).select("sender.node", "score"))
+
+
+def _links_with_pool(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``share`` of its score that each ``sender`` gives to each ``receiver``.
+
+    Every iteration needs the total score of the dead ends. To keep that inside the plan, an extra
+    node, the pool, receives a copy of all that a dead end receives, and so always holds that total.
+    It links evenly to all nodes, and hands out the random jump along the same links.
     """
 
-    def node(name: Column, is_pool: bool = False) -> Column:
-        return F.struct(F.lit(is_pool).alias("is_pool"), name.alias("name"))
+    def as_node(name: str) -> Column:
+        return F.struct(F.lit(False).alias("is_pool"), F.col(name).alias("node"))
 
-    edges = checkpoint(edges)
-    ends = F.array(
-        F.struct(F.col("source"), F.col("weight")),
-        F.struct(F.col("target").alias("source"), (F.col("weight") * 0).alias("weight")),
-    )
-    nodes = checkpoint(
-        edges.select(F.inline(ends)).groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    )
-    pool = node(F.lit(None).cast(edges.schema["source"].dataType), is_pool=True)
-    from_nodes = lookup(edges, nodes, ["source"], "inner").select(
-        node(F.col("source")).alias("source"),
-        "target",
-        (F.col("weight") / F.col("outgoing")).alias("share"),
-    )
+    nameless = F.lit(None).cast(edges.schema["source"].dataType)
+    pool = F.struct(F.lit(True).alias("is_pool"), nameless.alias("node"))
+    ends = union_all([edges.drop("target"), edges.select(F.col("target").alias("source"))])
+    nodes = scratch.materialize(ends.groupBy("source").agg(F.sum("weight").alias("outgoing")))
     targets = nodes.withColumnRenamed("source", "target")
-    even_share = F.lit(1 / max(nodes.count(), 1))
-    from_pool = targets.select(pool.alias("source"), "target", even_share.alias("share"))
-    receivers = F.array(node(F.col("target")), F.when(F.col("outgoing") == 0, pool))
-    links = checkpoint(
-        lookup(from_nodes.unionByName(from_pool), targets, ["target"], "inner").select(
-            "source", F.explode(F.array_compact(receivers)).alias("receiver"), "share"
-        )
-    )
-
-    def spread(along: DataFrame, amount: Column) -> DataFrame:
-        received = F.sum(F.col("share") * amount).alias("score")
-        return along.groupBy(F.col("receiver").alias("source")).agg(received)
 
-    is_pool = F.col("source.is_pool")
-    passed_on = damping * F.col("score") + F.when(is_pool, 1 - damping).otherwise(0)
-    scores = spread(links.where(is_pool), F.lit(1))
-    for done in range(1, iterations + 1):
-        scores = spread(lookup(links, scores, ["source"]).fillna({"score": 0}), passed_on)
-        if done % STEPS_PER_CHECKPOINT == 0:
-            scores = checkpoint(scores)
-    return scores.where(~is_pool).select(F.col("source.name").alias("node"), "score")
+    along_edges = lookup(edges, nodes, ["source"], "inner").select(
+        as_node("source"), "target", F.col("weight") / F.col("outgoing")
+    )
+    from_pool = targets.select(pool, "target", F.lit(1 / max(nodes.count(), 1)))
+    shares = along_edges.union(from_pool).toDF("sender", "target", "share")
+
+    # The pool's links to itself are kept even if they carry nothing, so that it always has a score.
+    into_dead_end = F.when(F.col("outgoing").isNull(), F.col("share")).otherwise(0)
+    copies = (
+        lookup(shares, targets, ["target"], "inner")
+        .groupBy("sender")
+        .agg(pool.alias("receiver"), F.sum(into_dead_end).alias("share"))
+        .where(F.col("sender.is_pool") | (F.col("share") > 0))
+    )
+    direct = shares.select("sender", as_node("target").alias("receiver"), "share")
+    return scratch.materialize(direct.unionByName(copies))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from airstrata.functions.timestamps import shift, wall_clock
 from airstrata.operators.projection import union_all
-from airstrata.operators.timeline import Timeline
+from airstrata.operators.timeline import DAY, Timeline
 
 # The last version of a series ends one millisecond before OPEN_END,
 # and any version that ends after CURRENT_AFTER counts as current.
@@ -34,15 +34,15 @@ def with_validity(
     time, is_marker = F.col(series.time), F.col("_salt").isNull()
     order = [time, *(F.col(name).asc_nulls_last() for name in tie_breaks)]
     same_moment = Window.partitionBy(*series.keys, time, "_salt").orderBy(*order)
-    day_group = [*series.keys, "day", "_salt_if_overtaken"]
+    day_group = [*series.keys, DAY, "_salt_if_overtaken"]
     same_day = Window.partitionBy(*day_group).orderBy(is_marker, *order)
     salted = (
         rows.withColumn("_salt", F.pmod(F.xxhash64(*tie_breaks), F.lit(TIE_SALTS)))
         .withColumn("_salt_if_overtaken", F.lead("_salt").over(same_moment))
-        .withColumn("day", time.cast("date"))
+        .withColumn(DAY, time.cast("date"))
     )
     markers = series.next_day_starts(rows).select(
-        *series.keys, "day", F.coalesce("next_day_start", wall_clock(OPEN_END)).alias(series.time)
+        *series.keys, DAY, F.coalesce("next_day_start", wall_clock(OPEN_END)).alias(series.time)
     )
     is_overtaken = F.col("_salt_if_overtaken").isNotNull()
     next_time = F.when(is_overtaken, time).otherwise(F.lead(time).over(same_day))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstrata.operators.joins import lookup
-from airstrata.sources.scratch import checkpoint
+from airstrata.sources.scratch import materialize
 
 EARTH_RADIUS_KM = 6371
 SITES_PER_CUBE = 32
@@ -51,7 +51,7 @@ def nearest_site(places: DataFrame, sites: DataFrame, reach_km: float) -> DataFr
         return F.array(*(F.floor(axis / (2 * reach_km) * scale) for axis in point)).alias("cube")
 
     here = [F.col("point")[axis] for axis in AXES]
-    sites = checkpoint(_with_point(sites.groupBy(*POSITION).agg(F.min("site").alias("site"))))
+    sites = materialize(_with_point(sites.groupBy(*POSITION).agg(F.min("site").alias("site"))))
     all_levels = F.posexplode(F.array(*(cube(here, level) for level in range(FINEST_LEVEL))))
     occupancy = sites.select(all_levels.alias("level", "cube")).groupBy("level", "cube").count()
     crowded = occupancy.where(F.col("count") > SITES_PER_CUBE)
@@ -70,10 +70,9 @@ def nearest_site(places: DataFrame, sites: DataFrame, reach_km: float) -> DataFr
 
     site_position = [F.col(name).alias(f"site_{name}") for name in POSITION]
     distance = great_circle_km(*map(F.col, [*POSITION, "site_latitude", "site_longitude"]))
+    sites_by_cube = sites.select(cube(here, depth), "site", *site_position)
     nearest = (
-        lookup(
-            candidates, sites.select(cube(here, depth), "site", *site_position), ["cube"], "inner"
-        )
+        lookup(candidates, sites_by_cube, ["cube"], "inner")
         .withColumn("distance_km", distance)
         .where(F.col("distance_km") <= reach_km)
         .groupBy(*POSITION)

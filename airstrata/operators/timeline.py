@@ -17,6 +17,8 @@ from airstrata.functions.timestamps import epoch_seconds, shift
 from airstrata.operators.joins import lookup
 from airstrata.operators.projection import union_all
 
+DAY = "_day"
+
 Link = Callable[[Column, Column], Column]
 
 
@@ -31,7 +33,7 @@ class Timeline:
     time: str
 
     def next_day_starts(self, rows: DataFrame) -> DataFrame:
-        """Per series and ``day``, its first time on any later day. Here times may repeat."""
+        """Per series and ``DAY``, its first time on any later day. Here times may repeat."""
         following = F.lead(F.min(self.time)).over(self._across_days())
         return self._by_day(rows).agg(following.alias("next_day_start"))
 
@@ -97,11 +99,11 @@ class Timeline:
         frame = Window.partitionBy(*self._day_keys()).orderBy("_second")
         frame = frame.rangeBetween(-before, after)
         return (
-            rows.withColumn("day", F.explode(F.sequence(first, last)))
+            rows.withColumn(DAY, F.explode(F.sequence(first, last)))
             .withColumn("_second", epoch_seconds(time))
             .withColumns({name: value.over(frame) for name, value in aggregates.items()})
-            .where(F.col("day") == time.cast("date"))
-            .drop("day", "_second")
+            .where(F.col(DAY) == time.cast("date"))
+            .drop(DAY, "_second")
         )
 
     def merge_runs(self, rows: DataFrame, linked: Link, totals: Sequence[str] = ()) -> DataFrame:
@@ -127,7 +129,7 @@ class Timeline:
             return (days[0] < days[1]) & linked(earlier, later)
 
         # Only the first and last run of a day can go on; the others stay in their day's group.
-        edges_together = daily.withColumn("day", F.when(~F.col("_at_edge"), F.col("day")))
+        edges_together = daily.withColumn(DAY, F.when(~F.col("_at_edge"), F.col(DAY)))
         runs = self._merge_neighbours(edges_together, linked_overnight, totals)
         return runs.select(*self.keys, "first", "last", "length", *totals)
 
@@ -149,10 +151,10 @@ class Timeline:
         )
 
     def _day_keys(self) -> list[str]:
-        return [*self.keys, "day"]
+        return [*self.keys, DAY]
 
     def _with_day(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("day", F.col(self.time).cast("date"))
+        return rows.withColumn(DAY, F.col(self.time).cast("date"))
 
     def _by_day(self, rows: DataFrame) -> GroupedData:
         return self._with_day(rows).groupBy(*self._day_keys())
@@ -161,4 +163,4 @@ class Timeline:
         return Window.partitionBy(*self._day_keys()).orderBy(self.time, *tie_breaks)
 
     def _across_days(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy("day")
+        return Window.partitionBy(*self.keys).orderBy(DAY)

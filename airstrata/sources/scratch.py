@@ -54,3 +54,8 @@ class Scratch(OwnedFolder):
         target = self.new_child("rows").uri
         rows.write.parquet(target)
         return self.spark.read.schema(rows.schema).parquet(target)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """``Scratch.materialize`` for rows that a returned plan still reads, so they have to stay."""
+    return Scratch(rows.sparkSession).materialize(rows)

@@ -19,7 +19,7 @@ from airstrata.models import faults, flight_outcomes, regimes
 from airstrata.models import queries as models
 from airstrata.sql_statements import statement
 from tests.comparison import run_sql
-from tests.samples import at, bag_of, frame, rows_of, session_settings
+from tests.samples import at, bag_of, frame, raw_flights, rows_of, session_settings
 
 JUNE = date(2024, 6, 1)
 
@@ -95,6 +95,10 @@ def test_busy_routes_stand_out_from_more_routes_than_the_sketch_can_hold(spark):
         assert truth[route] >= 0.0008 * total and abs(estimate - truth[route]) <= 0.0001 * total
 
 
+def test_without_flights_no_route_is_busy(spark):
+    assert summaries.busiest_routes(raw_flights(spark, {"dest_code": None})).isEmpty()
+
+
 def test_the_profile_counts_nulls_exactly_and_values_closely(spark, odd_extract):
     raw = run_sql(
         "SELECT *, date_trunc('month', timezone('UTC', processed_dttm))::DATE AS load "

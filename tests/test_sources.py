@@ -92,7 +92,7 @@ def test_files_are_named_by_their_path_below_the_source(spark, tmp_path):
 def test_an_archive_survives_a_round_trip_in_which_its_large_file_is_split(spark, tmp_path):
     name = F.when(F.col("id") < 3000, "../_big.csv").otherwise("a/b=c.csv")
     line_no = F.col("id") % 3000 + 1
-    archive = spark.range(3010).select(
+    archive = spark.range(3009, -1, -1).select(
         name.alias("file_name"), line_no.alias("line_no"), F.hex("id").alias("line_text")
     )
     target = Folder(spark, str(tmp_path / "files"))
