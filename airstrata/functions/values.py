@@ -59,5 +59,8 @@ def text_length(text: Column) -> Column:
 
 
 def any_too_long(limits: Mapping[str, int]) -> Column:
-    """Whether one of the named columns is over its limit."""
-    return any_of(text_length(F.col(name)) > limit for name, limit in limits.items())
+    """Whether one of the named columns is over its limit. Bytes are counted first: that is free."""
+    return any_of(
+        (F.octet_length(name) > limit) & (text_length(F.col(name)) > limit)
+        for name, limit in limits.items()
+    )

@@ -18,7 +18,7 @@ from airstrata.plans import build, raw
 from airstrata.plans.queries import unpacked_sources
 from airstrata.warehouse import Table, Warehouse
 
-FIRST_STATIONS = ("KGCC", "KJAC")
+URGENT_STATIONS = ("KGCC", "KJAC")
 
 
 class Stop(BaseException):
@@ -53,17 +53,23 @@ def resume_warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retry_weather_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the station files in three attempts, of which the first gets through two stations.
+    """Append the station files in three attempts. The first is stopped after the urgent stations.
 
     Returns for each file the attempt that added it, and its rows in the final table.
     """
+
+    def stop_at_other_stations(table: Table, rows: DataFrame) -> None:
+        is_other = ~F.col("station").isin(*URGENT_STATIONS)
+        if table is tables.RAW_WEATHER and not rows.where(is_other).isEmpty():
+            raise Stop
+
     extract = Extract(spark, folder)
-    root, location = extract.new_warehouse().root.uri, extract.unpack("weather_lines")
+    reader, location = extract.new_warehouse(), extract.unpack("weather_lines")
     files_after = []
-    for attempt, stations in enumerate([FIRST_STATIONS, None, None], start=1):
-        warehouse = Warehouse(spark, root)
-        raw.append_weather(warehouse, location, stations)
-        stored = warehouse.read_or_empty(tables.RAW_WEATHER)
+    for attempt, stop in enumerate([stop_at_other_stations, None, None], start=1):
+        with suppress(Stop):
+            raw.append_weather(Warehouse(spark, reader.root.uri, stop), location, URGENT_STATIONS)
+        stored = reader.read_or_empty(tables.RAW_WEATHER)
         files_after.append(
             stored.groupBy("file_name", "station").count().withColumn("after", F.lit(attempt))
         )

@@ -88,26 +88,27 @@ def load_weather(
         _replace(warehouse, tables.RAW_WEATHER, records, report, strict, load)
 
 
-def append_weather(
-    warehouse: Warehouse, location: str, stations: Sequence[str] | None = None
-) -> int:
+def append_weather(warehouse: Warehouse, location: str, urgent_stations: Sequence[str] = ()) -> int:
     """Add the station files that ``ods.weather`` lacks, and return how many there were.
 
+    Each file goes in with exactly one commit: first those of the urgent stations, then the others.
     Every raw row names its file, so the table is its own record of committed files and cannot
     disagree with it. A retry after any stop therefore adds exactly the files that are left.
-    ``stations`` restricts the run to some stations, for instance to commit urgent ones first.
     """
     table = tables.RAW_WEATHER
+    added = 0
     with Scratch(warehouse.spark) as scratch:
         records = _read_weather_records(location, scratch)
         report = store_report(warehouse, table, file_report(records, by_folder=True))
-        if stations is not None:
-            report = report.where(_station().isin(list(stations)))
         committed = warehouse.read_or_empty(table).select("file_name").distinct()
-        pending = report.where(F.col("loaded_rows") > 0).join(committed, "file_name", "left_anti")
-        if file_count := pending.count():
-            warehouse.append(table, loaded_records(records, pending))
-        return file_count
+        loadable = report.where(F.col("loaded_rows") > 0)
+        pending = scratch.materialize(loadable.join(committed, "file_name", "left_anti"))
+        is_urgent = _station().isin(list(urgent_stations))
+        for files in (pending.where(is_urgent), pending.where(~is_urgent)):
+            if file_count := files.count():
+                warehouse.append(table, loaded_records(records, files))
+                added += file_count
+    return added
 
 
 def month_endings(months: Sequence[str]) -> list[str]:

@@ -27,12 +27,13 @@ class Deliveries:
     def of_raw_rows(cls, raw: DataFrame, parent: Folder) -> Deliveries:
         """Split a raw table into deliveries of similar size, in the order of its load times."""
         # A millisecond of scatter lets a cut fall inside a load that holds much of the table.
-        loaded = F.unix_micros(LOAD_TIME) + F.pmod(F.xxhash64("*"), F.lit(1000))
+        loaded = F.unix_micros(LOAD_TIME) + F.monotonically_increasing_id() % 1000
+        ordered = raw.withColumn("loaded", loaded)
         shares = [number / DELIVERIES for number in range(1, DELIVERIES)]
-        cuts = raw.agg(F.percentile_approx(loaded, shares, 100)).first()[0] or []
-        delivery = sum(((loaded > cut).cast("int") for cut in cuts), F.lit(0))
+        cuts = ordered.agg(F.percentile_approx("loaded", shares, 100)).first()[0] or []
+        delivery = sum(((F.col("loaded") > cut).cast("int") for cut in cuts), F.lit(0))
         deliveries = cls(parent)
-        rows = raw.withColumn("delivery", delivery)
+        rows = ordered.withColumn("delivery", delivery).drop("loaded")
         rows.write.parquet(deliveries._waiting.uri, partitionBy="delivery")
         return deliveries
 

@@ -14,6 +14,7 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import datetime, timezone
@@ -184,6 +185,14 @@ class Warehouse:
         stored = self.read_or_empty(table, months).select(*rows.columns)
         self.replace_months(table, combine(stored.unionByName(rows)), months, load)
 
+    def compact(self, table: Table) -> list[str]:
+        """Rewrite the months that appends have spread over several folders, and return them."""
+        folders = Counter(self._version(table).month_by_folder.values())
+        months = sorted(month for month, count in folders.items() if count > 1)
+        for month in months:
+            self.replace_months(table, self.read(table, [month]).hint("rebalance"), [month])
+        return months
+
     def _write(
         self,
         table: Table,

@@ -53,8 +53,7 @@ class Table:
         return ", ".join(f"`{name}` {data_type}" for name, data_type in self.columns.items())
 
     def empty(self, spark: SparkSession) -> DataFrame:
-        nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.columns.items()]
-        return spark.range(0).selectExpr(*nulls).limit(0)
+        return spark.createDataFrame([], self.schema).limit(0)
 
     def by_position(self, rows: DataFrame) -> DataFrame:
         """Name a load's columns after the table's leading ones."""

@@ -6,13 +6,16 @@ import itertools
 import math
 import random
 from collections import Counter
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from airstrata.operators import graph, ranking, spatial
+from airstrata.operators.history import with_validity
 from airstrata.operators.timeline import Timeline
 from tests.samples import at, bag_of, frame, rows_of
 
@@ -96,6 +99,28 @@ def test_runs_are_merged_across_days(spark, series):
     assert sorted(rows_of(runs, "key", "first.time", "last.time", "length", "value")) == expected
 
 
+@settings(max_examples=8, deadline=None, derandomize=True, database=None)
+@given(
+    st.sets(
+        st.tuples(
+            st.sampled_from("ab"),
+            st.sampled_from([at("01-31 23:59:59"), at("02-01 00:00"), at("03-10 02:30")]),
+            st.none() | st.integers(0, 500),
+        ),
+        min_size=1,
+    )
+)
+def test_each_version_ends_a_millisecond_before_the_next_starts(spark, rows):
+    expected = set()
+    in_order = sorted(rows, key=lambda row: (*row[:2], row[2] is None, row[2]))
+    for _, group in itertools.groupby(in_order, key=lambda row: row[0]):
+        versions = list(group)
+        starts = [time for _, time, _ in versions[1:]] + [datetime(5999, 1, 1)]
+        expected |= {(*row, end - timedelta(milliseconds=1)) for row, end in zip(versions, starts)}
+    result = with_validity(frame(spark, SERIES_SCHEMA, rows), TIMELINE, ["value"], "valid_to")
+    assert bag_of(result) == Counter(expected)
+
+
 def test_percentiles_take_the_value_at_the_position_rounded_up(spark):
     groups = {size: [number // 2 for number in range(size)] for size in (1, 2, 10, 11, 100, 101)}
     rows = frame(spark, "key int, value int", [(key, v) for key in groups for v in groups[key]])

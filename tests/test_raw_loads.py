@@ -62,14 +62,15 @@ def test_one_bad_station_file_fails_its_folder_only(warehouse, tmp_path, caplog)
 
 
 def test_a_retry_adds_only_the_files_that_are_not_committed(spark, warehouse, tmp_path):
-    def lose_power(*_):
-        raise KeyboardInterrupt
+    def lose_power(table, _):
+        if table is tables.RAW_WEATHER and warehouse.exists(table):
+            raise KeyboardInterrupt
 
     location = str(tmp_path / "in")
     for station, lines in WEATHER_LINES.items():
         write_file(tmp_path / "in" / f"{station}.csv", lines)
-    assert raw.append_weather(warehouse, location, stations=["KJAC"]) == 1
     with pytest.raises(KeyboardInterrupt):
-        raw.append_weather(Warehouse(spark, warehouse.root.uri, lose_power), location)
+        raw.append_weather(Warehouse(spark, warehouse.root.uri, lose_power), location, ["KJAC"])
+    assert bag_of(warehouse.read(tables.RAW_WEATHER), "station") == {("KJAC",): 3}
     assert [raw.append_weather(warehouse, location) for _ in range(2)] == [1, 0]
     assert bag_of(warehouse.read(tables.RAW_WEATHER), "station") == {("KJAC",): 3, ("KLAR",): 1}

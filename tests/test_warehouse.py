@@ -132,6 +132,17 @@ def test_months_are_replaced_without_touching_the_others(spark, warehouse):
     assert warehouse.read(DAYS, ["2024-01"]).inputFiles() == january
 
 
+def test_compaction_keeps_the_rows_and_the_memory_of_applied_loads(spark, warehouse):
+    batches = [days(spark, (1, 1), (2, 2)), days(spark, (2, 3))]
+    for number, batch in enumerate(batches):
+        warehouse.append(DAYS, batch, Load("feed", number))
+    before = bag_of(warehouse.read(DAYS))
+    assert warehouse.compact(DAYS) == ["2024-02"]
+    warehouse.append(DAYS, batches[1], Load("feed", 1))
+    assert len(warehouse.locations(DAYS)) == 2
+    assert bag_of(warehouse.read(DAYS)) == before
+
+
 def test_the_slower_of_two_writers_is_refused(spark, warehouse):
     def overtake(table, _):
         warehouse.replace(table, spark.range(1))
