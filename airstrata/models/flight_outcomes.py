@@ -28,13 +28,14 @@ from airstrata.settings import DELAYED_FROM_MINUTES
 FLIGHT = ("carrier_code", "carrier_flight_num", "origin_airport_dk", "scheduled_dep")
 CODES = ("carrier_code", "origin_airport_dk", "dest_airport_dk")
 CODE_SLOTS = 2**13
+CLEAR_VISIBILITY_KM = 16
 
 # A feature gets a weight once its effect is about this many standard errors from none.
 EVIDENCE_NEEDED = 3.0
 PASSES = 20
 
-# A few absurd arrival times must not drag the fit, so training clips the time made up or lost.
-LONGEST_CREDIBLE_CHANGE_MINUTES = 240
+# A few absurd arrival times must not drag the fit, so training clips its labels at these quantiles.
+CREDIBLE_QUANTILES = [0.005, 0.995]
 
 # Tasks add up in varying order, which shows in the last digits. Reruns agree up to these.
 DIGITS = 6
@@ -63,10 +64,11 @@ def predict_arrival_delay(with_weather: DataFrame, score_from: date) -> DataFram
     The model learns the minutes that flights make up or lose on their way.
     """
     delay = F.col("dep_delay_min")
-    rows = _with_features(_timed_departures(with_weather), hours_late=_clip(delay, -60, 180) / 60)
-    limit = LONGEST_CREDIBLE_CHANGE_MINUTES
-    change = _clip(F.col("arr_delay_min").cast("double") - delay, -limit, limit)
+    rows = _with_features(_timed_departures(with_weather), lateness=_clip(delay, -60, 180))
+    change = F.col("arr_delay_min").cast("double") - delay
     past, future = _split(rows.withColumn("label", change), score_from)
+    if credible := past.agg(F.percentile("label", CREDIBLE_QUANTILES)).first()[0]:
+        past = past.withColumn("label", _clip(F.col("label"), *credible))
     examples, mean, spread = _describe_labels(past)
     if spread:
         model = LinearRegression(solver="l-bfgs", **_lasso(examples, spread)).fit(past)
@@ -100,19 +102,21 @@ def _lasso(examples: int, spread: float) -> dict[str, float]:
 
 
 def _with_features(rows: DataFrame, **further: Column) -> DataFrame:
-    vision, wind = _clip(F.col("horiz_vision"), 0, 16), _clip(F.col("wind_speed"), 0, 30)
+    """Add ``features``. Measures are clipped to what is plausible, and a missing one is 0."""
+    vision = _clip(F.col("horiz_vision"), 0, CLEAR_VISIBILITY_KM)
+    wind = _clip(F.col("wind_speed"), 0, 30)
     measured = {
         "low_visibility": vision < LOW_VISIBILITY_KM,
         "reduced_visibility": vision < GOOD_VISIBILITY_KM,
-        "haze": F.log(17 / (vision + 1)) / 2,
+        "haze": math.log1p(CLEAR_VISIBILITY_KM) - F.log1p(vision),
         "no_visibility_reading": vision.isNull(),
         "strong_wind": wind >= STRONG_WIND_METRES_PER_SECOND,
-        "wind": wind / 10,
+        "wind": wind,
         "frost": F.col("air_temperature") <= 0,
-        "dampness": _clip(F.col("humidity"), 0, 100) / 100,
+        "dampness": _clip(F.col("humidity"), 0, 100),
         "phenomenon": F.col("description_rain").isNotNull(),
-        "time_of_day": F.hour("scheduled_dep") / 12,
-        "thousand_miles": _clip(F.col("distance_miles"), 0, 5000) / 1000,
+        "time_of_day": F.hour("scheduled_dep"),
+        "distance": _clip(F.col("distance_miles"), 0, 5000),
         **further,
     }
     numbers = {name: value.cast("double") for name, value in measured.items()}

@@ -42,9 +42,12 @@ def weather_regimes(history: DataFrame, regimes: int = 6) -> DataFrame:
 
 def _standardized(versions: DataFrame) -> Column:
     """The measures as a vector, each with mean 0 and variance 1; a constant one is 0."""
-    moments = versions.agg(
-        *(F.array(F.avg(F.col(name).cast("double")), F.stddev_pop(name)) for name in MEASURES)
-    )
+
+    def mean_and_deviation(name: str) -> Column:
+        value = F.col(name).cast("double")
+        return F.array(F.avg(value), F.when(F.min(value) < F.max(value), F.stddev_pop(value)))
+
+    moments = versions.agg(*map(mean_and_deviation, MEASURES))
     scaled = [
         (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
         for name, (mean, deviation) in zip(MEASURES, moments.first())

@@ -54,15 +54,10 @@ def reconcile_flight_layers(
         .otherwise("accepted")
     )
     later = {"staged": staged, "completed": completed, "cancelled": cancelled}
-    sightings = union_all(
-        [flights.inspect_flights(raw, period).select("origin_code", raw_fate.alias("seen_as"))]
-        + [
-            rows.select(
-                F.col("origin_airport_dk").alias("origin_code"), F.lit(name).alias("seen_as")
-            )
-            for name, rows in later.items()
-        ]
-    )
+    origin = F.col("origin_airport_dk").alias("origin_code")
+    in_raw = flights.inspect_flights(raw, period).select("origin_code", raw_fate.alias("seen_as"))
+    in_later = (rows.select(origin, F.lit(name).alias("seen_as")) for name, rows in later.items())
+    sightings = union_all([in_raw, *in_later])
 
     def seen_as(*names: str) -> Column:
         return F.count_if(F.col("seen_as").isin(*names))

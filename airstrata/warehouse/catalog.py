@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from os.path import commonprefix
-
 from airstrata.warehouse.store import Warehouse
 
 
@@ -24,12 +22,7 @@ def register_tables(warehouse: Warehouse) -> list[str]:
 
 
 def _select(warehouse: Warehouse, name: str) -> str:
-    locations = warehouse.locations(name)
-    if not locations:
-        nulls = (
-            f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in warehouse.read(name).dtypes
-        )
-        return f"SELECT {', '.join(nulls)} LIMIT 0"
-    parent = commonprefix(locations).rpartition("/")[0]
-    folders = ",".join(location.removeprefix(f"{parent}/") for location in locations)
-    return f"SELECT * FROM parquet.`{parent}/{{{folders}}}`"
+    if locations := warehouse.locations(name):
+        return " UNION ALL ".join(f"SELECT * FROM parquet.`{location}`" for location in locations)
+    nulls = (f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in warehouse.read(name).dtypes)
+    return f"SELECT {', '.join(nulls)} LIMIT 0"

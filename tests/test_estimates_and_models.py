@@ -142,6 +142,15 @@ def test_the_arrival_model_beats_a_constant_offset(with_weather):
     assert ((june.arr_delay_min - june.predicted_arr_delay) ** 2).mean() < best_constant
 
 
+def test_one_absurd_arrival_does_not_spoil_the_arrival_model(with_weather):
+    # A deliberately corrupted report, made up for the test.
+    absurd = with_weather.where(F.col("flight_date") < JUNE).where("NOT cancelled_flag")
+    absurd = absurd.dropna(subset=["scheduled_dep", "dep_delay_min"]).limit(1)
+    spoiled = with_weather.unionByName(absurd.withColumn("arr_delay_min", F.lit(10**9)))
+    june = flight_outcomes.predict_arrival_delay(spoiled, JUNE).toPandas()
+    assert (june.predicted_arr_delay - june.dep_delay_min).abs().max() < 60
+
+
 def test_models_still_score_when_there_is_nothing_to_learn_from(with_weather):
     start = date(2024, 1, 1)
     chances = flight_outcomes.predict_cancellation(with_weather, start)
