@@ -10,9 +10,11 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airstrata import tables
-from airstrata.plans import airports, flights, weather
+from airstrata.plans import airports, facts, flights, weather
+from airstrata.settings import HOME_AIRPORTS
 from airstrata.sources.lines import unpack_archive
 from airstrata.sources.scratch import Scratch
 from airstrata.warehouse import Table, Warehouse
@@ -31,7 +33,7 @@ ARCHIVE_SCHEMA = "file_name string, line_no bigint, line_text string"
 
 
 class Extract:
-    """The tables of an extract, and the layers above them as plans that have not run yet."""
+    """The tables of an extract, and the layers above them, computed without a warehouse."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -73,5 +75,17 @@ class Extract:
     def history(self) -> DataFrame:
         return weather.weather_history(self.staged_weather()).accepted
 
+    def completed_flights(self) -> DataFrame:
+        return facts.completed_flights(self.home_departures, self.dictionary()).accepted
+
+    def cancelled_flights(self) -> DataFrame:
+        return facts.cancelled_flights(self.home_departures, self.dictionary()).accepted
+
+    @cached_property
+    def home_departures(self) -> DataFrame:
+        """The staged flights from the home airports, stored because each fact reads them twice."""
+        from_home = F.col("origin_airport_dk").isin(*HOME_AIRPORTS)
+        return self.scratch.materialize(self.staged_flights().where(from_home))
+
     def _location(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

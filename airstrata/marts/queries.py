@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airstrata.extract import Extract
 from airstrata.marts import departures, network, performance, rotations, stations, summaries
 from airstrata.marts.publish import store_mart
-from airstrata.plans import facts, weather
+from airstrata.plans import weather
 from airstrata.tables import RAW_AIRPORTS, RAW_FLIGHTS, RAW_WEATHER
 
 # Flights and the weather
@@ -92,17 +92,14 @@ def carrier_monthly_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 def delay_cause_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """The delay minutes of the completed fact by cause, with subtotals."""
-    extract = Extract(spark, folder)
-    completed = facts.completed_flights(extract.staged_flights(), extract.dictionary())
-    return performance.delay_cause_rollup(completed.accepted)
+    return performance.delay_cause_rollup(Extract(spark, folder).completed_flights())
 
 
 def cancellation_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly cancellation rates and reasons, from both facts."""
     extract = Extract(spark, folder)
-    inputs = extract.staged_flights(), extract.dictionary()
     return performance.cancellation_reason_summary(
-        facts.completed_flights(*inputs).accepted, facts.cancelled_flights(*inputs).accepted
+        extract.completed_flights(), extract.cancelled_flights()
     )
 
 

@@ -277,12 +277,11 @@ def check_field_types(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_flight_layers(spark: SparkSession, folder: str) -> DataFrame:
     """Where the raw flights of each origin end up."""
     extract = Extract(spark, folder)
-    staged, dictionary = extract.staged_flights(), extract.dictionary()
     return audits.reconcile_flight_layers(
         extract.raw(tables.RAW_FLIGHTS),
-        staged,
-        facts.completed_flights(staged, dictionary).accepted,
-        facts.cancelled_flights(staged, dictionary).accepted,
+        extract.staged_flights(),
+        extract.completed_flights(),
+        extract.cancelled_flights(),
     )
 
 
@@ -432,12 +431,13 @@ def _warehouse_with_history(spark: SparkSession, folder: str) -> Warehouse:
 
 
 def _embedded_database_url(extract: Extract) -> str:
-    home = urlparse(extract.scratch.uri)
-    if home.scheme != "file" or not is_local(extract.spark):
+    """A new Derby database: on disk if the scratch space is a local folder, else in memory."""
+    if not is_local(extract.spark):
         raise ValueError("executors cannot reach an embedded database; pass a JDBC url")
-    extract.scratch.create()
-    extract.spark._jvm.System.setProperty("derby.stream.error.file", f"{home.path}/derby.log")
-    return f"jdbc:derby:{home.path}/database;create=true"
+    extract.spark._jvm.System.setProperty("derby.stream.error.field", "java.lang.System.err")
+    home = urlparse(extract.scratch.uri)
+    storage = "directory" if home.scheme == "file" else "memory"
+    return f"jdbc:derby:{storage}:{home.path}/database;create=true"
 
 
 def _found_in(table_name: str, findings: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ file in ``<table>_files``. Source files are read and parsed exactly once.
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -148,7 +149,7 @@ def file_report(records: DataFrame, by_folder: bool = False) -> DataFrame:
 
 def flight_file_report(records: DataFrame, months: Sequence[str]) -> DataFrame:
     """The report of monthly files, in which a month that a prefix lacks shows as ``missing``."""
-    prefix = F.regexp_replace("file_name", rf"-[0-9]+-[0-9]+\{EXTENSION}\z", "")
+    prefix = F.regexp_replace("file_name", rf"-[0-9]+-[0-9]+{re.escape(EXTENSION)}\z", "")
     expected = F.array(*(F.concat(prefix, F.lit(ending)) for ending in month_endings(months)))
     is_found = F.col("file_name") == F.col("expected")
     outcome = [name for name in REPORT_COLUMNS if name != "file_name"]
@@ -192,7 +193,9 @@ def log_problems(table: Table, report: DataFrame) -> None:
 
 
 def _station() -> Column:
-    return F.regexp_replace(F.substring_index("file_name", "/", -1), rf"\{EXTENSION}\z", "")
+    return F.regexp_replace(
+        F.substring_index("file_name", "/", -1), rf"{re.escape(EXTENSION)}\z", ""
+    )
 
 
 def _read_weather_records(location: str, scratch: Scratch) -> DataFrame:

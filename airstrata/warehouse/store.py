@@ -21,7 +21,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airstrata.sources.folders import Folder, Journal, OwnedFolder
+from airstrata.sources.folders import Folder, Journal
 from airstrata.warehouse.table import UNDATED, Table
 
 log = logging.getLogger(__name__)
@@ -29,6 +29,7 @@ log = logging.getLogger(__name__)
 # The raw, staged, modelled, dictionary and mart layers.
 LAYERS = ("ods", "stg", "dds", "dds_dict", "dm")
 
+MONTH_COLUMN = "stored_month"
 VIOLATIONS_IN_MESSAGE = 5
 
 
@@ -125,9 +126,15 @@ class Warehouse:
         They are left in place because a running query may still read them. An operator can delete
         them once no query or write that started earlier is running.
         """
-        used = {folder.split("/")[0] for folder in self._version(table).month_by_folder}
-        written = (name for name in self._home(table).names() if name.startswith("data-"))
-        return self._uris(table, (name for name in written if name not in used))
+        home, used = self._home(table), self._version(table).month_by_folder
+        partly_used = {folder.split("/")[0] for folder in used}
+        unused = []
+        for name in sorted(set(home.names()) - used.keys()):
+            if name in partly_used:
+                unused += [folder for folder in _month_folders(home, name) if folder not in used]
+            elif name.startswith("data-"):
+                unused.append(name)
+        return self._uris(table, unused)
 
     def read(self, table: Table | str, months: Collection[str] | None = None) -> DataFrame:
         """The table, or some of its months, as it is now. Later writes do not affect the frame."""
@@ -215,9 +222,10 @@ class Warehouse:
         if kept and base.schema != table.schema:
             raise ValueError(f"{table} is stored with other columns; replace it as a whole")
 
-        draft = self._home(table).new_child("data")
+        home = self._home(table)
+        draft = home.new_child("data")
         try:
-            written = _write_parquet(table, table.conform(rows, load.time), draft)
+            written = _write_parquet(table, table.conform(rows, load.time), home, draft.name)
             months = set(written.values())
             if allowed_months is not None and (strays := months - set(allowed_months)):
                 raise ValueError(f"{table} was offered rows of {', '.join(sorted(strays))} too")
@@ -262,7 +270,9 @@ class Warehouse:
         return [f"{home}/{name}" if name.startswith("data-") else name for name in folders]
 
     def _home_uri(self, table: Table | str) -> str:
-        layer, name = str(table).split(".")
+        layer, _, name = str(table).partition(".")
+        if layer not in LAYERS or not name.isidentifier():
+            raise ValueError(f"{table} is not a table name like dds.completed_flights")
         return f"{self.root.uri}/{layer}/{name}"
 
     def _home(self, table: Table | str) -> Folder:
@@ -275,13 +285,16 @@ class Warehouse:
         return _Version(**(self._journal(table).latest() or {}))
 
 
-def _write_parquet(table: Table, rows: DataFrame, draft: OwnedFolder) -> dict[str, str]:
-    """Write the rows, and return the month of each folder written."""
+def _write_parquet(table: Table, rows: DataFrame, home: Folder, name: str) -> dict[str, str]:
+    """Write the rows to a new folder of the table's, and return the month of each folder made."""
     if table.partitioned_by_month_of is None:
-        rows.write.parquet(draft.uri)
-        return {draft.name: UNDATED}
-    rows.withColumn("stored_month", table.month()).write.parquet(
-        draft.uri, partitionBy="stored_month"
-    )
-    partitions = (name for name in draft.names() if name.startswith("stored_month="))
-    return {f"{draft.name}/{name}": name.partition("=")[2] for name in partitions}
+        rows.write.parquet(f"{home.uri}/{name}")
+        return {name: UNDATED}
+    by_month = rows.withColumn(MONTH_COLUMN, table.month()).write.partitionBy(MONTH_COLUMN)
+    by_month.parquet(f"{home.uri}/{name}")
+    return _month_folders(home, name)
+
+
+def _month_folders(home: Folder, name: str) -> dict[str, str]:
+    entries = (entry.partition("=") for entry in (home / name).names())
+    return {f"{name}/{key}={month}": month for key, _, month in entries if key == MONTH_COLUMN}

@@ -130,6 +130,12 @@ def test_months_are_replaced_without_touching_the_others(spark, warehouse):
     warehouse.replace_months(DAYS, days(spark, (2, 20)), ["2024-02", "2024-03"])
     assert sorted(rows_of(warehouse.read(DAYS), "amount")) == [(1,), (4,), (20,)]
     assert warehouse.read(DAYS, ["2024-01"]).inputFiles() == january
+    assert [name[-7:] for name in warehouse.superseded_locations(DAYS)] == ["2024-02", "2024-03"]
+
+
+def test_a_table_name_cannot_lead_out_of_the_warehouse(warehouse):
+    with pytest.raises(ValueError, match="not a table name"):
+        warehouse.read("dm.../../elsewhere")
 
 
 def test_compaction_keeps_the_rows_and_the_memory_of_applied_loads(spark, warehouse):
