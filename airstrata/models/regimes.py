@@ -27,14 +27,19 @@ def weather_regimes(history: DataFrame, regimes: int = 6) -> DataFrame:
     )
     points = checkpoint(versions.groupBy(*MEASURES).count())
     point_count = points.count()
-    if point_count == 0:
+    if point_count < 2:
         return versions.withColumn("regime", F.lit(0))
 
     features = _standardized(versions)
     partitions = max(FEWEST_PARTITIONS, point_count // POINTS_PER_PARTITION)
     training = points.repartition(partitions, *MEASURES).sortWithinPartitions(*MEASURES)
     k_means = KMeans(
-        k=regimes, seed=SEED, weightCol="count", predictionCol="regime", maxIter=200, tol=0.002
+        k=min(regimes, point_count),
+        seed=SEED,
+        weightCol="count",
+        predictionCol="regime",
+        maxIter=200,
+        tol=0.002,
     )
     model = k_means.fit(training.withColumn("features", features))
     return model.transform(versions.withColumn("features", features)).drop("features")

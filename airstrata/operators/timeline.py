@@ -32,10 +32,15 @@ class Timeline:
     keys: Sequence[str]
     time: str
 
-    def next_day_starts(self, rows: DataFrame) -> DataFrame:
-        """Per series and ``DAY``, its first time on any later day. Here times may repeat."""
+    def days(self, rows: DataFrame) -> DataFrame:
+        """One row per series and ``DAY``, with its ``row_count``. Here times may repeat.
+
+        ``next_day_start`` is the series' first time on any later day.
+        """
         following = F.lead(F.min(self.time)).over(self._across_days())
-        return self._by_day(rows).agg(following.alias("next_day_start"))
+        return self._by_day(rows).agg(
+            F.count("*").alias("row_count"), following.alias("next_day_start")
+        )
 
     def with_neighbours(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add ``position``, counted from 1, and the given columns of the adjacent rows.

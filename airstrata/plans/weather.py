@@ -69,7 +69,9 @@ def history_measures() -> list[Column]:
     return [value.alias(name) for name, value in values.items()]
 
 
-def to_versions(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def to_versions(
+    readings: DataFrame, keep: Sequence[str] = (), scratch: Scratch | None = None
+) -> DataFrame:
     """Turn distinct, accepted readings into versions, each valid until the station's next.
 
     The hash covers the reading and both ends of its interval, but not the load time, so a version
@@ -77,7 +79,7 @@ def to_versions(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """
     valid_to = F.col("effective_to_dttm")
     timed = with_validity(
-        readings, READINGS_IN_TIME, list(tables.WEATHER_MEASURES), "effective_to_dttm"
+        readings, READINGS_IN_TIME, list(tables.WEATHER_MEASURES), "effective_to_dttm", scratch
     )
     return timed.select(
         row_hash(*map(F.col, READING), valid_to).alias("hash_key"),
@@ -92,9 +94,10 @@ def to_versions(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def weather_history(staged: DataFrame) -> Screened:
+def weather_history(staged: DataFrame, scratch: Scratch | None = None) -> Screened:
+    """The history of staged readings. If those are stored, ``scratch`` can save a shuffle."""
     readings, rejected = screen_readings(staged)
-    return Screened(to_versions(readings), rejected)
+    return Screened(to_versions(readings, scratch=scratch), rejected)
 
 
 def versions_in_force(history: DataFrame) -> DataFrame:
@@ -122,8 +125,9 @@ def refresh_staged_weather(
 
 def refresh_history(warehouse: Warehouse, strict: bool = False, load: Load | None = None) -> None:
     """Replace ``dds.h2_weather`` and its quarantine from ``stg.weather``."""
-    rows = weather_history(warehouse.read(tables.STAGED_WEATHER))
-    refresh(warehouse, tables.WEATHER_HISTORY, rows, strict, load)
+    with Scratch(warehouse.spark) as scratch:
+        rows = weather_history(warehouse.read(tables.STAGED_WEATHER), scratch)
+        refresh(warehouse, tables.WEATHER_HISTORY, rows, strict, load)
 
 
 def merge_readings(warehouse: Warehouse, raw: DataFrame, load: Load, scratch: Scratch) -> DataFrame:

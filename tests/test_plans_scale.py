@@ -12,11 +12,12 @@ from airstrata import tables
 from airstrata.extract import Extract
 from airstrata.functions.timestamps import shift, wall_clock
 from airstrata.marts import queries as marts
-from airstrata.operators.history import with_validity
+from airstrata.operators.history import CROWDED_DAY_ROWS, with_validity
 from airstrata.operators.joins import lookup
 from airstrata.operators.timeline import Timeline
 from airstrata.plans import facts
 from airstrata.plans import queries as plans
+from airstrata.sources.scratch import Scratch
 from tests.samples import session_settings
 
 AS_IF_LARGE = {
@@ -105,3 +106,10 @@ def test_the_history_of_a_hot_station_is_spread_over_tasks(spark, seconds_apart)
     readings = hot_keyed(spark).withColumn("time", time)
     with session_settings(spark, AS_IF_LARGE):
         assert largest_share(with_validity(readings, Timeline(["key"], "time"), ["id"], "to")) < 0.1
+
+
+@pytest.mark.parametrize("rows, windows", [(CROWDED_DAY_ROWS, 1), (CROWDED_DAY_ROWS + 1, 2)])
+def test_readings_are_salted_only_if_a_day_is_crowded(spark, rows, windows):
+    readings = spark.range(rows).withColumns({"key": F.lit(0), "time": wall_clock("2024-01-01")})
+    versions = with_validity(readings, Timeline(["key"], "time"), ["id"], "to", Scratch(spark))
+    assert plan_of(versions).count("Window [") == windows
