@@ -21,8 +21,8 @@ BOUND_SLACK = 1e-3
 
 def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Finite, non-zero vectors of one length, scaled to norm 1 in double precision."""
-    rows = np.array(pc.list_flatten(vectors), np.float64).reshape(len(vectors), -1)
-    rows /= np.abs(rows).max(axis=1, keepdims=True)
+    rows = np.asarray(pc.list_flatten(vectors), np.float64).reshape(len(vectors), -1)
+    rows = rows / np.abs(rows).max(axis=1, keepdims=True)
     rows /= np.linalg.norm(rows, axis=1, keepdims=True)
     return rows
 
