@@ -1,44 +1,56 @@
 """Faulty instruments, judged by what is normal for each station and measure.
 
 Normal behaviour is learned from the readings themselves, with statistics that a few faults cannot
-move: the median value, the size of a large but ordinary step, and how often a value repeats.
+move: the usual range, the size of a large but ordinary step, and how long values tend to rest.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airstrata.functions.timestamps import HOUR, seconds_between
 from airstrata.operators.joins import lookup
 from airstrata.operators.ranking import exact_percentiles
 from airstrata.operators.timeline import Timeline
 from airstrata.sources.scratch import Scratch
 
 # The measures that are watched, each with a step that is ordinary even at the calmest station.
-# Visibility is left out: it rests at its maximum for days and then collapses within minutes.
 ORDINARY_STEPS = {
     "air_temperature": 2.0,
     "pressure_ground": 2.0,
     "pressure_sea": 2.0,
     "humidity": 12.0,
     "wind_speed": 3.0,
+    "horiz_vision": 8.0,
 }
 SPIKE_STEPS = 5
+LONGEST_SPIKE = 3
+STRETCH_READINGS = 10_000
+
 SHORTEST_STUCK_RUN = 4
-STUCK_BELOW_CHANCE = 0.001
+STUCK_BELOW_CHANCE = 0.01
+# How long one instrument must rest if its value mostly changes between readings, and if it does not.
+LIVELY_STUCK_SECONDS = 4 * HOUR
+SLUGGISH_STUCK_SECONDS = 24 * HOUR
+# A station counts as frozen only if all its instruments rest together less often than this.
+FROZEN_BELOW_CHANCE = 0.001
 
 INSTRUMENT = ("station", "measure")
 READING = (*INSTRUMENT, "local_time", "value")
 SERIES = Timeline(INSTRUMENT, "local_time")
+STATION = Timeline(["station"], "local_time")
 
 
 def faulty_readings(staged: DataFrame) -> DataFrame:
     """One row per station, time, measure and value that is a ``spike`` or ``stuck``.
 
-    A spike lies beyond both of its neighbours by several large steps. A stuck value repeats the one
-    before it in a run too long to be chance. ``severity`` starts at 1, the threshold.
+    A spike lies several large steps away from the rolling median, which up to ``LONGEST_SPIKE``
+    spikes in a row cannot move, or that far beyond the instrument's learned range. A stuck value
+    repeats the one before it, either for hours and longer than chance explains, or in a run in
+    which the whole station is frozen. ``severity`` starts at 1, the threshold.
     """
     scratch = Scratch(staged.sparkSession, "faults")
     numeric = [F.col(name).cast("double") for name in ORDINARY_STEPS]
@@ -57,54 +69,100 @@ def faulty_readings(staged: DataFrame) -> DataFrame:
 
 def _spikes(values: DataFrame, series: DataFrame, scratch: Scratch) -> DataFrame:
     steps = series.withColumn("step", F.round(F.abs(F.col("low") - F.col("previous.low")), 1))
-    normal = exact_percentiles(series, INSTRUMENT, "low", {"median": 50}).join(
+    normal = exact_percentiles(series, INSTRUMENT, "low", {"usual_low": 10, "usual_high": 90}).join(
         exact_percentiles(steps.dropna(subset=["step"]), INSTRUMENT, "step", {"large_step": 90}),
         list(INSTRUMENT),
     )
     ordinary = F.coalesce(*(F.when(F.col("measure") == m, s) for m, s in ORDINARY_STEPS.items()))
     tolerance = SPIKE_STEPS * F.greatest("large_step", ordinary)
+    spread = F.col("usual_high") - F.col("usual_low")
+    lowest, highest = F.col("usual_low") - spread, F.col("usual_high") + spread
 
-    # At either end of a series, the one neighbour mirrored at the median stands in for the other.
-    lowest, highest = F.least("previous.low", "next.low"), F.greatest("previous.high", "next.high")
-    at_an_end = F.col("previous").isNull() | F.col("next").isNull()
-    floor = F.least(lowest, F.when(at_an_end, 2 * F.col("median") - highest))
-    ceiling = F.greatest(highest, F.when(at_an_end, 2 * F.col("median") - lowest))
-
-    def severity(low: str, high: str) -> Column:
-        return F.greatest(floor - F.col(low), F.col(high) - ceiling) / tolerance
+    def severity(name: str) -> Column:
+        value, median = F.col(name), F.col("rolling_median")
+        astray = F.when(median.between(lowest, highest), F.abs(value - median))
+        return F.greatest(astray, lowest - value, value - highest) / tolerance
 
-    compared = lookup(series, normal.drop("size"), INSTRUMENT, "inner")
-    suspect = scratch.materialize(compared.where(severity("low", "high") >= 1))
+    compared = lookup(_with_rolling_median(series), normal.drop("size"), INSTRUMENT, "inner")
+    suspect = scratch.materialize(compared.where(F.greatest(severity("low"), severity("high")) >= 1))
     return (
         lookup(values, suspect, [*INSTRUMENT, "local_time"], "inner")
-        .select(
-            *READING, F.lit("spike").alias("fault"), severity("value", "value").alias("severity")
-        )
+        .select(*READING, F.lit("spike").alias("fault"), severity("value").alias("severity"))
         .where(F.col("severity") >= 1)
         .distinct()
     )
 
 
+def _with_rolling_median(series: DataFrame) -> DataFrame:
+    """Each window covers one stretch of a series; readings at its ends are lent to the next."""
+    position = F.col("position")
+    first, own, last = (
+        F.floor((position + reach) / STRETCH_READINGS) for reach in (-LONGEST_SPIKE, 0, LONGEST_SPIKE)
+    )
+    frame = Window.partitionBy(*INSTRUMENT, "stretch").orderBy(position)
+    around = F.collect_list("low").over(frame.rowsBetween(-LONGEST_SPIKE, LONGEST_SPIKE))
+    return (
+        series.withColumn("stretch", F.explode(F.sequence(first, last)))
+        .withColumn("rolling_median", F.sort_array(around)[F.floor(F.size(around) / 2)])
+        .where(F.col("stretch") == own)
+    )
+
+
 def _stuck(series: DataFrame, scratch: Scratch) -> DataFrame:
-    is_repeat = (F.col("low") == F.col("previous.high")) & (F.col("high") == F.col("previous.low"))
-    habits = series.groupBy(*INSTRUMENT).agg(
-        F.least((F.count_if(is_repeat) + 1) / (F.count("*") + 2), F.lit(0.9)).alias("repeat_rate")
+    measure, value = F.col("measure"), F.col("low")
+    # Calm, saturated air and any visibility can last for days with nothing wrong.
+    may_rest = (
+        (measure == "horiz_vision")
+        | ((measure == "wind_speed") & (value == 0))
+        | ((measure == "humidity") & (value == 100))
     )
-    repeats = series.where(is_repeat).select(*READING[:-1], "position", F.col("low").alias("value"))
-    runs = SERIES.merge_runs(repeats, lambda one, other: other["position"] == one["position"] + 1)
-    severity = F.col("length") * F.log("repeat_rate") / math.log(STUCK_BELOW_CHANCE)
-    stuck_runs = scratch.materialize(
-        lookup(runs.where(F.col("length") + 1 >= SHORTEST_STUCK_RUN), habits, INSTRUMENT, "inner")
-        .where(severity >= 1)
-        .select(
-            *INSTRUMENT,
-            "first.local_time",
-            F.col("last.position").alias("end"),
-            severity.alias("severity"),
-        )
+    is_repeat = (value == F.col("previous.high")) & (F.col("high") == F.col("previous.low"))
+    series = series.withColumn("is_repeat", is_repeat.eqNullSafe(True))
+    repeat_share = ((F.count_if("is_repeat") + 1) / (F.count("*") + 2)).alias("repeat_share")
+    habits = series.groupBy(*INSTRUMENT).agg(F.count("*").alias("readings"), repeat_share)
+    habits = scratch.materialize(habits)
+    repeats = series.where(is_repeat & ~may_rest)
+    repeats = repeats.select(*READING[:-1], "position", value.alias("value"))
+
+    def within(line: Timeline, runs: DataFrame) -> DataFrame:
+        end = F.col("last.local_time").alias("end")
+        spans = scratch.materialize(runs.select(*line.keys, "first.local_time", end, "severity"))
+        return line.as_of_join(repeats, spans).where(F.col("local_time") <= F.col("end"))
+
+    return (
+        within(SERIES, _long_rests(repeats, habits, scratch))
+        .unionByName(within(STATION, _freezes(series, habits)))
+        .groupBy(*READING)
+        .agg(F.lit("stuck").alias("fault"), F.max("severity").alias("severity"))
     )
+
+
+def _long_rests(repeats: DataFrame, habits: DataFrame, scratch: Scratch) -> DataFrame:
+    """The runs of one instrument that are too long to come by chance anywhere in its series."""
+    runs = SERIES.merge_runs(repeats, lambda one, other: other["position"] == one["position"] + 1)
+    runs = scratch.materialize(runs)
+    lengths = exact_percentiles(runs, INSTRUMENT, "length", {"long_run": 90})
+    # Values that rest in plateaus go on resting more often than their share of repeats says.
+    plateau_rate = F.when(F.col("size") >= 20, F.pow(0.1, 1 / F.col("long_run")))
+    log_chance = F.col("length") * F.log(F.greatest("repeat_share", plateau_rate))
+    needed = F.when(F.col("repeat_share") < 0.5, LIVELY_STUCK_SECONDS)
+    seconds = seconds_between(F.col("first.local_time"), F.col("last.local_time"))
     return (
-        SERIES.as_of_join(repeats, stuck_runs)
-        .where(F.col("position") <= F.col("end"))
-        .select(*READING, F.lit("stuck").alias("fault"), "severity")
+        lookup(runs, habits.join(lengths, list(INSTRUMENT)), INSTRUMENT, "inner")
+        .where(F.col("length") + 1 >= SHORTEST_STUCK_RUN)
+        .where(seconds >= needed.otherwise(SLUGGISH_STUCK_SECONDS))
+        .withColumn("severity", log_chance / F.log(STUCK_BELOW_CHANCE / F.col("readings")))
+        .where(F.col("severity") >= 1)
+    )
+
+
+def _freezes(series: DataFrame, habits: DataFrame) -> DataFrame:
+    """The runs in which all instruments of a station repeat, although they seldom would."""
+    surprise = F.sum(F.log("repeat_share")) / math.log(FROZEN_BELOW_CHANCE)
+    moments = (
+        lookup(series, habits, INSTRUMENT, "inner")
+        .groupBy("station", "local_time")
+        .agg((F.every("is_repeat") & (surprise >= 1)).alias("frozen"), surprise.alias("severity"))
     )
+    runs = STATION.merge_runs(moments, lambda a, b: a["frozen"] & b["frozen"], totals=["severity"])
+    return runs.where(F.col("length") + 1 >= SHORTEST_STUCK_RUN)

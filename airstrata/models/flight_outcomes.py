@@ -2,7 +2,7 @@
 
 All three models are linear. Their features are fixed functions of one row, with codes hashed rather
 than indexed, so everything that is learned comes from flights before ``score_from``, and an unseen
-code is harmless. A lasso penalty keeps a feature out until the data clearly supports it.
+code is harmless. The penalty is chosen on the last month before ``score_from``, held out for that.
 """
 
 from __future__ import annotations
@@ -10,10 +10,7 @@ from __future__ import annotations
 import math
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +20,7 @@ from airstrata.marts.departures import (
     LOW_VISIBILITY_KM,
     STRONG_WIND_METRES_PER_SECOND,
 )
+from airstrata.models.linear import fit_chance, fit_mean, fit_with_best_penalty
 from airstrata.settings import DELAYED_FROM_MINUTES
 
 FLIGHT = ("carrier_code", "carrier_flight_num", "origin_airport_dk", "scheduled_dep")
@@ -30,10 +28,6 @@ CODES = ("carrier_code", "origin_airport_dk", "dest_airport_dk")
 CODE_SLOTS = 2**13
 CLEAR_VISIBILITY_KM = 16
 
-# A feature gets a weight once its effect is about this many standard errors from none.
-EVIDENCE_NEEDED = 3.0
-PASSES = 20
-
 # A few absurd arrival times must not drag the fit, so training clips its labels at these quantiles.
 CREDIBLE_QUANTILES = [0.005, 0.995]
 
@@ -69,12 +63,7 @@ def predict_arrival_delay(with_weather: DataFrame, score_from: date) -> DataFram
     past, future = _split(rows.withColumn("label", change), score_from)
     if credible := past.agg(F.percentile("label", CREDIBLE_QUANTILES)).first()[0]:
         past = past.withColumn("label", _clip(F.col("label"), *credible))
-    examples, mean, spread = _describe_labels(past)
-    if spread:
-        model = LinearRegression(solver="l-bfgs", **_lasso(examples, spread)).fit(past)
-        future = model.transform(future)
-    else:
-        future = future.withColumn("prediction", F.lit(mean))
+    future = fit_with_best_penalty(fit_mean, past, _is_held_out(score_from))(future)
     predicted = F.round(delay + F.col("prediction"), DIGITS).alias("predicted_arr_delay")
     return future.select(*FLIGHT, "dep_delay_min", "arr_delay_min", predicted)
 
@@ -82,23 +71,12 @@ def predict_arrival_delay(with_weather: DataFrame, score_from: date) -> DataFram
 def _with_chance(rows: DataFrame, outcome: str, score_from: date) -> DataFrame:
     labelled = _with_features(rows).withColumn("label", F.col(outcome).cast("double"))
     past, future = _split(labelled, score_from)
-    examples, mean, spread = _describe_labels(past)
-    if not spread:
-        return future.withColumn("chance", F.lit((mean * examples + 1) / (examples + 2)))
-    model = LogisticRegression(**_lasso(examples, spread)).fit(past)
-    chance = vector_to_array(F.col("probability"))[1]
-    return model.transform(future).withColumn("chance", F.round(chance, DIGITS))
-
-
-def _describe_labels(past: DataFrame) -> tuple[int, float, float]:
-    """The number of examples, and the mean and standard deviation of their labels."""
-    examples, mean, spread = past.agg(F.count("*"), F.avg("label"), F.stddev_pop("label")).first()
-    return examples, mean or 0.0, spread or 0.0
+    scored = fit_with_best_penalty(fit_chance, past, _is_held_out(score_from))(future)
+    return scored.withColumn("chance", F.round("prediction", DIGITS))
 
 
-def _lasso(examples: int, spread: float) -> dict[str, float]:
-    penalty = EVIDENCE_NEEDED * spread / math.sqrt(examples)
-    return {"elasticNetParam": 1.0, "regParam": penalty, "maxIter": PASSES}
+def _is_held_out(score_from: date) -> Column:
+    return F.col("flight_date") >= F.add_months(F.lit(score_from), -1)
 
 
 def _with_features(rows: DataFrame, **further: Column) -> DataFrame:

@@ -7,41 +7,41 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airstrata.models.linear import GIVE_UP_AFTER, require_convergence
 from airstrata.plans.weather import versions_in_force
-from airstrata.sources.scratch import checkpoint
+from airstrata.sources.scratch import materialize
 
 MEASURES = ("air_temperature", "pressure_sea", "humidity", "wind_speed", "horiz_vision")
 SEED = 1
-POINTS_PER_PARTITION = 500_000
-FEWEST_PARTITIONS = 8
 
 
-def weather_regimes(history: DataFrame, regimes: int = 6) -> DataFrame:
+def weather_regimes(history: DataFrame, regimes: int = 6, partitions: int = 8) -> DataFrame:
     """Each version that is ever in force and has all five measures, with its ``regime``.
 
     The model is fitted on the distinct value combinations, weighted by their versions. Their layout
-    depends on their values alone, so the seeded start, and thus the groups, are the same each run.
+    depends only on their values and on ``partitions``, so the seeded start, and thus the groups,
+    are the same each run. Raises ``NotConverged`` if the centres do not settle.
     """
-    versions = checkpoint(
+    versions = materialize(
         versions_in_force(history).select("airport_rk", "effective_from_dttm", *MEASURES).dropna()
     )
-    points = checkpoint(versions.groupBy(*MEASURES).count())
+    points = materialize(versions.groupBy(*MEASURES).count())
     point_count = points.count()
     if point_count < 2:
         return versions.withColumn("regime", F.lit(0))
 
     features = _standardized(versions)
-    partitions = max(FEWEST_PARTITIONS, point_count // POINTS_PER_PARTITION)
     training = points.repartition(partitions, *MEASURES).sortWithinPartitions(*MEASURES)
     k_means = KMeans(
         k=min(regimes, point_count),
         seed=SEED,
         weightCol="count",
         predictionCol="regime",
-        maxIter=200,
+        maxIter=GIVE_UP_AFTER,
         tol=0.002,
     )
     model = k_means.fit(training.withColumn("features", features))
+    require_convergence(model.summary.numIter, model.getMaxIter())
     return model.transform(versions.withColumn("features", features)).drop("features")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from airstrata import tables
 from airstrata.marts import queries as marts
 from airstrata.marts import summaries
-from airstrata.models import faults, flight_outcomes, regimes
+from airstrata.models import faults, flight_outcomes, linear, regimes
 from airstrata.models import queries as models
 from airstrata.sql_statements import statement
 from tests.comparison import run_sql
@@ -159,6 +159,31 @@ def test_models_still_score_when_there_is_nothing_to_learn_from(with_weather):
     assert set(rows_of(arrivals, F.col("predicted_arr_delay") - F.col("dep_delay_min"))) == {(0.0,)}
 
 
+@pytest.mark.parametrize(
+    "query, scored",
+    [
+        (models.predict_departure_delay, "NOT cancelled_flag AND dep_delay_min IS NOT NULL"),
+        (models.predict_arrival_delay, "NOT cancelled_flag AND dep_delay_min IS NOT NULL"),
+        (models.predict_cancellation, "true"),
+    ],
+)
+def test_each_june_flight_is_scored_once(spark, odd_extract, query, scored):
+    june = marts.departure_weather(spark, odd_extract).where(F.col("flight_date") >= JUNE)
+    expected = bag_of(june.dropna(subset="scheduled_dep").where(scored), *flight_outcomes.FLIGHT)
+    result = query(spark, odd_extract)
+    assert bag_of(result.dropna(subset=result.columns[-1]), *flight_outcomes.FLIGHT) == expected
+
+
+def test_a_fit_that_has_not_converged_is_an_error(spark, folder, with_weather, monkeypatch):
+    for module in (linear, regimes):
+        monkeypatch.setattr(module, "GIVE_UP_AFTER", 2)
+    for predict in (flight_outcomes.predict_cancellation, flight_outcomes.predict_arrival_delay):
+        with pytest.raises(linear.NotConverged):
+            predict(with_weather, JUNE)
+    with pytest.raises(linear.NotConverged):
+        models.weather_regimes(spark, folder)
+
+
 def test_regimes_are_settled_clusters_however_the_rows_are_partitioned(spark, folder):
     labelled = models.weather_regimes(spark, folder)
     versions = labelled.toPandas()
@@ -197,6 +222,45 @@ def test_planted_faults_are_found_and_a_cold_front_is_not_one(spark):
     ]
 
 
+def healthy_readings(minutes_apart: int, count: int) -> list[dict]:
+    """Made-up readings that follow smooth cycles, so that close ones often repeat a value."""
+
+    def reading(minute: int) -> dict:
+        daily, weekly = (math.sin(2 * math.pi * minute / period) for period in (1440, 9000))
+        return {
+            "station": "KJAC",
+            "local_time": at("01-01 00:00") + timedelta(minutes=minute),
+            "air_temperature": Decimal(f"{6 * daily + 3 * weekly:.1f}"),
+            "pressure_sea": Decimal(f"{760 + 4 * weekly + 0.3 * daily:.1f}"),
+            "humidity": min(100, round(85 - 20 * daily)),
+            "wind_speed": max(0, round(1 + 2 * weekly + daily)),
+            "horiz_vision": Decimal("16.0") if weekly > -0.9 else Decimal("0.2"),
+        }
+
+    return [reading(number * minutes_apart) for number in range(count)]
+
+
+def test_runs_of_spikes_and_an_impossible_visibility_are_found(spark, monkeypatch):
+    monkeypatch.setattr(faults, "STRETCH_READINGS", 101)
+    readings = healthy_readings(60, 700)
+    # Deliberately corrupted values. The mild ones lie within the range that the seasons allow.
+    wild = {(hour, "air_temperature"): "99.9" for hour in (50, 100, 101, *range(400, 410))}
+    mild = {(hour, "air_temperature"): "24.0" for hour in (200, 201, 202)}
+    planted = wild | mild | {(300, "horiz_vision"): "999.9"}
+    for (hour, measure), value in planted.items():
+        readings[hour][measure] = Decimal(value)
+    found = faults.faulty_readings(frame(spark, tables.STAGED_WEATHER.schema, readings))
+    assert set(rows_of(found.where("fault = 'spike'"), "local_time", "measure")) == {
+        (readings[hour]["local_time"], measure) for hour, measure in planted
+    }
+
+
+@pytest.mark.parametrize("minutes_apart", [1, 15])
+def test_a_dense_healthy_series_raises_next_to_no_alarms(spark, minutes_apart):
+    readings = frame(spark, tables.STAGED_WEATHER.schema, healthy_readings(minutes_apart, 20_000))
+    assert faults.faulty_readings(readings).count() <= 100
+
+
 def test_impossible_values_in_the_extract_are_flagged_and_little_else(spark, folder):
     readings = exact("stage_weather", folder).dropna(subset="local_time")
     impossible = readings[
@@ -206,3 +270,14 @@ def test_impossible_values_in_the_extract_are_flagged_and_little_else(spark, fol
     flagged = set(rows_of(spikes, "station", "local_time"))
     assert set(zip(impossible.station, impossible.local_time)) <= flagged
     assert 0 < len(flagged) <= 1.5 * len(impossible)
+
+
+def test_frozen_stations_in_the_extract_are_flagged_and_little_else(spark, folder):
+    readings = exact("stage_weather", folder).dropna(subset="local_time")
+    values = readings.set_index(["station", "local_time"])[list(faults.ORDINARY_STEPS)]
+    values = values.astype(float).groupby(level=[0, 1]).min()
+    repeats = (values == values.shift()).all(axis=1)
+    frozen = set(values.index[repeats & (repeats.groupby((~repeats).cumsum()).transform("sum") >= 3)])
+    stuck = models.detect_faulty_readings(spark, folder).where("fault = 'stuck'")
+    flagged = set(rows_of(stuck, "station", "local_time"))
+    assert len(flagged & frozen) >= 0.85 * max(len(frozen), len(flagged))
