@@ -5,16 +5,17 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 from pathlib import Path
 
 from airstrata.marts.publish import marts, refresh_marts
 from airstrata.models.publish import model_marts
-from airstrata.plans import build, flights
+from airstrata.plans import build, flights, next_month, station_files, weather_changes
 from airstrata.session import create_session
 from airstrata.settings import HOME_AIRPORTS, REPORTING_PERIOD, Period
 from airstrata.sources.jdbc import Database
-from airstrata.warehouse import Warehouse
+from airstrata.sources.scratch import Scratch
+from airstrata.warehouse import Table, Warehouse
 from airstrata.warehouse.catalog import register_tables
 
 Command = Callable[[Warehouse, argparse.Namespace], None]
@@ -46,6 +47,9 @@ def _build(warehouse: Warehouse, options: argparse.Namespace) -> None:
         time_zone=options.time_zone,
         legacy_minutes=options.legacy_minutes,
         strict=options.strict,
+        flight_months=options.flight_months,
+        station_files=options.station_files,
+        multiline=options.multiline,
     )
     build.summarize_tables(
         warehouse, build.build_warehouse(warehouse, settings)
@@ -62,6 +66,24 @@ def _reload_month(warehouse: Warehouse, options: argparse.Namespace) -> None:
     flights.reload_month(warehouse, options.month.year, options.month.month)
 
 
+def _append_month(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Carry one more month of flight files into the raw, staged and fact tables."""
+    with Scratch(warehouse.spark) as scratch:
+        next_month.append_flight_month(warehouse, options.flights, f"{options.month:%Y-%m}", scratch)
+
+
+def _append_weather(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Add the station files that the raw table lacks, one commit each."""
+    print(f"added {station_files.append_weather(warehouse, options.weather)} files")
+
+
+def _retract_weather(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Take the weather loaded in a range of time out of the raw, staged and history tables."""
+    with Scratch(warehouse.spark) as scratch:
+        changes = weather_changes.retract_loads(warehouse, options.start, options.end, scratch)
+        print(f"{changes.count()} versions changed")
+
+
 def _marts(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Refresh marts in layer dm. The flight models score the period's last month."""
     period = Period(options.first_day, options.last_day)
@@ -71,10 +93,10 @@ def _marts(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _export(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Replace a table in a relational database by a warehouse table."""
-    lines = options.properties.read_text().splitlines() if options.properties else []
-    database = Database(options.url, dict(line.split("=", 1) for line in lines if "=" in line))
-    rows = database.replace_table(options.target or options.table, warehouse.read(options.table))
-    print(f"exported {rows} rows")
+    rows = warehouse.read(options.table)
+    limits = {table.name: table.max_lengths for table in build.ALL_TABLES}.get(options.table, {})
+    target = Table(options.target or options.table, dict(rows.dtypes), max_lengths=limits)
+    print(f"exported {Database(options.url, options.properties).replace_table(target, rows)} rows")
 
 
 def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -111,12 +133,23 @@ def _parser() -> argparse.ArgumentParser:
     def month(text: str) -> date:
         return datetime.strptime(text, "%Y-%m").date()
 
+    def instant(text: str) -> datetime:
+        time = datetime.fromisoformat(text)
+        return time if time.tzinfo else time.replace(tzinfo=timezone.utc)
+
+    def pairs_in(path: str) -> dict[str, str]:
+        lines = Path(path).read_text().splitlines()
+        return dict(line.split("=", 1) for line in lines if "=" in line)
+
     command("init", _init)
 
     building = command("build", _build)
     building.add_argument("--flights", help="a folder of files named <prefix>-YYYY-MM.csv")
     building.add_argument("--airports", help="the airport list: a file, or a folder of files")
     building.add_argument("--weather", help="a folder of files named <station>.csv")
+    building.add_argument("--station-files", type=pairs_in, help="a list of station=file lines")
+    building.add_argument("--flight-months", nargs="+", help="load only these, like 2024-03")
+    building.add_argument("--multiline", action="store_true", help="allow quoted line breaks")
     add_scope(building)
     building.add_argument("--time-zone", default="UTC", help="the zone of the flights' clocks")
     building.add_argument("--legacy-minutes", action="store_true", help="store minutes 1-9 as 0")
@@ -125,6 +158,15 @@ def _parser() -> argparse.ArgumentParser:
     command("resume", _resume)
     command("reload-month", _reload_month).add_argument("month", type=month, help="like 2024-03")
 
+    appending = command("append-month", _append_month)
+    appending.add_argument("flights", help="a folder of files named <prefix>-YYYY-MM.csv")
+    appending.add_argument("month", type=month, help="like 2024-06")
+    command("append-weather", _append_weather).add_argument("weather", help="a folder of files")
+
+    retracting = command("retract-weather", _retract_weather)
+    retracting.add_argument("start", type=instant, help="the first load time; UTC unless it says")
+    retracting.add_argument("end", type=instant, help="the first load time that stays")
+
     refreshing = command("marts", _marts)
     refreshing.add_argument("names", nargs="*", help="all marts if none is named")
     add_scope(refreshing)
@@ -133,7 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("table", help="like dds.completed_flights")
     export.add_argument("url", help="a JDBC URL")
     export.add_argument("--target", help="the table's name in the database, if it differs")
-    export.add_argument("--properties", type=Path, help="a file of key=value connection properties")
+    export.add_argument("--properties", type=pairs_in, default={}, help="a file of key=value lines")
 
     sql = command("sql", _sql)
     sql.add_argument("query")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from airstrata.marts import departures, network, performance, rotations, stations, summaries
 from airstrata.session import run_together
 from airstrata.settings import HOME_AIRPORTS, REPORTING_PERIOD, Period
+from airstrata.sources.scratch import leaving_no_scratch
 from airstrata.tables import (
     AIRPORT_DICTIONARY,
     CANCELLED_FLIGHTS,
@@ -107,7 +108,8 @@ def refresh_marts(
 
     def refresh(name: str) -> str:
         mart = known[name]
-        store_mart(warehouse, name, mart.compute(*map(warehouse.read, mart.inputs)))
+        with leaving_no_scratch(warehouse.spark):
+            store_mart(warehouse, name, mart.compute(*map(warehouse.read, mart.inputs)))
         return name
 
     remaining = (partial(refresh, name) for name in dict.fromkeys(wanted) if name not in done)

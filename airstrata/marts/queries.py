@@ -8,6 +8,7 @@ from airstrata.extract import Extract
 from airstrata.marts import departures, network, performance, rotations, stations, summaries
 from airstrata.marts.publish import store_mart
 from airstrata.plans import weather
+from airstrata.session import run_together
 from airstrata.tables import RAW_AIRPORTS, RAW_FLIGHTS, RAW_WEATHER
 
 # Flights and the weather
@@ -36,14 +37,12 @@ def weather_delay_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
 def weather_before_departure(spark: SparkSession, folder: str) -> DataFrame:
     """The three hours of weather that lead up to each scheduled departure time."""
-    extract = Extract(spark, folder)
-    return departures.weather_before_departure(_departures(extract), extract.history())
+    return departures.weather_before_departure(*_departures_and_history(Extract(spark, folder)))
 
 
 def low_visibility_spells(spark: SparkSession, folder: str) -> DataFrame:
     """Spells of low visibility and the departures that they hit."""
-    extract = Extract(spark, folder)
-    return departures.low_visibility_spells(_departures(extract), extract.history())
+    return departures.low_visibility_spells(*_departures_and_history(Extract(spark, folder)))
 
 
 # Stations
@@ -184,11 +183,18 @@ def profile_raw_flights(spark: SparkSession, folder: str) -> DataFrame:
 
 def flights_with_weather(extract: Extract) -> DataFrame:
     """The rows of ``dm.departure_weather``, without storing them."""
-    return departures.departure_weather(_departures(extract), extract.history())
+    return departures.departure_weather(*_departures_and_history(extract))
 
 
-def _departures(extract: Extract) -> DataFrame:
-    return departures.departures_at_stations(extract.staged_flights(), extract.dictionary())
+def _departures_and_history(extract: Extract) -> list[DataFrame]:
+    """Both are read several times by the joins in time, so they are staged once and stored."""
+    at_stations = departures.departures_at_stations(extract.staged_flights(), extract.dictionary())
+    store = extract.scratch.materialize
+    return run_together(
+        extract.spark,
+        lambda: store(at_stations),
+        lambda: store(weather.weather_history(store(extract.staged_weather())).accepted),
+    )
 
 
 def _legs(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from airstrata.operators.spatial import nearest_site
 from airstrata.operators.timeline import Timeline
 from airstrata.plans.weather import READINGS_IN_TIME, versions_in_force
 from airstrata.settings import REPORTING_PERIOD, Period
-from airstrata.sources.scratch import checkpoint
+from airstrata.sources.scratch import materialize
 
 START, END = "effective_from_dttm", "effective_to_dttm"
 
@@ -105,7 +105,7 @@ def reporting_gaps(staged: DataFrame, tolerance: int = 3) -> DataFrame:
     """Outages: silences longer than ``tolerance`` times the station's median spacing."""
     times = staged.select("station", "local_time").dropna().distinct()
     start, end = F.col("local_time"), F.col("next.local_time")
-    spacings = checkpoint(
+    spacings = materialize(
         READINGS_IN_TIME.with_neighbours(times, ["local_time"])
         .where(end.isNotNull())
         .select(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from airstrata.functions.values import any_of
 from airstrata.operators.joins import lookup
 from airstrata.operators.projection import union_all
-from airstrata.sources.scratch import Scratch, checkpoint
+from airstrata.sources.scratch import Scratch, materialize
 
 ITERATIONS_PER_CUT = 5
 
@@ -35,7 +35,7 @@ def least_costs(
         while not (frontier := best.where("improved").drop("improved")).isEmpty():
             states = union_all([best, step(frontier)]).groupBy(*keys)
             best = scratch.materialize(states.agg(*lowest, improved.alias("improved")))
-        return checkpoint(best.drop("improved"))
+        return materialize(best.drop("improved"))
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -57,7 +57,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
             if done % ITERATIONS_PER_CUT == 0:
                 scores = scratch.materialize(scores)
             scores = received(lookup(links, scores, ["sender"], "inner"), passed_on)
-        return checkpoint(scores.where(~is_pool).select("sender.node", "score"))
+        return materialize(scores.where(~is_pool).select("sender.node", "score"))
 
 
 def _links_with_pool(edges: DataFrame, scratch: Scratch) -> DataFrame:
@@ -130,4 +130,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = scratch.materialize(ordered(edges, "source", "target"))
         while not are_stars(links):
             links = scratch.materialize(small_star(large_star(links)))
-        return checkpoint(links.withColumnRenamed("parent", "component"))
+        return materialize(links.withColumnRenamed("parent", "component"))

@@ -10,24 +10,17 @@ from pyspark.sql import functions as F
 from airstrata.functions.timestamps import shift, wall_clock
 from airstrata.operators.projection import union_all
 from airstrata.operators.timeline import DAY, Timeline
-from airstrata.sources.scratch import Scratch
 
 # The last version of a series ends one millisecond before OPEN_END,
 # and any version that ends after CURRENT_AFTER counts as current.
 OPEN_END = "5999-01-01"
 CURRENT_AFTER = "5998-01-01"
 
-# A day has 86,400 seconds, so only rows that share their moments can make it larger than this.
-CROWDED_DAY_ROWS = 100_000
 TIE_SALTS = 256
 
 
 def with_validity(
-    rows: DataFrame,
-    series: Timeline,
-    tie_breaks: Sequence[str],
-    valid_to: str,
-    scratch: Scratch | None = None,
+    rows: DataFrame, series: Timeline, tie_breaks: Sequence[str], valid_to: str
 ) -> DataFrame:
     """Add ``valid_to``: one millisecond before the series' next row, or before the open end.
 
@@ -36,8 +29,7 @@ def with_validity(
 
     The window covers one day, which a marker row closes with the time at which the series goes on.
     Any number of rows may share a moment, so they first meet in salted groups. Only each group's
-    last row goes on to its day, while the overtaken ones stay spread by their salt. Given
-    ``scratch``, the days are counted beforehand, and that pass is skipped unless one is crowded.
+    last row goes on to its day, while the overtaken ones stay spread by their salt.
     """
     time, is_marker = F.col(series.time), F.col("_is_marker")
     order = [time, *(F.col(name).asc_nulls_last() for name in tie_breaks)]
@@ -46,14 +38,8 @@ def with_validity(
         Window.partitionBy(*series.keys, time, salt).orderBy(*order)
     )
 
-    days = series.days(rows)
-    if scratch is not None:
-        days = scratch.materialize(days)
-        if days.where(F.col("row_count") > CROWDED_DAY_ROWS).isEmpty():
-            salt_if_overtaken = F.lit(None).cast("bigint")
-
     goes_on_at = F.coalesce("next_day_start", wall_clock(OPEN_END)).alias(series.time)
-    markers = days.select(*series.keys, DAY, goes_on_at, F.lit(True).alias("_is_marker"))
+    markers = series.days(rows).select(*series.keys, DAY, goes_on_at, F.lit(True).alias("_is_marker"))
     salted = rows.withColumns({DAY: time.cast("date"), "_salt": salt_if_overtaken})
     same_day = Window.partitionBy(*series.keys, DAY, "_salt").orderBy(is_marker, *order)
     next_time = F.when(F.col("_salt").isNull(), F.lead(time).over(same_day)).otherwise(time)

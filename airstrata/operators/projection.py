@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -23,3 +24,10 @@ def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, keeping repeats. Columns that a frame lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def text_table(spark: SparkSession, rows: Iterable[Sequence[str]], *columns: str) -> DataFrame:
+    """A short list of names as a table. Unlike ``createDataFrame``, it runs no Python task."""
+    parsed = F.from_json(F.lit(json.dumps(list(rows))), "array<array<string>>")
+    listed = spark.range(0, 1, numPartitions=1).select(F.explode(parsed).alias("row"))
+    return listed.select(*(F.col("row")[place].alias(name) for place, name in enumerate(columns)))

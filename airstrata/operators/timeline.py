@@ -22,6 +22,14 @@ DAY = "_day"
 Link = Callable[[Column, Column], Column]
 
 
+def days_within(first: Column, last: Column) -> Column:
+    """How many of a series' ``touched_days`` lie from the day of one time to that of another."""
+    first, last = first.cast("date"), last.cast("date")
+    return F.when(first == last, F.array_contains("days", first).cast("int")).otherwise(
+        F.size(F.filter("days", lambda day: day.between(first, last)))
+    )
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Series told apart by ``keys`` and ordered by the wall-clock column ``time``.
@@ -33,14 +41,16 @@ class Timeline:
     time: str
 
     def days(self, rows: DataFrame) -> DataFrame:
-        """One row per series and ``DAY``, with its ``row_count``. Here times may repeat.
+        """One row per series and ``DAY``. Here times may repeat.
 
         ``next_day_start`` is the series' first time on any later day.
         """
         following = F.lead(F.min(self.time)).over(self._across_days())
-        return self._by_day(rows).agg(
-            F.count("*").alias("row_count"), following.alias("next_day_start")
-        )
+        return self._by_day(rows).agg(following.alias("next_day_start"))
+
+    def touched_days(self, rows: DataFrame) -> DataFrame:
+        """One row per series with the list of its ``days``. Here times may repeat."""
+        return self._with_day(rows).groupBy(*self.keys).agg(F.collect_set(DAY).alias("days"))
 
     def with_neighbours(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add ``position``, counted from 1, and the given columns of the adjacent rows.

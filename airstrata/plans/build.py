@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from airstrata import tables
 from airstrata.operators.projection import union_all
 from airstrata.plans import airports, facts, flights, raw, weather
+from airstrata.plans.station_files import load_listed_weather
 from airstrata.session import run_together
 from airstrata.settings import HOME_AIRPORTS, REPORTING_PERIOD, Period
 from airstrata.sources.folders import Journal
@@ -50,12 +51,15 @@ class BuildSettings:
     """What to build. A source without a location is not loaded, and its tables stay as they are.
 
     Attributes:
-        period: The months of flight files to load, and the flight dates to stage.
+        period: The flight dates to stage.
         origins: The airports whose departures enter the facts.
         time_zone: The zone in which the clocks of completed flights are read.
         legacy_minutes: See ``clock_to_timestamp``.
         strict: Fail a table on any skipped file or rejected row, instead of setting it aside.
         run_time: The load time of all rows that the build writes.
+        flight_months: The months of flight files to load; by default those of the period.
+        station_files: Each station's file below ``weather_location``; by default all files there.
+        multiline: Let quoted fields hold line breaks.
     """
 
     flight_location: str | None = None
@@ -67,6 +71,9 @@ class BuildSettings:
     legacy_minutes: bool = False
     strict: bool = False
     run_time: datetime = field(default_factory=lambda: datetime.now(timezone.utc))
+    flight_months: Sequence[str] | None = None
+    station_files: dict[str, str] | None = None
+    multiline: bool = False
 
     def to_record(self) -> dict[str, Any]:
         period = [self.period.first.isoformat(), self.period.last.isoformat()]
@@ -98,13 +105,18 @@ def build_warehouse(warehouse: Warehouse, settings: BuildSettings) -> list[Table
     return resume_build(warehouse)
 
 
-def resume_build(warehouse: Warehouse) -> list[Table]:
-    """Build the tables that the latest build has not published yet, and return them."""
+def latest_build(warehouse: Warehouse) -> tuple[int, BuildSettings]:
+    """The number and the settings of the build that was started last."""
     record = _journal(warehouse).latest()
     if record is None:
         raise LookupError(f"no build was ever started in {warehouse.root.uri}")
-    settings = BuildSettings.from_record(record["settings"])
-    load = Load("build", record["number"], settings.run_time)
+    return record["number"], BuildSettings.from_record(record["settings"])
+
+
+def resume_build(warehouse: Warehouse) -> list[Table]:
+    """Build the tables that the latest build has not published yet, and return them."""
+    number, settings = latest_build(warehouse)
+    load = Load("build", number, settings.run_time)
     loaders = _loaders(settings)
     jobs = loaders | _refreshers(settings)
     due = [t for t in _affected(warehouse, loaders) if not warehouse.has_applied(t, load)]
@@ -180,16 +192,19 @@ def _affected(warehouse: Warehouse, loaded: Collection[Table]) -> list[Table]:
 
 
 def _loaders(settings: BuildSettings) -> dict[Table, Callable[..., None]]:
-    load_flights = partial(raw.load_flight_months, months=settings.period.months())
+    months = settings.flight_months or settings.period.months()
+    load_flights, load_weather = partial(raw.load_flight_months, months=months), raw.load_weather
+    if settings.station_files is not None:
+        load_weather = partial(load_listed_weather, file_by_station=settings.station_files)
     sources = {
         tables.RAW_FLIGHTS: (load_flights, settings.flight_location),
         tables.RAW_AIRPORTS: (raw.load_airports, settings.airport_location),
-        tables.RAW_WEATHER: (raw.load_weather, settings.weather_location),
+        tables.RAW_WEATHER: (load_weather, settings.weather_location),
     }
     return {
-        table: partial(loader, location=location, strict=settings.strict)
-        for table, (loader, location) in sources.items()
-        if location is not None
+        table: partial(loader, location=at, strict=settings.strict, multiline=settings.multiline)
+        for table, (loader, at) in sources.items()
+        if at is not None
     }
 
 

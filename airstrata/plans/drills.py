@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from airstrata import tables
 from airstrata.extract import Extract
 from airstrata.operators.projection import union_all
-from airstrata.plans import build, raw
+from airstrata.plans import build, station_files
 from airstrata.plans.queries import unpacked_sources
 from airstrata.warehouse import Table, Warehouse
 
@@ -59,8 +59,7 @@ def retry_weather_load(spark: SparkSession, folder: str) -> DataFrame:
     """
 
     def stop_at_other_stations(table: Table, rows: DataFrame) -> None:
-        is_other = ~F.col("station").isin(*URGENT_STATIONS)
-        if table is tables.RAW_WEATHER and not rows.where(is_other).isEmpty():
+        if table is tables.RAW_WEATHER and f"={station_files.USUAL}" in rows.inputFiles()[0]:
             raise Stop
 
     extract = Extract(spark, folder)
@@ -68,7 +67,8 @@ def retry_weather_load(spark: SparkSession, folder: str) -> DataFrame:
     files_after = []
     for attempt, stop in enumerate([stop_at_other_stations, None, None], start=1):
         with suppress(Stop):
-            raw.append_weather(Warehouse(spark, reader.root.uri, stop), location, URGENT_STATIONS)
+            writer = Warehouse(spark, reader.root.uri, before_publish=stop)
+            station_files.append_weather(writer, location, URGENT_STATIONS)
         stored = reader.read_or_empty(tables.RAW_WEATHER)
         files_after.append(
             stored.groupBy("file_name", "station").count().withColumn("after", F.lit(attempt))

@@ -105,11 +105,12 @@ def refresh_staged_flights(
 
 
 def reload_month(warehouse: Warehouse, year: int, month: int, load: Load | None = None) -> None:
-    """Stage one month again to pick up its late rows. Other months are not rewritten."""
+    """Stage one month again to pick up its late rows. Other months are not read or rewritten."""
     period = Period.of_month(year, month)
-    staged, rejected = stage_flights(warehouse.read(tables.RAW_FLIGHTS), period)
+    with_undated = [*period.months(), UNDATED]
+    staged, rejected = stage_flights(warehouse.read(tables.RAW_FLIGHTS, with_undated), period)
     quarantine = quarantine_table(tables.STAGED_FLIGHTS, rejected)
-    warehouse.replace_months(quarantine, rejected, [*period.months(), UNDATED], load)
+    warehouse.replace_months(quarantine, rejected, with_undated, load)
     warehouse.replace_months(tables.STAGED_FLIGHTS, staged, period.months(), load)
 
 

@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from airstrata.operators.joins import matching
 from airstrata.session import in_background
 from airstrata.warehouse import Load, Table, Warehouse
 
@@ -41,8 +42,21 @@ def add_to_quarantine(
     warehouse.append(quarantine_table(table, rejected), rejected, load)
 
 
+def complete_quarantine(warehouse: Warehouse, table: Table, rejected: DataFrame) -> None:
+    """Add those of the rejected rows that the quarantine does not hold yet. They are read twice."""
+    quarantine = quarantine_table(table, rejected)
+    if warehouse.exists(quarantine):
+        held = warehouse.read(quarantine, quarantine.months_of(rejected))
+        rejected = rejected.exceptAll(matching(held, rejected, held.columns))
+    warehouse.append(quarantine, rejected)
+
+
 def refresh(
-    warehouse: Warehouse, table: Table, rows: Screened, strict: bool, load: Load | None
+    warehouse: Warehouse,
+    table: Table,
+    rows: Screened,
+    strict: bool = False,
+    load: Load | None = None,
 ) -> None:
     """Replace a table and its quarantine. If ``strict``, one rejected row keeps the old table.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime, time, timezone
 from functools import partial
 from urllib.parse import urlparse
@@ -15,7 +16,7 @@ from airstrata.extract import ARCHIVE_FORMATS, RAW_TABLES, Extract
 from airstrata.functions.timestamps import microsecond_text, to_utc_wall_clock
 from airstrata.functions.values import any_of
 from airstrata.operators import constraints
-from airstrata.operators.projection import union_all
+from airstrata.operators.projection import text_table, union_all
 from airstrata.plans import (
     airports,
     audits,
@@ -24,12 +25,15 @@ from airstrata.plans import (
     enrichment,
     facts,
     flights,
+    next_month,
     raw,
+    station_files,
     weather,
+    weather_changes,
 )
-from airstrata.plans.quarantine import quarantine_name, quarantine_table
+from airstrata.plans.quarantine import quarantine_name, quarantine_table, refresh
 from airstrata.session import run_together
-from airstrata.settings import REPORTING_PERIOD
+from airstrata.settings import HOME_STATIONS, REPORTING_PERIOD
 from airstrata.sources.jdbc import Database
 from airstrata.sources.lines import mark_headers
 from airstrata.sources.scratch import is_local
@@ -72,6 +76,19 @@ def load_raw_weather(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(tables.RAW_WEATHER).select("station", *tables.WEATHER_FORMAT.fields)
 
 
+def load_listed_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """What becomes of each file when only one listed file per served station is loaded."""
+    extract = Extract(spark, folder)
+    warehouse, location = extract.new_warehouse(), extract.unpack("weather_lines")
+    station_files.load_listed_weather(warehouse, location, _station_list(extract))
+    stored = warehouse.read(tables.RAW_WEATHER).groupBy("file_name").count()
+    return (
+        warehouse.read(raw.report_table(tables.RAW_WEATHER))
+        .join(stored, "file_name", "left")
+        .select("file_name", "station", "status", F.zeroifnull("count").alias("stored_rows"))
+    )
+
+
 def flight_file_report(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each expected monthly flight file loads, is rejected or is missing."""
     extract = Extract(spark, folder)
@@ -187,10 +204,11 @@ def publish_to_database(
     database = Database(url or _embedded_database_url(extract))
     warehouse = _warehouse_ready_for_facts(extract)
     facts.refresh_completed_flights(warehouse)
+    target = replace(tables.COMPLETED_FLIGHTS, name=name)
     for _ in range(2):
-        database.replace_table(name, warehouse.read(tables.COMPLETED_FLIGHTS))
+        database.replace_table(target, warehouse.read(tables.COMPLETED_FLIGHTS))
     period = (REPORTING_PERIOD.first, REPORTING_PERIOD.last)
-    exported = database.read_table(spark, name, split_by="flight_date", bounds=period)
+    exported = database.read_table(spark, target, split_by="flight_date", bounds=period)
     return exported.select(*facts.fact_values(tables.COMPLETED_FLIGHTS))
 
 
@@ -210,17 +228,18 @@ def flight_files_to_facts(spark: SparkSession, folder: str) -> DataFrame:
     extract = Extract(spark, folder)
     warehouse = extract.new_warehouse()
     build.build_warehouse(warehouse, unpacked_sources(extract, ["flight", "airport"]))
-    completed = warehouse.read(tables.COMPLETED_FLIGHTS).withColumns(
-        {
-            "fact": F.lit("completed"),
-            "scheduled_dep_tm": to_utc_wall_clock(F.col("scheduled_dep_tm")),
-        }
-    )
-    cancelled = warehouse.read(tables.CANCELLED_FLIGHTS).withColumn("fact", F.lit("cancelled"))
-    outcome = ["dep_delay_min", "arr_delay_min", "weather_delay_min", "cancellation_reason"]
-    return union_all([completed, cancelled]).select(
-        "fact", *tables.FACT_KEY, "dest_airport_dk", "carrier_code", *outcome
-    )
+    return _as_one_list(*map(warehouse.read, (tables.COMPLETED_FLIGHTS, tables.CANCELLED_FLIGHTS)))
+
+
+def append_flight_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact rows that change when June's flight files are added to a build of those up to May."""
+    extract = Extract(spark, folder)
+    warehouse, sources = extract.new_warehouse(), unpacked_sources(extract, ["flight", "airport"])
+    *earlier, last = REPORTING_PERIOD.months()
+    build.build_warehouse(warehouse, replace(sources, flight_months=earlier))
+    location = sources.flight_location
+    completed, cancelled = next_month.append_flight_month(warehouse, location, last, extract.scratch)
+    return _as_one_list(completed, cancelled, "change_type")
 
 
 def weather_files_to_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -352,9 +371,11 @@ def reload_flight_month(
     month: date = date(2024, 3, 1),
 ) -> DataFrame:
     """The flights as they were staged on one day, with one month staged again from all raw rows."""
-    warehouse = Extract(spark, folder).new_warehouse(tables.RAW_FLIGHTS)
+    extract = Extract(spark, folder)
+    warehouse = extract.new_warehouse()
+    warehouse.replace(tables.RAW_FLIGHTS, extract.raw(tables.RAW_FLIGHTS))
     known_then = warehouse.read(tables.RAW_FLIGHTS).where(_loaded_before(staged_on))
-    warehouse.replace(tables.STAGED_FLIGHTS, flights.stage_flights(known_then).accepted)
+    refresh(warehouse, tables.STAGED_FLIGHTS, flights.stage_flights(known_then))
     flights.reload_month(warehouse, month.year, month.month)
     return warehouse.read(tables.STAGED_FLIGHTS).select(*tables.FLIGHT_VALUES)
 
@@ -366,22 +387,29 @@ def merge_late_weather(
     extract = Extract(spark, folder)
     warehouse = extract.new_warehouse()
     readings, known_then = extract.raw(tables.RAW_WEATHER), _loaded_before(built_on)
-    staged_then = weather.stage_weather(readings.where(known_then)).accepted
-    warehouse.replace(tables.WEATHER_HISTORY, weather.weather_history(staged_then).accepted)
-    changes = weather.merge_readings(
+    refresh(warehouse, tables.STAGED_WEATHER, weather.stage_weather(readings.where(known_then)))
+    weather.refresh_history(warehouse)
+    changes = weather_changes.merge_readings(
         warehouse, readings.where(~known_then), Load("late readings"), extract.scratch
     )
-    old_end = F.col("old_effective_to_dttm")
-    return weather.for_clients(changes).select(
-        "airport_rk",
-        "effective_from_dttm",
-        F.when(old_end.isNull(), "inserted").otherwise("shortened").alias("change_type"),
-        microsecond_text(old_end).alias("old_effective_to_dttm"),
-        "effective_to_dttm",
-        "is_current_flg",
-        "air_temperature",
-        "horiz_vision",
+    change_type = F.when(F.isnull("old_effective_to_dttm"), "inserted").otherwise("shortened")
+    return _version_changes(changes, change_type)
+
+
+def retract_weather_loads(
+    spark: SparkSession, folder: str, start: date = date(2024, 5, 1), end: date = date(2024, 6, 1)
+) -> DataFrame:
+    """The versions that change when the weather loaded from one day until another is withdrawn."""
+    extract = Extract(spark, folder)
+    warehouse = extract.new_warehouse()
+    warehouse.replace(tables.RAW_WEATHER, extract.raw(tables.RAW_WEATHER))
+    weather.refresh_staged_weather(warehouse)
+    weather.refresh_history(warehouse)
+    changes = weather_changes.retract_loads(
+        warehouse, _midnight(start), _midnight(end), extract.scratch
     )
+    change_type = F.when(F.isnull("effective_to_dttm"), "removed").otherwise("extended")
+    return _version_changes(changes, change_type)
 
 
 def merge_airport_edition(spark: SparkSession, folder: str) -> DataFrame:
@@ -444,5 +472,43 @@ def _found_in(table_name: str, findings: DataFrame) -> DataFrame:
     return findings.select(F.lit(table_name).alias("table_name"), "*")
 
 
+def _station_list(extract: Extract) -> dict[str, str]:
+    """The first file of each home or served station. Codes have four letters, which bounds them."""
+    airports_listed, name = extract.raw(tables.RAW_AIRPORTS), F.col("file_name")
+    is_served = (F.col("scheduled_service") == "yes") & F.col("icao_code").rlike(r"\A[A-Z]{4}\z")
+    stations = text_table(extract.spark, zip(HOME_STATIONS), "station")
+    stations = stations.union(airports_listed.where(is_served).select("icao_code")).distinct()
+    named_after = F.regexp_extract(name, r"/([A-Z]{4})\.csv\z", 1).alias("station")
+    files = extract.archive("weather_lines").groupBy(named_after).agg(F.min(name).alias("first"))
+    listed = F.coalesce("first", F.format_string("weather/%s.csv", "station"))
+    return dict(stations.join(files, "station", "left").select("station", listed).collect())
+
+
+def _as_one_list(completed: DataFrame, cancelled: DataFrame, *leading: str) -> DataFrame:
+    in_utc = to_utc_wall_clock(F.col("scheduled_dep_tm"))
+    completed = completed.withColumns({"fact": F.lit("completed"), "scheduled_dep_tm": in_utc})
+    outcome = ["dep_delay_min", "arr_delay_min", "weather_delay_min", "cancellation_reason"]
+    return union_all([completed, cancelled.withColumn("fact", F.lit("cancelled"))]).select(
+        *leading, "fact", *tables.FACT_KEY, "dest_airport_dk", "carrier_code", *outcome
+    )
+
+
+def _version_changes(changes: DataFrame, change_type: Column) -> DataFrame:
+    return weather.for_clients(changes).select(
+        "airport_rk",
+        "effective_from_dttm",
+        change_type.alias("change_type"),
+        microsecond_text(F.col("old_effective_to_dttm")).alias("old_effective_to_dttm"),
+        "effective_to_dttm",
+        "is_current_flg",
+        "air_temperature",
+        "horiz_vision",
+    )
+
+
+def _midnight(day: date) -> datetime:
+    return datetime.combine(day, time.min, timezone.utc)
+
+
 def _loaded_before(day: date) -> Column:
-    return F.col(LOAD_TIME) < datetime.combine(day, time.min, timezone.utc)
+    return F.col(LOAD_TIME) < _midnight(day)

@@ -3,29 +3,32 @@
 A load is a flight file, an airport file or a folder of station files. It is added whole or not at
 all: one bad line fails it, and the other loads go on. Every run leaves a report with one row per
 file in ``<table>_files``. Source files are read and parsed exactly once.
+
+With ``multiline``, a quoted field may hold line breaks. That costs shuffles, so it is off by default.
 """
 
 from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstrata import tables
 from airstrata.operators.joins import lookup
+from airstrata.operators.projection import text_table, union_all
 from airstrata.sources.delimited import DelimitedFormat
 from airstrata.sources.folders import Folder
 from airstrata.sources.lines import number_lines, scan_lines
+from airstrata.sources.multiline import join_records
 from airstrata.sources.scratch import Scratch
 from airstrata.warehouse import Load, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
 EXTENSION = ".csv"
-PROBLEMS_IN_LOG = 100
 REPORT_COLUMNS = {
     "file_name": "string",
     "status": "string",
@@ -34,6 +37,7 @@ REPORT_COLUMNS = {
     "first_bad_line": "bigint",
     "loaded_rows": "bigint",
 }
+NOTHING_READ = {"records": 0, "bad_lines": 0, "loaded_rows": 0}
 
 
 class LoadFailed(ValueError):
@@ -45,10 +49,16 @@ def report_table(table: Table) -> Table:
 
 
 def load_flights(
-    warehouse: Warehouse, location: str, year: int, months: Iterable[int], load: Load | None = None
+    warehouse: Warehouse,
+    location: str,
+    year: int,
+    months: Iterable[int],
+    load: Load | None = None,
+    multiline: bool = False,
 ) -> None:
     """Replace ``ods.flights`` by the files below ``location`` named ``<prefix>-YYYY-MM.csv``."""
-    load_flight_months(warehouse, location, [f"{year}-{month:02d}" for month in months], load=load)
+    labels = [f"{year}-{month:02d}" for month in months]
+    load_flight_months(warehouse, location, labels, load=load, multiline=multiline)
 
 
 def load_flight_months(
@@ -57,71 +67,72 @@ def load_flight_months(
     months: Sequence[str],
     strict: bool = False,
     load: Load | None = None,
+    multiline: bool = False,
 ) -> None:
     """Like ``load_flights``, for months of any years, written like ``2024-03``.
 
     Missing and malformed files are skipped, unless ``strict``. The run fails if no file loads.
     """
+    table, endings = tables.RAW_FLIGHTS, month_endings(months)
     with Scratch(warehouse.spark) as scratch:
-        records = read_records(location, tables.FLIGHT_FORMAT, scratch, month_endings(months))
-        report = flight_file_report(records, months)
-        _replace(
-            warehouse, tables.RAW_FLIGHTS, records, report, strict, load, may_start_empty=False
-        )
+        records = read_records(location, tables.FLIGHT_FORMAT, scratch, endings, multiline)
+        report = with_hidden_files(flight_file_report(records, months), location, endings)
+        publish(warehouse, table, records, report, strict, load, may_start_empty=False)
 
 
 def load_airports(
-    warehouse: Warehouse, location: str, strict: bool = False, load: Load | None = None
+    warehouse: Warehouse,
+    location: str,
+    strict: bool = False,
+    load: Load | None = None,
+    multiline: bool = False,
 ) -> None:
     """Replace ``ods.airports_data`` by one airport file, or by all those below a folder."""
     with Scratch(warehouse.spark) as scratch:
-        records = read_records(location, tables.AIRPORT_FORMAT, scratch)
-        _replace(warehouse, tables.RAW_AIRPORTS, records, file_report(records), strict, load)
+        records = read_records(location, tables.AIRPORT_FORMAT, scratch, multiline=multiline)
+        report = with_hidden_files(file_report(records), location)
+        publish(warehouse, tables.RAW_AIRPORTS, records, report, strict, load)
 
 
 def load_weather(
-    warehouse: Warehouse, location: str, strict: bool = False, load: Load | None = None
+    warehouse: Warehouse,
+    location: str,
+    strict: bool = False,
+    load: Load | None = None,
+    multiline: bool = False,
 ) -> None:
     """Replace ``ods.weather`` by the files below ``location``, each named ``<station>.csv``."""
     with Scratch(warehouse.spark) as scratch:
-        records = _read_weather_records(location, scratch)
-        report = file_report(records, by_folder=True)
-        _replace(warehouse, tables.RAW_WEATHER, records, report, strict, load)
-
-
-def append_weather(warehouse: Warehouse, location: str, urgent_stations: Sequence[str] = ()) -> int:
-    """Add the station files that ``ods.weather`` lacks, and return how many there were.
-
-    Each file goes in with exactly one commit: first those of the urgent stations, then the others.
-    Every raw row names its file, so the table is its own record of committed files and cannot
-    disagree with it. A retry after any stop therefore adds exactly the files that are left.
-    """
-    table = tables.RAW_WEATHER
-    added = 0
-    with Scratch(warehouse.spark) as scratch:
-        records = _read_weather_records(location, scratch)
-        report = store_report(warehouse, table, file_report(records, by_folder=True))
-        committed = warehouse.read_or_empty(table).select("file_name").distinct()
-        loadable = report.where(F.col("loaded_rows") > 0)
-        pending = scratch.materialize(loadable.join(committed, "file_name", "left_anti"))
-        is_urgent = _station().isin(list(urgent_stations))
-        for files in (pending.where(is_urgent), pending.where(~is_urgent)):
-            if file_count := files.count():
-                warehouse.append(table, loaded_records(records, files))
-                added += file_count
-    return added
+        records = read_records(location, tables.WEATHER_FORMAT, scratch, multiline=multiline)
+        report = with_hidden_files(file_report(records, by_folder=True), location)
+        records = records.withColumn("station", station_of_file())
+        publish(warehouse, tables.RAW_WEATHER, records, report, strict, load)
 
 
 def month_endings(months: Sequence[str]) -> list[str]:
     return [f"-{month}{EXTENSION}" for month in months]
 
 
+def station_of_file() -> Column:
+    name = F.substring_index("file_name", "/", -1)
+    return F.regexp_replace(name, rf"{re.escape(EXTENSION)}\z", "")
+
+
 def read_records(
-    location: str, file_format: DelimitedFormat, scratch: Scratch, endings: Sequence[str] = ()
+    location: str,
+    file_format: DelimitedFormat,
+    scratch: Scratch,
+    endings: Sequence[str] = (),
+    multiline: bool = False,
+    paths: Collection[str] | None = None,
 ) -> DataFrame:
-    """One row per line: ``file_name``, ``line_no``, ``is_header``, ``is_bad`` and the fields."""
+    """One row per record: ``file_name``, ``line_no``, ``is_header``, ``is_bad`` and the fields."""
     source = Folder(scratch.spark, location)
-    return number_lines(file_format.parse(scan_lines(source, endings)), source, scratch)
+    lines = scan_lines(source, endings, paths=paths, keep_returns=multiline)
+    if multiline:
+        numbered = number_lines(lines, source, scratch)
+        return scratch.materialize(file_format.parse(join_records(numbered, file_format, scratch)))
+    return number_lines(file_format.parse(lines), source, scratch)
 
 
 def file_report(records: DataFrame, by_folder: bool = False) -> DataFrame:
@@ -147,22 +158,35 @@ def file_report(records: DataFrame, by_folder: bool = False) -> DataFrame:
     )
 
 
-def flight_file_report(records: DataFrame, months: Sequence[str]) -> DataFrame:
-    """The report of monthly files, in which a month that a prefix lacks shows as ``missing``."""
+def flight_file_report(records: DataFrame, months: Sequence[str], *known: DataFrame) -> DataFrame:
+    """The report of monthly files, in which a month that a prefix lacks shows as ``missing``.
+
+    The prefixes are those of the records' files and of any ``known`` lists of ``file_name``.
+    """
     prefix = F.regexp_replace("file_name", rf"-[0-9]+-[0-9]+{re.escape(EXTENSION)}\z", "")
     expected = F.array(*(F.concat(prefix, F.lit(ending)) for ending in month_endings(months)))
     is_found = F.col("file_name") == F.col("expected")
     outcome = [name for name in REPORT_COLUMNS if name != "file_name"]
     return (
-        file_report(records)
+        union_all([file_report(records), *known])
         .withColumn("expected", F.explode(expected))
         .groupBy("expected")
         .agg(*(F.max(F.when(is_found, F.col(name))).alias(name) for name in outcome))
         .withColumnRenamed("expected", "file_name")
-        .fillna({"status": "missing", "records": 0, "bad_lines": 0, "loaded_rows": 0})
+        .fillna({"status": "missing", **NOTHING_READ})
     )
 
 
+def with_hidden_files(report: DataFrame, location: str, endings: Sequence[str] = ()) -> DataFrame:
+    """Add as ``hidden`` the files and folders that Spark cannot read because of their names."""
+    spark, wanted = report.sparkSession, (*endings, "/") if endings else ""
+    names = [name for name in Folder(spark, location).hidden_entries() if name.endswith(wanted)]
+    if not names:
+        return report
+    hidden = text_table(spark, ((name, "hidden") for name in names), "file_name", "status")
+    return union_all([report, hidden]).fillna(NOTHING_READ)
+
+
 def loaded_records(records: DataFrame, report: DataFrame) -> DataFrame:
     """The fields and ``file_name`` of the records whose file the report shows as loaded."""
     loaded = report.where(F.col("status") == "loaded").select("file_name")
@@ -172,38 +196,29 @@ def loaded_records(records: DataFrame, report: DataFrame) -> DataFrame:
 
 def store_report(warehouse: Warehouse, table: Table, report: DataFrame) -> DataFrame:
     """Replace a table's file report, log its problems, and return it as stored."""
-    warehouse.replace(report_table(table), report)
+    warehouse.replace(Table(report_table(table).name, dict(report.dtypes)), report)
     stored = warehouse.read(report_table(table))
     log_problems(table, stored)
     return stored
 
 
 def log_problems(table: Table, report: DataFrame) -> None:
-    problems = report.where(F.col("status") != "loaded").orderBy(F.desc("bad_lines"), "file_name")
-    shown = problems.take(PROBLEMS_IN_LOG)
-    for file in shown:
-        if file.status == "missing":
-            log.warning("%s: %s is missing", table, file.file_name)
+    """Log every file that did not load. The rows arrive one partition at a time."""
+    for file in report.where(F.col("status") != "loaded").toLocalIterator():
+        station = file.asDict().get("station")
+        name = f"{file.file_name} of station {station}" if station else file.file_name
+        if file.status == "hidden":
+            log.error("%s: %s is skipped, as its name starts with _ or .", table, name)
+        elif file.status != "rejected":
+            level = logging.ERROR if station else logging.WARNING
+            log.log(level, "%s: %s is %s", table, name, file.status)
         elif file.bad_lines:
-            log.error("%s: %s is rejected at line %d", table, file.file_name, file.first_bad_line)
+            log.error("%s: %s is rejected at line %d", table, name, file.first_bad_line)
         else:
-            log.error("%s: %s is rejected with the rest of its folder", table, file.file_name)
-    if len(shown) == PROBLEMS_IN_LOG:
-        log.error("%s: %s lists all files that did not load", table, report_table(table))
-
-
-def _station() -> Column:
-    return F.regexp_replace(
-        F.substring_index("file_name", "/", -1), rf"{re.escape(EXTENSION)}\z", ""
-    )
-
-
-def _read_weather_records(location: str, scratch: Scratch) -> DataFrame:
-    records = read_records(location, tables.WEATHER_FORMAT, scratch)
-    return records.withColumn("station", _station())
+            log.error("%s: %s is rejected with the rest of its folder", table, name)
 
 
-def _replace(
+def publish(
     warehouse: Warehouse,
     table: Table,
     records: DataFrame,
@@ -214,7 +229,9 @@ def _replace(
 ) -> None:
     """Publish the loaded records. A run in which nothing loads never empties an existing table."""
     report = store_report(warehouse, table, report)
-    files, loaded = report.agg(F.count("*"), F.count_if(F.col("status") == "loaded")).first()
+    status = F.col("status")
+    counts = report.agg(F.count_if(status != "unlisted"), F.count_if(status == "loaded"))
+    files, loaded = counts.first()
     if (strict and loaded < files) or (
         loaded == 0 and (warehouse.exists(table) or not may_start_empty)
     ):

@@ -12,20 +12,16 @@ from airstrata.functions.keys import row_hash
 from airstrata.functions.parsing import is_unreadable, parse_day_first_timestamp, parse_integer
 from airstrata.functions.timestamps import microsecond_text
 from airstrata.functions.values import any_too_long, coerce
-from airstrata.operators.history import is_current, is_open, next_start, with_validity
-from airstrata.operators.joins import lookup
-from airstrata.operators.projection import evaluate_once, union_all
+from airstrata.operators.history import is_current, with_validity
+from airstrata.operators.projection import evaluate_once
 from airstrata.operators.timeline import Timeline
-from airstrata.plans.quarantine import Screened, add_to_quarantine, refresh
-from airstrata.session import run_together
-from airstrata.sources.scratch import Scratch
+from airstrata.plans.quarantine import Screened, refresh
 from airstrata.warehouse import LOAD_TIME, Load, Warehouse
 
 # The raw fields that fill the staged table, by position.
 RAW_FIELDS = ("station", "local_time", "t", "p0", "p", "u", "dd", "ff", "ff10", "ww", "c", "vv")
 READING = tuple(tables.STAGED_WEATHER.columns)
 READINGS_IN_TIME = Timeline(["station"], "local_time")
-FORMER_VALUES = {"old_hash_key": "hash_key", "old_effective_to_dttm": "effective_to_dttm"}
 
 
 def screen_weather(raw: DataFrame) -> Screened:
@@ -69,9 +65,7 @@ def history_measures() -> list[Column]:
     return [value.alias(name) for name, value in values.items()]
 
 
-def to_versions(
-    readings: DataFrame, keep: Sequence[str] = (), scratch: Scratch | None = None
-) -> DataFrame:
+def to_versions(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Turn distinct, accepted readings into versions, each valid until the station's next.
 
     The hash covers the reading and both ends of its interval, but not the load time, so a version
@@ -79,7 +73,7 @@ def to_versions(
     """
     valid_to = F.col("effective_to_dttm")
     timed = with_validity(
-        readings, READINGS_IN_TIME, list(tables.WEATHER_MEASURES), "effective_to_dttm", scratch
+        readings, READINGS_IN_TIME, list(tables.WEATHER_MEASURES), "effective_to_dttm"
     )
     return timed.select(
         row_hash(*map(F.col, READING), valid_to).alias("hash_key"),
@@ -94,10 +88,10 @@ def to_versions(
     )
 
 
-def weather_history(staged: DataFrame, scratch: Scratch | None = None) -> Screened:
-    """The history of staged readings. If those are stored, ``scratch`` can save a shuffle."""
+def weather_history(staged: DataFrame) -> Screened:
+    """The history of staged readings. They are read twice, so they are best stored."""
     readings, rejected = screen_readings(staged)
-    return Screened(to_versions(readings, scratch=scratch), rejected)
+    return Screened(to_versions(readings), rejected)
 
 
 def versions_in_force(history: DataFrame) -> DataFrame:
@@ -125,70 +119,5 @@ def refresh_staged_weather(
 
 def refresh_history(warehouse: Warehouse, strict: bool = False, load: Load | None = None) -> None:
     """Replace ``dds.h2_weather`` and its quarantine from ``stg.weather``."""
-    with Scratch(warehouse.spark) as scratch:
-        rows = weather_history(warehouse.read(tables.STAGED_WEATHER), scratch)
-        refresh(warehouse, tables.WEATHER_HISTORY, rows, strict, load)
-
-
-def merge_readings(warehouse: Warehouse, raw: DataFrame, load: Load, scratch: Scratch) -> DataFrame:
-    """Merge new and late raw readings into ``dds.h2_weather``, in one commit.
-
-    The history ends up as a full refresh over all readings would leave it, but only months with a
-    changed version are rewritten. Returns those versions, readable for as long as ``scratch`` is.
-    A shortened one has its former key and end in ``old_hash_key`` and ``old_effective_to_dttm``.
-    """
-    table = tables.WEATHER_HISTORY
-    staged, unreadable = stage_weather(raw)
-    readings, unfit = screen_readings(scratch.materialize(staged))
-    changes, *_ = run_together(
-        warehouse.spark,
-        lambda: scratch.materialize(_changes(_reopened(warehouse, readings, scratch), readings)),
-        lambda: add_to_quarantine(warehouse, tables.STAGED_WEATHER, unreadable, load),
-        lambda: add_to_quarantine(warehouse, table, unfit, load),
-    )
-    months = table.months_of(changes)
-    shortened = changes.select(F.col("old_hash_key").alias("hash_key")).dropna()
-    untouched = warehouse.read_or_empty(table, months).join(shortened, "hash_key", "left_anti")
-    changed = table.conform(changes.drop(*FORMER_VALUES), load.time)
-    warehouse.replace_months(table, untouched.unionByName(changed), months, load)
-    return changes
-
-
-def _reopened(warehouse: Warehouse, readings: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each station's stored versions that reach its earliest new reading or lie beyond it.
-
-    The first of them may have started in any month. A scan of the intervals alone finds the months
-    concerned, and only those are read in full.
-    """
-    table = tables.WEATHER_HISTORY
-    if not warehouse.exists(table):
-        return table.empty(warehouse.spark)
-    by_station = readings.groupBy(F.col("station").alias("airport_rk"))
-    earliest = scratch.materialize(by_station.agg(F.min("local_time").alias("earliest_new")))
-    valid_to = F.col("effective_to_dttm")
-    is_reached = is_open(valid_to) | (next_start(valid_to) >= F.col("earliest_new"))
-
-    def reached(versions: DataFrame) -> DataFrame:
-        return lookup(versions, earliest, ["airport_rk"], "inner").where(is_reached)
-
-    return reached(warehouse.read(table, table.months_of(reached(warehouse.read(table)))))
-
-
-def _changes(reopened: DataFrame, readings: DataFrame) -> DataFrame:
-    """Version the reopened and the new readings together, and keep what is not stored that way."""
-    stored = reopened.select(
-        F.col("airport_rk").alias("station"),
-        F.col("effective_from_dttm").alias("local_time"),
-        *(
-            F.col(tables.AS_REPORTED.get(name, name)).cast(staged_type).alias(name)
-            for name, staged_type in tables.WEATHER_MEASURES.items()
-        ),
-        *(F.col(source).alias(name) for name, source in FORMER_VALUES.items()),
-    )
-    merged = (
-        union_all([stored, readings])
-        .groupBy(*READING)
-        .agg(*(F.max(name).alias(name) for name in FORMER_VALUES))
-    )
-    is_unchanged = F.col("effective_to_dttm").eqNullSafe(F.col("old_effective_to_dttm"))
-    return to_versions(merged, keep=list(FORMER_VALUES)).where(~is_unchanged)
+    rows = weather_history(warehouse.read(tables.STAGED_WEATHER))
+    refresh(warehouse, tables.WEATHER_HISTORY, rows, strict, load)

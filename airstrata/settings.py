@@ -31,6 +31,9 @@ class Period:
 # IATA codes of the airports whose departures make up the two flight facts.
 HOME_AIRPORTS = ("JAC", "LAR", "GCC", "RIW")
 
+# ICAO codes of their weather stations.
+HOME_STATIONS = ("KGCC", "KJAC", "KLAR", "KRIW")
+
 # The flight dates that staging keeps.
 REPORTING_PERIOD = Period(date(2024, 1, 1), date(2024, 6, 30))
 

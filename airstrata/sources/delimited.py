@@ -1,8 +1,8 @@
 """Turning lines of delimited text into typed records, and saying exactly what is wrong with them.
 
 Spark's CSV reader cannot guard a load on its own: it reads the decimal ``1,5`` as 15, skips blank
-lines, repairs stray quotes and does not look at fields that a query leaves unused. So a line's
-shape is tested first, its fields are split as text, and every numeric field is parsed strictly.
+lines, repairs stray quotes, ends a line at U+FFFF and does not look at fields that a query leaves
+unused. So one pattern tests a line's shape and splits it, and every number is parsed strictly.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ class DelimitedFormat:
 
         numbers = {name: number for number, name in enumerate(self.fields, start=1)}
         misfits = [
-            F.when(misfit, fault(numbers[name], F.col("_texts")[name]))
+            F.when(misfit, fault(numbers[name], self._texts[name]))
             for name, misfit in self._misfits.items()
         ]
         malformed = F.when(F.col("_texts").isNull(), fault(0, F.lit(None).cast("string")))
@@ -55,31 +55,35 @@ class DelimitedFormat:
             .select(*kept, F.inline(F.array_compact(F.array(malformed, *misfits))))
         )
 
+    def is_quoted_soundly(self, line: Column) -> Column:
+        """Whether a line is a list of fields, however many."""
+        return line.rlike(rf"\A{self._field}(?:{re.escape(self.separator)}{self._field})*+\z")
+
     def _split(self, lines: DataFrame) -> DataFrame:
         """Add the typed fields, and ``_texts``: their unquoted text, or null if malformed."""
-        separator = re.escape(self.separator)
-        field = rf'(?:"[^"]*+(?:""[^"]*+)*+"|[^"{separator}]*+)'
-        shape = rf"\A{field}(?:{separator}{field}){{{len(self.fields) - 1}}}\z"
-        line = F.col("line_text")
-        # The tokenizer swallows a leading byte order mark and, by default, NUL inside quotes.
-        # An empty first field and a second escape character that no line holds prevent both.
-        texts = F.from_csv(
-            F.concat(F.lit(self.separator), line),
-            ", ".join(f"`{name}` string" for name in ["_empty", *self.fields]),
-            {"sep": self.separator, "escape": '"', "charToEscapeQuoteEscaping": "\n"},
-        )
-        split = evaluate_once(lines, {"_texts": F.when(line.rlike(shape), texts)})
-        return split.withColumns(self._values)
+        separator, line = re.escape(self.separator), F.col("line_text")
+        shape = rf"\A{self._field}(?:{separator}{self._field}){{{len(self.fields) - 1}}}\z"
+        each_field = F.lit(f"{separator}({self._field})")
+        written = F.regexp_extract_all(F.concat(F.lit(self.separator), line), each_field)
+        texts = F.when(line.rlike(shape), F.transform(written, _unquoted))
+        return evaluate_once(lines, {"_texts": texts}).withColumns(self._values)
+
+    @property
+    def _field(self) -> str:
+        return rf'(?:"[^"]*+(?:""[^"]*+)*+"|[^"{re.escape(self.separator)}]*+)'
+
+    @cached_property
+    def _texts(self) -> dict[str, Column]:
+        return {name: F.col("_texts")[place] for place, name in enumerate(self.fields)}
 
     @cached_property
     def _values(self) -> dict[str, Column]:
-        texts = F.col("_texts")
-        return {name: parse_field(texts[name], kind) for name, kind in self.fields.items()}
+        return {name: parse_field(self._texts[name], kind) for name, kind in self.fields.items()}
 
     @cached_property
     def _misfits(self) -> dict[str, Column]:
         return {
-            name: F.col("_texts")[name].isNotNull() & F.col(name).isNull()
+            name: self._texts[name].isNotNull() & F.col(name).isNull()
             for name, data_type in self.fields.items()
             if data_type != "string"
         }
@@ -87,3 +91,8 @@ class DelimitedFormat:
     @cached_property
     def _is_bad(self) -> Column:
         return F.col("_texts").isNull() | any_of(self._misfits.values())
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inside).otherwise(field))

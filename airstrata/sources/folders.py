@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from bisect import bisect_left
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+WRITER_MARKERS = r"_SUCCESS|_temporary|_spark_metadata|\..*\.crc"
+
 
 class Folder:
     """The few metadata operations that the DataFrame API does not offer."""
@@ -43,6 +47,19 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def hidden_entries(self) -> Iterator[str]:
+        """The paths below this folder that Spark passes over for their leading ``_`` or ``.``.
+
+        Those of folders end in a slash. The markers that writers leave are not listed.
+        """
+        level = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri)
+        while self._files.globStatus(self._new_path(f"{level}/*")):
+            for entry in self._files.globStatus(self._new_path(f"{level}/[_.]*")):
+                if not re.fullmatch(WRITER_MARKERS, entry.getPath().getName()):
+                    below = entry.getPath().toString().removeprefix(f"{self.uri}/")
+                    yield below + "/" * entry.isDirectory()
+            level += "/*"
+
     def move_to(self, target: Folder) -> None:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise FileExistsError(f"cannot move {self.uri} to {target.uri}")
@@ -78,9 +95,10 @@ class Journal(Folder):
         return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
 
     def latest(self) -> dict[str, Any] | None:
-        if (length := self.length()) == 0:
-            return None
-        stream = self._files.open(self._new_path(self._path, _record_name(length)))
+        return self.record(length) if (length := self.length()) else None
+
+    def record(self, number: int) -> dict[str, Any]:
+        stream = self._files.open(self._new_path(self._path, _record_name(number)))
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:

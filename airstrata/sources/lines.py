@@ -2,12 +2,13 @@
 
 A source file is either a plain text file, named by its path below the source location, or a folder
 ``file_name=<escaped name>`` of ``part-*`` pieces that make up the file in the order of their names.
+A name too long for one folder begins in the folders above it, as ``name_<n>=-<escaped part>``.
 A line archive is a table of ``file_name``, ``line_no`` and ``line_text`` that holds many files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,13 +18,21 @@ from airstrata.operators.joins import lookup
 from airstrata.sources.folders import Folder
 from airstrata.sources.scratch import Scratch
 
-PIECE_OF_FILE = r"file_name=([^/]*)/part-[^/]*\z"
+PIECE_OF_FILE = r"((?:name_[0-9]+=-[^/]*/)*file_name=[^/]*)/part-[^/]*\z"
+# At up to four bytes each, so many characters fit the 255 bytes of a folder's name.
+FOLDER_NAME_CHARACTERS = 60
 
 
-def scan_lines(source: Folder, endings: Sequence[str] = (), streaming: bool = False) -> DataFrame:
-    """Read ``line_text`` from all files below ``source``, or only from those with given endings.
+def scan_lines(
+    source: Folder,
+    endings: Sequence[str] = (),
+    streaming: bool = False,
+    paths: Collection[str] | None = None,
+    keep_returns: bool = False,
+) -> DataFrame:
+    """Read ``line_text`` from the files below ``source``. ``path`` and ``block`` name its split.
 
-    ``path`` and ``block`` say which split of which file a line is from.
+    Given ``endings``, or ``paths`` out of ``list_files``, no other file is opened.
     """
     reader = source.spark.readStream if streaming else source.spark.read
     text = reader.text(source.uri, lineSep="\n", recursiveFileLookup=True)
@@ -31,15 +40,26 @@ def scan_lines(source: Folder, endings: Sequence[str] = (), streaming: bool = Fa
     if endings:
         wanted = (path.endswith(end) | path.contains(f"{end}/part-") for end in endings)
         text = text.where(any_of(wanted))
+    if paths is not None:
+        text = text.where(path.isin(list(paths)))
     return text.select(
         path.alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1))
-        .otherwise(line)
-        .alias("line_text"),
+        (line if keep_returns else without_return(line)).alias("line_text"),
     )
 
 
+def without_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def list_files(source: Folder) -> DataFrame:
+    """The ``path`` and ``file_name`` of each file or piece that is not empty. None is opened."""
+    listing = source.spark.read.load(source.uri, "binaryFile", recursiveFileLookup=True)
+    path = F.col("_metadata.file_path")
+    return listing.select(path.alias("path"), _file_name(path, source).alias("file_name"))
+
+
 def number_lines(scanned: DataFrame, source: Folder, scratch: Scratch) -> DataFrame:
     """Store scanned rows, with ``file_name``, ``line_no`` and ``is_header`` for path and block.
 
@@ -73,18 +93,28 @@ def mark_headers(archive: DataFrame) -> DataFrame:
     )
 
 
-def unpack_archive(archive: DataFrame, target: Folder, subfolder: str | None = None) -> None:
+def unpack_archive(
+    archive: DataFrame, target: Folder, subfolder: str | None = None, line_end: str = "\r\n"
+) -> None:
     """Lay a line archive out as source files in a new folder; a large file gets several pieces.
 
     ``subfolder`` names a column by whose values the files are sorted into folders.
     """
-    folders = [subfolder, "file_name"] if subfolder else ["file_name"]
+    name, width = F.col("file_name"), FOLDER_NAME_CHARACTERS
+    longest = archive.agg(F.max(F.length(name))).first()[0] or 1
+    parts = {
+        f"name_{back}": F.concat(F.lit("-"), F.substring(name, -width * (back + 1), width))
+        for back in range((longest - 1) // width, 0, -1)
+    }
+    parts["file_name"] = F.substring(name, -width, width)
+    folders = [subfolder, *parts] if subfolder else list(parts)
     (
-        archive.repartitionByRange(*folders, "line_no")
+        archive.withColumns(parts)
+        .repartitionByRange(*folders, "line_no")
         .sortWithinPartitions(*folders, "line_no")
         .select(*folders, "line_text")
         .write.partitionBy(*folders)
-        .text(target.uri, lineSep="\r\n")
+        .text(target.uri, lineSep=line_end)
     )
 
 
@@ -94,5 +124,6 @@ def _file_name(path: Column, source: Folder) -> Column:
 
     depth = source.depth() - source.is_file()
     below = unescape(F.regexp_replace(path, rf"\A[^/]*(?://[^/]*)?/(?:[^/]+/){{{depth}}}", ""))
-    whole = unescape(F.regexp_extract(below, PIECE_OF_FILE, 1))
+    folders = F.regexp_extract(below, PIECE_OF_FILE, 1)
+    whole = unescape(F.regexp_replace(folders, r"(?:\A|/)(?:name_[0-9]+=-|file_name=)", ""))
     return F.when(below.rlike(PIECE_OF_FILE), whole).otherwise(below)

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airstrata.sources.folders import Folder, OwnedFolder
 
+_ENCLOSING: ContextVar[Folder | None] = ContextVar("enclosing scratch space", default=None)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in this machine's one JVM."""
@@ -27,17 +32,12 @@ def shared_folder(spark: SparkSession) -> str:
     return location
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage. Best for narrow rows that are read back whole."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 class Scratch(OwnedFolder):
     """A new folder in the shared space. As a context manager it is removed at the end."""
 
     def __init__(self, spark: SparkSession, label: str = "scratch") -> None:
-        super().__init__(Folder(spark, shared_folder(spark)), f"airstrata-{label}")
+        parent = _ENCLOSING.get() or Folder(spark, shared_folder(spark))
+        super().__init__(parent, f"airstrata-{label}")
 
     def __enter__(self) -> Scratch:
         return self
@@ -59,3 +59,14 @@ class Scratch(OwnedFolder):
 def materialize(rows: DataFrame) -> DataFrame:
     """``Scratch.materialize`` for rows that a returned plan still reads, so they have to stay."""
     return Scratch(rows.sparkSession).materialize(rows)
+
+
+@contextmanager
+def leaving_no_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove all scratch space that this thread takes in the block. Store results inside it."""
+    with Scratch(spark, "job") as enclosing:
+        token = _ENCLOSING.set(enclosing)
+        try:
+            yield
+        finally:
+            _ENCLOSING.reset(token)

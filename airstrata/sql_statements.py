@@ -20,7 +20,12 @@ def statement(name: str) -> str:
 
 def statement_over_files(name: str) -> str:
     """Like ``statement``, with the records of the line archives in place of the raw tables."""
-    return statement("raw_layer_from_files").replace("$statement", statement(name))
+    return around(statement("raw_layer_from_files"), statement(name))
+
+
+def around(outer: str, inner: str) -> str:
+    """Put one complete statement into another, wherever that says ``($statement)``."""
+    return outer.replace("($statement)", f"({inner})")
 
 
 def statement_in(path: Path) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from airstrata import tables
-from airstrata.plans import flights, raw, weather
+from airstrata.plans import flights, raw, weather_changes
 from airstrata.plans.quarantine import add_to_quarantine
 from airstrata.session import run_together
 from airstrata.settings import REPORTING_PERIOD, Period
@@ -26,8 +26,9 @@ def start_flight_files(
 ) -> StreamingQuery:
     """Append monthly flight files to ``ods.flights`` as they land below ``location``.
 
-    Files must land whole, for instance by a rename. A file with a bad line adds no rows and does
-    not stop the stream; ``ods.flights_files`` records what became of each.
+    Files must land whole, for instance by a rename: one whose name starts with ``_`` or ``.`` has
+    not landed yet. A file with a bad line adds no rows and does not stop the stream;
+    ``ods.flights_files`` records what became of each.
     """
     source = Folder(warehouse.spark, location)
     table = tables.RAW_FLIGHTS
@@ -63,7 +64,7 @@ def start_flight_staging(
             lambda: scratch.materialize(staged),
             lambda: add_to_quarantine(warehouse, table, rejected, load),
         )
-        warehouse.append(table, sink.not_yet_stored(warehouse, table, staged, "flight_id"), load)
+        warehouse.append(table, warehouse.lacking(table, staged, "flight_id"), load)
 
     return sink.start(warehouse, table, raw_flights, append_new, **trigger)
 
@@ -72,5 +73,5 @@ def start_weather_history(
     warehouse: Warehouse, raw_weather: DataFrame, **trigger: Any
 ) -> StreamingQuery:
     """Merge readings into ``dds.h2_weather`` as they arrive, in or out of order."""
-    merge = partial(weather.merge_readings, warehouse)
+    merge = partial(weather_changes.merge_readings, warehouse)
     return sink.start(warehouse, tables.WEATHER_HISTORY, raw_weather, merge, **trigger)

@@ -6,7 +6,7 @@ would distort a count, they are dropped first.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 from typing import Any
 
@@ -16,11 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airstrata import tables
 from airstrata.functions.keys import content_uuid, nulls_last
-from airstrata.functions.timestamps import HOUR, floor_time, shift
+from airstrata.functions.timestamps import HOUR, floor_time, shift, wall_clock
 from airstrata.marts import measures
 from airstrata.marts.departures import LOW_VISIBILITY_KM
 from airstrata.operators.joins import lookup
 from airstrata.operators.projection import union_all
+from airstrata.operators.timeline import Timeline, days_within
 from airstrata.plans import flights, weather
 from airstrata.plans.airports import stations_by_airport
 from airstrata.session import run_together
@@ -55,6 +56,7 @@ CANCELLATION_WAVES = Table(
         "cancelled": "bigint",
         "weather_cancelled": "bigint",
     },
+    partitioned_by_month_of="wave_start",
 )
 _BAD_WEATHER = {"bad_readings": "bigint", "min_visibility": "decimal(4,1)", "max_wind_speed": "int"}
 CANCELLED_HOURS = Table(
@@ -73,8 +75,6 @@ WEATHER_DISRUPTIONS = Table(
     partitioned_by_month_of="hour_start",
 )
 
-Reduce = Callable[[DataFrame], DataFrame]
-
 
 def start_current_weather(
     warehouse: Warehouse, raw_weather: DataFrame, **trigger: Any
@@ -107,50 +107,73 @@ def start_hourly_departures(
 ) -> StreamingQuery:
     """Keep counts per airport and scheduled hour. A late row still counts in its own hour."""
 
-    def count(departures: DataFrame) -> DataFrame:
-        return departures.groupBy(ORIGIN, _hour_start()).agg(
+    def count(departures: DataFrame, load: Load, _: Scratch) -> None:
+        counts = departures.groupBy(ORIGIN, _hour_start()).agg(
             measures.flights(), measures.cancelled(), measures.delayed(), measures.delay_minutes()
         )
+        add_up = partial(_totals, keys=[ORIGIN, "hour_start"])
+        warehouse.upsert(HOURLY_DEPARTURES, counts, add_up, load)
 
-    departures = _departure_events(raw_flights, period)
-    add_up = partial(_totals, keys=[ORIGIN, "hour_start"])
-    return _fold_into(warehouse, HOURLY_DEPARTURES, departures, count, add_up, trigger)
+    events = _departure_events(raw_flights, period)
+    count_once = sink.without_repeats(warehouse, HOURLY_DEPARTURES, count)
+    return sink.start(warehouse, HOURLY_DEPARTURES, events, count_once, **trigger)
 
 
 def start_cancellation_waves(
     warehouse: Warehouse, raw_flights: DataFrame, period: Period = REPORTING_PERIOD, **trigger: Any
 ) -> StreamingQuery:
     """Keep each airport's waves of cancellations. A late report can join two waves into one."""
-
-    def one_minute_waves(cancelled: DataFrame) -> DataFrame:
-        time = F.col("time")
-        return cancelled.groupBy(ORIGIN, time.alias("wave_start"), time.alias("wave_end")).agg(
-            measures.cancelled(), measures.weather_cancelled()
-        )
-
     events = _departure_events(raw_flights, period).where("cancelled_flag")
-    return _fold_into(warehouse, CANCELLATION_WAVES, events, one_minute_waves, join_waves, trigger)
-
+    add_once = sink.without_repeats(warehouse, CANCELLATION_WAVES, partial(_add_waves, warehouse))
+    return sink.start(warehouse, CANCELLATION_WAVES, events, add_once, **trigger)
+
+
+def _add_waves(warehouse: Warehouse, cancelled: DataFrame, load: Load, scratch: Scratch) -> None:
+    """Merge new cancellations with the waves near their days, and rewrite only those months."""
+    table, time = CANCELLATION_WAVES, F.col("time")
+    earliest, latest = cancelled.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
+    if earliest is None:
+        return
+    # Constant bounds let the scan skip the files of other times by their statistics.
+    in_range = warehouse.read_or_empty(table).where(
+        (F.col("wave_end") >= shift(wall_clock(earliest), -WAVE_GAP_MINUTES, "MINUTE"))
+        & (F.col("wave_start") <= shift(wall_clock(latest), WAVE_GAP_MINUTES, "MINUTE"))
+    )
+    days_in_reach = days_within(
+        shift(F.col("wave_start"), -WAVE_GAP_MINUTES, "MINUTE"),
+        shift(F.col("wave_end"), WAVE_GAP_MINUTES, "MINUTE"),
+    )
+    touched = Timeline([ORIGIN], "time").touched_days(cancelled)
+    nearby = lookup(in_range, touched, [ORIGIN], "inner").where(days_in_reach > 0)
+    nearby = scratch.materialize(nearby.drop("days"))
+    new = cancelled.groupBy(ORIGIN, time.alias("wave_start"), time.alias("wave_end")).agg(
+        measures.cancelled(), measures.weather_cancelled()
+    )
+    waves = nearby.unionByName(new)
+    # A day's waves are joined first, which leaves an airport at most twelve a day to go through.
+    merged = _join_waves(_join_waves(waves, F.col("wave_start").cast("date")), F.lit(None))
+    months = table.months_of(waves)
+    others = warehouse.read_or_empty(table, months).join(nearby, [ORIGIN, "wave_start"], "left_anti")
+    warehouse.replace_months(table, others.unionByName(merged), months, load)
 
-def join_waves(waves: DataFrame) -> DataFrame:
-    """Join an airport's waves that overlap or lie no more than the gap apart.
 
-    Flights were counted per minute before, so the period's minutes bound an airport's window.
-    """
-    in_time = Window.partitionBy(ORIGIN).orderBy("wave_start", "wave_end")
+def _join_waves(waves: DataFrame, group: Column) -> DataFrame:
+    """Join the waves of one airport and group that overlap or lie no more than the gap apart."""
+    in_time = Window.partitionBy(ORIGIN, "group").orderBy("wave_start", "wave_end")
     reached = F.max("wave_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.col("wave_start") <= shift(reached, WAVE_GAP_MINUTES, "MINUTE")
     return (
-        waves.withColumn("opens_wave", ~continues.eqNullSafe(True))
+        waves.withColumn("group", group)
+        .withColumn("opens_wave", ~continues.eqNullSafe(True))
         .withColumn("wave_no", F.count_if("opens_wave").over(in_time))
-        .groupBy(ORIGIN, "wave_no")
+        .groupBy(ORIGIN, "group", "wave_no")
         .agg(
             F.min("wave_start").alias("wave_start"),
             F.max("wave_end").alias("wave_end"),
             F.sum("cancelled").alias("cancelled"),
             F.sum("weather_cancelled").alias("weather_cancelled"),
         )
-        .drop("wave_no")
+        .drop("group", "wave_no")
     )
 
 
@@ -244,20 +267,3 @@ def _hour_start() -> Column:
 def _totals(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     names = [name for name in counts.columns if name not in keys]
     return counts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in names))
-
-
-def _fold_into(
-    warehouse: Warehouse,
-    table: Table,
-    events: DataFrame,
-    summarize: Reduce,
-    combine: Reduce,
-    trigger: dict[str, Any],
-) -> StreamingQuery:
-    """Start a stream that summarizes new events and combines that with the stored rows."""
-
-    def fold(new: DataFrame, load: Load, _: Scratch) -> None:
-        warehouse.upsert(table, summarize(new), combine, load)
-
-    fold_once = sink.without_repeats(warehouse, table, fold)
-    return sink.start(warehouse, table, events, fold_once, **trigger)

@@ -42,12 +42,6 @@ def start(
     return (writer.trigger(**trigger) if trigger else writer).start()
 
 
-def not_yet_stored(warehouse: Warehouse, table: Table, rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose key the table lacks. Only the keys of the months that they touch are read."""
-    stored = warehouse.read_or_empty(table, table.months_of(rows))
-    return rows.join(stored.select(key), key, "left_anti")
-
-
 def without_repeats(warehouse: Warehouse, target: Table, apply_batch: ApplyBatch) -> ApplyBatch:
     """Pass on only the events that the stream has never seen; they need ``event_id`` and ``time``.
 
@@ -60,7 +54,7 @@ def without_repeats(warehouse: Warehouse, target: Table, apply_batch: ApplyBatch
 
     def apply_new(batch: DataFrame, load: Load, scratch: Scratch) -> None:
         events = scratch.materialize(batch.distinct())
-        new = scratch.materialize(not_yet_stored(warehouse, seen, events, "event_id"))
+        new = scratch.materialize(warehouse.lacking(seen, events, "event_id"))
         apply_batch(new, load, scratch)
         warehouse.append(seen, new.select(*columns), load)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from airstrata.functions.parsing import parse_month_first_date
 from airstrata.functions.values import decode
 from airstrata.sources.delimited import DelimitedFormat
 from airstrata.warehouse import LOAD_TIME, Table
@@ -100,9 +101,18 @@ def _cancellation_reason() -> Column:
 
 _LINEAGE = {LOAD_TIME: "timestamp", "file_name": "string"}
 
-RAW_FLIGHTS = Table("ods.flights", {**FLIGHT_FORMAT.fields, **_LINEAGE})
+RAW_FLIGHTS = Table(
+    "ods.flights",
+    {**FLIGHT_FORMAT.fields, **_LINEAGE},
+    partitioned_by_month_of="flight_dt",
+    read_date=parse_month_first_date,
+)
 RAW_AIRPORTS = Table("ods.airports_data", {**AIRPORT_FORMAT.fields, **_LINEAGE})
-RAW_WEATHER = Table("ods.weather", {"station": "string", **WEATHER_FORMAT.fields, **_LINEAGE})
+RAW_WEATHER = Table(
+    "ods.weather",
+    {"station": "string", **WEATHER_FORMAT.fields, **_LINEAGE},
+    partitioned_by_month_of=LOAD_TIME,
+)
 
 # Staged layer: parsed, narrowed and free of repeats.
 
@@ -146,6 +156,7 @@ STAGED_FLIGHTS = Table(
     primary_key=["flight_id"],
     max_lengths=FLIGHT_TEXT_LIMITS,
     partitioned_by_month_of="flight_date",
+    sorted_by=["origin_airport_dk"],
 )
 
 AIRPORT_VALUES = {
@@ -178,6 +189,7 @@ STAGED_WEATHER = Table(
     "stg.weather",
     {"station": "string", "local_time": "timestamp_ntz", **WEATHER_MEASURES},
     defaults={"description_rain": "'no rain'"},
+    partitioned_by_month_of="local_time",
 )
 
 # Modelled layer: the airport dictionary, the two flight facts and the weather history.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from airstrata.warehouse.store import Warehouse
+from airstrata.warehouse.store import MONTH_COLUMN, Warehouse
 
 
 def register_tables(warehouse: Warehouse) -> list[str]:
@@ -10,6 +10,9 @@ def register_tables(warehouse: Warehouse) -> list[str]:
 
     Afterwards ``SELECT * FROM dds.completed_flights`` works. A view shows the version that is
     published now, so call this again after a load. Views of the same names are replaced.
+
+    Each view has the extra column ``stored_month``, like ``2024-03`` or else ``undated``. A query
+    that filters on it does not open the other months' folders.
     """
     spark = warehouse.spark
     registered = []
@@ -22,7 +25,12 @@ def register_tables(warehouse: Warehouse) -> list[str]:
 
 
 def _select(warehouse: Warehouse, name: str) -> str:
-    if locations := warehouse.locations(name):
-        return " UNION ALL ".join(f"SELECT * FROM parquet.`{location}`" for location in locations)
-    nulls = (f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in warehouse.read(name).dtypes)
+    branches = [
+        f"SELECT *, '{month}' AS {MONTH_COLUMN} FROM parquet.`{location}`"
+        for location, month in warehouse.month_by_location(name).items()
+    ]
+    if branches:
+        return " UNION ALL ".join(branches)
+    columns = [*warehouse.read(name).dtypes, (MONTH_COLUMN, "string")]
+    nulls = (f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in columns)
     return f"SELECT {', '.join(nulls)} LIMIT 0"

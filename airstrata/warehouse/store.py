@@ -15,13 +15,15 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Callable, Collection, Iterable
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from airstrata.sources.folders import Folder, Journal
+from airstrata.sources.folders import Folder, Journal, OwnedFolder
 from airstrata.warehouse.table import UNDATED, Table
 
 log = logging.getLogger(__name__)
@@ -30,6 +32,8 @@ log = logging.getLogger(__name__)
 LAYERS = ("ods", "stg", "dds", "dds_dict", "dm")
 
 MONTH_COLUMN = "stored_month"
+PART_COLUMN = "stored_part"
+ANY_MONTH = "any"
 VIOLATIONS_IN_MESSAGE = 5
 
 
@@ -61,10 +65,13 @@ class Load:
 
 @dataclass(frozen=True)
 class _Version:
+    """A table's folders or, if ``is_addition``, those that it has beyond the version before."""
+
     number: int = 0
     schema: str = ""
     month_by_folder: dict[str, str] = field(default_factory=dict)
     last_load_by_source: dict[str, int] = field(default_factory=dict)
+    is_addition: bool = False
 
     def has_applied(self, load: Load) -> bool:
         return self.last_load_by_source.get(load.source, -1) >= load.number
@@ -118,7 +125,11 @@ class Warehouse:
 
     def locations(self, table: Table | str) -> list[str]:
         """The Parquet folders that hold the table now."""
-        return self._uris(table, self._version(table).month_by_folder)
+        return list(self.month_by_location(table))
+
+    def month_by_location(self, table: Table | str) -> dict[str, str]:
+        folders = self._version(table).month_by_folder
+        return dict(zip(self._uris(table, folders), folders.values()))
 
     def superseded_locations(self, table: Table | str) -> list[str]:
         """Folders that the table no longer uses.
@@ -126,12 +137,14 @@ class Warehouse:
         They are left in place because a running query may still read them. An operator can delete
         them once no query or write that started earlier is running.
         """
-        home, used = self._home(table), self._version(table).month_by_folder
+        home, folders = self._home(table), self._version(table).month_by_folder
+        used = {folder.partition(f"/{PART_COLUMN}=")[0] for folder in folders}
         partly_used = {folder.split("/")[0] for folder in used}
         unused = []
-        for name in sorted(set(home.names()) - used.keys()):
+        for name in sorted(set(home.names()) - used):
             if name in partly_used:
-                unused += [folder for folder in _month_folders(home, name) if folder not in used]
+                months = (name + below for below in _subfolders(home / name, MONTH_COLUMN))
+                unused += [folder for folder in months if folder not in used]
             elif name.startswith("data-"):
                 unused.append(name)
         return self._uris(table, unused)
@@ -141,16 +154,35 @@ class Warehouse:
         version = self._version(table)
         if version.number == 0:
             raise TableNotFound(f"{table} does not exist in {self.root.uri}")
+        if months is not None and ANY_MONTH in version.month_by_folder.values():
+            if isinstance(table, str):
+                raise ValueError(f"{table} has attached rows; pass its Table to read it by month")
+            rows = self._scan(table, version.schema, version.month_by_folder, [*months, ANY_MONTH])
+            return rows.where(table.month().isin(list(months)))
         return self._scan(table, version.schema, version.month_by_folder, months)
 
     def read_or_empty(self, table: Table, months: Collection[str] | None = None) -> DataFrame:
         return self.read(table, months) if self.exists(table) else table.empty(self.spark)
 
+    def parts(self, table: Table) -> tuple[set[str], DataFrame]:
+        """The labels of the parts that ``append_parts`` has committed, and the table's other rows."""
+        folders = self._version(table).month_by_folder
+        others = {name: month for name, month in folders.items() if _part_of(name) is None}
+        labels = {_part_of(name) for name in folders.keys() - others.keys()}
+        return labels, self._scan(table, table.schema, others)
+
+    def lacking(self, table: Table, rows: DataFrame, key: str) -> DataFrame:
+        """Those of the stored ``rows`` whose key the table lacks.
+
+        Only the keys of the months that they touch are read, and for few rows none is shuffled.
+        """
+        stored = self.read_or_empty(table, table.months_of(rows)).select(key)
+        return rows.join(stored.join(rows, key, "left_semi"), key, "left_anti").select(rows.columns)
+
     def attach(self, table: Table, location: str) -> None:
-        """Make Parquet data that lies elsewhere the contents of an unpartitioned table."""
-        if table.partitioned_by_month_of:
-            raise ValueError(f"{table} is stored by month, so its rows have to be written")
-        folders = {Folder(self.spark, location).uri: UNDATED}
+        """Make Parquet data that lies elsewhere the contents of a table, not sorted into months."""
+        month = ANY_MONTH if table.partitioned_by_month_of else UNDATED
+        folders = {Folder(self.spark, location).uri: month}
         self._audit(table, self._scan(table, table.schema, folders))
         self._publish(table, self._version(table).followed_by(table, folders, Load()))
 
@@ -173,9 +205,42 @@ class Warehouse:
         """Replace the given months by ``rows``. The other months are not read or rewritten."""
         self._write(table, rows, load, replaced_months=months, allowed_months=months)
 
-    def append(self, table: Table, rows: DataFrame, load: Load | None = None) -> None:
-        """Add rows, matched by column name; see ``Table.by_position`` for the other way."""
-        self._write(table, rows, load, replaced_months=())
+    def append(
+        self,
+        table: Table,
+        rows: DataFrame,
+        load: Load | None = None,
+        instead_of_months: Collection[str] = (),
+    ) -> None:
+        """Add rows, matched by column name; see ``Table.by_position`` for the other way.
+
+        The stored rows of ``instead_of_months`` leave the table in the same commit.
+        """
+        self._write(table, rows, load, replaced_months=instead_of_months)
+
+    def append_parts(self, table: Table, rows: DataFrame, label: Column) -> int:
+        """Add rows in one commit per part, in the order of the labels. Returns how many.
+
+        One job writes and audits all parts, so a commit only adds a small record, and a stop keeps
+        the parts committed so far. Labels consist of letters, digits and hyphens.
+        """
+        load, version = Load(), self._version(table)
+        folders = self._folders_kept(table, version, replaced_months=())
+        with self._draft(table) as draft:
+            written = _write_parquet(table, table.conform(rows, load.time), draft, label)
+            self._audit_addition(table, written, folders)
+        parts = [list(names) for _, names in groupby(sorted(written, key=_part_of), _part_of)]
+        for names in parts:
+            added = {name: written[name] for name in names}
+            if self._before_publish:
+                self._before_publish(table, self._scan(table, table.schema, added))
+            folders |= added
+            version = version.followed_by(table, folders, load)
+            if names is parts[-1]:
+                self._publish(table, version)
+            else:
+                self._publish(table, replace(version, month_by_folder=added, is_addition=True))
+        return len(parts)
 
     def upsert(
         self,
@@ -214,6 +279,22 @@ class Warehouse:
         if base.has_applied(load):
             log.info("%s already holds load %s of %s", table, load.number, load.source)
             return
+        kept = self._folders_kept(table, base, replaced_months)
+        with self._draft(table) as draft:
+            written = _write_parquet(table, table.conform(rows, load.time), draft)
+            months = set(written.values())
+            if allowed_months is not None and (strays := months - set(allowed_months)):
+                raise ValueError(f"{table} was offered rows of {', '.join(sorted(strays))} too")
+            self._audit_addition(table, written, kept)
+            if self._before_publish:
+                self._before_publish(table, self._scan(table, table.schema, written))
+            if precondition:
+                precondition()
+        self._publish(table, base.followed_by(table, kept | written, load))
+
+    def _folders_kept(
+        self, table: Table, base: _Version, replaced_months: Collection[str] | None
+    ) -> dict[str, str]:
         kept = {
             folder: month
             for folder, month in base.month_by_folder.items()
@@ -221,26 +302,27 @@ class Warehouse:
         }
         if kept and base.schema != table.schema:
             raise ValueError(f"{table} is stored with other columns; replace it as a whole")
-
-        home = self._home(table)
-        draft = home.new_child("data")
+        if replaced_months and ANY_MONTH in kept.values():
+            raise ValueError(f"{table} has attached rows; replace it as a whole")
+        return kept
+
+    @contextmanager
+    def _draft(self, table: Table) -> Iterator[OwnedFolder]:
+        """A new folder of the table's, which is removed if the block fails."""
+        draft = self._home(table).new_child("data")
         try:
-            written = _write_parquet(table, table.conform(rows, load.time), home, draft.name)
-            months = set(written.values())
-            if allowed_months is not None and (strays := months - set(allowed_months)):
-                raise ValueError(f"{table} was offered rows of {', '.join(sorted(strays))} too")
-            self._audit(table, self._scan(table, table.schema, kept | written, months))
-            if self._before_publish:
-                self._before_publish(table, self._scan(table, table.schema, written))
-            if precondition:
-                precondition()
+            yield draft
         except Exception:
             draft.remove()
             raise
-        self._publish(table, base.followed_by(table, kept | written, load))
 
-    def _audit(self, table: Table, rows: DataFrame) -> None:
-        violations = table.violations(rows)
+    def _audit_addition(self, table: Table, written: dict[str, str], kept: dict[str, str]) -> None:
+        shared_months = set(written.values()) & set(kept.values())
+        stored = self._scan(table, table.schema, kept, shared_months) if shared_months else None
+        self._audit(table, self._scan(table, table.schema, written), stored)
+
+    def _audit(self, table: Table, rows: DataFrame, stored: DataFrame | None = None) -> None:
+        violations = table.violations(rows, stored)
         if violations is not None and violations.count() > 0:
             report = Table(f"{table}_violations", dict(violations.dtypes))
             self.replace(report, violations)
@@ -282,19 +364,39 @@ class Warehouse:
         return Journal(self.spark, f"{self._home_uri(table)}/versions")
 
     def _version(self, table: Table | str) -> _Version:
-        return _Version(**(self._journal(table).latest() or {}))
+        journal, added = self._journal(table), {}
+        latest = version = _Version(**(journal.latest() or {}))
+        while version.is_addition and version.number > 1:
+            added |= version.month_by_folder
+            version = _Version(**journal.record(version.number - 1))
+        return replace(latest, month_by_folder=version.month_by_folder | added, is_addition=False)
 
 
-def _write_parquet(table: Table, rows: DataFrame, home: Folder, name: str) -> dict[str, str]:
+def _write_parquet(
+    table: Table, rows: DataFrame, draft: OwnedFolder, part: Column | None = None
+) -> dict[str, str]:
     """Write the rows to a new folder of the table's, and return the month of each folder made."""
-    if table.partitioned_by_month_of is None:
-        rows.write.parquet(f"{home.uri}/{name}")
-        return {name: UNDATED}
-    by_month = rows.withColumn(MONTH_COLUMN, table.month()).write.partitionBy(MONTH_COLUMN)
-    by_month.parquet(f"{home.uri}/{name}")
-    return _month_folders(home, name)
+    levels = {MONTH_COLUMN: table.month()} if table.partitioned_by_month_of else {}
+    if part is not None:
+        levels[PART_COLUMN] = part
+    if order := [*levels, *table.sorted_by]:
+        rows = rows.withColumns(levels).sortWithinPartitions(*order)
+    rows.write.parquet(draft.uri, partitionBy=list(levels))
+    made = _subfolders(draft, MONTH_COLUMN) if MONTH_COLUMN in levels else {"": UNDATED}
+    if part is not None:
+        made = {
+            outer + inner: month
+            for outer, month in made.items()
+            for inner in _subfolders(Folder(draft.spark, draft.uri + outer), PART_COLUMN)
+        }
+    return {draft.name + below: month for below, month in made.items()}
+
+
+def _subfolders(folder: Folder, column: str) -> dict[str, str]:
+    """The value of each ``/<column>=<value>`` in a folder."""
+    entries = (entry.partition("=") for entry in folder.names())
+    return {f"/{key}={value}": value for key, _, value in entries if key == column}
 
 
-def _month_folders(home: Folder, name: str) -> dict[str, str]:
-    entries = (entry.partition("=") for entry in (home / name).names())
-    return {f"{name}/{key}={month}": month for key, _, month in entries if key == MONTH_COLUMN}
+def _part_of(folder: str) -> str | None:
+    return folder.partition(f"/{PART_COLUMN}=")[2] or None

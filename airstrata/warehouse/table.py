@@ -33,6 +33,8 @@ class Table:
         max_lengths: Limits of text columns; trailing spaces do not count.
         partitioned_by_month_of: A date or time column. Each of its months is stored apart and can
             be replaced alone. Rows with equal keys must fall into the same month.
+        read_date: How to read that column, if it is text.
+        sorted_by: Columns by which each file is sorted, so that filters on them skip most of it.
     """
 
     name: str
@@ -44,6 +46,8 @@ class Table:
     not_null: Sequence[str] = ()
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     partitioned_by_month_of: str | None = None
+    read_date: Callable[[Column], Column] | None = None
+    sorted_by: Sequence[str] = ()
 
     def __str__(self) -> str:
         return self.name
@@ -83,7 +87,9 @@ class Table:
         if self.partitioned_by_month_of is None:
             return F.lit(UNDATED)
         time = F.col(self.partitioned_by_month_of)
-        if self.columns[self.partitioned_by_month_of] == "timestamp":
+        if self.read_date:
+            time = self.read_date(time)
+        elif self.columns[self.partitioned_by_month_of] == "timestamp":
             time = to_utc_wall_clock(time)
         return F.coalesce(month_label(time), F.lit(UNDATED))
 
@@ -93,13 +99,23 @@ class Table:
             return [UNDATED]
         return sorted(month for (month,) in rows.select(self.month()).distinct().collect())
 
-    def violations(self, rows: DataFrame) -> DataFrame | None:
-        """The ``rule``, ``offender`` and ``row_count`` of each violation; None without rules."""
+    def violations(self, rows: DataFrame, stored: DataFrame | None = None) -> DataFrame | None:
+        """The ``rule``, ``offender`` and ``row_count`` of each violation; None without rules.
+
+        ``stored`` rows are known to be sound, and count only if one of ``rows`` has their key.
+        """
+
+        def holders(key: Sequence[str]) -> DataFrame:
+            new = rows.select(*key)
+            if stored is None:
+                return new
+            return new.union(stored.select(*key).join(new, list(key), "left_semi"))
+
         found = {}
-        if self.primary_key:
-            found["primary_key"] = constraints.primary_key_violations(rows, self.primary_key)
-        if self.unique:
-            found["unique"] = constraints.unique_violations(rows, self.unique)
+        if key := self.primary_key:
+            found["primary_key"] = constraints.primary_key_violations(holders(key), key)
+        if key := self.unique:
+            found["unique"] = constraints.unique_violations(holders(key), key)
         if self.not_null:
             incomplete = constraints.null_violations(rows, self.not_null).groupBy(*self.not_null)
             found["not_null"] = incomplete.agg(F.count("*").alias("row_count"))

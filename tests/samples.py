@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -141,3 +143,21 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def count_jobs(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The number of Spark jobs that some work starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def make_unreadable(rows: DataFrame) -> None:
+    """Deliberately corrupt the files behind a test's table, so that any job that opens one fails."""
+    for uri in rows.inputFiles():
+        Path(unquote(urlparse(uri).path)).write_bytes(b"not Parquet")

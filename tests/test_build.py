@@ -14,6 +14,8 @@ from airstrata.marts.publish import marts, refresh_marts
 from airstrata.models.publish import model_marts
 from airstrata.plans import build
 from airstrata.settings import Period
+from airstrata.sources.folders import Folder
+from airstrata.sources.scratch import shared_folder
 from airstrata.warehouse import Warehouse
 from tests.samples import WEATHER_LINES, at, rows_of, utc, write_file, write_sources
 
@@ -157,7 +159,10 @@ def test_a_mart_is_refreshed_after_the_marts_that_it_reads(copy):
 
 def test_all_marts_can_be_built_from_the_stored_tables(copy):
     known = marts() | model_marts(score_from=date(2024, 6, 1))
+    shared = Folder(copy.spark, shared_folder(copy.spark))
+    scratch_before = shared.names()
     refresh_marts(copy, known)
+    assert shared.names() == scratch_before
     assert copy.table_names("dm") == sorted(f"dm.{name}" for name in known)
 
 

@@ -1,14 +1,71 @@
 from __future__ import annotations
 
+import random
+from collections import Counter
+from contextlib import suppress
+from dataclasses import replace
+from datetime import timedelta
 from decimal import Decimal
 
 import pytest
 
 from airstrata import tables
-from airstrata.plans import airports, corrections, flights, weather
+from airstrata.extract import Extract
+from airstrata.plans import airports, build, corrections, flights, queries, weather, weather_changes
+from airstrata.plans.next_month import append_flight_month
 from airstrata.sources.scratch import Scratch
-from airstrata.warehouse import Load
-from tests.samples import at, bag_of, frame, raw_flights, raw_readings, rows_of, utc
+from airstrata.warehouse import Load, Warehouse
+from tests.samples import (
+    FLIGHT_LINES,
+    at,
+    bag_of,
+    frame,
+    make_unreadable,
+    raw_flights,
+    raw_readings,
+    rows_of,
+    utc,
+    write_file,
+    write_sources,
+)
+
+
+def contents(warehouse: Warehouse) -> dict[str, Counter]:
+    """All stored rows, without what is new in every run."""
+    names = [name for layer in warehouse.layers() for name in warehouse.table_names(layer)]
+    fleeting = ("flight_id", "cancellation_id", "processed_dttm")
+    return {name: Counter(warehouse.read(name).drop(*fleeting).collect()) for name in names}
+
+
+def stopping_before(warehouse: Warehouse, name: str) -> Warehouse:
+    def lose_power(table, _):
+        if table.name == name:
+            raise KeyboardInterrupt
+
+    return Warehouse(warehouse.spark, warehouse.root.uri, lose_power)
+
+
+def build_weather(warehouse: Warehouse, readings) -> Warehouse:
+    warehouse.replace(tables.RAW_WEATHER, raw_readings(warehouse.spark, *readings))
+    weather.refresh_staged_weather(warehouse)
+    weather.refresh_history(warehouse)
+    return warehouse
+
+
+def scattered_readings(seed: int, count: int) -> list[dict]:
+    """Made-up readings of many sparse stations, with ties, repeats and rows to reject."""
+    chance = random.Random(seed)
+    days = ["31.01.2024", "01.02.2024", "02.02.2024", "15.04.2024", "30.09.2024", "01.01.6001"]
+    times = [f"{day} {clock}" for day in days for clock in ("00:00", "23:59:59")] + [None, "?"]
+    return [
+        {
+            "station": f"S{chance.randrange(40)}",
+            "local_time": chance.choice(times),
+            "u": chance.choice([None, 50]),
+            "processed_dttm": utc(chance.choice(["04-30 23:59", "05-01 00:00", "05-20 00:00"])),
+        }
+        for _ in range(count)
+    ]
 
 
 @pytest.mark.parametrize("order", [(0, 1), (1, 0, 1)])
@@ -44,6 +101,7 @@ def test_reloading_a_month_twice_doubles_nothing_and_leaves_other_months_alone(s
     january = warehouse.read(tables.STAGED_FLIGHTS, ["2024-01"]).inputFiles()
     late = {"dest_code": "SLC"}
     warehouse.append(tables.RAW_FLIGHTS, raw_flights(spark, late, march | late))
+    make_unreadable(warehouse.read(tables.RAW_FLIGHTS, ["2024-01"]))
     for _ in range(2):
         flights.reload_month(warehouse, 2024, 3)
     assert bag_of(warehouse.read(tables.STAGED_FLIGHTS), "dest_airport_dk") == {
@@ -57,7 +115,7 @@ def test_reloading_a_month_twice_doubles_nothing_and_leaves_other_months_alone(s
 def test_a_late_reading_shortens_a_version_of_an_earlier_month(spark, warehouse):
     def merge(*days: str):
         readings = ({"local_time": f"{day}.2024 00:00", "p": Decimal("765.0")} for day in days)
-        changes = weather.merge_readings(
+        changes = weather_changes.merge_readings(
             warehouse, raw_readings(spark, *readings), Load(), Scratch(spark)
         )
         return set(
@@ -75,6 +133,82 @@ def test_a_late_reading_shortens_a_version_of_an_earlier_month(spark, warehouse)
     assert warehouse.read(tables.WEATHER_HISTORY, ["2024-06"]).inputFiles() == june
 
 
+def test_merging_in_any_batches_equals_a_full_refresh(spark, warehouse):
+    batches = [scattered_readings(seed, 90) for seed in range(3)]
+    for batch in batches:
+        weather_changes.merge_readings(warehouse, raw_readings(spark, *batch), Load(), Scratch(spark))
+    staged = weather.stage_weather(raw_readings(spark, *sum(batches, []))).accepted
+    stored = warehouse.read(tables.WEATHER_HISTORY).drop("processed_dttm")
+    assert bag_of(stored) == bag_of(weather.weather_history(staged).accepted)
+
+
+def test_a_late_reading_reopens_only_its_day_and_reads_only_nearby_months(spark, warehouse):
+    times = (at("01-01 03:00") + timedelta(hours=6 * n) for n in range(700))
+    build_weather(warehouse, ({"local_time": f"{time:%d.%m.%Y %H:%M}"} for time in times))
+    make_unreadable(warehouse.read(tables.WEATHER_HISTORY, ["2024-01", "2024-04", "2024-06"]))
+    late = weather.stage_weather(raw_readings(spark, {"local_time": "01.03.2024 12:00"})).accepted
+    reopened, fences = weather_changes.reopen_around(warehouse, late, Scratch(spark))
+    starts = sorted(start for (start,) in rows_of(reopened, "local_time"))
+    assert (len(starts), starts[0], starts[-1]) == (5, at("02-29 21:00"), at("03-01 21:00"))
+    assert rows_of(fences) == [("KJAC", at("03-02 03:00"))]
+
+
+def test_a_retraction_replayed_after_stops_equals_a_build_without_those_loads(spark, tmp_path):
+    readings, start, end = scattered_readings(0, 400), utc("05-01 00:00"), utc("05-20 00:00")
+    warehouse = build_weather(Warehouse(spark, str(tmp_path / "all")), readings)
+    for name in ("stg.weather", "ods.weather", "nothing"):
+        with suppress(KeyboardInterrupt):
+            weather_changes.retract_loads(stopping_before(warehouse, name), start, end, Scratch(spark))
+    remaining = [reading for reading in readings if reading["processed_dttm"] != start]
+    expected = build_weather(Warehouse(spark, str(tmp_path / "remaining")), remaining)
+    assert contents(warehouse) == contents(expected)
+
+
+def test_a_month_added_with_stops_and_twice_equals_one_build(spark, warehouse, tmp_path):
+    settings = write_sources(tmp_path / "in")
+    unscheduled = FLIGHT_LINES[0].replace("0730", "")
+    at_midnight = FLIGHT_LINES[4].replace("0615", "2400")
+    write_file(tmp_path / "in/flights/ontime-2024-05.csv", [unscheduled, at_midnight])
+    write_file(tmp_path / "in/flights/silent-2024-05.csv", [])
+    june = [
+        FLIGHT_LINES[0],
+        FLIGHT_LINES[2].replace("ZZ", "YY"),
+        FLIGHT_LINES[3].replace(",103,", ",999,"),
+        unscheduled.replace("1/5/2024", "6/5/2024"),
+        at_midnight.replace("2/29", "3/1").replace("2400", "0000"),
+        *[FLIGHT_LINES[0].replace("1/5/2024", "?")] * 2,
+    ]
+    write_file(tmp_path / "in/flights/ontime-2024-06.csv", june)
+    build.build_warehouse(warehouse, replace(settings, flight_months=settings.period.months()[:5]))
+    staying = warehouse.read(tables.COMPLETED_FLIGHTS).where("carrier_flight_num != '102'")
+
+    for name in ("stg.flights", "dds.completed_flights", "nothing", "nothing"):
+        with suppress(KeyboardInterrupt):
+            writer, location = stopping_before(warehouse, name), settings.flight_location
+            changes = append_flight_month(writer, location, "2024-06", Scratch(spark))
+    at_once = Warehouse(spark, str(tmp_path / "at once"))
+    build.build_warehouse(at_once, settings)
+    assert contents(warehouse) == contents(at_once) and all(rows.isEmpty() for rows in changes)
+    assert bag_of(staying) < bag_of(warehouse.read(tables.COMPLETED_FLIGHTS))
+
+
+def test_replayed_loads_quarantine_what_either_step_rejects(spark, odd_extract, warehouse, monkeypatch):
+    monkeypatch.setattr(Extract, "new_warehouse", lambda _: warehouse)
+    queries.merge_late_weather(spark, odd_extract)
+    queries.reload_flight_month(spark, odd_extract)
+    extract = Extract(spark, odd_extract)
+    staged, unreadable = weather.stage_weather(extract.raw(tables.RAW_WEATHER))
+    seen = "processed_dttm < '2024-05-01 00:00:00Z' OR flight_date IS NULL OR month(flight_date) = 3"
+    expected = {
+        "stg.weather": unreadable,
+        "dds.h2_weather": weather.screen_readings(staged).rejected,
+        "stg.flights": flights.stage_flights(extract.raw(tables.RAW_FLIGHTS)).rejected.where(seen),
+    }
+    for name, rejected in expected.items():
+        held = warehouse.read(f"{name}_rejected")
+        assert held.count() == rejected.count() > 0 and rejected.exceptAll(held).collect() == []
+
+
 def test_an_airport_can_change_disappear_and_come_back(spark, warehouse):
     for names in ({"A": "old", "B": "same"}, {"A": "new"}, {"A": "new"}, {"A": "new", "B": "same"}):
         edition = [{"ident": ident, "name": name} for ident, name in names.items()]

@@ -12,12 +12,13 @@ from airstrata import tables
 from airstrata.extract import Extract
 from airstrata.functions.timestamps import shift, wall_clock
 from airstrata.marts import queries as marts
-from airstrata.operators.history import CROWDED_DAY_ROWS, with_validity
+from airstrata.operators.history import with_validity
 from airstrata.operators.joins import lookup
 from airstrata.operators.timeline import Timeline
 from airstrata.plans import facts
 from airstrata.plans import queries as plans
 from airstrata.sources.scratch import Scratch
+from airstrata.warehouse import Table
 from tests.samples import session_settings
 
 AS_IF_LARGE = {
@@ -108,8 +109,25 @@ def test_the_history_of_a_hot_station_is_spread_over_tasks(spark, seconds_apart)
         assert largest_share(with_validity(readings, Timeline(["key"], "time"), ["id"], "to")) < 0.1
 
 
-@pytest.mark.parametrize("rows, windows", [(CROWDED_DAY_ROWS, 1), (CROWDED_DAY_ROWS + 1, 2)])
-def test_readings_are_salted_only_if_a_day_is_crowded(spark, rows, windows):
-    readings = spark.range(rows).withColumns({"key": F.lit(0), "time": wall_clock("2024-01-01")})
-    versions = with_validity(readings, Timeline(["key"], "time"), ["id"], "to", Scratch(spark))
-    assert plan_of(versions).count("Window [") == windows
+def test_the_as_of_join_reads_each_raw_table_once(spark, odd_extract, monkeypatch):
+    plans_run, materialize = [], Scratch.materialize
+
+    def final_plan(rows):
+        rows.collect()
+        return plan_of(rows).split("== Initial Plan ==")[0]
+
+    def watched(scratch, rows):
+        plans_run.append(final_plan(rows))
+        return materialize(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "materialize", watched)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plans_run.append(final_plan(marts.delay_by_weather(spark, odd_extract)))
+    scans = re.findall(r"FileScan .*/(ods_\w+)\.parquet", "\n".join(plans_run))
+    assert sorted(scans) == ["ods_airports", "ods_flights", "ods_weather"]
+
+
+def test_an_append_is_audited_without_regrouping_the_stored_keys(spark):
+    table = Table("stg.numbers", {"id": "bigint"}, primary_key=["id"])
+    plan = plan_of(table.violations(spark.range(5), stored=spark.range(10**12)))
+    assert re.search(r"BroadcastHashJoin .*LeftSemi.*\n.*Range \(0, 1000000000000", plan)

@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+import gzip
+from itertools import count
+
 import pytest
 
 from airstrata import tables
 from airstrata.plans import raw
+from airstrata.plans.station_files import append_weather, load_listed_weather
 from airstrata.warehouse import Warehouse
-from tests.samples import AIRPORT_LINES, FLIGHT_LINES, WEATHER_LINES, bag_of, rows_of, write_file
+from tests.samples import (
+    AIRPORT_LINES,
+    FLIGHT_LINES,
+    WEATHER_LINES,
+    bag_of,
+    count_jobs,
+    rows_of,
+    write_file,
+)
 
 
 def test_missing_and_malformed_flight_files_are_skipped_and_logged(warehouse, tmp_path, caplog):
@@ -70,7 +82,110 @@ def test_a_retry_adds_only_the_files_that_are_not_committed(spark, warehouse, tm
     for station, lines in WEATHER_LINES.items():
         write_file(tmp_path / "in" / f"{station}.csv", lines)
     with pytest.raises(KeyboardInterrupt):
-        raw.append_weather(Warehouse(spark, warehouse.root.uri, lose_power), location, ["KJAC"])
+        append_weather(Warehouse(spark, warehouse.root.uri, lose_power), location, ["KJAC"])
     assert bag_of(warehouse.read(tables.RAW_WEATHER), "station") == {("KJAC",): 3}
-    assert [raw.append_weather(warehouse, location) for _ in range(2)] == [1, 0]
+    assert [append_weather(warehouse, location) for _ in range(2)] == [1, 0]
     assert bag_of(warehouse.read(tables.RAW_WEATHER), "station") == {("KJAC",): 3, ("KLAR",): 1}
+
+
+@pytest.mark.parametrize("commits", range(4))
+def test_a_stop_after_any_file_keeps_exactly_the_files_so_far(spark, warehouse, tmp_path, commits):
+    def lose_power(table, _, offered=count()):
+        if table is tables.RAW_WEATHER and next(offered) == commits:
+            raise KeyboardInterrupt
+
+    for station in "ABCD":
+        write_file(tmp_path / "in" / f"{station}.csv", WEATHER_LINES["KJAC"])
+    with pytest.raises(KeyboardInterrupt):
+        append_weather(Warehouse(spark, warehouse.root.uri, lose_power), str(tmp_path / "in"))
+    stored = bag_of(warehouse.read_or_empty(tables.RAW_WEATHER), "station")
+    assert list(stored.values()) == [3] * commits
+    assert append_weather(warehouse, str(tmp_path / "in")) == 4 - commits
+    assert bag_of(warehouse.read(tables.RAW_WEATHER), "station") == {(s,): 3 for s in "ABCD"}
+    assert bag_of(warehouse.read("ods.weather_files"), "status") == {("loaded",): 4}
+    for unused in warehouse.superseded_locations(tables.RAW_WEATHER):
+        assert not any(used.startswith(unused) for used in warehouse.locations(tables.RAW_WEATHER))
+
+
+@pytest.mark.parametrize("first_load", [append_weather, raw.load_weather])
+def test_a_retry_does_not_open_a_committed_file(warehouse, tmp_path, first_load):
+    path = tmp_path / "in" / "KLAR.gz"
+    write_file(path, WEATHER_LINES["KLAR"])
+    path.write_bytes(gzip.compress(path.read_bytes()))
+    first_load(warehouse, str(path.parent))
+    path.write_bytes(b"reading this as gzip would fail")
+    assert append_weather(warehouse, str(path.parent)) == 0
+    assert warehouse.read(tables.RAW_WEATHER).count() == 1
+
+
+def test_more_files_take_no_more_jobs(spark, tmp_path):
+    def jobs(files):
+        for number in range(files):
+            write_file(tmp_path / f"in{files}" / f"{number}.csv", WEATHER_LINES["KLAR"])
+        warehouse = Warehouse(spark, str(tmp_path / f"warehouse{files}"))
+        return count_jobs(spark, lambda: append_weather(warehouse, str(tmp_path / f"in{files}")))
+
+    assert jobs(25) == jobs(10)
+
+
+def test_only_listed_station_files_load_and_under_the_listed_name(warehouse, tmp_path, caplog):
+    write_file(tmp_path / "in/latest.txt", WEATHER_LINES["KJAC"])
+    write_file(tmp_path / "in/KJAC.csv.bak", WEATHER_LINES["KJAC"])
+    write_file(tmp_path / "in/KLAR.csv", ["cut off"])
+    listed = {"KJAC": "latest.txt", "KLAR": "KLAR.csv", "KRIW": "KRIW.csv"}
+    load_listed_weather(warehouse, str(tmp_path / "in"), listed)
+    assert sorted(rows_of(warehouse.read("ods.weather_files"), "file_name", "status")) == [
+        ("KJAC.csv.bak", "unlisted"),
+        ("KLAR.csv", "rejected"),
+        ("KRIW.csv", "missing"),
+        ("latest.txt", "loaded"),
+    ]
+    assert {entry.message for entry in caplog.records if entry.levelname == "ERROR"} == {
+        "ods.weather: KLAR.csv of station KLAR is rejected at line 2",
+        "ods.weather: KRIW.csv of station KRIW is missing",
+    }
+    with pytest.raises(raw.LoadFailed):
+        load_listed_weather(warehouse, str(tmp_path / "in"), listed | {"X": "latest.txt"}, True)
+    assert bag_of(warehouse.read(tables.RAW_WEATHER), "station") == {("KJAC",): 3}
+    load_listed_weather(warehouse, str(tmp_path / "in"), {"KGCC": "latest.txt"}, strict=True)
+    assert bag_of(warehouse.read(tables.RAW_WEATHER), "station") == {("KGCC",): 3}
+
+
+def test_every_one_of_many_problems_is_logged(warehouse, tmp_path, caplog):
+    write_file(tmp_path / "in/good-2024-01.csv", FLIGHT_LINES)
+    for feed in range(120):
+        write_file(tmp_path / f"in/{feed}-2024-01.csv", ["cut off"])
+    raw.load_flights(warehouse, str(tmp_path / "in"), year=2024, months=[1, 2])
+    for feed in range(120):
+        assert f" {feed}-2024-01.csv is rejected at line 2" in caplog.text
+        assert f" {feed}-2024-02.csv is missing" in caplog.text
+
+
+def test_files_that_spark_passes_over_are_reported(warehouse, tmp_path, caplog):
+    hidden = ["_late-2024-01.csv", "deep/er/.late-2024-01.csv"]
+    for name in [*hidden, "_old/x-2024-01.csv", "x-2024-01.csv", "_SUCCESS", "_x-2023-01.csv"]:
+        write_file(tmp_path / "in" / name, FLIGHT_LINES)
+    with pytest.raises(raw.LoadFailed):
+        raw.load_flight_months(warehouse, str(tmp_path / "in"), ["2024-01"], strict=True)
+    reported = warehouse.read("ods.flights_files").where("status = 'hidden'")
+    assert {name for (name,) in rows_of(reported, "file_name")} == {*hidden, "_old/"}
+    assert "_late-2024-01.csv is skipped" in caplog.text
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_rare_characters_survive_in_every_format(warehouse, tmp_path, multiline):
+    texts = ["a\uffffb", "plain", "\ufeffa", "a\0b", "\uffff"]
+    fields = [*texts, *(f'"{text}"' for text in texts), *['"two\nlines"'] * multiline]
+    sources = {
+        "flights/x-2024-01.csv": (FLIGHT_LINES[0], "N1", tables.RAW_FLIGHTS, "tail_num"),
+        "airports/x.csv": (AIRPORT_LINES[2], "Laramie Field", tables.RAW_AIRPORTS, "name"),
+        "weather/x.csv": (WEATHER_LINES["KLAR"][0], '"Calm"', tables.RAW_WEATHER, "dd"),
+    }
+    for name, (line, placeholder, _, _) in sources.items():
+        write_file(tmp_path / name, [line.replace(placeholder, field) for field in fields])
+    raw.load_flights(warehouse, str(tmp_path / "flights"), 2024, [1], multiline=multiline)
+    raw.load_airports(warehouse, str(tmp_path / "airports"), multiline=multiline)
+    raw.load_weather(warehouse, str(tmp_path / "weather"), multiline=multiline)
+    for _, _, table, column in sources.values():
+        stored = [text for (text,) in rows_of(warehouse.read(table), column)]
+        assert sorted(stored) == sorted(field.strip('"') for field in fields)

@@ -1,14 +1,18 @@
 from __future__ import annotations
 
+import csv
 import gzip
 import itertools
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from airstrata.sources import lines
+from airstrata.extract import ARCHIVE_SCHEMA
+from airstrata.plans.raw import read_records
+from airstrata.sources import lines, multiline
 from airstrata.sources.delimited import DelimitedFormat
 from airstrata.sources.folders import Folder, Journal
 from airstrata.sources.scratch import Scratch, shared_folder
@@ -39,7 +43,7 @@ def numbered_lines(source: Folder, endings=()):
     return lines.number_lines(lines.scan_lines(source, endings), source, Scratch(source.spark))
 
 
-@pytest.mark.parametrize("alphabet, longest", [('a," ', 7), (',"\\\r\0﻿#', 5)])
+@pytest.mark.parametrize("alphabet, longest", [('a," ', 7), (',"\\\r\0\ufeff\uffff#', 5)])
 def test_every_short_line_splits_as_it_does_by_hand(spark, alphabet, longest):
     texts = [
         "".join(line) for n in range(longest + 1) for line in itertools.product(alphabet, repeat=n)
@@ -102,6 +106,33 @@ def test_an_archive_survives_a_round_trip_in_which_its_large_file_is_split(spark
     assert bag_of(numbered_lines(target), *archive.columns) == bag_of(archive)
 
 
+def test_long_names_survive_the_round_trip(spark, tmp_path):
+    names = ["/".join(["feed=%:" * 5] * 9) + ".csv", "\U0001f6eb" * 121, "x" * 60, "x" * 61, "y"]
+    archive = frame(spark, ARCHIVE_SCHEMA, [(name, n, "text") for name in names for n in (1, 2)])
+    target = Folder(spark, str(tmp_path / "files"))
+    lines.unpack_archive(archive, target)
+    assert bag_of(numbered_lines(target), *archive.columns) == bag_of(archive)
+    assert set(rows_of(numbered_lines(target, [".csv"]), "file_name")) == {(names[0],)}
+
+
+def test_records_span_lines_splits_and_stretches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(multiline, "STRETCH_LINES", 7)
+    chance = random.Random(0)
+    values = ["".join(chance.choices(['"', "a", ",", "\n", "\r\n"], k=n % 40 + 1)) for n in range(300)]
+    with (tmp_path / "good.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([("a\nheader", ""), *enumerate(values)])
+    # Deliberately corrupt files, made up for the test.
+    (tmp_path / "open.csv").write_text('header\n1,fine\n2,"never\nclosed\n')
+    (tmp_path / "stray.csv").write_text('header\n1,a"\n2,b"\n3,fine\n')
+    file_format = DelimitedFormat({"n": "int", "text": "string"})
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        found = read_records(str(tmp_path), file_format, Scratch(spark), multiline=True)
+    found = found.where("NOT is_header")
+    assert sorted(rows_of(found.where("file_name = 'good.csv'"), "n", "text")) == [*enumerate(values)]
+    bad = rows_of(found.where("is_bad"), "file_name", "line_no")
+    assert sorted(bad) == [("open.csv", 3), ("stray.csv", 2)]
+
+
 def test_a_journal_never_overwrites_a_record(spark, tmp_path):
     journal = Journal(spark, str(tmp_path / "journal"))
     assert journal.latest() is None

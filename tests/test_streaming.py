@@ -71,6 +71,26 @@ def test_a_late_cancellation_joins_two_waves(warehouse, deliver):
     ]
 
 
+def test_waves_join_across_months_and_other_months_keep_their_files(warehouse, deliver):
+    def cancel(*times: str):
+        cancelled = (
+            {"cancelled_flg": 1.0, "flight_dt": f"{day}/2024", "scheduled_dep_tm": clock}
+            for day, clock in map(str.split, times)
+        )
+        deliver(monitors.start_cancellation_waves, warehouse, *cancelled)
+
+    table = monitors.CANCELLATION_WAVES
+    cancel("1/31 2200", "2/1 0200", "3/15 1200")
+    march = warehouse.read(table, ["2024-03"]).inputFiles()
+    cancel("2/1 0000", "4/1 1200")
+    assert sorted(rows_of(warehouse.read(table), "wave_start", "cancelled")) == [
+        (at("01-31 22:00"), 3),
+        (at("03-15 12:00"), 1),
+        (at("04-01 12:00"), 1),
+    ]
+    assert warehouse.read(table, ["2024-03"]).inputFiles() == march
+
+
 def test_staging_continues_a_table_that_a_batch_job_built(spark, warehouse, deliver):
     warehouse.replace(tables.STAGED_FLIGHTS, flights.stage_flights(raw_flights(spark, {})).accepted)
     arriving = [{"scheduled_dep_tm": "730"}, {"dest_code": "SLC"}, {"flight_dt": "?"}]

@@ -175,5 +175,16 @@ def test_tables_can_be_queried_by_name_in_sql(spark, warehouse):
     warehouse.append(DAYS, days(spark, (2, 3)))
     assert register_tables(warehouse) == ["stg.days", "stg.numbers", "dm.nothing"]
     for table in (DAYS, NUMBERS, empty):
-        assert spark.table(table.name).dtypes == list(table.columns.items())
-        assert bag_of(spark.sql(f"SELECT * FROM {table}")) == bag_of(warehouse.read(table))
+        view = spark.sql(f"SELECT * FROM {table}")
+        assert view.dtypes == [*table.columns.items(), ("stored_month", "string")]
+        assert bag_of(view.drop("stored_month")) == bag_of(warehouse.read(table))
+    february = spark.sql("SELECT amount FROM stg.days WHERE stored_month = '2024-02'")
+    assert sorted(february.inputFiles()) == sorted(warehouse.read(DAYS, ["2024-02"]).inputFiles())
+
+
+def test_attached_rows_can_be_read_by_month_but_not_replaced_by_month(spark, warehouse, tmp_path):
+    days(spark, (1, 1), (2, 2)).write.parquet(str(tmp_path / "elsewhere"))
+    warehouse.attach(DAYS, str(tmp_path / "elsewhere"))
+    assert rows_of(warehouse.read(DAYS, ["2024-02"]), "amount") == [(2,)]
+    with pytest.raises(ValueError, match="attached"):
+        warehouse.replace_months(DAYS, days(spark), ["2024-02"])
