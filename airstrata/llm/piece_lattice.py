@@ -11,76 +11,18 @@ Either way the best max-plus path is what encoding the whole text at once would
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterator
-from pathlib import Path
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-from sentencepiece import SentencePieceProcessor
+import pyarrow as pa
 
 from airstrata.llm.max_plus import IMPOSSIBLE, product
-
-DEFAULT_MODEL = "piece_bpe_32k.model"
-
-# Appended to a model file, these protobuf fields turn its normalizer off: no character map, no
-# dummy prefix and no trimming of white space.
-WITHOUT_NORMALIZER = bytes.fromhex("1a06 1200 1800 2000")
+from airstrata.llm.vocabulary import Vocabulary, encode_normalized
 
 Span = tuple[int, int]
 
 
-class Vocabulary(NamedTuple):
-    """A model for whole texts, the same for normalized stretches, and tables of its pieces."""
-
-    processor: SentencePieceProcessor
-    plain: SentencePieceProcessor
-    is_bpe: bool
-    pieces: frozenset[str]
-    inner_pairs: frozenset[str]
-    longest: int
-    lengths: np.ndarray
-    scores: np.ndarray
-
-
-def load_vocabulary(path: str | None = None) -> Vocabulary:
-    """Read a model file, by default ``DEFAULT_MODEL`` in the folder that TOKENIZER_DIR names.
-
-    The model must have byte fallback, without which texts could not be decoded again.
-    """
-    model = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
-    processor = SentencePieceProcessor(model_proto=model)
-    plain = SentencePieceProcessor(model_proto=model + WITHOUT_NORMALIZER)
-    ids = list(range(processor.vocab_size()))
-    names, is_byte = processor.id_to_piece(ids), processor.is_byte(ids)
-    if sum(is_byte) != 256:
-        raise ValueError("the model has no byte fallback")
-    pieces = frozenset(name for name, byte in zip(names, is_byte) if not byte)
-    # Of the bytes that spell one character, the first stands for it and the others for nothing.
-    lengths = [
-        int(name[1:-1], 16) >> 6 != 0b10 if byte else len(name)
-        for name, byte in zip(names, is_byte)
-    ]
-    return Vocabulary(
-        processor,
-        plain,
-        is_bpe=not _ranks_alternatives(processor),
-        pieces=pieces,
-        inner_pairs=frozenset(a + b for piece in pieces for a, b in zip(piece, piece[1:])),
-        longest=max(map(len, pieces)),
-        lengths=np.array(lengths),
-        scores=np.array(processor.get_score(ids)),
-    )
-
-
-def _ranks_alternatives(processor: SentencePieceProcessor) -> bool:
-    """Only unigram models can list the best few segmentations."""
-    try:
-        return bool(processor.nbest_encode_as_ids("a", nbest_size=2))
-    except RuntimeError:
-        return False
-
-
 class Chunk(NamedTuple):
     """Normalized text from ``start`` to ``end``, with a margin wherever the document goes on."""
 
@@ -121,11 +63,17 @@ def transfer_matrix(vocabulary: Vocabulary, chunk: Chunk) -> np.ndarray:
     return scores(entries, exits)
 
 
-def backtrace(vocabulary: Vocabulary, chunk: Chunk, entry: int, exit: int) -> np.ndarray:
-    """The best path's ids, from the entry state's piece to just before the exit state's."""
-    start, _ = _states(vocabulary, chunk.text, chunk.start)[entry]
-    end, _ = _states(vocabulary, chunk.text, chunk.end)[exit]
-    return vocabulary.plain.encode_as_numpy(chunk.text[start:end])
+def backtrace(
+    vocabulary: Vocabulary, chunks: Iterable[Chunk], entries: Iterable[int], exits: Iterable[int]
+) -> pa.Array:
+    """Per chunk the best path's ids, from the entry state's piece to just before the exit state's."""
+
+    def stretch(chunk: Chunk, entry: int, exit: int) -> bytes:
+        start, _ = _states(vocabulary, chunk.text, chunk.start)[entry]
+        end, _ = _states(vocabulary, chunk.text, chunk.end)[exit]
+        return chunk.text[start:end].encode()
+
+    return encode_normalized(vocabulary, map(stretch, chunks, entries, exits))
 
 
 def _states(vocabulary: Vocabulary, text: str, cut: int) -> list[Span]:

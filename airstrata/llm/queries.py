@@ -12,9 +12,9 @@ from airstrata.llm.embedding_duplicates import find_embedding_duplicates
 from airstrata.llm.language_id import fit_language_model, identify_language
 from airstrata.llm.minhash import MinHash
 from airstrata.llm.near_duplicates import find_near_duplicates
-from airstrata.llm.piece_lattice import load_vocabulary
 from airstrata.llm.quality_rules import apply_rules
 from airstrata.llm.url_filter import judge_urls, rule_table
+from airstrata.llm.vocabulary import load_vocabulary
 from airstrata.sources.scratch import materialize
 
 

@@ -9,9 +9,6 @@ path is traced where it is read, with no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -21,7 +18,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 from airstrata.llm.columns import record
 from airstrata.llm.hashing import each_text
 from airstrata.llm.max_plus import ARROW_MATRIX, MATRIX, boundary_states
-from airstrata.llm.piece_lattice import Chunk, Vocabulary, backtrace, split, transfer_matrix
+from airstrata.llm.piece_lattice import Chunk, backtrace, split, transfer_matrix
+from airstrata.llm.vocabulary import Vocabulary, encode_normalized
 from airstrata.sources.scratch import materialize
 
 CHUNK_CHARACTERS = 16_384
@@ -47,8 +45,9 @@ def encode(
 
     @F.arrow_udf("array<int>")
     def only_path(texts: pa.Array) -> pa.Array:
-        processor = Vocabulary(*shared.value).processor
-        return _id_lists(map(processor.encode_as_numpy, each_text(texts)), texts.is_null())
+        vocabulary = Vocabulary(*shared.value)
+        ids = encode_normalized(vocabulary, map(vocabulary.processor.normalize, each_text(texts)))
+        return pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())
 
     key = record(doc_id=F.col(doc_id), text_sha256=F.sha2(text, 256))
     rows = documents.select(key.alias("chain"), F.col(text).alias("text"))
@@ -75,11 +74,8 @@ def _scan(giants: DataFrame, shared: Broadcast, chunk_characters: int) -> DataFr
 
     @F.arrow_udf("array<int>")
     def path_of(chunks: pa.Array, entries: pa.Array, exits: pa.Array) -> pa.Array:
-        vocabulary = Vocabulary(*shared.value)
-        return _id_lists(
-            backtrace(vocabulary, Chunk(**chunk.as_py()), entry, exit)
-            for chunk, entry, exit in zip(chunks, entries.to_pylist(), exits.to_pylist())
-        )
+        each_chunk = (Chunk(**chunk.as_py()) for chunk in chunks)
+        return backtrace(Vocabulary(*shared.value), each_chunk, entries.tolist(), exits.tolist())
 
     # Counting the copies of a repeated row is also the shuffle that spreads a document's chunks.
     chunks = (
@@ -138,9 +134,3 @@ def encode_checked(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def _broadcast(rows: DataFrame, vocabulary: Vocabulary) -> Broadcast:
     """Its size is fixed by the model file. As a plain tuple it loads without this package."""
     return rows.sparkSession.sparkContext.broadcast(tuple(vocabulary))
-
-
-def _id_lists(rows: Iterable[np.ndarray], nulls: pa.Array | None = None) -> pa.Array:
-    rows = [np.empty(0, np.int32), *rows]
-    offsets = np.cumsum([len(ids) for ids in rows], dtype=np.int32)
-    return pa.ListArray.from_arrays(offsets, np.concatenate(rows, dtype=np.int32), mask=nulls)

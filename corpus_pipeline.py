@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from airstrata.llm import corpus, mixing, near_duplicates, pii, quality_ranker, tokenization
 from airstrata.llm.corpus import DOCUMENT_COLUMNS
-from airstrata.llm.piece_lattice import load_vocabulary
+from airstrata.llm.vocabulary import load_vocabulary
 from airstrata.sources.scratch import Scratch, materialize
 
 

@@ -6,7 +6,7 @@ import pytest
 
 import corpus_pipeline
 from airstrata.llm.corpus import read_table
-from airstrata.llm.piece_lattice import load_vocabulary
+from airstrata.llm.vocabulary import load_vocabulary
 from airstrata.sources.scratch import materialize
 from tests.llm.samples import DOCUMENTS, frame, prose
 

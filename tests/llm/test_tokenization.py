@@ -13,8 +13,9 @@ from hypothesis import strategies as st
 from airstrata.llm import queries
 from airstrata.llm.corpus import read_table
 from airstrata.llm.max_plus import best_states
-from airstrata.llm.piece_lattice import backtrace, load_vocabulary, split, transfer_matrix
+from airstrata.llm.piece_lattice import backtrace, split, transfer_matrix
 from airstrata.llm.tokenization import decode, encode
+from airstrata.llm.vocabulary import encode_normalized, load_vocabulary
 from tests.llm.samples import ODD_DOCUMENTS, frame, prose, texts_frame
 
 FRAGMENTS = ["a", "ab", "the", "tion", " ", "   ", "\n", "=", "-", "é", "😀", "🦩", "\x00", "<s>"]
@@ -28,8 +29,7 @@ def vocabulary():
 def scanned(vocabulary, text, chunk_characters):
     chunks = list(split(vocabulary, text, chunk_characters))
     states = best_states([transfer_matrix(vocabulary, chunk) for chunk in chunks])
-    parts = (backtrace(vocabulary, chunk, *ends) for chunk, ends in zip(chunks, pairwise(states)))
-    return np.concatenate(list(parts)).tolist()
+    return backtrace(vocabulary, chunks, states, states[1:]).flatten().tolist()
 
 
 def test_best_states_equal_trying_every_path():
@@ -54,6 +54,16 @@ def test_the_scan_gives_the_ids_of_the_whole_text(vocabulary, runs, chunk_charac
     assert scanned(vocabulary, text, chunk_characters) == vocabulary.processor.encode(text)
 
 
+@pytest.mark.parametrize("by_word", [True, False])
+def test_sharing_words_between_texts_changes_no_id(vocabulary, monkeypatch, by_word):
+    monkeypatch.setattr("airstrata.llm.vocabulary.SLICE_BYTES", 2000)
+    chance = random.Random(0)
+    texts = ["".join(chance.choices([*FRAGMENTS, "▁", "▂"], k=n % 30)) for n in range(600)]
+    normalized = (vocabulary.processor.normalize(text).encode() for text in texts)
+    ids = encode_normalized(vocabulary._replace(keeps_words_apart=by_word), normalized)
+    assert ids.tolist() == vocabulary.processor.encode(texts)
+
+
 def test_the_scan_finds_the_best_path_of_a_unigram_model(tmp_path):
     # A made-up model, written field by field: each piece's text, score and type.
     def piece(name, score, kind):
