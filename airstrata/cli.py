@@ -68,8 +68,9 @@ def _reload_month(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _append_month(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Carry one more month of flight files into the raw, staged and fact tables."""
+    month = f"{options.month:%Y-%m}"
     with Scratch(warehouse.spark) as scratch:
-        next_month.append_flight_month(warehouse, options.flights, f"{options.month:%Y-%m}", scratch)
+        next_month.append_flight_month(warehouse, options.flights, month, scratch)
 
 
 def _append_weather(warehouse: Warehouse, options: argparse.Namespace) -> None:

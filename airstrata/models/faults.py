@@ -32,7 +32,7 @@ STRETCH_READINGS = 10_000
 
 SHORTEST_STUCK_RUN = 4
 STUCK_BELOW_CHANCE = 0.01
-# How long one instrument must rest if its value mostly changes between readings, and if it does not.
+# How long one instrument must rest if its value mostly changes between readings, and if not.
 LIVELY_STUCK_SECONDS = 4 * HOUR
 SLUGGISH_STUCK_SECONDS = 24 * HOUR
 # A station counts as frozen only if all its instruments rest together less often than this.
@@ -84,7 +84,8 @@ def _spikes(values: DataFrame, series: DataFrame, scratch: Scratch) -> DataFrame
         return F.greatest(astray, lowest - value, value - highest) / tolerance
 
     compared = lookup(_with_rolling_median(series), normal.drop("size"), INSTRUMENT, "inner")
-    suspect = scratch.materialize(compared.where(F.greatest(severity("low"), severity("high")) >= 1))
+    worst = F.greatest(severity("low"), severity("high"))
+    suspect = scratch.materialize(compared.where(worst >= 1))
     return (
         lookup(values, suspect, [*INSTRUMENT, "local_time"], "inner")
         .select(*READING, F.lit("spike").alias("fault"), severity("value").alias("severity"))
@@ -97,7 +98,8 @@ def _with_rolling_median(series: DataFrame) -> DataFrame:
     """Each window covers one stretch of a series; readings at its ends are lent to the next."""
     position = F.col("position")
     first, own, last = (
-        F.floor((position + reach) / STRETCH_READINGS) for reach in (-LONGEST_SPIKE, 0, LONGEST_SPIKE)
+        F.floor((position + reach) / STRETCH_READINGS)
+        for reach in (-LONGEST_SPIKE, 0, LONGEST_SPIKE)
     )
     frame = Window.partitionBy(*INSTRUMENT, "stretch").orderBy(position)
     around = F.collect_list("low").over(frame.rowsBetween(-LONGEST_SPIKE, LONGEST_SPIKE))

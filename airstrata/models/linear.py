@@ -26,7 +26,7 @@ class NotConverged(RuntimeError):
 
 
 class Penalty(NamedTuple):
-    """The ``strength`` is in standard errors of a weight; the rest of the lasso's share is ridge."""
+    """The ``strength`` is in standard errors of a weight. What is not lasso is ridge."""
 
     strength: float
     lasso_share: float

@@ -95,12 +95,13 @@ def _links_with_pool(edges: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.materialize(direct.unionByName(copies))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, into: Scratch | None = None) -> DataFrame:
     """For undirected edges between ``source`` and ``target``, each ``node`` and its ``component``.
 
     A component is named after its smallest node, which itself has no row. Alternating the
     large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014), flattens even a long chain in a logarithmic number of passes.
+    Beyond" (2014), flattens even a long chain in a logarithmic number of passes. The result is
+    stored in the scratch space ``into``, if one is given.
     """
 
     def ordered(pairs: DataFrame, one: Column | str, other: Column | str) -> DataFrame:
@@ -126,8 +127,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         return counts.where((F.col("is_child") == 1) & (F.col("links") > 1)).isEmpty()
 
+    into = into or Scratch(edges.sparkSession)
     with Scratch(edges.sparkSession, "components") as scratch:
         links = scratch.materialize(ordered(edges, "source", "target"))
         while not are_stars(links):
             links = scratch.materialize(small_star(large_star(links)))
-        return materialize(links.withColumnRenamed("parent", "component"))
+        return into.materialize(links.withColumnRenamed("parent", "component"))

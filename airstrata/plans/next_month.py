@@ -74,8 +74,8 @@ def _add_files(
     earlier = warehouse.read(raw.report_table(RAW_FLIGHTS))
     # The files of earlier months tell which feeds to expect.
     feeds = earlier.where(F.col("status") != "hidden").select("file_name")
-    report = raw.with_hidden_files(raw.flight_file_report(records, [month], feeds), location, endings)
-    report = scratch.materialize(report)
+    report = raw.flight_file_report(records, [month], feeds)
+    report = scratch.materialize(raw.with_hidden_files(report, location, endings))
     raw.log_problems(RAW_FLIGHTS, report)
     others = earlier.join(report, "file_name", "left_anti")
     warehouse.replace(raw.report_table(RAW_FLIGHTS), others.unionByName(report))
@@ -104,7 +104,7 @@ def _update_fact(
     build_fact: Callable[..., Screened],
     scheduled: Column,
 ) -> DataFrame:
-    """Judge anew all staged flights that share a key with a delivered one, and store the changes."""
+    """Judge anew all staged flights that share a key with a delivered one; store the changes."""
 
     def keyed(staged: DataFrame) -> DataFrame:
         key = F.struct(*FACT_KEY).withField("scheduled_dep_tm", scheduled)

@@ -232,14 +232,14 @@ def flight_files_to_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_flight_month(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact rows that change when June's flight files are added to a build of those up to May."""
+    """The fact rows that change when June's flight files are added to a build up to May."""
     extract = Extract(spark, folder)
     warehouse, sources = extract.new_warehouse(), unpacked_sources(extract, ["flight", "airport"])
     *earlier, last = REPORTING_PERIOD.months()
     build.build_warehouse(warehouse, replace(sources, flight_months=earlier))
     location = sources.flight_location
-    completed, cancelled = next_month.append_flight_month(warehouse, location, last, extract.scratch)
-    return _as_one_list(completed, cancelled, "change_type")
+    changes = next_month.append_flight_month(warehouse, location, last, extract.scratch)
+    return _as_one_list(*changes, "change_type")
 
 
 def weather_files_to_history(spark: SparkSession, folder: str) -> DataFrame:

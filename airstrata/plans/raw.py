@@ -4,7 +4,7 @@ A load is a flight file, an airport file or a folder of station files. It is add
 all: one bad line fails it, and the other loads go on. Every run leaves a report with one row per
 file in ``<table>_files``. Source files are read and parsed exactly once.
 
-With ``multiline``, a quoted field may hold line breaks. That costs shuffles, so it is off by default.
+With ``multiline``, a quoted field may hold line breaks. It costs shuffles, and is off by default.
 """
 
 from __future__ import annotations

@@ -41,7 +41,8 @@ def load_listed_weather(
     with Scratch(warehouse.spark) as scratch:
         listed = scratch.materialize(listed)
         present = scratch.materialize(list_files(Folder(warehouse.spark, location)))
-        records = _read(present.join(listed, "file_name", "left_semi"), location, scratch, multiline)
+        arrived = present.join(listed, "file_name", "left_semi")
+        records = _read(arrived, location, scratch, multiline)
         unread = F.when(F.isnull("station"), "unlisted").otherwise("missing")
         report = (
             listed.join(present.select("file_name").distinct(), "file_name", "full")
@@ -73,7 +74,8 @@ def append_weather(
     earlier = warehouse.read_or_empty(raw.report_table(RAW_WEATHER)).select(*raw.REPORT_COLUMNS)
     earlier = earlier.join(committed, digest == F.col("digest"), "left_semi")
     with Scratch(spark) as scratch:
-        records = _read(present.join(committed, "digest", "left_anti"), location, scratch, multiline)
+        pending = present.join(committed, "digest", "left_anti")
+        records = _read(pending, location, scratch, multiline)
         report = raw.with_hidden_files(raw.file_report(records, by_folder=True), location)
         report = raw.store_report(warehouse, RAW_WEATHER, earlier.unionByName(report))
         rows = raw.loaded_records(records, report).withColumn("station", raw.station_of_file())

@@ -59,7 +59,9 @@ def merge_readings(warehouse: Warehouse, raw: DataFrame, load: Load, scratch: Sc
     return changes
 
 
-def retract_loads(warehouse: Warehouse, start: datetime, end: datetime, scratch: Scratch) -> DataFrame:
+def retract_loads(
+    warehouse: Warehouse, start: datetime, end: datetime, scratch: Scratch
+) -> DataFrame:
     """Take the rows loaded from ``start`` until before ``end`` out of all weather tables.
 
     A reading stays if another row of ``ods.weather`` delivers it too. Returns the changed versions
@@ -126,13 +128,14 @@ def reopen_around(
         found = versions.where(days_within(start, reach) > 0).withColumn("led_into", led_into)
         return scratch.materialize(found.drop("days"))
 
-    days = F.concat("days", F.transform("days", lambda day: F.add_months(day, -1)))
-    near = set(WEATHER_HISTORY.months_of(touched.select(F.explode(days).alias("effective_from_dttm"))))
+    days = F.explode(F.concat("days", F.transform("days", lambda day: F.add_months(day, -1))))
+    near = set(WEATHER_HISTORY.months_of(touched.select(days.alias("effective_from_dttm"))))
     far = set(warehouse.months(WEATHER_HISTORY)) - near
     reopened = touching(versions_of(touched, near))
     entered = reopened.groupBy("station").agg(F.sum("led_into").alias("entered"))
-    adrift = touched.join(entered, "station", "left").where(F.zeroifnull("entered") < F.size("days"))
-    adrift, starts = scratch.materialize(adrift), []
+    has_loose_day = F.zeroifnull("entered") < F.size("days")
+    adrift = scratch.materialize(touched.join(entered, "station", "left").where(has_loose_day))
+    starts = []
     if not adrift.isEmpty():
         reopened = reopened.unionByName(touching(versions_of(adrift, far)))
         starts.append(versions_of(adrift, near | far).groupBy("station").agg(F.min(start)))
@@ -163,7 +166,7 @@ def _moved_versions(readings: DataFrame, fences: DataFrame) -> DataFrame:
 
 
 def _commit(warehouse: Warehouse, outdated: DataFrame, current: DataFrame, load: Load) -> None:
-    """Swap versions in the months of the ``outdated`` ones, which cover those of the ``current``."""
+    """Swap versions in the months of the ``outdated`` ones, which cover the ``current`` ones."""
     months = WEATHER_HISTORY.months_of(outdated)
     old_keys = outdated.select(F.col("old_hash_key").alias("hash_key")).dropna()
     kept = warehouse.read_or_empty(WEATHER_HISTORY, months).join(old_keys, "hash_key", "left_anti")

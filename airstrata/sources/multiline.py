@@ -1,7 +1,7 @@
 """Records whose quoted fields hold line breaks, found without reading any file in one task.
 
-A line feed ends a record if an even number of quotes precedes it in its file. That is a running sum,
-which is taken within stretches of lines and then across the stretches' totals.
+A line feed ends a record if an even number of quotes precedes it in its file. That is a running
+sum, which is taken within stretches of lines and then across the stretches' totals.
 """
 
 from __future__ import annotations
@@ -55,4 +55,5 @@ def _with_sum_before(lines: DataFrame, name: str, value: Column) -> DataFrame:
     across = F.sum(F.sum(value)).over(Window.partitionBy("file_name").orderBy("stretch"))
     carried = rows.groupBy(*stretch).agg((across - F.sum(value)).alias("carried"))
     within = F.sum(value).over(Window.partitionBy(*stretch).orderBy("line_no")) - value
-    return rows.join(carried, stretch).select(*lines.columns, (within + F.col("carried")).alias(name))
+    total = within + F.col("carried")
+    return rows.join(carried, stretch).select(*lines.columns, total.alias(name))

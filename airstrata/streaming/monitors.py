@@ -153,7 +153,8 @@ def _add_waves(warehouse: Warehouse, cancelled: DataFrame, load: Load, scratch:
     # A day's waves are joined first, which leaves an airport at most twelve a day to go through.
     merged = _join_waves(_join_waves(waves, F.col("wave_start").cast("date")), F.lit(None))
     months = table.months_of(waves)
-    others = warehouse.read_or_empty(table, months).join(nearby, [ORIGIN, "wave_start"], "left_anti")
+    stored = warehouse.read_or_empty(table, months)
+    others = stored.join(nearby, [ORIGIN, "wave_start"], "left_anti")
     warehouse.replace_months(table, others.unionByName(merged), months, load)
 
 

@@ -165,7 +165,7 @@ class Warehouse:
         return self.read(table, months) if self.exists(table) else table.empty(self.spark)
 
     def parts(self, table: Table) -> tuple[set[str], DataFrame]:
-        """The labels of the parts that ``append_parts`` has committed, and the table's other rows."""
+        """The labels that ``append_parts`` has committed, and the table's other rows."""
         folders = self._version(table).month_by_folder
         others = {name: month for name, month in folders.items() if _part_of(name) is None}
         labels = {_part_of(name) for name in folders.keys() - others.keys()}

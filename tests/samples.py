@@ -158,6 +158,6 @@ def count_jobs(spark: SparkSession, work: Callable[[], object]) -> int:
 
 
 def make_unreadable(rows: DataFrame) -> None:
-    """Deliberately corrupt the files behind a test's table, so that any job that opens one fails."""
+    """Deliberately corrupt the files of a test's table, so that a job that opens one fails."""
     for uri in rows.inputFiles():
         Path(unquote(urlparse(uri).path)).write_bytes(b"not Parquet")

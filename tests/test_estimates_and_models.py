@@ -277,7 +277,8 @@ def test_frozen_stations_in_the_extract_are_flagged_and_little_else(spark, folde
     values = readings.set_index(["station", "local_time"])[list(faults.ORDINARY_STEPS)]
     values = values.astype(float).groupby(level=[0, 1]).min()
     repeats = (values == values.shift()).all(axis=1)
-    frozen = set(values.index[repeats & (repeats.groupby((~repeats).cumsum()).transform("sum") >= 3)])
+    run_lengths = repeats.groupby((~repeats).cumsum()).transform("sum")
+    frozen = set(values.index[repeats & (run_lengths >= 3)])
     stuck = models.detect_faulty_readings(spark, folder).where("fault = 'stuck'")
     flagged = set(rows_of(stuck, "station", "local_time"))
     assert len(flagged & frozen) >= 0.85 * max(len(frozen), len(flagged))

@@ -136,7 +136,8 @@ def test_a_late_reading_shortens_a_version_of_an_earlier_month(spark, warehouse)
 def test_merging_in_any_batches_equals_a_full_refresh(spark, warehouse):
     batches = [scattered_readings(seed, 90) for seed in range(3)]
     for batch in batches:
-        weather_changes.merge_readings(warehouse, raw_readings(spark, *batch), Load(), Scratch(spark))
+        raw = raw_readings(spark, *batch)
+        weather_changes.merge_readings(warehouse, raw, Load(), Scratch(spark))
     staged = weather.stage_weather(raw_readings(spark, *sum(batches, []))).accepted
     stored = warehouse.read(tables.WEATHER_HISTORY).drop("processed_dttm")
     assert bag_of(stored) == bag_of(weather.weather_history(staged).accepted)
@@ -158,7 +159,8 @@ def test_a_retraction_replayed_after_stops_equals_a_build_without_those_loads(sp
     warehouse = build_weather(Warehouse(spark, str(tmp_path / "all")), readings)
     for name in ("stg.weather", "ods.weather", "nothing"):
         with suppress(KeyboardInterrupt):
-            weather_changes.retract_loads(stopping_before(warehouse, name), start, end, Scratch(spark))
+            writer = stopping_before(warehouse, name)
+            weather_changes.retract_loads(writer, start, end, Scratch(spark))
     remaining = [reading for reading in readings if reading["processed_dttm"] != start]
     expected = build_weather(Warehouse(spark, str(tmp_path / "remaining")), remaining)
     assert contents(warehouse) == contents(expected)
@@ -192,13 +194,13 @@ def test_a_month_added_with_stops_and_twice_equals_one_build(spark, warehouse, t
     assert bag_of(staying) < bag_of(warehouse.read(tables.COMPLETED_FLIGHTS))
 
 
-def test_replayed_loads_quarantine_what_either_step_rejects(spark, odd_extract, warehouse, monkeypatch):
+def test_what_either_step_rejects_is_quarantined(spark, odd_extract, warehouse, monkeypatch):
     monkeypatch.setattr(Extract, "new_warehouse", lambda _: warehouse)
     queries.merge_late_weather(spark, odd_extract)
     queries.reload_flight_month(spark, odd_extract)
     extract = Extract(spark, odd_extract)
     staged, unreadable = weather.stage_weather(extract.raw(tables.RAW_WEATHER))
-    seen = "processed_dttm < '2024-05-01 00:00:00Z' OR flight_date IS NULL OR month(flight_date) = 3"
+    seen = "processed_dttm < '2024-05-01 0:0:0Z' OR flight_date IS NULL OR month(flight_date) = 3"
     expected = {
         "stg.weather": unreadable,
         "dds.h2_weather": weather.screen_readings(staged).rejected,

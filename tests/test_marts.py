@@ -40,7 +40,8 @@ def flights(spark):
     def make(columns: str, *rows):
         usual = dict(zip(SHORT_NAMES.values(), (january(5), 1200, "JAC", "DEN", None, False)))
         names = [SHORT_NAMES.get(name, name) for name in columns.split()]
-        return frame(spark, tables.STAGED_FLIGHTS.schema, (usual | dict(zip(names, r)) for r in rows))
+        values = (usual | dict(zip(names, row)) for row in rows)
+        return frame(spark, tables.STAGED_FLIGHTS.schema, values)
 
     return make
 
@@ -217,7 +218,8 @@ def test_the_trailing_mean_spans_seven_calendar_days_and_weighs_flights_alike(fl
 def test_carriers_share_ranks_and_a_month_without_flights_leaves_no_previous_rank(flights):
     arrivals = [(JANUARY, "A", 14), (JANUARY, "B", 0), (JANUARY, "C", 15)]
     arrivals += [(FEBRUARY, "C", None), (APRIL, "C", 0)]
-    ranking = performance.carrier_monthly_ranking(flights("day carrier_code arr_delay_min", *arrivals))
+    staged = flights("day carrier_code arr_delay_min", *arrivals)
+    ranking = performance.carrier_monthly_ranking(staged)
     assert in_order(ranking, "flight_month carrier_code on_time carrier_rank previous_rank") == [
         (JANUARY, "A", 1, 1, None),
         (JANUARY, "B", 1, 1, None),
@@ -229,7 +231,8 @@ def test_carriers_share_ranks_and_a_month_without_flights_leaves_no_previous_ran
 
 def test_a_null_carrier_is_a_group_and_not_a_subtotal(spark):
     flight = {"origin_airport_dk": "JAC", "flight_date": JANUARY, "weather_delay_min": 5}
-    completed = frame(spark, tables.COMPLETED_FLIGHTS.schema, [flight, flight | {"carrier_code": "A"}])
+    rows = [flight, flight | {"carrier_code": "A"}]
+    completed = frame(spark, tables.COMPLETED_FLIGHTS.schema, rows)
     rollup = performance.delay_cause_rollup(completed)
     assert in_order(rollup, "detail_level carrier_code weather_delay_min") == [
         *((level, None, 10) for level in range(3)),
@@ -267,8 +270,8 @@ def test_ties_for_tenth_place_all_stay(flights):
 
 
 def test_a_peak_hour_excludes_its_end_and_reaches_past_midnight(flights):
-    peaks = performance.peak_departure_hours(flights("clock", [1000], [1100], [2330], [2400], [960]))
-    assert sorted(rows_of(peaks)) == [
+    staged = flights("clock", [1000], [1100], [2330], [2400], [960])
+    assert sorted(rows_of(performance.peak_departure_hours(staged))) == [
         ("JAC", january(5), 3, at("01-05 23:30"), 2),
         ("JAC", january(6), 1, at("01-06 00:00"), 1),
     ]

@@ -118,7 +118,8 @@ def test_long_names_survive_the_round_trip(spark, tmp_path):
 def test_records_span_lines_splits_and_stretches(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(multiline, "STRETCH_LINES", 7)
     chance = random.Random(0)
-    values = ["".join(chance.choices(['"', "a", ",", "\n", "\r\n"], k=n % 40 + 1)) for n in range(300)]
+    pieces = ['"', "a", ",", "\n", "\r\n"]
+    values = ["".join(chance.choices(pieces, k=n % 40 + 1)) for n in range(300)]
     with (tmp_path / "good.csv").open("w", newline="") as file:
         csv.writer(file).writerows([("a\nheader", ""), *enumerate(values)])
     # Deliberately corrupt files, made up for the test.
@@ -128,7 +129,8 @@ def test_records_span_lines_splits_and_stretches(spark, tmp_path, monkeypatch):
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         found = read_records(str(tmp_path), file_format, Scratch(spark), multiline=True)
     found = found.where("NOT is_header")
-    assert sorted(rows_of(found.where("file_name = 'good.csv'"), "n", "text")) == [*enumerate(values)]
+    good = rows_of(found.where("file_name = 'good.csv'"), "n", "text")
+    assert sorted(good) == list(enumerate(values))
     bad = rows_of(found.where("is_bad"), "file_name", "line_no")
     assert sorted(bad) == [("open.csv", 3), ("stray.csv", 2)]
 
