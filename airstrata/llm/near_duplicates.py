@@ -62,9 +62,8 @@ def find_near_duplicates(
         links = _confirmed(spokes, shingles, percent).unionByName(copies)
         components = scratch.materialize(connected_components(links.toDF("source", "target")))
 
-        unsettled = shingles.join(_unsettled(spokes, components), "node", "left_semi")
-        entries = _rare_shingle_buckets(scratch.materialize(unsettled), percent)
-        components = _settle(entries, components, shingles, percent, scratch)
+        unsettled = scratch.materialize(_unsettled_sets(shingles, spokes, components))
+        components = _settle(unsettled, components, percent, scratch)
         judged = with_components(rows.select("node", "size"), components)
         return materialize(judged.toDF("doc_id", "n_shingles", "component_id", "kept"))
 
@@ -137,26 +136,27 @@ def _confirmed(candidates: DataFrame, shingles: DataFrame, percent: int) -> Data
     )
 
 
-def _unsettled(spokes: DataFrame, components: DataFrame) -> DataFrame:
-    """The nodes that share a bucket with another component and have not been compared with it."""
+def _unsettled_sets(shingles: DataFrame, spokes: DataFrame, components: DataFrame) -> DataFrame:
+    """The sets of the nodes that share a bucket with another component, not yet compared with it.
+
+    Each has its ``size``, and a ``variant`` that tells the sets of one node apart.
+    """
     labelled = with_components(spokes, components)
     is_mixed = (F.min("component") != F.max("component")).alias("is_mixed")
     mixed = labelled.groupBy("bucket").agg(is_mixed).where("is_mixed")
-    return lookup(labelled, mixed, ["bucket"], "left_semi").select("node")
+    nodes = lookup(labelled, mixed, ["bucket"], "left_semi").select("node").distinct()
+    return shingles.join(nodes, "node", "left_semi").withColumns(
+        {"size": F.size("shingles").cast("long"), "variant": F.hash("shingles")}
+    )
 
 
-def _rare_shingle_buckets(shingles: DataFrame, percent: int) -> DataFrame:
+def _rare_shingle_buckets(sets: DataFrame, percent: int) -> DataFrame:
     """Put each set into the ``bucket`` of every shingle that can be its rarest in common with a link.
 
     Only that shingle and the more frequent ones can then be shared. Their number must suffice for
     the set's own ``size``, and it bounds the size of a partner: the ``reach``.
     """
-    held = shingles.select(
-        "node",
-        F.hash("shingles").alias("variant"),
-        F.size("shingles").cast("long").alias("size"),
-        F.explode("shingles").alias("bucket"),
-    )
+    held = sets.select("node", "variant", "size", F.explode("shingles").alias("bucket"))
     shared = held.groupBy("bucket").count().where(F.col("count") > 1)
     commonest_first = Window.partitionBy("node", "variant").orderBy(F.desc("count"), "bucket")
     overlap = F.col("overlap").cast("long")
@@ -169,14 +169,13 @@ def _rare_shingle_buckets(shingles: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _settle(
-    entries: DataFrame, components: DataFrame, shingles: DataFrame, percent: int, scratch: Scratch
-) -> DataFrame:
+def _settle(sets: DataFrame, components: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """Draw stars in the buckets and retire their centres, until no bucket spans two components.
 
     Centres are picked both inside and outside a bucket's main component, so a few strays are soon
     absorbed or used up. Their number grows each time, which keeps the passes logarithmic.
     """
+    entries, shingles = _rare_shingle_buckets(sets, percent), sets.select("node", "shingles")
     for done in count():
         entries = scratch.materialize(_open_buckets(with_components(entries, components)))
         if entries.isEmpty():
