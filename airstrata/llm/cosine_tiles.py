@@ -34,7 +34,7 @@ def rotated(unit: np.ndarray, axes: np.ndarray) -> np.ndarray:
 
 
 class TilePair:
-    """Unit vectors, of which the first ``split`` are compared with the rest, or else all with all."""
+    """Two tiles of unit vectors, the second starting at ``split``; or one compared with itself."""
 
     def __init__(self, unit: np.ndarray, split: int | None, axes: np.ndarray) -> None:
         self.unit, self.split = unit, split
@@ -51,7 +51,8 @@ class TilePair:
         for left, right in self._blocks():
             left, right = self._survivors(left, right, threshold - BOUND_SLACK)
             if len(left):
-                links = (self.unit[left] @ self.unit[right].T >= threshold) & (left[:, None] < right)
+                cosines = self.unit[left] @ self.unit[right].T
+                links = (cosines >= threshold) & (left[:, None] < right)
                 degrees[left] += links @ copies[right]
                 degrees[right] += copies[left] @ links
                 roots = _united(roots, left, right, links)
@@ -78,8 +79,10 @@ class TilePair:
         return left, right
 
 
-def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray, links: np.ndarray) -> np.ndarray:
-    """Join the linked vectors' trees, by one link per vector at a time and never listing them all."""
+def _united(
+    roots: np.ndarray, left: np.ndarray, right: np.ndarray, links: np.ndarray
+) -> np.ndarray:
+    """Join the linked vectors' trees, one link per vector at a time, never listing them all."""
     while (apart := links & (roots[left][:, None] != roots[right])).any():
         rows, columns = np.flatnonzero(apart.any(axis=1)), np.flatnonzero(apart.any(axis=0))
         one = roots[left[np.concatenate([rows, apart.argmax(axis=0)[columns]])]]

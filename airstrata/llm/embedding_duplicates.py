@@ -2,8 +2,8 @@
 
 Distinct vectors are lined up along their first principal axis and cut into tiles of equal size,
 however crowded a spot is. A vector is sent only to the tiles that come close enough along that axis
-to hold a link. A task compares two tiles (``cosine_tiles``) and returns counts and a spanning forest,
-so a group of n similar vectors never turns into n squared rows.
+to hold a link. A task compares two tiles (``cosine_tiles``) and returns counts and a spanning
+forest, so a group of n similar vectors never turns into n squared rows.
 
 No link is missed. The price is work that grows with the square of the vectors that lie within reach
 of each other along the axis.
@@ -45,7 +45,7 @@ def find_embedding_duplicates(
     """For each row: ``vec_id``, ``n_links``, ``component_id`` and whether it is ``kept``.
 
     Rows are linked if their cosine, in double precision, is at least ``threshold``. A component is
-    named after its smallest id, and that vector is the one kept. A tile holds at most
+    named after its smallest id, and that vector is the one kept. A tile holds about
     ``tile_numbers`` coordinates.
 
     Only vectors of equal length are compared. One that is null, empty or zero, or holds a null or
@@ -57,7 +57,8 @@ def find_embedding_duplicates(
     finite = F.forall(vector, lambda number: F.coalesce(F.abs(number) < math.inf, F.lit(False)))
     usable = F.isnotnull(vec_id) & finite & F.exists(vector, lambda number: number != 0)
     digest = record(high=F.xxhash64(vector), low=F.xxhash64(F.lit(1), vector))
-    rows = embeddings.select(vec_id, vector, F.when(usable, digest)).toDF("node", "vector", "digest")
+    rows = embeddings.select(vec_id, vector, F.when(usable, digest))
+    rows = rows.toDF("node", "vector", "digest")
 
     with Scratch(embeddings.sparkSession, "embedding-duplicates") as scratch:
         vectors = scratch.materialize(
@@ -66,8 +67,8 @@ def find_embedding_duplicates(
             .agg(F.min("node").alias("first"), F.count("*").alias("copies"))
         )
         axes = embeddings.sparkSession.sparkContext.broadcast(principal_axes(vectors))
-        cells = scratch.materialize(_with_cells(vectors, axes))
-        found = scratch.materialize(_compare(_tiled(cells, threshold, tile_numbers), axes, threshold))
+        tiled = _tiled(scratch.materialize(_with_cells(vectors, axes)), threshold, tile_numbers)
+        found = scratch.materialize(_compare(tiled, axes, threshold))
 
         degrees = found.groupBy("digest").agg(F.sum("links").alias("links"))
         classes = vectors.drop("vector").join(degrees, "digest", "left")
@@ -75,7 +76,7 @@ def find_embedding_duplicates(
         judged = lookup(rows.drop("vector"), classes, ["digest"])
         judged = scratch.materialize(judged.select("node", "first", n_links.alias("n_links")))
         edges = found.select("first", "root").union(judged.select("node", "first").dropna())
-        components = connected_components(edges.toDF("source", "target"))
+        components = connected_components(edges.toDF("source", "target"), scratch)
         judged = with_components(judged.drop("first"), components)
         return materialize(judged.toDF("vec_id", "n_links", "component_id", "kept"))
 
@@ -101,7 +102,8 @@ def principal_axes(vectors: DataFrame) -> np.ndarray:
         yield pa.record_batch({"cell": cells, "part": total.ravel()[cells]})
 
     typical = vectors.select("vector").where(F.size("vector") == length)
-    sums = typical.mapInArrow(moments, "cell long, part double").groupBy("cell").sum("part").toArrow()
+    parts = typical.mapInArrow(moments, "cell long, part double")
+    sums = parts.groupBy("cell").sum("part").toArrow()
     total = np.zeros((width + 1, width + 1))
     total.flat[sums[0].to_numpy()] = sums[1].to_numpy()
     scatter = total[:-1, :-1] - np.outer(total[-1, :-1], total[-1, :-1]) / total[-1, -1]

@@ -41,7 +41,7 @@ class NgramHasher:
         """Slices of the sparse document-by-bucket matrix, of bounded size however long a text is.
 
         Each is ``rows``, ``starts`` and ``buckets``: the buckets from one start to the next are the
-        n-grams of a piece of that row's text. Skipped n-grams are in the extra bucket ``2 ** bits``.
+        n-grams of a piece of that row's text. Skipped ones are in the extra bucket ``2 ** bits``.
         """
         rows, pieces, size = [], [], 0
         lead = self.longest - 1

@@ -6,8 +6,8 @@
 3. ``shard_tree`` deals the blocks out to the shards, and each shard shuffles its own documents.
 
 All of this is planned on a few numbers per document; texts move only in ``apply_mix``. No step
-groups documents by source alone, so one source may hold most of the corpus. The table of sources,
-one row each, is ranked in one task: it is meant for thousands of sources, not for millions.
+groups documents by source alone, so one source may hold most of the corpus. Only the table of sources,
+one small row each and checked against ``MAX_SOURCES``, passes through a single task.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from airstrata.llm.shard_tree import deal_blocks
 from airstrata.operators.joins import lookup
 from airstrata.sources.scratch import Scratch, materialize
 
+MAX_SOURCES = 1_000_000
+
 
 @dataclass(frozen=True)
 class MixSettings:
@@ -95,7 +97,10 @@ def plan_mix(
     )
     with Scratch(documents.sparkSession, "mix") as scratch:
         sized = scratch.materialize(sized.distinct())
-        sources = materialize(_with_targets(sized, weight, settings))
+        totals = sized.groupBy("origin").agg(F.sum("size").alias("source_size"))
+        if totals.count() > MAX_SOURCES:
+            raise ValueError(f"there are more than {MAX_SOURCES} sources; group them first")
+        sources = materialize(_with_targets(totals, weight, settings))
         lined_up = materialize(_lined_up(sized, settings))
     words = sources.agg(F.sum("target")).first()[0] or 0
     shards = max(settings.min_shards, math.ceil(words / settings.shard_words))
@@ -132,11 +137,11 @@ def words_taken(plan: MixPlan) -> DataFrame:
     )
 
 
-def _with_targets(sized: DataFrame, weight: Column, settings: MixSettings) -> DataFrame:
+def _with_targets(totals: DataFrame, weight: Column, settings: MixSettings) -> DataFrame:
     """Share the budget by weight, and share anew what exceeds a source's ceiling.
 
     Sources reach their ceilings in the order of ceiling over weight. Supposing that the first k are
-    full gives the words per unit of weight for the rest, and the true level is the highest of these.
+    full gives the words per unit of weight for the rest, and the true level is the highest such.
     """
     everything = Window.partitionBy()
     ceiling = F.col("source_size") * float(settings.max_epochs)
@@ -150,9 +155,7 @@ def _with_targets(sized: DataFrame, weight: Column, settings: MixSettings) -> Da
     target = F.least(ceiling, F.col("weight") * F.zeroifnull(F.max("level").over(everything)))
     by_name = everything.orderBy(F.col("origin.source").asc_nulls_last())
     return (
-        sized.groupBy("origin")
-        .agg(F.sum("size").alias("source_size"))
-        .withColumn("source_no", F.row_number().over(by_name) - 1)
+        totals.withColumn("source_no", F.row_number().over(by_name) - 1)
         .withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
         .withColumn("level", F.try_divide(left_over, F.sum("weight").over(from_emptiest)))
         .withColumn("target", target)
@@ -188,7 +191,8 @@ def _draws(lined_up: DataFrame, sources: DataFrame, settings: MixSettings) -> Da
     fits = offset + size <= remainder
 
     left_out = rows.where(~fits)
-    gaps = left_out.where(offset <= remainder).select("source_no", (remainder - offset).alias("gap"))
+    first_left_out = left_out.where(offset <= remainder)
+    gaps = first_left_out.select("source_no", (remainder - offset).alias("gap"))
     closers = (
         lookup(left_out, gaps, ["source_no"], "inner")
         .where(size < 2 * F.col("gap"))

@@ -60,7 +60,7 @@ def find_near_duplicates(
         )
         spokes = scratch.materialize(_band_stars(members))
         links = _confirmed(spokes, shingles, percent).unionByName(copies)
-        components = scratch.materialize(connected_components(links.toDF("source", "target")))
+        components = connected_components(links.toDF("source", "target"), scratch)
 
         unsettled = scratch.materialize(_unsettled_sets(shingles, spokes, components))
         components = _settle(unsettled, components, percent, scratch)
@@ -91,9 +91,8 @@ def drop_near_duplicates(
 
 def _distinct_sets(rows: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """The ``buckets`` of one ``node`` per distinct set, and links to it from all its copies."""
-    sets = scratch.materialize(
-        rows.groupBy("digest").agg(F.min("node").alias("centre"), F.first("buckets").alias("buckets"))
-    )
+    of_set = F.min("node").alias("centre"), F.first("buckets").alias("buckets")
+    sets = scratch.materialize(rows.groupBy("digest").agg(*of_set))
     copies = lookup(rows.select("digest", "node"), sets, ["digest"], "inner")
     copies = copies.where(F.col("node") != F.col("centre")).select("centre", "node")
     return sets.select(F.col("centre").alias("node"), "buckets"), copies
@@ -151,7 +150,7 @@ def _unsettled_sets(shingles: DataFrame, spokes: DataFrame, components: DataFram
 
 
 def _rare_shingle_buckets(sets: DataFrame, percent: int) -> DataFrame:
-    """Put each set into the ``bucket`` of every shingle that can be its rarest in common with a link.
+    """Put each set into the ``bucket`` of each shingle that may be the rarest of a link.
 
     Only that shingle and the more frequent ones can then be shared. Their number must suffice for
     the set's own ``size``, and it bounds the size of a partner: the ``reach``.
@@ -198,13 +197,14 @@ def _settle(sets: DataFrame, components: DataFrame, percent: int, scratch: Scrat
 def _open_buckets(entries: DataFrame) -> DataFrame:
     """The entries that may still link two components, marked if theirs is the bucket's largest."""
     bounds = [F.min("smallest").alias("smallest"), F.max("farthest").alias("farthest")]
+    largest = F.max(F.struct("members", "component"))
     buckets = (
         entries.withColumnsRenamed({"size": "smallest", "reach": "farthest"})
         .groupBy("bucket", "component")
         .agg(F.count("*").alias("members"), *bounds)
         .groupBy("bucket")
-        .agg(F.max(F.struct("members", "component")).alias("main"), F.count("*").alias("n"), *bounds)
-        .where(F.col("n") > 1)
+        .agg(largest.alias("main"), F.count("*").alias("components"), *bounds)
+        .where(F.col("components") > 1)
     )
     is_main = (F.col("component") == F.col("main.component")).alias("is_main")
     return (
@@ -220,6 +220,6 @@ def _merged(components: DataFrame, links: DataFrame, scratch: Scratch) -> DataFr
         return components
     half = with_components(links, components).select("centre", "component").toDF("node", "source")
     edges = with_components(half, components).select("source", F.col("component").alias("target"))
-    joined = connected_components(edges)
+    joined = connected_components(edges, scratch)
     moved = with_components(components.toDF("member", "node"), joined).select("member", "component")
     return scratch.materialize(joined.union(moved))

@@ -66,7 +66,7 @@ def transfer_matrix(vocabulary: Vocabulary, chunk: Chunk) -> np.ndarray:
 def backtrace(
     vocabulary: Vocabulary, chunks: Iterable[Chunk], entries: Iterable[int], exits: Iterable[int]
 ) -> pa.Array:
-    """Per chunk the best path's ids, from the entry state's piece to just before the exit state's."""
+    """Per chunk the best path's ids, from its entry piece to just before its exit piece."""
 
     def stretch(chunk: Chunk, entry: int, exit: int) -> bytes:
         start, _ = _states(vocabulary, chunk.text, chunk.start)[entry]

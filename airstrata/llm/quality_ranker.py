@@ -1,7 +1,7 @@
 """A quality classifier that learns from preferences between documents.
 
-``fit_ranker`` learns a Bradley-Terry strength from a bounded sample of pairs. ``with_strength`` rates
-every document, ``quantile_cut`` finds the strength at a quantile of the whole corpus, and
+``fit_ranker`` learns a Bradley-Terry strength from a bounded sample of pairs. ``with_strength``
+rates every document, ``quantile_cut`` finds the strength at a quantile of the whole corpus, and
 ``with_verdict`` keeps what lies above. Only a histogram is ever shuffled.
 """
 

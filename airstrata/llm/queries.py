@@ -19,7 +19,7 @@ from airstrata.sources.scratch import materialize
 
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's counts, whether it is too short or repetitive, and the rules that it fails."""
+    """Each document's counts, whether it is too short or repetitive, and its failed rules."""
     judged = apply_rules(read_table(spark, folder, "documents"))
     n_words = F.col("n_words")
     base_failed = (n_words < 50) | (100 * F.col("n_repeat_words") > 50 * n_words)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.llm.columns import let, record, uniform_hash
+from airstrata.llm.columns import let, record, running_sums, uniform_hash
 
 LEVELS_PER_STAGE = 6
 PERMUTATION_STEPS = 24
@@ -52,17 +52,6 @@ def _halves(seed: int) -> Column:
     left_width = F.shiftright(width, 1)
     blocks = F.aggregate(shares["slots"], F.lit(0).cast("long"), lambda total, n: total + n)
 
-    def draw_next(urn: Column, share: Column) -> Column:
-        key = F.xxhash64(shard, width, share["source_no"], F.lit(seed))
-        return let(
-            hypergeometric(urn["blocks"], share["slots"], urn["draws"], key),
-            lambda drawn: record(
-                blocks=urn["blocks"] - share["slots"],
-                draws=urn["draws"] - drawn,
-                drawn=F.array_append(urn["drawn"], drawn),
-            ),
-        )
-
     def left_part(share: Column, drawn: Column) -> Column:
         return share.withField("slots", drawn)
 
@@ -73,18 +62,45 @@ def _halves(seed: int) -> Column:
     def child(first: Column, count: Column, parts: Column) -> Column:
         return record(shard=first, width=count, shares=F.filter(parts, lambda s: s["slots"] > 0))
 
-    def children(urn: Column) -> Column:
-        left, right = (F.zip_with(shares, urn["drawn"], part) for part in (left_part, right_part))
+    def children(drawn: Column) -> Column:
+        left, right = (F.zip_with(shares, drawn, part) for part in (left_part, right_part))
         return F.array(
             child(shard, left_width, left), child(shard + left_width, width - left_width, right)
         )
 
-    full_urn = record(
-        blocks=blocks,
-        draws=F.call_function("div", blocks * left_width, width),
-        drawn=F.array().cast("array<long>"),
-    )
-    return F.aggregate(shares, full_urn, draw_next, children)
+    draws = F.call_function("div", blocks * left_width, width)
+    key = F.xxhash64(shard, width, F.lit(seed))
+    return let(multivariate_hypergeometric(shares["slots"], draws, key), children)
+
+
+def multivariate_hypergeometric(counts: Column, draws: Column, key: Column) -> Column:
+    """How many items of each kind are among so many draws, given the ``counts`` of the kinds.
+
+    The range of kinds is halved again and again, and one univariate draw shares its draws out.
+    """
+
+    def share_out(before: Column) -> Column:
+        def halve(kinds: Column) -> Column:
+            first, end, due = kinds["first"], kinds["end"], kinds["draws"]
+            middle = F.shiftright(first + end, 1)
+            items, in_front = before[end] - before[first], before[middle] - before[first]
+            halves = let(
+                hypergeometric(items, in_front, due, F.xxhash64(key, first, end)),
+                lambda drawn: F.array(
+                    record(first=first, end=middle, draws=drawn),
+                    record(first=middle, end=end, draws=due - drawn),
+                ),
+            )
+            return F.when(middle > first, halves).otherwise(F.array(kinds))
+
+        def next_level(ranges: Column, _: Column) -> Column:
+            return F.flatten(F.transform(ranges, halve))
+
+        whole = record(first=F.lit(0), end=F.size(before) - 1, draws=draws.cast("long"))
+        levels = F.sequence(F.lit(0), F.floor(F.log2(F.size(before))))
+        return F.aggregate(levels, F.array(whole), next_level)["draws"]
+
+    return let(running_sums(F.array_prepend(counts, 0).cast("array<long>")), share_out)
 
 
 def hypergeometric(population: Column, marked: Column, draws: Column, key: Column) -> Column:

@@ -24,7 +24,7 @@ STYLE_FEATURES = 2 * (len(BYTE_CLASSES) + 7)
 WORD_BUCKETS = 512
 N_FEATURES = STYLE_FEATURES + WORD_BUCKETS
 
-_MEMBERSHIP = np.array([[byte in members for byte in range(256)] for members in BYTE_CLASSES], float)
+_MEMBERSHIP = np.array([[byte in kind for byte in range(256)] for kind in BYTE_CLASSES], float)
 
 
 def text_features(text: bytes) -> np.ndarray | None:

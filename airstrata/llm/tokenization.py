@@ -1,10 +1,10 @@
 """SentencePiece encoding as a max-plus parallel scan, and decoding.
 
-A giant document is cut into chunks, which are spread over the cluster. Each yields a transfer matrix
-between the pieces that may straddle its cuts (``piece_lattice``). The matrices of a document are
-combined (``max_plus``), and each chunk then traces its own part of the best path. The ids are exactly
-those of encoding the text in one go. A document of one chunk has a single state at both ends, so its
-path is traced where it is read, with no shuffle.
+A giant document is cut into chunks, which are spread over the cluster. Each yields a transfer
+matrix between the pieces that may straddle its cuts (``piece_lattice``). The matrices of a document
+are combined (``max_plus``), and each chunk then traces its own part of the best path. The ids are
+exactly those of encoding the text in one go. A document of one chunk has a single state at both
+ends, so its path is traced where it is read, with no shuffle.
 """
 
 from __future__ import annotations

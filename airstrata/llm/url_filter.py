@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from airstrata.llm.columns import or_empty, record
 from airstrata.llm.frames import unused_name
 from airstrata.operators.joins import lookup
+from airstrata.operators.projection import text_table
 from airstrata.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -33,9 +34,7 @@ class UrlRule(NamedTuple):
 
 def rule_table(spark: SparkSession, rules: Sequence[UrlRule]) -> DataFrame:
     """A short list of rules as the table that ``judge_urls`` takes."""
-    rows = F.array(*(F.struct(*map(F.lit, rule)) for rule in rules))
-    typed = rows.cast("array<struct<verdict: string, host: string, path: string>>")
-    return spark.range(0, 1, numPartitions=1).select(F.inline(typed))
+    return text_table(spark, rules, *UrlRule._fields)
 
 
 def judge_urls(
@@ -48,7 +47,7 @@ def judge_urls(
 ) -> DataFrame:
     """Per page: ``page_id``, ``host``, ``path``, the winning ``rule`` or null, and the ``verdict``.
 
-    ``rules`` has ``verdict``, ``host`` and ``path``. Of equally long rules the longer host wins, and
+    ``rules`` has ``verdict``, ``host`` and ``path``. Of equally long rules the longer host wins,
     then block. A rule without a path fits every path, one without a host is ignored, and a verdict
     other than allow or block raises ``ValueError``.
 
@@ -58,7 +57,7 @@ def judge_urls(
     columns are ignored.
     """
     index = materialize(_rule_index(rules, prefix_bytes))
-    # Both sets are small: it takes rules of n * n / 2 characters in all to have n different lengths.
+    # Both sets are small: n different lengths take rules of n * n / 2 characters in all.
     depths, lengths, invalid = index.agg(
         F.collect_set("depth"), F.collect_set("path_length"), F.max("invalid")
     ).first()

@@ -111,9 +111,11 @@ def _encode_slice(vocabulary: Vocabulary, texts: list[bytes]) -> pa.Array:
         starts_word[spaces[np.diff(spaces, prepend=-4) > 3]] = True
     word_starts = np.flatnonzero(starts_word)
     buffers = [None, pa.py_buffer(word_starts), pa.py_buffer(data)]
-    words = pa.Array.from_buffers(pa.large_binary(), len(word_starts) - 1, buffers).dictionary_encode()
+    words = pa.Array.from_buffers(pa.large_binary(), len(word_starts) - 1, buffers)
+    words = words.dictionary_encode()
     ids = _encode_words(vocabulary, words.dictionary).take(words.indices)
-    return pa.ListArray.from_arrays(ids.offsets.take(word_starts.searchsorted(text_starts)), ids.values)
+    first_words = word_starts.searchsorted(text_starts)
+    return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
 
 
 def _encode_words(vocabulary: Vocabulary, words: pa.Array) -> pa.Array:

@@ -2,8 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder (see
 ``airstrata.llm.corpus``). All but the last return the five columns of ``documents``; other columns
-are dropped. Nulls pass through in any column that a stage does not read, and no documents in give no
-rows out.
+are dropped. Nulls pass through in any column that a stage does not read, and an empty table
+gives an empty one.
 """
 
 from __future__ import annotations
@@ -26,26 +26,36 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group that shares 80% of its five-word shingles, and that once."""
+    """Keep the smallest id of each group that shares 80% of its five-word shingles, once.
+
+    Rows without an id or without a word stay.
+    """
     return near_duplicates.drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by markers. Every row stays; a changed text gets its new length."""
     with_original = docs.select(*DOCUMENT_COLUMNS, F.col("text").alias("original"))
-    n_chars = F.when(F.col("text") != F.col("original"), F.length("text")).otherwise(F.col("n_chars"))
+    is_changed = F.col("text") != F.col("original")
+    n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("n_chars"))
     return pii.redact_personal_data(with_original).withColumn("n_chars", n_chars).drop("original")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the weighted mix, in shuffled shards. A document comes not at all, once or twice."""
+    """Draw the weighted mix, in shuffled shards. A document comes not at all, once or twice.
+
+    A repeated row counts as one document, and a text without a word is never drawn.
+    """
     docs = docs.select(*DOCUMENT_COLUMNS)
     weights = mixing.weights_in_turn(corpus.SOURCE_WEIGHTS)
     return mixing.apply_mix(docs, mixing.plan_mix(docs, weights))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, repeats included, its SentencePiece ids, and check that they decode again."""
+    """Give every row, repeats included, its SentencePiece ids, and check that they decode again.
+
+    An empty text gets no ids and a null text gets null.
+    """
     return tokenization.encode_checked(docs, load_vocabulary())
 
 

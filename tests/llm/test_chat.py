@@ -30,7 +30,8 @@ def least_cost(roles, last=None, insertions_left=3):
             options.append(POLICY.insert_cost + least_cost(roles, role, insertions_left - 1))
         if roles and (follows or role == last):
             naming = {None: POLICY.fill_cost, role: 0}.get(roles[0], POLICY.relabel_cost)
-            options.append(naming + POLICY.merge_cost * (role == last) + least_cost(roles[1:], role))
+            merging = POLICY.merge_cost * (role == last)
+            options.append(naming + merging + least_cost(roles[1:], role))
     return min(options)
 
 
@@ -59,7 +60,7 @@ def test_each_kind_of_repair_is_rendered(spark):
         ("narrator", None): "<user:0><assistant:1>",
         ("user", "tool", "assistant"): "<user:0><assistant:><tool:1><assistant:2>",
     }
-    rows = [(n, at, role, str(at)) for n, roles in enumerate(cases) for at, role in enumerate(roles)]
+    rows = [(n, at, role, str(at)) for n, case in enumerate(cases) for at, role in enumerate(case)]
     chats = format_conversations(frame(spark, rows, TURNS), template=TERSE).orderBy("conv_id")
     assert [row.text for row in chats.collect()] == list(cases.values())
 

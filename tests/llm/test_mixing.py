@@ -17,7 +17,7 @@ from airstrata.llm.mixing import (
     weights_in_turn,
     words_taken,
 )
-from airstrata.llm.shard_tree import deal_blocks, hypergeometric
+from airstrata.llm.shard_tree import deal_blocks, hypergeometric, multivariate_hypergeometric
 from tests.llm.samples import frame, words_of
 
 SMALL = MixSettings(block_words=64, min_shards=5, stretches=7)
@@ -89,7 +89,8 @@ def test_unnamed_sources_are_left_out(documents):
     weights = weights_by_name({"hot": 1, "b": 1})
     sources = plan_mix(documents, weights, MixSettings(budget=0.1)).sources.collect()
     half = pytest.approx(0.05 * sum(row.source_size for row in sources))
-    assert {row.origin.source: row.target for row in sources if row.quota} == {"hot": half, "b": half}
+    targets = {row.origin.source: row.target for row in sources if row.quota}
+    assert targets == {"hot": half, "b": half}
 
 
 @pytest.mark.parametrize("shards", [1, 7, 100])
@@ -115,6 +116,20 @@ def test_draws_are_hypergeometric(spark):
     assert mean == pytest.approx(500_000, abs=60) and deviation == pytest.approx(433, rel=0.1)
 
 
+def test_draws_of_several_kinds_are_jointly_hypergeometric(spark):
+    counts = [3, 1, 4, 0, 2]
+    drawn = multivariate_hypergeometric(F.lit(counts), F.lit(4), F.col("id"))
+    for outcome, count in spark.range(20_000).groupBy(drawn).count().collect():
+        chance = math.prod(map(math.comb, counts, outcome)) / math.comb(10, 4)
+        assert sum(outcome) == 4 and count / 20_000 == pytest.approx(chance, abs=0.01)
+
+
+def test_every_document_may_be_a_source_of_its_own(spark):
+    documents = spark.range(30_000).selectExpr("id AS doc_id", "'a b' AS text", "hex(id) AS source")
+    plan = plan_mix(documents, F.lit(1), MixSettings(budget=1, min_shards=3))
+    assert dict(plan.draws.groupBy("shard").count().collect()) == dict.fromkeys(range(3), 10_000)
+
+
 def test_odd_rows_and_clashing_columns(odd_documents, no_documents):
     twice = MixSettings(budget=2, min_shards=2)
     mixed = apply_mix(odd_documents, plan_mix(odd_documents, F.lit(1), twice))
@@ -127,4 +142,5 @@ def test_odd_rows_and_clashing_columns(odd_documents, no_documents):
 def test_the_query_mixes_the_corpus_without_python(spark, corpus_folder):
     mix = queries.source_mix(spark, corpus_folder)
     assert "Python" not in mix._jdf.queryExecution().executedPlan().toString()
-    assert_meets_targets(mix.join(read_table(spark, corpus_folder, "documents"), "doc_id").collect())
+    documents = read_table(spark, corpus_folder, "documents")
+    assert_meets_targets(mix.join(documents, "doc_id").collect())

@@ -54,7 +54,8 @@ def jumbles(spark):
     chance = random.Random(0)
     pieces = [
         *"a_@.+- \n(0129😀é\ufeff",
-        *("jo@ex.org", "10.0.0.255", "256", "00000000000007", "4111 1111 1111 1111", "+49 30 901820"),
+        *("jo@ex.org", "10.0.0.255", "256", "00000000000007"),
+        *("4111 1111 1111 1111", "+49 30 901820"),
     ]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(30))) for _ in range(1500)]
     return texts_frame(spark, [*texts, "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "1.2.3.99999999999"])

@@ -62,8 +62,8 @@ def test_the_quantile_sets_the_share_rejected_and_ties_stay(spark, ranker):
 
 def test_odd_rows_and_clashing_columns(spark, odd_documents, no_documents, ranker):
     labels = frame(spark, [(1, 1), (1, 1), (3, 1), (9, 1), (7, 0), (8, 0), (99, 0)], LABELS)
-    for preferences in (labels, labels.where("quality = 1"), labels.limit(0)):
-        rows = judged(odd_documents, fit_ranker(odd_documents, preferences_from_labels(preferences)))
+    for known in (labels, labels.where("quality = 1"), labels.limit(0)):
+        rows = judged(odd_documents, fit_ranker(odd_documents, preferences_from_labels(known)))
         assert len(rows) == len(ODD_DOCUMENTS)
         for row in rows:
             assert 0 <= row.score <= 1 and row.kept == (row.score >= 0.7)
@@ -80,7 +80,7 @@ def test_held_out_accuracy(spark, corpus_folder):
 
 
 def test_held_out_labels_have_no_influence(spark, corpus_folder, ranker, tmp_path):
-    flipped = F.when(corpus.held_out_for_quality(), 1 - F.col("quality")).otherwise(F.col("quality"))
+    flipped = F.col("quality").bitwiseXOR(corpus.held_out_for_quality().cast("int"))
     labels = corpus.read_table(spark, corpus_folder, "labels").withColumn("quality", flipped)
     labels.write.parquet(str(tmp_path / "labels.parquet"))
     documents = corpus.read_table(spark, corpus_folder, "documents").select("doc_id", "text")

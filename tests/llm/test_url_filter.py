@@ -18,8 +18,9 @@ RULES = "verdict string, host string, path string"
 
 
 def test_hosts_paths_and_precedence(spark):
+    www = "www.example.com"
     cases = {
-        "https://WWW.Example.com/en/a?x#y": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
+        "https://WWW.Example.com/en/a?x#y": (www, "/en/a", f"{www}/en/", "allow"),
         "http://m.example.com/en/": ("m.example.com", "/en/", "example.com/en/", "block"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
         "http://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
@@ -60,7 +61,8 @@ def test_odd_rows_and_clashing_columns(spark):
     kept = drop_blocked(pages, rules)
     assert kept.columns == pages.columns
     assert sorted(row.page_id or 0 for row in kept.collect()) == [0, 1, 2, 2]
-    assert [row.verdict for row in judge_urls(pages, rule_table(spark, [])).collect()] == ["allow"] * 5
+    without_rules = judge_urls(pages, rule_table(spark, [])).collect()
+    assert [row.verdict for row in without_rules] == ["allow"] * 5
     assert judge_urls(frame(spark, [], PAGES), rules).collect() == []
     with pytest.raises(ValueError, match="verdict"):
         judge_urls(pages, rule_table(spark, [UrlRule("deny", "org")]))
