@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-TOLERANCE = 1e-7
+TOLERANCE = 1e-12
 
 
 def fit_weights(
@@ -15,7 +15,7 @@ def fit_weights(
     """Minimize the mean logistic loss on the pairs' feature differences, plus a ridge penalty.
 
     ``winners`` and ``losers`` index the rows of ``features``. The loss is strictly convex, so
-    Newton steps with a line search always get the gradient below ``TOLERANCE``.
+    Newton steps with a line search converge. They end when one promises less than ``TOLERANCE``.
     """
 
     def margins(weights: np.ndarray) -> np.ndarray:
@@ -33,10 +33,10 @@ def fit_weights(
     while True:
         upsets = np.exp(-np.logaddexp(0, margins(weights)))
         gradient = penalty * weights - mean_difference(upsets)
-        if np.linalg.norm(gradient) <= TOLERANCE:
-            return weights
         curvature = upsets * (1 - upsets)
         step = _solve(lambda v: penalty * v + mean_difference(curvature * margins(v)), gradient)
+        if gradient @ step <= TOLERANCE:
+            return weights
         while loss(weights - step) > loss(weights) - 1e-4 * gradient @ step:
             step /= 2
         weights = weights - step

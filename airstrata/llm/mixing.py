@@ -6,8 +6,8 @@
 3. ``shard_tree`` deals the blocks out to the shards, and each shard shuffles its own documents.
 
 All of this is planned on a few numbers per document; texts move only in ``apply_mix``. No step
-groups documents by source alone, so one source may hold most of the corpus. Only the table of sources,
-one small row each and checked against ``MAX_SOURCES``, passes through a single task.
+groups documents by source alone, so one source may hold most of the corpus. Only the table of
+sources, one small row each and checked against ``MAX_SOURCES``, passes through a single task.
 """
 
 from __future__ import annotations
