@@ -83,7 +83,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to the very same text."""
-    return tokenization.encode_checked(read_table(spark, folder, "documents"), load_vocabulary())
+    return tokenization.encode(read_table(spark, folder, "documents"), load_vocabulary())
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

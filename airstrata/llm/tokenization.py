@@ -9,6 +9,8 @@ ends, so its path is traced where it is read, with no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -19,7 +21,7 @@ from airstrata.llm.columns import record
 from airstrata.llm.hashing import each_text
 from airstrata.llm.max_plus import ARROW_MATRIX, MATRIX, boundary_states
 from airstrata.llm.piece_lattice import Chunk, backtrace, split, transfer_matrix
-from airstrata.llm.vocabulary import Vocabulary, encode_normalized
+from airstrata.llm.vocabulary import Vocabulary, encode_in_slices
 from airstrata.sources.scratch import materialize
 
 CHUNK_CHARACTERS = 16_384
@@ -33,7 +35,9 @@ def encode(
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """For each row: ``doc_id``, ``text_sha256``, ``n_chunks`` and the ``token_ids`` of its text.
+    """For each row: ``doc_id``, ``token_ids``, ``round_trip``, ``n_chunks`` and ``n_tokens``.
+
+    All ids are decoded again, and ``round_trip`` tells whether that gave the very same text.
 
     No special tokens are added. An empty text has no ids and a null text has null. Ids of documents
     may be null or shared, and repeated rows come out repeated. Other columns are ignored. Documents
@@ -42,20 +46,36 @@ def encode(
     if chunk_characters < 4 * vocabulary.longest:
         raise ValueError(f"chunks must have at least {4 * vocabulary.longest} characters")
     shared = _broadcast(documents, vocabulary)
+    rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    is_giant = F.zeroifnull(F.length("text")) > chunk_characters
 
-    @F.arrow_udf("array<int>")
-    def only_path(texts: pa.Array) -> pa.Array:
+    chain = record(doc_id=F.col("doc_id"), digest=F.sha2("text", 256))
+    scanned = _scan(rows.where(is_giant).withColumn("chain", chain), shared, chunk_characters)
+    giants = decode(scanned, vocabulary).select(
+        "doc_id", "token_ids", F.sha2("text", 256).eqNullSafe(F.col("digest")), "n_chunks"
+    )
+    encoded = _only_paths(rows.where(~is_giant), shared).union(giants)
+    return encoded.withColumn("n_tokens", F.zeroifnull(F.array_size("token_ids")).cast("long"))
+
+
+def _only_paths(documents: DataFrame, shared: Broadcast) -> DataFrame:
+    """Encode and decode in one worker, which hands each slice on before it starts the next."""
+
+    def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(*shared.value)
-        ids = encode_normalized(vocabulary, map(vocabulary.processor.normalize, each_text(texts)))
-        return pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())
+        for batch in batches:
+            normalized = map(vocabulary.processor.normalize, each_text(batch["text"]))
+            for ids in encode_in_slices(vocabulary, normalized):
+                (keys, texts), batch = batch[: len(ids)].columns, batch[len(ids) :]
+                ids = pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())
+                pairs = zip(ids, texts.cast(pa.large_binary()))
+                same = (_text_of(vocabulary, row) == text.as_py() for row, text in pairs)
+                yield pa.record_batch([keys, ids, pa.array(same, pa.bool_())], schema.names)
 
-    key = record(doc_id=F.col(doc_id), text_sha256=F.sha2(text, 256))
-    rows = documents.select(key.alias("chain"), F.col(text).alias("text"))
-    is_giant = F.zeroifnull(F.length("text")) > chunk_characters
-    single = rows.where(~is_giant).select(
-        "chain.*", F.lit(1).alias("n_chunks"), only_path("text").alias("token_ids")
-    )
-    return single.unionByName(_scan(rows.where(is_giant), shared, chunk_characters))
+    schema = documents.selectExpr(
+        "doc_id", "CAST(NULL AS array<int>) AS token_ids", "true AS round_trip"
+    ).schema
+    return documents.mapInArrow(trace, schema).withColumn("n_chunks", F.lit(1))
 
 
 def _scan(giants: DataFrame, shared: Broadcast, chunk_characters: int) -> DataFrame:
@@ -106,29 +126,19 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_i
 
     @F.arrow_udf("string")
     def spelled(lists: pa.Array) -> pa.Array:
-        processor = Vocabulary(*shared.value).processor
-
-        def text_of(row: pa.ListScalar) -> str | None:
-            if not row.is_valid or row.values.null_count:
-                return None
-            if len(ids := row.values.to_numpy()) == 0:
-                return ""
-            return processor.decode(ids) if 0 <= ids.min() <= ids.max() < len(processor) else None
-
-        return pa.array(map(text_of, lists), pa.string(), size=len(lists))
+        vocabulary = Vocabulary(*shared.value)
+        return pa.array((_text_of(vocabulary, row) for row in lists), pa.string(), size=len(lists))
 
     return encoded.withColumn("text", spelled(F.col(token_ids).cast("array<int>")))
 
 
-def encode_checked(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``encode``, with ``n_tokens`` and with ``round_trip``: whether decoding restores the text."""
-    return decode(encode(documents, vocabulary), vocabulary).select(
-        "doc_id",
-        "n_chunks",
-        F.zeroifnull(F.array_size("token_ids")).cast("long").alias("n_tokens"),
-        "token_ids",
-        F.sha2("text", 256).eqNullSafe(F.col("text_sha256")).alias("round_trip"),
-    )
+def _text_of(vocabulary: Vocabulary, row: pa.ListScalar) -> bytes | None:
+    if not row.is_valid or row.values.null_count:
+        return None
+    if len(ids := row.values.to_numpy()) == 0:
+        return b""
+    is_known = 0 <= ids.min() and ids.max() < len(vocabulary.processor)
+    return vocabulary.processor.decode(ids).encode() if is_known else None
 
 
 def _broadcast(rows: DataFrame, vocabulary: Vocabulary) -> Broadcast:

@@ -87,15 +87,20 @@ def _ranks_alternatives(processor: SentencePieceProcessor) -> bool:
 
 
 def encode_normalized(vocabulary: Vocabulary, texts: Iterable[bytes]) -> pa.Array:
-    """The list of ids of each normalized text. Working memory is bounded by ``SLICE_BYTES``."""
-    done, waiting, size = [], [], 0
+    """The list of ids of each normalized text."""
+    return pa.concat_arrays(list(encode_in_slices(vocabulary, texts)))
+
+
+def encode_in_slices(vocabulary: Vocabulary, texts: Iterable[bytes]) -> Iterator[pa.Array]:
+    """``encode_normalized`` for about ``SLICE_BYTES`` at a time, which bounds the memory."""
+    waiting, size = [], 0
     for text in texts:
         if size > SLICE_BYTES:
-            done.append(_encode_slice(vocabulary, waiting))
+            yield _encode_slice(vocabulary, waiting)
             waiting, size = [], 0
         waiting.append(text)
         size += len(text)
-    return pa.concat_arrays([*done, _encode_slice(vocabulary, waiting)])
+    yield _encode_slice(vocabulary, waiting)
 
 
 def _encode_slice(vocabulary: Vocabulary, texts: list[bytes]) -> pa.Array:

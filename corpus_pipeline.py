@@ -56,7 +56,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     An empty text gets no ids and a null text gets null.
     """
-    return tokenization.encode_checked(docs, load_vocabulary())
+    return tokenization.encode(docs, load_vocabulary())
 
 
 STAGES = [

@@ -90,12 +90,13 @@ def test_chunks_spread_over_tasks_give_the_same_ids(spark, vocabulary):
     for row in encode(texts_frame(spark, texts), vocabulary, chunk_characters=64).collect():
         assert row.token_ids == vocabulary.processor.encode(texts[row.doc_id])
         assert (row.n_chunks > 1) == (len(texts[row.doc_id]) > 64)
+        assert row.round_trip == ("▁" not in texts[row.doc_id])
 
 
 def test_odd_rows_make_the_round_trip(odd_documents, no_documents, vocabulary):
     restored = decode(encode(odd_documents.union(odd_documents), vocabulary), vocabulary)
-    expected = Counter(row[:2] for row in ODD_DOCUMENTS * 2)
-    assert Counter(restored.select("doc_id", "text").collect()) == expected
+    expected = Counter((*row[:2], True) for row in ODD_DOCUMENTS * 2)
+    assert Counter(restored.select("doc_id", "text", "round_trip").collect()) == expected
     assert decode(encode(no_documents, vocabulary), vocabulary).collect() == []
 
 
