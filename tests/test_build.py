@@ -17,7 +17,7 @@ from airstrata.settings import Period
 from airstrata.sources.folders import Folder
 from airstrata.sources.scratch import shared_folder
 from airstrata.warehouse import Warehouse
-from tests.samples import WEATHER_LINES, at, rows_of, utc, write_file, write_sources
+from tests.samples import WEATHER_LINES, at, bag_of, rows_of, utc, write_file, write_sources
 
 RUN_TIME = utc("08-01 12:00")
 OPEN_END = datetime(5998, 12, 31, 23, 59, 59, 999000)
@@ -172,3 +172,24 @@ def test_the_command_line_builds_and_queries_a_warehouse(spark, tmp_path, capsys
     cli.main(["build", root, "--airports", write_sources(tmp_path).airport_location])
     cli.main(["sql", root, "SELECT name FROM dds_dict.dict_airports WHERE iata_code = 'LAR'"])
     assert "Laramie Field" in capsys.readouterr().out
+
+
+def test_the_command_line_adds_to_and_retracts_from_a_warehouse(warehouse, tmp_path, monkeypatch):
+    def run(command, *arguments):
+        cli.main([command, warehouse.root.uri, *map(str, arguments)])
+
+    monkeypatch.setattr(cli, "create_session", lambda: warehouse.spark)
+    sources = write_sources(tmp_path / "in")
+    (tmp_path / "stations.txt").write_text("KLAR=KLAR.csv\n")
+    run(
+        "build",
+        *("--airports", sources.airport_location),
+        *("--flights", sources.flight_location, "--flight-months", "2024-01"),
+        *("--weather", sources.weather_location, "--station-files", tmp_path / "stations.txt"),
+    )
+    run("append-month", sources.flight_location, "2024-02")
+    run("append-weather", sources.weather_location)
+    assert warehouse.read(tables.CANCELLED_FLIGHTS).count() == 2
+    assert bag_of(warehouse.read(tables.RAW_WEATHER), "station") == {("KJAC",): 3, ("KLAR",): 1}
+    run("retract-weather", "2000-01-01", "3000-01-01")
+    assert warehouse.read(tables.WEATHER_HISTORY).isEmpty()

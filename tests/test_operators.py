@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from airstrata.operators import graph, ranking, spatial
 from airstrata.operators.history import with_validity
 from airstrata.operators.timeline import Timeline
-from airstrata.sources.scratch import Scratch
 from tests.samples import at, bag_of, frame, rows_of
 
 TIMELINE = Timeline(["key"], "time")
@@ -119,9 +118,7 @@ def test_each_version_ends_a_millisecond_before_the_next_starts(spark, rows):
         starts = [time for _, time, _ in versions[1:]] + [datetime(5999, 1, 1)]
         expected |= {(*row, end - timedelta(milliseconds=1)) for row, end in zip(versions, starts)}
     readings = frame(spark, SERIES_SCHEMA, rows)
-    for scratch in (None, Scratch(spark)):
-        result = with_validity(readings, TIMELINE, ["value"], "valid_to", scratch)
-        assert bag_of(result) == Counter(expected)
+    assert bag_of(with_validity(readings, TIMELINE, ["value"], "valid_to")) == Counter(expected)
 
 
 def test_percentiles_take_the_value_at_the_position_rounded_up(spark):
