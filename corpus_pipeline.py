@@ -16,9 +16,12 @@ from airstrata.llm.corpus import DOCUMENT_COLUMNS
 from airstrata.llm.vocabulary import load_vocabulary
 from airstrata.sources.scratch import Scratch, materialize
 
+BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the ranker learned from the folder's labels rejects, and texts without a word."""
+    _use_small_batches(spark)
     ranker = corpus.train_ranker(spark, sf_dir)
     rated = quality_ranker.with_strength(docs.select(*DOCUMENT_COLUMNS), ranker)
     judged = quality_ranker.with_verdict(rated, quality_ranker.quantile_cut(rated, ranker))
@@ -30,6 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Rows without an id or without a word stay.
     """
+    _use_small_batches(spark)
     return near_duplicates.drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
@@ -56,9 +60,16 @@ def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     An empty text gets no ids and a null text gets null.
     """
+    _use_small_batches(spark)
     return tokenization.encode(docs, load_vocabulary())
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Each task holds several copies of an Arrow batch outside the heap. A size once set stays."""
+    if spark.conf.get(BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(BATCH_SIZE_SETTING, "8m")
+
+
 STAGES = [
     ("quality_classifier", keep_good_documents),
     ("minhash_near_dedup", drop_near_duplicates),
