@@ -19,6 +19,8 @@ from airstrata.functions.parsing import parse_field
 from airstrata.functions.values import any_of
 from airstrata.operators.projection import evaluate_once
 
+BETWEEN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+
 
 @dataclass(frozen=True)
 class DelimitedFormat:
@@ -44,7 +46,7 @@ class DelimitedFormat:
 
         numbers = {name: number for number, name in enumerate(self.fields, start=1)}
         misfits = [
-            F.when(misfit, fault(numbers[name], self._texts[name]))
+            F.when(misfit, fault(numbers[name], _unescaped(self._texts[name])))
             for name, misfit in self._misfits.items()
         ]
         malformed = F.when(F.col("_texts").isNull(), fault(0, F.lit(None).cast("string")))
@@ -60,17 +62,20 @@ class DelimitedFormat:
         return line.rlike(rf"\A{self._field}(?:{re.escape(self.separator)}{self._field})*+\z")
 
     def _split(self, lines: DataFrame) -> DataFrame:
-        """Add the typed fields, and ``_texts``: their unquoted text, or null if malformed."""
+        """Add the typed fields, and ``_texts``: what their quotes enclose, or null if malformed.
+
+        The pattern itself leaves the quotes out: a function over the array would not be compiled.
+        """
         separator, line = re.escape(self.separator), F.col("line_text")
         shape = rf"\A{self._field}(?:{separator}{self._field}){{{len(self.fields) - 1}}}\z"
-        each_field = F.lit(f"{separator}({self._field})")
-        written = F.regexp_extract_all(F.concat(F.lit(self.separator), line), each_field)
-        texts = F.when(line.rlike(shape), F.transform(written, _unquoted))
+        each_field = F.lit(f'{separator}"?+((?<="){BETWEEN_QUOTES}|[^"{separator}]*+)')
+        enclosed = F.regexp_extract_all(F.concat(F.lit(self.separator), line), each_field)
+        texts = F.when(line.rlike(shape), enclosed)
         return evaluate_once(lines, {"_texts": texts}).withColumns(self._values)
 
     @property
     def _field(self) -> str:
-        return rf'(?:"[^"]*+(?:""[^"]*+)*+"|[^"{re.escape(self.separator)}]*+)'
+        return rf'(?:"{BETWEEN_QUOTES}"|[^"{re.escape(self.separator)}]*+)'
 
     @cached_property
     def _texts(self) -> dict[str, Column]:
@@ -78,12 +83,15 @@ class DelimitedFormat:
 
     @cached_property
     def _values(self) -> dict[str, Column]:
-        return {name: parse_field(self._texts[name], kind) for name, kind in self.fields.items()}
+        return {
+            name: _unescaped(text) if kind == "string" else parse_field(text, kind)
+            for (name, kind), text in zip(self.fields.items(), self._texts.values())
+        }
 
     @cached_property
     def _misfits(self) -> dict[str, Column]:
         return {
-            name: self._texts[name].isNotNull() & F.col(name).isNull()
+            name: (self._texts[name] != "") & F.col(name).isNull()
             for name, data_type in self.fields.items()
             if data_type != "string"
         }
@@ -93,6 +101,5 @@ class DelimitedFormat:
         return F.col("_texts").isNull() | any_of(self._misfits.values())
 
 
-def _unquoted(field: Column) -> Column:
-    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inside).otherwise(field))
+def _unescaped(text: Column) -> Column:
+    return F.when(text != "", F.replace(text, F.lit('""'), F.lit('"')))

@@ -60,10 +60,10 @@ def test_every_short_line_splits_as_it_does_by_hand(spark, alphabet, longest):
 
 def test_faults_name_each_misfit_field_or_the_whole_line(spark):
     # Deliberately corrupt lines, made up for the test.
-    texts = ["1;x;2.5", 'one;x;"1,5"', "1;x", ';;""']
+    texts = ["1;x;2.5", 'one;x;"1,5"', "1;x", ';;""', '"1"";";x;']
     file_format = DelimitedFormat({"n": "int", "text": "string", "d": "decimal(4,1)"}, ";")
     faults = file_format.faults(frame(spark, "line_no int, line_text string", enumerate(texts, 1)))
-    assert set(rows_of(faults)) == {(2, 1, "one"), (2, 3, "1,5"), (3, 0, None)}
+    assert set(rows_of(faults)) == {(2, 1, "one"), (2, 3, "1,5"), (3, 0, None), (5, 1, '1";')}
 
 
 def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):
