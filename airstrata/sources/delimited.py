@@ -64,14 +64,19 @@ class DelimitedFormat:
     def _split(self, lines: DataFrame) -> DataFrame:
         """Add the typed fields, and ``_texts``: what their quotes enclose, or null if malformed.
 
-        The pattern itself leaves the quotes out: a function over the array would not be compiled.
+        A line is read once. Each match starts where the last one ended, so the first fault ends the
+        list. A lone quote, which no field can hold, is put behind the line: it turns up after the
+        last field only if all were sound. The pattern itself leaves the quotes out, since a
+        function over the array would not be compiled.
         """
-        separator, line = re.escape(self.separator), F.col("line_text")
-        shape = rf"\A{self._field}(?:{separator}{self._field}){{{len(self.fields) - 1}}}\z"
-        each_field = F.lit(f'{separator}"?+((?<="){BETWEEN_QUOTES}|[^"{separator}]*+)')
-        enclosed = F.regexp_extract_all(F.concat(F.lit(self.separator), line), each_field)
-        texts = F.when(line.rlike(shape), enclosed)
-        return evaluate_once(lines, {"_texts": texts}).withColumns(self._values)
+        separator = re.escape(self.separator)
+        quoted = f'(?<="){BETWEEN_QUOTES}(?="{separator})'
+        plain = f'(?<!")[^"{separator}]*+(?={separator})'
+        each_field = rf'\G(?:"(?!\z))?+({plain}|{quoted}|"\z)"?+{separator}?+'
+        closed = F.concat("line_text", F.lit(f'{self.separator}"'))
+        matched = lines.withColumn("_matches", F.regexp_extract_all(closed, F.lit(each_field)))
+        texts = F.when(F.get("_matches", len(self.fields)) == '"', F.col("_matches"))
+        return evaluate_once(matched, {"_texts": texts}).withColumns(self._values)
 
     @property
     def _field(self) -> str:
