@@ -87,10 +87,15 @@ def rounded(converted: DataFrame) -> DataFrame:
     return converted.withColumns({name: round_half_even(F.col(name)) for name in FRACTIONAL})
 
 
+def as_staged(converted: DataFrame) -> DataFrame:
+    """Distinct converted flights as ``stg.flights`` stores them: with an id, and rounded."""
+    return rounded(with_flight_id(converted))
+
+
 def stage_flights(raw: DataFrame, period: Period = REPORTING_PERIOD) -> Screened:
     """Staged flights of all origins. Repeats are dropped before rounding, not after."""
     converted, rejected = screen_flights(raw, period)
-    return Screened(rounded(with_flight_id(converted.distinct())), rejected)
+    return Screened(as_staged(converted.distinct()), rejected)
 
 
 def refresh_staged_flights(

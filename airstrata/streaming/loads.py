@@ -58,12 +58,14 @@ def start_flight_staging(
     table = tables.STAGED_FLIGHTS
 
     def append_new(batch: DataFrame, load: Load, scratch: Scratch) -> None:
-        staged, rejected = flights.stage_flights(batch, period)
-        staged, _ = run_together(
+        converted, rejected = flights.screen_flights(batch, period)
+        distinct, _ = run_together(
             warehouse.spark,
-            lambda: scratch.materialize(staged),
+            lambda: scratch.materialize(converted.distinct()),
             lambda: add_to_quarantine(warehouse, table, rejected, load),
         )
+        # The ids would take twice the room of all other values, so they are derived afterwards.
+        staged = flights.as_staged(distinct)
         warehouse.append(table, warehouse.lacking(table, staged, "flight_id"), load)
 
     return sink.start(warehouse, table, raw_flights, append_new, **trigger)

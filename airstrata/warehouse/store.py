@@ -175,9 +175,16 @@ class Warehouse:
         """Those of the stored ``rows`` whose key the table lacks.
 
         Only the keys of the months that they touch are read, and for few rows none is shuffled.
+        Rows of a month that the table does not hold yet are not joined at all.
         """
-        stored = self.read_or_empty(table, table.months_of(rows)).select(key)
-        return rows.join(stored.join(rows, key, "left_semi"), key, "left_anti").select(rows.columns)
+        stored = self.months(table)
+        held = [month for month in table.months_of(rows) if month in stored or ANY_MONTH in stored]
+        if not held:
+            return rows
+        may_repeat = table.month().isin(held)
+        doubtful = rows.where(may_repeat)
+        repeats = self.read(table, held).select(key).join(doubtful, key, "left_semi")
+        return rows.where(~may_repeat).unionByName(doubtful.join(repeats, key, "left_anti"))
 
     def attach(self, table: Table, location: str) -> None:
         """Make Parquet data that lies elsewhere the contents of a table, not sorted into months."""
@@ -322,8 +329,11 @@ class Warehouse:
         self._audit(table, self._scan(table, table.schema, written), stored)
 
     def _audit(self, table: Table, rows: DataFrame, stored: DataFrame | None = None) -> None:
+        suspects = table.violations(rows, stored, by_hash=True)
+        if suspects is None or suspects.count() == 0:
+            return
         violations = table.violations(rows, stored)
-        if violations is not None and violations.count() > 0:
+        if violations.count() > 0:
             report = Table(f"{table}_violations", dict(violations.dtypes))
             self.replace(report, violations)
             raise ConstraintViolation(table, self.read(report))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstrata.functions.timestamps import month_label, to_utc_wall_clock
-from airstrata.functions.values import coerce
+from airstrata.functions.values import any_of, coerce
 from airstrata.operators import constraints
 from airstrata.operators.projection import union_all
 
@@ -99,23 +99,30 @@ class Table:
             return [UNDATED]
         return sorted(month for (month,) in rows.select(self.month()).distinct().collect())
 
-    def violations(self, rows: DataFrame, stored: DataFrame | None = None) -> DataFrame | None:
+    def violations(
+        self, rows: DataFrame, stored: DataFrame | None = None, by_hash: bool = False
+    ) -> DataFrame | None:
         """The ``rule``, ``offender`` and ``row_count`` of each violation; None without rules.
 
         ``stored`` rows are known to be sound, and count only if one of ``rows`` has their key.
+        ``by_hash`` shuffles 64 bits instead of each key. That misses no violation, but may report
+        one too many, and does not name the offending keys.
         """
 
-        def holders(key: Sequence[str]) -> DataFrame:
-            new = rows.select(*key)
-            if stored is None:
-                return new
-            return new.union(stored.select(*key).join(new, list(key), "left_semi"))
+        def holders(key: Sequence[str]) -> tuple[DataFrame, list[str]]:
+            if by_hash:
+                is_complete = ~any_of(F.col(name).isNull() for name in key)
+                key = [F.when(is_complete, F.xxhash64(*key)).alias("key_hash")]
+            keys = rows.select(*key)
+            if stored is not None:
+                keys = keys.union(stored.select(*key).join(keys, keys.columns, "left_semi"))
+            return keys, keys.columns
 
         found = {}
         if key := self.primary_key:
-            found["primary_key"] = constraints.primary_key_violations(holders(key), key)
+            found["primary_key"] = constraints.primary_key_violations(*holders(key))
         if key := self.unique:
-            found["unique"] = constraints.unique_violations(holders(key), key)
+            found["unique"] = constraints.unique_violations(*holders(key))
         if self.not_null:
             incomplete = constraints.null_violations(rows, self.not_null).groupBy(*self.not_null)
             found["not_null"] = incomplete.agg(F.count("*").alias("row_count"))

@@ -15,11 +15,11 @@ from airstrata.marts import queries as marts
 from airstrata.operators.history import with_validity
 from airstrata.operators.joins import lookup
 from airstrata.operators.timeline import Timeline
-from airstrata.plans import facts
+from airstrata.plans import facts, flights
 from airstrata.plans import queries as plans
 from airstrata.sources.scratch import Scratch
 from airstrata.warehouse import Table
-from tests.samples import session_settings
+from tests.samples import raw_flights, session_settings
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -131,3 +131,22 @@ def test_an_append_is_audited_without_regrouping_the_stored_keys(spark):
     table = Table("stg.numbers", {"id": "bigint"}, primary_key=["id"])
     plan = plan_of(table.violations(spark.range(5), stored=spark.range(10**12)))
     assert re.search(r"BroadcastHashJoin .*LeftSemi.*\n.*Range \(0, 1000000000000", plan)
+
+
+def test_flights_of_a_new_month_are_not_joined_to_the_stored_ids(spark, warehouse):
+    table = tables.STAGED_FLIGHTS
+    warehouse.replace(table, flights.stage_flights(raw_flights(spark, {})).accepted)
+    arriving = raw_flights(spark, {}, {"dest_code": "SLC"}, {"flight_dt": "2/5/2024"})
+    staged = Scratch(spark).materialize(flights.stage_flights(arriving).accepted)
+    new = warehouse.lacking(table, staged, "flight_id")
+    assert re.search(r"Union\n.*Filter.*\n.*FileScan", plan_of(new))
+    found = sorted((row.flight_date.month, row.dest_airport_dk) for row in new.collect())
+    assert found == [(1, "SLC"), (2, "DEN")]
+
+
+def test_keys_that_only_share_a_hash_pass_the_audit(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda name: F.col(name) % 2)
+    table = Table("stg.numbers", {"id": "bigint"}, primary_key=["id"])
+    assert table.violations(spark.range(5), by_hash=True).count() == 2
+    warehouse.replace(table, spark.range(5))
+    assert warehouse.read(table).count() == 5
