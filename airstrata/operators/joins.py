@@ -30,5 +30,5 @@ def matching(
     rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str = "left_semi"
 ) -> DataFrame:
     """A semi or anti join on columns in which, unlike in ``lookup``, nulls are equal."""
-    values = F.struct(*columns).alias("_values")
-    return rows.select("*", values).join(others.select(values), "_values", how).drop("_values")
+    values = F.struct(*columns)
+    return rows.join(others.select(values.alias("_values")), values == F.col("_values"), how)

@@ -24,13 +24,16 @@ READING = tuple(tables.STAGED_WEATHER.columns)
 READINGS_IN_TIME = Timeline(["station"], "local_time")
 
 
-def screen_weather(raw: DataFrame) -> Screened:
-    """Split raw readings, batch or stream, by whether their time can be read. Repeats stay."""
+def screen_weather(raw: DataFrame, keep: Sequence[str] = ()) -> Screened:
+    """Split raw readings, batch or stream, by whether their time can be read. Repeats stay.
+
+    Readable rows have the staged values and the raw columns named in ``keep``.
+    """
     rows = evaluate_once(raw, {"parsed_time": parse_day_first_timestamp(F.col("local_time"))})
     unreadable = F.col("local_time").isNotNull() & F.col("parsed_time").isNull()
     readable = rows.where(~unreadable).withColumn("local_time", F.col("parsed_time"))
     return Screened(
-        tables.STAGED_WEATHER.by_position(readable.select(*RAW_FIELDS)),
+        readable.select(*RAW_FIELDS, *keep).toDF(*READING, *keep),
         rows.where(unreadable).select(F.lit("bad_time").alias("reason"), *raw.columns),
     )
 

@@ -6,12 +6,14 @@ gains or loses a reading are computed again, and only months with a changed vers
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstrata import tables
+from airstrata.functions.keys import row_hash
 from airstrata.functions.timestamps import shift, wall_clock
 from airstrata.operators.history import OPEN_END, is_open, next_start
 from airstrata.operators.joins import lookup, matching
@@ -30,7 +32,8 @@ from airstrata.sources.scratch import Scratch
 from airstrata.tables import RAW_WEATHER, STAGED_WEATHER, WEATHER_HISTORY
 from airstrata.warehouse import LOAD_TIME, Load, Warehouse
 
-FORMER_VALUES = {"old_hash_key": "hash_key", "old_effective_to_dttm": "effective_to_dttm"}
+OLD_END = "old_effective_to_dttm"
+FORMER_VALUES = ("old_hash_key", OLD_END)
 MOMENT = ("station", "local_time")
 
 
@@ -45,8 +48,7 @@ def merge_readings(warehouse: Warehouse, raw: DataFrame, load: Load, scratch: Sc
 
     def find_changes() -> DataFrame:
         reopened, fences = reopen_around(warehouse, readings, scratch)
-        former = (F.max(name).alias(name) for name in FORMER_VALUES)
-        merged = union_all([reopened, readings]).groupBy(*READING).agg(*former)
+        merged = _one_row_per_reading(reopened, readings)
         return scratch.materialize(_moved_versions(merged, fences))
 
     changes, *_ = run_together(
@@ -70,24 +72,26 @@ def retract_loads(
     """
     raw = warehouse.read(RAW_WEATHER)
     is_withdrawn = (F.col(LOAD_TIME) >= start) & (F.col(LOAD_TIME) < end)
-    withdrawn = scratch.materialize(weather.stage_weather(raw.where(is_withdrawn)).accepted)
-    remaining = weather.screen_weather(raw.where(~is_withdrawn)).accepted
-    sent_again = matching(remaining, withdrawn, READING)
-    gone = scratch.materialize(matching(withdrawn, sent_again, READING, "left_anti"))
+    delivered = weather.screen_weather(raw, keep=[LOAD_TIME]).accepted.groupBy(*READING)
+    gone = delivered.agg(F.every(is_withdrawn).alias("is_gone")).where("is_gone")
+    gone = scratch.materialize(gone)
 
     def staying(readings: DataFrame) -> DataFrame:
         return matching(readings, gone, READING, "left_anti")
 
-    reopened, fences = reopen_around(warehouse, weather.screen_readings(gone).accepted, scratch)
-    extended = scratch.materialize(_moved_versions(staying(reopened), fences))
-    removed = matching(reopened, gone, READING).select(
+    lost = weather.screen_readings(gone).accepted
+    reopened, fences = reopen_around(warehouse, lost, scratch)
+    judged = scratch.materialize(_one_row_per_reading(reopened, lost).dropna(subset=[OLD_END]))
+    extended = scratch.materialize(_moved_versions(judged.where(F.isnull("is_gone")), fences))
+    removed = judged.where("is_gone").select(
         F.col("station").alias("airport_rk"),
         F.col("local_time").alias("effective_from_dttm"),
         F.lit(False).alias("is_current_flg"),
         *weather.history_measures(),
-        *FORMER_VALUES,
+        _old_hash_key(map(F.col, READING)),
+        OLD_END,
     )
-    changes = union_all([extended, scratch.materialize(removed)])
+    changes = union_all([extended, removed])
     _commit(warehouse, outdated=changes, current=extended, load=Load())
 
     unfit = staying(warehouse.read(quarantine_name(WEATHER_HISTORY)))
@@ -111,11 +115,11 @@ def reopen_around(
 ) -> tuple[DataFrame, DataFrame]:
     """The stored versions that touch the days of the readings, and the fences around them.
 
-    The versions come as readings with ``FORMER_VALUES``. A fence is a moment at which an untouched
+    The versions come as readings with their ``OLD_END``. A fence is a moment at which an untouched
     version starts. The version that leads into a day nearly always starts in its month or the one
     before. Other months are searched only for stations that are new or were silent for longer.
     """
-    start, old_end = F.col("local_time"), F.col("old_effective_to_dttm")
+    start, old_end = F.col("local_time"), F.col(OLD_END)
     reach = F.when(is_open(old_end), wall_clock("9999-12-31")).otherwise(next_start(old_end))
     touched = scratch.materialize(weather.READINGS_IN_TIME.touched_days(readings))
 
@@ -145,24 +149,42 @@ def reopen_around(
     return reopened.drop("led_into"), fences.subtract(reopened.select(*MOMENT))
 
 
-def _as_readings(versions: DataFrame) -> DataFrame:
-    return versions.select(
-        F.col("airport_rk").alias("station"),
-        F.col("effective_from_dttm").alias("local_time"),
+def _reading_of_version() -> list[Column]:
+    return [
+        F.col("airport_rk"),
+        F.col("effective_from_dttm"),
         *(
-            F.col(tables.AS_REPORTED.get(name, name)).cast(staged_type).alias(name)
+            F.col(tables.AS_REPORTED.get(name, name)).cast(staged_type)
             for name, staged_type in tables.WEATHER_MEASURES.items()
         ),
-        *(F.col(source).alias(name) for name, source in FORMER_VALUES.items()),
-    )
+    ]
+
+
+def _as_readings(versions: DataFrame) -> DataFrame:
+    """The key stays behind: it outweighs all other values, and follows from them."""
+    return versions.select(*_reading_of_version(), "effective_to_dttm").toDF(*READING, OLD_END)
+
+
+def _old_hash_key(reading: Iterable[Column]) -> Column:
+    old_end = F.col(OLD_END)
+    return F.when(old_end.isNotNull(), row_hash(*reading, old_end)).alias("old_hash_key")
+
+
+def _one_row_per_reading(*sides: DataFrame) -> DataFrame:
+    """Each reading of any side, with the further columns of all sides that hold it."""
+    rows = union_all(sides)
+    further = (F.max(name).alias(name) for name in rows.columns if name not in READING)
+    return rows.groupBy(*READING).agg(*further)
 
 
 def _moved_versions(readings: DataFrame, fences: DataFrame) -> DataFrame:
     """Version readings between their fences, and keep those that are not stored with that end."""
     fenced = union_all([readings, fences.withColumn("is_fence", F.lit(True))])
-    versions = weather.to_versions(fenced, keep=[*FORMER_VALUES, "is_fence"])
-    is_unchanged = F.col("effective_to_dttm").eqNullSafe(F.col("old_effective_to_dttm"))
-    return versions.where(F.isnull("is_fence") & ~is_unchanged).drop("is_fence")
+    versions = weather.to_versions(fenced, keep=[OLD_END, "is_fence"])
+    is_unchanged = F.col("effective_to_dttm").eqNullSafe(F.col(OLD_END))
+    moved = versions.where(F.isnull("is_fence") & ~is_unchanged)
+    values = moved.drop(OLD_END, "is_fence").columns
+    return moved.select(*values, _old_hash_key(_reading_of_version()), OLD_END)
 
 
 def _commit(warehouse: Warehouse, outdated: DataFrame, current: DataFrame, load: Load) -> None:

@@ -223,3 +223,14 @@ def test_an_airport_can_change_disappear_and_come_back(spark, warehouse):
         ("B", 2, "same", False, True),
         ("B", 3, "same", True, False),
     ]
+
+
+def test_a_retraction_names_the_former_keys_without_carrying_them_along(spark, warehouse):
+    withdrawn = {"local_time": "05.01.2024 07:00", "processed_dttm": utc("05-02 00:00")}
+    build_weather(warehouse, [{"p": Decimal("765.1"), "ff10": " 7"}, withdrawn])
+    keys = bag_of(warehouse.read(tables.WEATHER_HISTORY), "hash_key")
+    staged, scratch = warehouse.read(tables.STAGED_WEATHER), Scratch(spark)
+    reopened, _ = weather_changes.reopen_around(warehouse, staged, scratch)
+    assert reopened.columns == [*weather.READING, "old_effective_to_dttm"]
+    may = utc("05-01 00:00"), utc("06-01 00:00")
+    assert bag_of(weather_changes.retract_loads(warehouse, *may, scratch), "old_hash_key") == keys
