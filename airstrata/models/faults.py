@@ -38,6 +38,7 @@ SLUGGISH_STUCK_SECONDS = 24 * HOUR
 # A station counts as frozen only if all its instruments rest together less often than this.
 FROZEN_BELOW_CHANCE = 0.001
 
+MOMENT = ("station", "local_time")
 INSTRUMENT = ("station", "measure")
 READING = (*INSTRUMENT, "local_time", "value")
 SERIES = Timeline(INSTRUMENT, "local_time")
@@ -54,20 +55,77 @@ def faulty_readings(staged: DataFrame) -> DataFrame:
     """
     scratch = Scratch(staged.sparkSession, "faults")
     numeric = [F.col(name).cast("double") for name in ORDINARY_STEPS]
-    values = (
-        scratch.materialize(staged.select("station", "local_time", *numeric))
-        .unpivot(["station", "local_time"], list(ORDINARY_STEPS), "measure", "value")
-        .dropna()
+    readings = staged.select(*MOMENT, *numeric).dropna(subset=list(MOMENT))
+    readings = scratch.materialize(readings)
+    series = _series(readings, scratch)
+    faults = _spikes(readings, series, scratch).unionByName(_stuck(series, scratch))
+    return faults.select("station", "local_time", "measure", "value", "fault", "severity")
+
+
+def _series(readings: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each instrument's moments: ``low``, ``high``, the ``previous`` one and ``rolling_median``.
+
+    Only the few moments at either end of a day are shuffled per instrument, to meet the next day's.
+    """
+    daily = scratch.materialize(_daily_series(readings))
+    ends = daily.where("is_near_end").drop("previous", "rolling_median")
+    stitched = _with_rolling_median(SERIES.with_neighbours(ends, ["low", "high", "local_time"]))
+    columns = [*INSTRUMENT, "local_time", "low", "high", "previous", "rolling_median"]
+    stitched = scratch.materialize(stitched.where("is_at_end").select(columns))
+    return daily.where("NOT is_at_end").select(columns).unionByName(stitched)
+
+
+def _daily_series(readings: DataFrame) -> DataFrame:
+    """The series as far as one day tells, with a station's instruments sorted as one row.
+
+    A moment ``is_at_end`` if its median needs another day, and ``is_near_end`` if such a median
+    needs it.
+    """
+
+    def of_instrument(name: str) -> Column:
+        def neighbour(offset: int, value: str = f"low_{name}") -> Column:
+            function = f"{'lead' if offset > 0 else 'lag'}({value}, {abs(offset)}) IGNORE NULLS"
+            same_day = "PARTITION BY day, station ORDER BY local_time"
+            return F.expr(f"{function} OVER ({same_day})") if offset else F.col(value)
+
+        def day_ends_within(reach: int) -> Column:
+            return neighbour(-reach).isNull() | neighbour(reach).isNull()
+
+        around = F.array(*map(neighbour, range(-LONGEST_SPIKE, LONGEST_SPIKE + 1)))
+        low, high_before = neighbour(0), neighbour(-1, f"high_{name}")
+        # Only a repeat needs the time before it, and nulls take no room.
+        time_before = F.when(low == high_before, neighbour(-1, f"time_{name}"))
+        return F.struct(
+            low.alias("low"),
+            F.col(f"high_{name}").alias("high"),
+            F.struct(
+                neighbour(-1).alias("low"),
+                high_before.alias("high"),
+                time_before.alias("local_time"),
+            ).alias("previous"),
+            F.sort_array(around)[LONGEST_SPIKE].alias("rolling_median"),
+            day_ends_within(LONGEST_SPIKE).alias("is_at_end"),
+            day_ends_within(2 * LONGEST_SPIKE).alias("is_near_end"),
+        )
+
+    moments = readings.groupBy(*MOMENT).agg(
+        *(F.min(name).alias(f"low_{name}") for name in ORDINARY_STEPS),
+        *(F.max(name).alias(f"high_{name}") for name in ORDINARY_STEPS),
     )
-    moments = values.groupBy(*INSTRUMENT, "local_time").agg(
-        F.min("value").alias("low"), F.max("value").alias("high")
+    time = F.col("local_time")
+    times = {f"time_{name}": F.when(F.isnotnull(f"low_{name}"), time) for name in ORDINARY_STEPS}
+    return (
+        moments.withColumn("day", time.cast("date"))
+        .repartition("day", "station")
+        .withColumns(times)
+        .select(*MOMENT, *(of_instrument(name).alias(name) for name in ORDINARY_STEPS))
+        .unpivot(list(MOMENT), list(ORDINARY_STEPS), "measure", "instrument")
+        .select(*MOMENT, "measure", "instrument.*")
+        .dropna(subset=["low"])
     )
-    series = scratch.materialize(SERIES.with_neighbours(moments, ["low", "high"]))
-    faults = _spikes(values, series, scratch).unionByName(_stuck(series, scratch))
-    return faults.select("station", "local_time", "measure", "value", "fault", "severity")
 
 
-def _spikes(values: DataFrame, series: DataFrame, scratch: Scratch) -> DataFrame:
+def _spikes(readings: DataFrame, series: DataFrame, scratch: Scratch) -> DataFrame:
     steps = series.withColumn("step", F.round(F.abs(F.col("low") - F.col("previous.low")), 1))
     normal = exact_percentiles(series, INSTRUMENT, "low", {"usual_low": 10, "usual_high": 90}).join(
         exact_percentiles(steps.dropna(subset=["step"]), INSTRUMENT, "step", {"large_step": 90}),
@@ -83,9 +141,14 @@ def _spikes(values: DataFrame, series: DataFrame, scratch: Scratch) -> DataFrame
         astray = F.when(median.between(lowest, highest), F.abs(value - median))
         return F.greatest(astray, lowest - value, value - highest) / tolerance
 
-    compared = lookup(_with_rolling_median(series), normal.drop("size"), INSTRUMENT, "inner")
+    compared = lookup(series, scratch.materialize(normal.drop("size")), INSTRUMENT, "inner")
     worst = F.greatest(severity("low"), severity("high"))
     suspect = scratch.materialize(compared.where(worst >= 1))
+    values = (
+        lookup(readings, suspect.select(*MOMENT), MOMENT, "left_semi")
+        .unpivot(list(MOMENT), list(ORDINARY_STEPS), "measure", "value")
+        .dropna()
+    )
     return (
         lookup(values, suspect, [*INSTRUMENT, "local_time"], "inner")
         .select(*READING, F.lit("spike").alias("fault"), severity("value").alias("severity"))
@@ -124,12 +187,18 @@ def _stuck(series: DataFrame, scratch: Scratch) -> DataFrame:
     habits = series.groupBy(*INSTRUMENT).agg(F.count("*").alias("readings"), repeat_share)
     habits = scratch.materialize(habits)
     repeats = series.where(is_repeat & ~may_rest)
-    repeats = repeats.select(*READING[:-1], "position", value.alias("value"))
+    follows = F.col("previous.local_time").alias("follows")
+    repeats = repeats.select(*READING[:-1], follows, value.alias("value"))
 
     def within(line: Timeline, runs: DataFrame) -> DataFrame:
         end = F.col("last.local_time").alias("end")
         spans = scratch.materialize(runs.select(*line.keys, "first.local_time", end, "severity"))
-        return line.as_of_join(repeats, spans).where(F.col("local_time") <= F.col("end"))
+        day = F.col("local_time").cast("date")
+        covered = F.explode(F.sequence(day, F.col("end").cast("date"))).alias("day")
+        days = spans.select(*line.keys, covered).distinct()
+        nearby = lookup(repeats.withColumn("day", day), days, days.columns, "left_semi")
+        nearby = scratch.materialize(nearby.drop("day"))
+        return line.as_of_join(nearby, spans).where(F.col("local_time") <= F.col("end"))
 
     return (
         within(SERIES, _long_rests(repeats, habits, scratch))
@@ -141,7 +210,7 @@ def _stuck(series: DataFrame, scratch: Scratch) -> DataFrame:
 
 def _long_rests(repeats: DataFrame, habits: DataFrame, scratch: Scratch) -> DataFrame:
     """The runs of one instrument that are too long to come by chance anywhere in its series."""
-    runs = SERIES.merge_runs(repeats, lambda one, other: other["position"] == one["position"] + 1)
+    runs = SERIES.merge_runs(repeats, lambda one, other: other["follows"] == one["local_time"])
     runs = scratch.materialize(runs)
     lengths = exact_percentiles(runs, INSTRUMENT, "length", {"long_run": 90})
     # Values that rest in plateaus go on resting more often than their share of repeats says.

@@ -17,6 +17,7 @@ from airstrata.marts import queries as marts
 from airstrata.marts import summaries
 from airstrata.models import faults, flight_outcomes, linear, regimes
 from airstrata.models import queries as models
+from airstrata.sources.scratch import Scratch
 from airstrata.sql_statements import statement
 from tests.comparison import run_sql
 from tests.samples import at, bag_of, frame, raw_flights, rows_of, session_settings
@@ -282,3 +283,27 @@ def test_frozen_stations_in_the_extract_are_flagged_and_little_else(spark, folde
     stuck = models.detect_faulty_readings(spark, folder).where("fault = 'stuck'")
     flagged = set(rows_of(stuck, "station", "local_time"))
     assert len(flagged & frozen) >= 0.85 * max(len(frozen), len(flagged))
+
+
+def test_series_worked_out_by_day_equal_whole_ones_despite_gaps(spark):
+    # Made-up readings: full and nearly empty days, and instruments that often report nothing.
+    chance = random.Random(3)
+    counts = enumerate([24, 1, 2, 20, 7, 13, 3, 24, 6])
+    hours = sorted(24 * day + hour for day, n in counts for hour in chance.sample(range(24), n))
+    times = [at("01-01 00:00") + timedelta(hours=hour) for hour in hours]
+    shares = dict(zip(faults.ORDINARY_STEPS, (1, 0.9, 0.7, 0.4, 0.1, 0)))
+    series = {
+        name: {time: float(chance.randrange(9)) for time in times if chance.random() < share}
+        for name, share in shares.items()
+    }
+    expected = set()
+    for name, values in series.items():
+        lows = list(values.values())
+        for place, time in enumerate(values):
+            around = sorted(lows[max(place - 3, 0) : place + 4])
+            expected.add((name, time, lows[place - 1] if place else None, around[len(around) // 2]))
+    schema = "station string, local_time timestamp_ntz, " + ", ".join(f"{n} double" for n in shares)
+    rows = [("KJAC", time, *(values.get(time) for values in series.values())) for time in times]
+    found = faults._series(frame(spark, schema, rows), Scratch(spark))
+    columns = ["measure", "local_time", "previous.low", "rolling_median"]
+    assert bag_of(found, *columns) == dict.fromkeys(expected, 1)
