@@ -130,40 +130,57 @@ class Timeline:
         """
         row = F.struct(*(name for name in rows.columns if name not in self.keys))
         single_rows = self._with_day(rows).select(
-            *self._day_keys(),
-            self.time,
-            row.alias("first"),
-            row.alias("last"),
-            F.lit(1).alias("length"),
-            *totals,
+            *self._day_keys(), self.time, row.alias("last"), F.lit(1).alias("length"), *totals
         )
-        daily = self._merge_neighbours(single_rows, linked, totals)
+        daily = self._merge_neighbours(single_rows, self._day_keys(), "last", linked, totals)
 
         def linked_overnight(earlier: Column, later: Column) -> Column:
             days = [neighbour[self.time].cast("date") for neighbour in (earlier, later)]
             return (days[0] < days[1]) & linked(earlier, later)
 
-        # Only the first and last run of a day can go on; the others stay in their day's group.
-        edges_together = daily.withColumn(DAY, F.when(~F.col("_at_edge"), F.col(DAY)))
-        runs = self._merge_neighbours(edges_together, linked_overnight, totals)
+        # Only the first and last run of a day can go on; the others are not shuffled again.
+        edges = daily.where("_at_edge")
+        joined = self._merge_neighbours(edges, self.keys, "first", linked_overnight, totals)
+        runs = daily.where("NOT _at_edge").unionByName(joined)
         return runs.select(*self.keys, "first", "last", "length", *totals)
 
-    def _merge_neighbours(self, runs: DataFrame, linked: Link, totals: Sequence[str]) -> DataFrame:
-        within = self._within_day()
-        continues = linked(F.col("_earlier"), F.col("first")).eqNullSafe(True)
-        return (
+    def _merge_neighbours(
+        self, runs: DataFrame, group: Sequence[str], first: str, linked: Link, totals: Sequence[str]
+    ) -> DataFrame:
+        """A merged run is read off its outer members, so only ``totals`` need a second sort."""
+        within = Window.partitionBy(*group).orderBy(self.time)
+        so_far = within.rowsBetween(Window.unboundedPreceding, 0)
+        opens, closes = F.col("_opens"), F.col("_closes")
+        marked = (
             runs.withColumn("_earlier", F.lag("last").over(within))
-            .withColumn("_is_last", F.lead(self.time).over(within).isNull())
-            .withColumn("_run", F.count_if(~continues).over(within))
-            .groupBy(*self._day_keys(), "_run")
-            .agg(
-                F.min(self.time).alias(self.time),
-                F.min_by("first", self.time).alias("first"),
-                F.max_by("last", self.time).alias("last"),
-                F.bool_or(F.col("_earlier").isNull() | F.col("_is_last")).alias("_at_edge"),
-                *(F.sum(name).alias(name) for name in ["length", *totals]),
+            .withColumn("_opens", ~linked(F.col("_earlier"), F.col(first)).eqNullSafe(True))
+            .withColumn("_opens", opens | F.isnull("_earlier"))
+            .withColumns(
+                {
+                    "_next_opens": F.lead(opens).over(within),
+                    "_run": F.count_if(opens).over(so_far),
+                    "_rows": F.sum("length").over(so_far),
+                }
             )
+            .withColumn("_closes", F.coalesce("_next_opens", F.lit(True)))
+        )
+        whole_run = Window.partitionBy(*group, "_run").orderBy(self.time)
+        summed = marked.withColumns({name: F.sum(name).over(whole_run) for name in totals})
+
+        def at_opening(value: Column) -> Column:
+            return F.when(opens, value).otherwise(F.lag(value).over(within))
+
+        outer = summed.where(opens | closes).select(
+            *self.keys,
+            self.time,
+            at_opening(F.col(first)).alias("first"),
+            "last",
+            (F.col("_rows") - at_opening(F.col("_rows") - F.col("length"))).alias("length"),
+            *totals,
+            ((F.col("_run") == 1) | F.isnull("_next_opens")).alias("_at_edge"),
+            closes,
         )
+        return outer.where(closes).drop("_closes")
 
     def _day_keys(self) -> list[str]:
         return [*self.keys, DAY]

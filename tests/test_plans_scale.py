@@ -150,3 +150,13 @@ def test_keys_that_only_share_a_hash_pass_the_audit(spark, warehouse, monkeypatc
     assert table.violations(spark.range(5), by_hash=True).count() == 2
     warehouse.replace(table, spark.range(5))
     assert warehouse.read(table).count() == 5
+
+
+def test_runs_are_merged_with_one_sort_of_all_rows_in_a_task(spark):
+    time = shift(wall_clock("2024-01-01"), F.col("id"), "HOUR").alias("time")
+    rows = spark.range(200).select((F.col("id") % 2).alias("key"), time, "id")
+    runs = Timeline(["key"], "time").merge_runs(rows, lambda _, later: later["id"] % 50 > 1)
+    plan = plan_of(runs)
+    assert "Aggregate" not in plan and plan.count("Sort [") == plan.count("Exchange")
+    found = sorted(runs.select("first.id", "last.id", "length").collect())
+    assert found == [(start, start + 48, 25) for start in range(200) if start % 50 < 2]
