@@ -34,8 +34,9 @@ def with_validity(
     time, is_marker = F.col(series.time), F.col("_is_marker")
     order = [time, *(F.col(name).asc_nulls_last() for name in tie_breaks)]
     salt = F.pmod(F.xxhash64(*tie_breaks), F.lit(TIE_SALTS))
+    # A sort is fastest if its first column tells most rows apart.
     salt_if_overtaken = F.lead(salt).over(
-        Window.partitionBy(*series.keys, time, salt).orderBy(*order)
+        Window.partitionBy(time, *series.keys, salt).orderBy(*order)
     )
 
     goes_on_at = F.coalesce("next_day_start", wall_clock(OPEN_END)).alias(series.time)

@@ -25,8 +25,10 @@ Link = Callable[[Column, Column], Column]
 def days_within(first: Column, last: Column) -> Column:
     """How many of a series' ``touched_days`` lie from the day of one time to that of another."""
     first, last = first.cast("date"), last.cast("date")
-    return F.when(first == last, F.array_contains("days", first).cast("int")).otherwise(
-        F.size(F.filter("days", lambda day: day.between(first, last)))
+    return (
+        F.when(first > last, 0)
+        .when(first == last, F.array_contains("days", first).cast("int"))
+        .otherwise(F.size(F.filter("days", lambda day: day.between(first, last))))
     )
 
 

@@ -57,7 +57,7 @@ def merge_readings(warehouse: Warehouse, raw: DataFrame, load: Load, scratch: Sc
         lambda: add_to_quarantine(warehouse, STAGED_WEATHER, unreadable, load),
         lambda: complete_quarantine(warehouse, WEATHER_HISTORY, unfit),
     )
-    _commit(warehouse, outdated=changes, current=changes, load=load)
+    _commit(warehouse, outdated=changes, current=changes, load=load, scratch=scratch)
     return changes
 
 
@@ -92,7 +92,7 @@ def retract_loads(
         OLD_END,
     )
     changes = union_all([extended, removed])
-    _commit(warehouse, outdated=changes, current=extended, load=Load())
+    _commit(warehouse, outdated=changes, current=extended, load=Load(), scratch=scratch)
 
     unfit = staying(warehouse.read(quarantine_name(WEATHER_HISTORY)))
     unreadable = warehouse.read(quarantine_name(STAGED_WEATHER)).where(~is_withdrawn)
@@ -146,7 +146,7 @@ def reopen_around(
     has_successor = next_start(old_end) != wall_clock(OPEN_END)
     starts.append(reopened.where(has_successor).select("station", next_start(old_end)))
     fences = union_all(moments.toDF(*MOMENT) for moments in starts)
-    return reopened.drop("led_into"), fences.subtract(reopened.select(*MOMENT))
+    return reopened.drop("led_into"), scratch.materialize(fences.subtract(reopened.select(*MOMENT)))
 
 
 def _reading_of_version() -> list[Column]:
@@ -187,10 +187,14 @@ def _moved_versions(readings: DataFrame, fences: DataFrame) -> DataFrame:
     return moved.select(*values, _old_hash_key(_reading_of_version()), OLD_END)
 
 
-def _commit(warehouse: Warehouse, outdated: DataFrame, current: DataFrame, load: Load) -> None:
+def _commit(
+    warehouse: Warehouse, outdated: DataFrame, current: DataFrame, load: Load, scratch: Scratch
+) -> None:
     """Swap versions in the months of the ``outdated`` ones, which cover the ``current`` ones."""
     months = WEATHER_HISTORY.months_of(outdated)
     old_keys = outdated.select(F.col("old_hash_key").alias("hash_key")).dropna()
+    # Stored, the keys are known to be few if they are, and the months are then not shuffled.
+    old_keys = scratch.materialize(old_keys)
     kept = warehouse.read_or_empty(WEATHER_HISTORY, months).join(old_keys, "hash_key", "left_anti")
     changed = WEATHER_HISTORY.conform(current.drop(*FORMER_VALUES), load.time)
     warehouse.replace_months(WEATHER_HISTORY, kept.unionByName(changed), months, load)

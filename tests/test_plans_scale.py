@@ -14,7 +14,7 @@ from airstrata.functions.timestamps import shift, wall_clock
 from airstrata.marts import queries as marts
 from airstrata.operators.history import with_validity
 from airstrata.operators.joins import lookup
-from airstrata.operators.timeline import Timeline
+from airstrata.operators.timeline import Timeline, days_within
 from airstrata.plans import facts, flights
 from airstrata.plans import queries as plans
 from airstrata.sources.scratch import Scratch
@@ -160,3 +160,11 @@ def test_runs_are_merged_with_one_sort_of_all_rows_in_a_task(spark):
     assert "Aggregate" not in plan and plan.count("Sort [") == plan.count("Exchange")
     found = sorted(runs.select("first.id", "last.id", "length").collect())
     assert found == [(start, start + 48, 25) for start in range(200) if start % 50 < 2]
+
+
+def test_an_empty_span_does_not_search_the_touched_days(spark):
+    # Any search of this list would give null.
+    days = F.lit(None).cast("array<date>")
+    start = shift(wall_clock("2024-01-01"), F.col("id"), "HOUR")
+    counted = days_within(shift(start, 1, "DAY"), start)
+    assert spark.range(3).withColumn("days", days).select(counted).collect() == [(0,)] * 3
