@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from datetime import date
 
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,12 +20,12 @@ from airstrata.marts.departures import (
     LOW_VISIBILITY_KM,
     STRONG_WIND_METRES_PER_SECOND,
 )
-from airstrata.models.linear import fit_chance, fit_mean, fit_with_best_penalty
+from airstrata.models.linear import CODE_SLOTS, fit_with_best_penalty
+from airstrata.operators.projection import evaluate_once
 from airstrata.settings import DELAYED_FROM_MINUTES
 
 FLIGHT = ("carrier_code", "carrier_flight_num", "origin_airport_dk", "scheduled_dep")
 CODES = ("carrier_code", "origin_airport_dk", "dest_airport_dk")
-CODE_SLOTS = 2**13
 CLEAR_VISIBILITY_KM = 16
 
 # A few absurd arrival times must not drag the fit, so training clips its labels at these quantiles.
@@ -63,7 +63,7 @@ def predict_arrival_delay(with_weather: DataFrame, score_from: date) -> DataFram
     past, future = _split(rows.withColumn("label", change), score_from)
     if credible := past.agg(F.percentile("label", CREDIBLE_QUANTILES)).first()[0]:
         past = past.withColumn("label", _clip(F.col("label"), *credible))
-    future = fit_with_best_penalty(fit_mean, past, _is_held_out(score_from))(future)
+    future = fit_with_best_penalty(past, _is_held_out(score_from), logistic=False)(future)
     predicted = F.round(delay + F.col("prediction"), DIGITS).alias("predicted_arr_delay")
     return future.select(*FLIGHT, "dep_delay_min", "arr_delay_min", predicted)
 
@@ -71,7 +71,7 @@ def predict_arrival_delay(with_weather: DataFrame, score_from: date) -> DataFram
 def _with_chance(rows: DataFrame, outcome: str, score_from: date) -> DataFrame:
     labelled = _with_features(rows).withColumn("label", F.col(outcome).cast("double"))
     past, future = _split(labelled, score_from)
-    scored = fit_with_best_penalty(fit_chance, past, _is_held_out(score_from))(future)
+    scored = fit_with_best_penalty(past, _is_held_out(score_from), logistic=True)(future)
     return scored.withColumn("chance", F.round("prediction", DIGITS))
 
 
@@ -80,7 +80,7 @@ def _is_held_out(score_from: date) -> Column:
 
 
 def _with_features(rows: DataFrame, **further: Column) -> DataFrame:
-    """Add ``features``. Measures are clipped to what is plausible, and a missing one is 0."""
+    """Add ``numbers`` and ``codes``. Measures are clipped to the plausible; a missing one is 0."""
     vision = _clip(F.col("horiz_vision"), 0, CLEAR_VISIBILITY_KM)
     wind = _clip(F.col("wind_speed"), 0, 30)
     measured = {
@@ -97,11 +97,18 @@ def _with_features(rows: DataFrame, **further: Column) -> DataFrame:
         "distance": _clip(F.col("distance_miles"), 0, 5000),
         **further,
     }
-    numbers = {name: value.cast("double") for name, value in measured.items()}
-    rows = rows.withColumns(numbers).fillna(0.0, subset=list(measured))
-    hasher = FeatureHasher(inputCols=list(CODES), outputCol="codes", numFeatures=CODE_SLOTS)
-    assembler = VectorAssembler(inputCols=[*measured, "codes"], outputCol="features")
-    return assembler.transform(hasher.transform(rows))
+    numbers = (F.zeroifnull(value.cast("double")).alias(name) for name, value in measured.items())
+    hasher = FeatureHasher(inputCols=list(CODES), outputCol="hashed", numFeatures=CODE_SLOTS)
+    hashed = F.unwrap_udt("hashed")
+    codes = (
+        F.struct(
+            F.zeroifnull(F.get("entries.indices", place)).alias("slot"),
+            F.zeroifnull(F.get("entries.values", place)).alias("amount"),
+        )
+        for place in range(len(CODES))
+    )
+    rows = evaluate_once(hasher.transform(rows), {"entries": hashed})
+    return rows.withColumns({"numbers": F.struct(*numbers), "codes": F.struct(*codes)})
 
 
 def _timed_departures(with_weather: DataFrame) -> DataFrame:

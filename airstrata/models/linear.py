@@ -1,22 +1,32 @@
-"""Penalized linear models, fitted until they converge, from rows of ``features`` and ``label``."""
+"""Penalized linear models, fitted until they converge by Newton's method.
+
+Examples have a ``label``, a struct of ``numbers``, and a struct of ``codes``, each of which is a
+``slot`` and its ``amount``. One pass over all examples sums the slope and curvature of the loss for
+all penalties at once, and a handful of passes suffice. Only those sums reach the driver: at most
+one for each pair of weights, however many examples there are.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
+from itertools import count, islice
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.session import run_together
+from airstrata.sources.scratch import Scratch
 
 # A fit ends when its loss has settled. One that is still going after so many passes is an error.
 GIVE_UP_AFTER = 2000
+# It has settled once a step promises less than this share of the loss.
+SETTLED = 1e-9
+STEPS_BETWEEN_PASSES = 3000
+BATCHES_AT_A_TIME = 16
+CODE_SLOTS = 2**13
 
 Predictor = Callable[[DataFrame], DataFrame]
 
@@ -31,56 +41,206 @@ class Penalty(NamedTuple):
     strength: float
     lasso_share: float
 
-    def settings(self, examples: int, spread: float) -> dict[str, float]:
-        return {
-            "regParam": self.strength * spread / math.sqrt(examples),
-            "elasticNetParam": self.lasso_share,
-            "maxIter": GIVE_UP_AFTER,
-        }
+    def rates(self, examples: int, spread: float) -> tuple[float, float]:
+        """What lasso and ridge charge for standardized weights, beside the mean loss."""
+        rate = self.strength * spread / math.sqrt(examples)
+        return rate * self.lasso_share, rate * (1 - self.lasso_share)
 
 
-PENALTIES = (Penalty(4.0, 1.0), Penalty(2.0, 1.0), Penalty(1.0, 1.0), Penalty(100.0, 0.0))
+class _Sums(NamedTuple):
+    """One model's totals. The curvature is a symmetric matrix, listed by ``row`` and ``column``."""
 
+    loss: float
+    squared_error: float
+    slope: np.ndarray
+    row: np.ndarray
+    column: np.ndarray
+    curvature: np.ndarray
 
-def require_convergence(passes: int, allowed: int) -> None:
-    if passes >= allowed:
-        raise NotConverged(f"the fit had not settled after {passes} passes")
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.row, self.curvature * vector[self.column], len(vector))
 
+    def moments(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each feature's mean, and its squared deviations summed, both weighted by curvature."""
+        first, second = (
+            np.bincount(self.row, self.curvature * (self.column == other), len(self.slope))
+            for other in (0, self.row)
+        )
+        scatter = second - first**2 / first[0]
+        return first / first[0], np.where(scatter > 1e-11 * second, scatter, 0.0)
 
-def fit_chance(examples: DataFrame, penalty: Penalty) -> Predictor:
-    """Logistic regression. Its ``prediction`` is the chance of label 1."""
-    count, mean, spread = _describe_labels(examples)
-    if not spread:
-        return lambda rows: rows.withColumn("prediction", F.lit((mean * count + 1) / (count + 2)))
-    model = LogisticRegression(**penalty.settings(count, spread)).fit(examples)
-    require_convergence(model.summary.totalIterations, model.getMaxIter())
-    chance = vector_to_array(F.col("probability"))[1]
-    return lambda rows: model.transform(rows).withColumn("prediction", chance)
 
+PENALTIES = (Penalty(4.0, 1.0), Penalty(2.0, 1.0), Penalty(1.0, 1.0), Penalty(100.0, 0.0))
 
-def fit_mean(examples: DataFrame, penalty: Penalty) -> Predictor:
-    """Least squares. Its ``prediction`` is the expected label."""
-    count, mean, spread = _describe_labels(examples)
-    if not spread:
-        return lambda rows: rows.withColumn("prediction", F.lit(mean))
-    model = LinearRegression(solver="l-bfgs", **penalty.settings(count, spread)).fit(examples)
-    require_convergence(model.summary.totalIterations, model.getMaxIter())
-    return model.transform
 
+def require_convergence(passes: int, allowed: int) -> None:
+    if passes >= allowed:
+        raise NotConverged(f"the fit had not settled after {passes} passes")
 
-def fit_with_best_penalty(
-    fit: Callable[[DataFrame, Penalty], Predictor], examples: DataFrame, is_held_out: Column
-) -> Predictor:
-    """Fit all examples with the penalty under which the others predict the held-out ones best."""
 
-    def held_out_error(penalty: Penalty) -> float:
-        scored = fit(examples.where(~is_held_out), penalty)(examples.where(is_held_out))
-        error = scored.agg(F.avg((F.col("prediction") - F.col("label")) ** 2)).first()[0]
+def fit_with_best_penalty(examples: DataFrame, is_held_out: Column, logistic: bool) -> Predictor:
+    """Fit all examples with the penalty under which the others predict the held-out ones best.
+
+    The ``prediction`` is the chance of label 1 if ``logistic``, and otherwise the expected label by
+    least squares.
+    """
+    numbers, codes = _fields(examples, "numbers"), _fields(examples, "codes")
+    flat = {f"number_{place}": number for place, number in enumerate(numbers)}
+    for place, code in enumerate(codes):
+        flat |= {f"slot_{place}": code["slot"], f"amount_{place}": code["amount"]}
+    flat |= {"label": F.col("label"), "is_held_out": is_held_out}
+    with Scratch(examples.sparkSession, "examples") as scratch:
+        stored = scratch.materialize(examples.select(*(v.alias(name) for name, v in flat.items())))
+        trials = _fit(stored.where("NOT is_held_out"), PENALTIES, logistic)
+        held_out = stored.where("is_held_out")
+        size = max(held_out.count(), 1)
         # Equal models must tie whatever the order in which tasks add up.
-        return round(error or 0.0, 9)
-
-    errors = run_together(examples.sparkSession, *(partial(held_out_error, p) for p in PENALTIES))
-    return fit(examples, PENALTIES[errors.index(min(errors))])
+        _, totals = _sum_up(held_out, trials, logistic)
+        errors = [round(sums.squared_error / size, 9) for sums in totals]
+        (weights,) = _fit(stored, [PENALTIES[errors.index(min(errors))]], logistic).tolist()
+
+    by_slot = ",".join(map(repr, weights[-CODE_SLOTS:]))
+    by_slot = F.split(F.lit(by_slot), ",").cast("array<double>")
+    margin = sum((number * w for number, w in zip(numbers, weights[1:])), F.lit(weights[0]))
+    margin = sum((by_slot[code["slot"]] * code["amount"] for code in codes), margin)
+    prediction = 1 / (1 + F.exp(-margin)) if logistic else margin
+    return lambda rows: rows.withColumn("prediction", prediction)
+
+
+def _fields(rows: DataFrame, struct: str) -> list[Column]:
+    return [F.col(struct)[name] for name in rows.schema[struct].dataType.names]
+
+
+def _fit(examples: DataFrame, penalties: Sequence[Penalty], logistic: bool) -> np.ndarray:
+    """One row of weights per penalty: the intercept, then the numbers', then the slots'."""
+    size, mean, spread = _describe_labels(examples)
+    n_numbers = sum(name.startswith("number_") for name in examples.columns)
+    weights = np.zeros((len(penalties), 1 + n_numbers + CODE_SLOTS))
+    if logistic and not spread:
+        mean = (mean * size + 1) / (size + 2)
+    weights[:, 0] = math.log(mean / (1 - mean)) if logistic else mean
+    if not spread:
+        return weights
+
+    unsettled = list(range(len(penalties)))
+    best, lowest = weights.copy(), [math.inf] * len(penalties)
+    for passes in count(1):
+        require_convergence(passes, GIVE_UP_AFTER)
+        used, totals = _sum_up(examples, weights[unsettled], logistic)
+        if passes == 1:
+            # All examples still have the same curvature, so it shows the features' variances.
+            variance = totals[0].moments()[1] / (size - 1) / (mean * (1 - mean) if logistic else 1)
+        for model, sums in zip(unsettled.copy(), totals):
+            lasso, ridge = penalties[model].rates(size, spread)
+            lasso = lasso * size * np.sqrt(variance)
+            ridge = ridge * size * variance / (1 if logistic else spread)
+            now = weights[model, used]
+            cost = sums.loss + lasso @ np.abs(now) + ridge @ now**2 / 2
+            if cost > lowest[model] * (1 + SETTLED):
+                weights[model] = (weights[model] + best[model]) / 2
+                continue
+            best[model], lowest[model] = weights[model], cost
+            step = _newton_step(sums, now, lasso, ridge)
+            weights[model, used] += step
+            if step @ sums.times(step) <= SETTLED * cost:
+                unsettled.remove(model)
+        if not unsettled:
+            return weights
+
+
+def _newton_step(sums: _Sums, now: np.ndarray, lasso: np.ndarray, ridge: np.ndarray) -> np.ndarray:
+    """The step to the lowest point of the penalized quadratic, by accelerated proximal descent.
+
+    The intercept is free, so it always takes the value that centres the features.
+    """
+    means, scatter = sums.moments()
+    stiffness = np.where(scatter > 0, scatter + ridge, 1.0)
+    slope = sums.slope - means * sums.slope[0]
+
+    def centred(step: np.ndarray) -> np.ndarray:
+        return np.concatenate([[-means[1:] @ step[1:]], step[1:]])
+
+    point, ahead, streak, caution = now, now, 0, 1.0
+    for _ in range(STEPS_BETWEEN_PASSES):
+        rate = (scatter > 0) / (caution * stiffness)
+        moved = ahead - rate * (slope + sums.times(centred(ahead - now)) + ridge * ahead)
+        moved = np.sign(moved) * np.maximum(np.abs(moved) - rate * lasso, 0)
+        move = moved - ahead
+        distance = stiffness @ move**2
+        if distance <= 1e-22 * sums.loss:
+            point = moved
+            break
+        if centred(move) @ sums.times(centred(move)) + ridge @ move**2 > 1.01 * caution * distance:
+            caution *= 1.5
+            continue
+        streak = streak + 1 if (stiffness * move) @ (moved - point) > 0 else 0
+        point, ahead = moved, moved + (moved - point) * streak / (streak + 3)
+    step = centred(point - now)
+    step[0] -= sums.slope[0] / sums.curvature[(sums.row == 0) & (sums.column == 0)].sum()
+    return step
+
+
+def _sum_up(
+    examples: DataFrame, weights: np.ndarray, logistic: bool
+) -> tuple[np.ndarray, list[_Sums]]:
+    """One pass: the weights that the examples use, and each model's totals over those weights.
+
+    Tasks fill the cells of a table with one row and column per weight, which plus its transpose is
+    the curvature. One more row holds the slope, and a last one the loss and the squared error.
+    """
+    width, at_a_time = weights.shape[1], BATCHES_AT_A_TIME
+    names = [f"model_{number}" for number in range(len(weights))]
+
+    def cells_of(rows: pa.Table) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+        def columns(kind: str) -> list[np.ndarray]:
+            return [rows[name].to_numpy() for name in rows.column_names if name.startswith(kind)]
+
+        label = rows["label"].to_numpy()
+        numbers = np.array([np.ones(len(label)), *columns("number_")])
+        dense = np.arange(len(numbers))
+        slots = [slot.astype(np.int64) + len(dense) for slot in columns("slot_")]
+        codes = list(zip(slots, columns("amount_")))
+        margin = weights[:, dense] @ numbers + sum(weights[:, at] * amount for at, amount in codes)
+        if logistic:
+            softplus = np.logaddexp(0, margin)
+            chance = np.exp(margin - softplus)
+            loss, error, bend = softplus - label * margin, chance - label, chance * (1 - chance)
+        else:
+            loss, error, bend = (margin - label) ** 2 / 2, margin - label, np.ones_like(margin)
+
+        yield (width + 1) * width + np.arange(2), np.c_[loss.sum(axis=1), (error**2).sum(axis=1)]
+        yield width * width + dense, error @ numbers.T
+        yield np.add.outer(dense * width, dense), [(numbers * b) @ numbers.T / 2 for b in bend]
+        for place, (slot, amount) in enumerate(codes):
+            seen, index = np.unique(slot, return_inverse=True)
+            bent = bend * amount
+            yield width * width + seen, [np.bincount(index, e * amount) for e in error]
+            yield seen * width + seen, [np.bincount(index, b * amount) / 2 for b in bent]
+            mixed = [[np.bincount(index, b * number) for number in numbers] for b in bent]
+            yield np.add.outer(dense * width, seen), mixed
+            for other_slot, other_amount in codes[:place]:
+                pairs, index = np.unique(slot * width + other_slot, return_inverse=True)
+                yield pairs, [np.bincount(index, b * other_amount) for b in bent]
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(batches, at_a_time)):
+            for cells, values in cells_of(pa.Table.from_batches(some)):
+                yield pa.record_batch([cells.ravel(), *map(np.ravel, values)], ["cell", *names])
+
+    schema = ", ".join(["cell bigint", *(f"{name} double" for name in names)])
+    totals = examples.mapInArrow(tally, schema).groupBy("cell").sum(*names).toArrow()
+    cells, *models = (column.to_numpy() for column in totals.sort_by("cell").columns)
+    row, column = np.divmod(cells, width)
+    used, inner = column[row == width], row < width
+    one, other = np.searchsorted(used, row[inner]), np.searchsorted(used, column[inner])
+    both_ways = np.r_[one, other], np.r_[other, one]
+
+    def sums(values: np.ndarray) -> _Sums:
+        loss, squared_error = values[row > width] if len(values) else (0.0, 0.0)
+        curvature = np.tile(values[inner], 2)
+        return _Sums(loss, squared_error, values[row == width], *both_ways, curvature)
+
+    return used, [sums(values) for values in models]
 
 
 def _describe_labels(examples: DataFrame) -> tuple[int, float, float]:

@@ -10,6 +10,9 @@ from decimal import Decimal
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from airstrata import tables
@@ -20,7 +23,7 @@ from airstrata.models import queries as models
 from airstrata.sources.scratch import Scratch
 from airstrata.sql_statements import statement
 from tests.comparison import run_sql
-from tests.samples import at, bag_of, frame, raw_flights, rows_of, session_settings
+from tests.samples import at, bag_of, count_jobs, frame, raw_flights, rows_of, session_settings
 
 JUNE = date(2024, 6, 1)
 
@@ -307,3 +310,29 @@ def test_series_worked_out_by_day_equal_whole_ones_despite_gaps(spark):
     found = faults._series(frame(spark, schema, rows), Scratch(spark))
     columns = ["measure", "local_time", "previous.low", "rolling_median"]
     assert bag_of(found, *columns) == dict.fromkeys(expected, 1)
+
+
+def test_the_cancellation_model_needs_few_passes_over_the_flights(spark, with_weather):
+    assert count_jobs(spark, lambda: flight_outcomes.predict_cancellation(with_weather, JUNE)) < 60
+
+
+@pytest.mark.parametrize("logistic", [True, False])
+@pytest.mark.parametrize("penalty", linear.PENALTIES[-2:])
+def test_newton_steps_reach_the_model_that_spark_ml_finds(spark, monkeypatch, logistic, penalty):
+    monkeypatch.setattr(linear, "PENALTIES", [penalty])
+    number, slot = F.col("id") % 11 / 2, (F.col("id") % 3).cast("int")
+    label = F.pmod(F.xxhash64("id"), F.lit(20)) < 2 * number + 3 * slot
+    rows = spark.range(900, numPartitions=1).select(
+        label.cast("double").alias("label"),
+        F.struct(number, F.lit(7.0)).alias("numbers"),
+        F.struct(F.struct(slot.alias("slot"), F.lit(1.0).alias("amount"))).alias("codes"),
+        array_to_vector(F.array(number, *((slot == n).cast("int") for n in range(3)))).alias("x"),
+    )
+    rate = sum(penalty.rates(900, rows.agg(F.stddev_pop("label")).first()[0]))
+    model = (LogisticRegression if logistic else LinearRegression)(
+        featuresCol="x", regParam=rate, elasticNetParam=penalty.lasso_share, tol=1e-10
+    ).fit(rows)
+    expected = vector_to_array(F.col("probability"))[1] if logistic else F.col("prediction")
+    predict = linear.fit_with_best_penalty(rows, F.lit(True), logistic)
+    scored = predict(model.transform(rows).withColumn("expected", expected))
+    assert scored.agg(F.max(F.abs(F.col("prediction") - F.col("expected")))).first()[0] < 1e-4
