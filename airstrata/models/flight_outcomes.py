@@ -58,11 +58,12 @@ def predict_arrival_delay(with_weather: DataFrame, score_from: date) -> DataFram
     The model learns the minutes that flights make up or lose on their way.
     """
     delay = F.col("dep_delay_min")
-    rows = _with_features(_timed_departures(with_weather), lateness=_clip(delay, -60, 180))
     change = F.col("arr_delay_min").cast("double") - delay
-    past, future = _split(rows.withColumn("label", change), score_from)
+    past, future = _split(_timed_departures(with_weather).withColumn("label", change), score_from)
     if credible := past.agg(F.percentile("label", CREDIBLE_QUANTILES)).first()[0]:
         past = past.withColumn("label", _clip(F.col("label"), *credible))
+    lateness = _clip(delay, -60, 180)
+    past, future = (_with_features(rows, lateness=lateness) for rows in (past, future))
     future = fit_with_best_penalty(past, _is_held_out(score_from), logistic=False)(future)
     predicted = F.round(delay + F.col("prediction"), DIGITS).alias("predicted_arr_delay")
     return future.select(*FLIGHT, "dep_delay_min", "arr_delay_min", predicted)

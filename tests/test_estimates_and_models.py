@@ -336,3 +336,7 @@ def test_newton_steps_reach_the_model_that_spark_ml_finds(spark, monkeypatch, lo
     predict = linear.fit_with_best_penalty(rows, F.lit(True), logistic)
     scored = predict(model.transform(rows).withColumn("expected", expected))
     assert scored.agg(F.max(F.abs(F.col("prediction") - F.col("expected")))).first()[0] < 1e-4
+
+
+def test_the_arrival_model_needs_few_passes_over_the_flights(spark, with_weather):
+    assert count_jobs(spark, lambda: flight_outcomes.predict_arrival_delay(with_weather, JUNE)) < 30
