@@ -12,6 +12,7 @@ from airstrata.plans.flights import NATURAL_KEY, rounded, screen_flights
 from airstrata.plans.quarantine import Screened, add_to_quarantine
 from airstrata.session import run_together
 from airstrata.settings import REPORTING_PERIOD, Period
+from airstrata.sources.scratch import Scratch
 from airstrata.warehouse import LOAD_TIME, Load, Table, Warehouse
 
 # What a correction can change. Between reports of one load, the smallest in this order wins.
@@ -70,10 +71,29 @@ def merge_flight_reports(
     run_together(
         warehouse.spark,
         lambda: add_to_quarantine(warehouse, LATEST_FLIGHTS, rejected, load),
-        lambda: warehouse.upsert(LATEST_FLIGHTS, rows, latest_per_flight, load),
+        lambda: _merge_latest(warehouse, rows, load),
     )
 
 
+def _merge_latest(warehouse: Warehouse, rows: DataFrame, load: Load) -> None:
+    """Weigh the new rows against the stored flights that they name; the others are only copied.
+
+    Flights are picked by a hash of their key. One that is picked in vain comes out unchanged.
+    """
+    table, key_hash = LATEST_FLIGHTS, F.xxhash64(*NATURAL_KEY)
+    with Scratch(warehouse.spark, "reports") as scratch:
+        rows = scratch.materialize(rows)
+        months = table.months_of(rows)
+        untouched = table.empty(warehouse.spark)
+        if held := sorted(set(months) & set(warehouse.months(table))):
+            named = rows.where(table.month().isin(held)).select(key_hash.alias("named"))
+            named, stored = scratch.materialize(named.distinct()), warehouse.read(table, held)
+            untouched = stored.join(named, key_hash == F.col("named"), "left_anti")
+            rows = stored.join(named, key_hash == F.col("named"), "left_semi").unionByName(rows)
+        merged = untouched.unionByName(latest_per_flight(rows))
+        warehouse.replace_months(table, merged, months, load)
+
+
 def load_changes(raw: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
     """For each load, how many of its flights were new, late, corrected or merely sent again."""
     winners = (

@@ -234,3 +234,19 @@ def test_a_retraction_names_the_former_keys_without_carrying_them_along(spark, w
     assert reopened.columns == [*weather.READING, "old_effective_to_dttm"]
     may = utc("05-01 00:00"), utc("06-01 00:00")
     assert bag_of(weather_changes.retract_loads(warehouse, *may, scratch), "old_hash_key") == keys
+
+
+def test_a_correction_is_weighed_only_against_its_own_flight(spark, warehouse, monkeypatch):
+    numbers = ({"carrier_flight_num": str(number)} for number in range(100, 120))
+    corrections.merge_flight_reports(warehouse, raw_flights(spark, *numbers), Load())
+    weighed, latest_per_flight = [], corrections.latest_per_flight
+
+    def watched(reports):
+        weighed.append(reports.count())
+        return latest_per_flight(reports)
+
+    monkeypatch.setattr(corrections, "latest_per_flight", watched)
+    correction = {"dep_delay_min": 5.0, "processed_dttm": utc("08-05 00:00")}
+    corrections.merge_flight_reports(warehouse, raw_flights(spark, correction), Load())
+    stored = warehouse.read(corrections.LATEST_FLIGHTS)
+    assert weighed == [2] and bag_of(stored, "dep_delay_min") == {(None,): 19, (5,): 1}
