@@ -340,3 +340,7 @@ def test_newton_steps_reach_the_model_that_spark_ml_finds(spark, monkeypatch, lo
 
 def test_the_arrival_model_needs_few_passes_over_the_flights(spark, with_weather):
     assert count_jobs(spark, lambda: flight_outcomes.predict_arrival_delay(with_weather, JUNE)) < 30
+
+
+def test_the_delay_model_needs_few_passes_over_the_flights(spark, with_weather):
+    assert count_jobs(spark, lambda: flight_outcomes.predict_departure_delay(with_weather, JUNE)) < 60
