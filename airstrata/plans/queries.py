@@ -351,7 +351,8 @@ def upsert_latest_flights(spark: SparkSession, folder: str) -> DataFrame:
     """Each flight as last reported, after merging the raw flights one load month at a time."""
     extract = Extract(spark, folder)
     warehouse = extract.new_warehouse()
-    loads = Table("ods.flight_loads", tables.RAW_FLIGHTS.columns, partitioned_by_month_of=LOAD_TIME)
+    by_load_month = {"partitioned_by_month_of": LOAD_TIME, "read_date": None}
+    loads = replace(tables.RAW_FLIGHTS, name="ods.flight_loads", **by_load_month)
     warehouse.replace(loads, extract.raw(tables.RAW_FLIGHTS))
     for month in warehouse.months(loads):
         batch = warehouse.read(loads, [month])

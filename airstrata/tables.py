@@ -106,6 +106,7 @@ RAW_FLIGHTS = Table(
     {**FLIGHT_FORMAT.fields, **_LINEAGE},
     partitioned_by_month_of="flight_dt",
     read_date=parse_month_first_date,
+    rebalanced_by=["flight_dt", "carrier_code"],
 )
 RAW_AIRPORTS = Table("ods.airports_data", {**AIRPORT_FORMAT.fields, **_LINEAGE})
 RAW_WEATHER = Table(

@@ -389,6 +389,8 @@ def _write_parquet(
     levels = {MONTH_COLUMN: table.month()} if table.partitioned_by_month_of else {}
     if part is not None:
         levels[PART_COLUMN] = part
+    if table.rebalanced_by:
+        rows = rows.hint("rebalance", *table.rebalanced_by)
     if order := [*levels, *table.sorted_by]:
         rows = rows.withColumns(levels).sortWithinPartitions(*order)
     rows.write.parquet(draft.uri, partitionBy=list(levels))

@@ -35,6 +35,8 @@ class Table:
             be replaced alone. Rows with equal keys must fall into the same month.
         read_date: How to read that column, if it is text.
         sorted_by: Columns by which each file is sorted, so that filters on them skip most of it.
+        rebalanced_by: Columns by which a load is dealt into tasks of bounded size before it is
+            sorted into months. It is for wide rows that come straight from a scan of files.
     """
 
     name: str
@@ -48,6 +50,7 @@ class Table:
     partitioned_by_month_of: str | None = None
     read_date: Callable[[Column], Column] | None = None
     sorted_by: Sequence[str] = ()
+    rebalanced_by: Sequence[str] = ()
 
     def __str__(self) -> str:
         return self.name

@@ -168,3 +168,11 @@ def test_an_empty_span_does_not_search_the_touched_days(spark):
     start = shift(wall_clock("2024-01-01"), F.col("id"), "HOUR")
     counted = days_within(shift(start, 1, "DAY"), start)
     assert spark.range(3).withColumn("days", days).select(counted).collect() == [(0,)] * 3
+
+
+def test_one_large_split_of_raw_flights_is_sorted_by_several_tasks(spark, warehouse):
+    day = F.format_string("3/%d/2024", F.col("id") % 31 + 1).alias("flight_dt")
+    with session_settings(spark, AS_IF_LARGE):
+        warehouse.replace(tables.RAW_FLIGHTS, spark.range(3100, numPartitions=1).select(day))
+    files = warehouse.read(tables.RAW_FLIGHTS).groupBy("_metadata.file_path").count()
+    assert files.agg(F.sum("count"), F.max("count") < 1000).first() == (3100, True)
