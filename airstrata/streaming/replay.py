@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from airstrata.operators.projection import evaluate_once
 from airstrata.sources.folders import Folder
 from airstrata.sources.lines import unpack_archive
 from airstrata.warehouse import LOAD_TIME
@@ -25,16 +26,20 @@ class Deliveries:
 
     @classmethod
     def of_raw_rows(cls, raw: DataFrame, parent: Folder) -> Deliveries:
-        """Split a raw table into deliveries of similar size, in the order of its load times."""
+        """Split a raw table into deliveries of similar size, in the order of its load times.
+
+        Each is written by a scan of its own, since writing all at once would sort whole splits.
+        """
         # A millisecond of scatter lets a cut fall inside a load that holds much of the table.
-        loaded = F.unix_micros(LOAD_TIME) + F.monotonically_increasing_id() % 1000
-        ordered = raw.withColumn("loaded", loaded)
+        loaded = F.unix_micros(LOAD_TIME) + F.pmod(F.xxhash64(*raw.columns), F.lit(1000))
         shares = [number / DELIVERIES for number in range(1, DELIVERIES)]
-        cuts = ordered.agg(F.percentile_approx("loaded", shares, 100)).first()[0] or []
-        delivery = sum(((F.col("loaded") > cut).cast("int") for cut in cuts), F.lit(0))
+        cuts = raw.agg(F.percentile_approx(loaded, shares, 100)).first()[0] or []
+        delivery = F.zeroifnull(sum(((loaded > cut).cast("int") for cut in cuts), F.lit(0)))
+        rows = evaluate_once(raw, {"delivery": delivery})
         deliveries = cls(parent)
-        rows = ordered.withColumn("delivery", delivery).drop("loaded")
-        rows.write.parquet(deliveries._waiting.uri, partitionBy="delivery")
+        for number in range(DELIVERIES):
+            target = deliveries._waiting / f"delivery={number}"
+            rows.where(F.col("delivery") == number).drop("delivery").write.parquet(target.uri)
         return deliveries
 
     @classmethod

@@ -6,10 +6,13 @@ import shutil
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from airstrata import tables
 from airstrata.plans import flights
+from airstrata.sources.scratch import Scratch
 from airstrata.streaming import loads, monitors, sink
+from airstrata.streaming.replay import DELIVERIES, Deliveries
 from airstrata.warehouse import Warehouse
 from tests.samples import FLIGHT_LINES, at, bag_of, raw_flights, rows_of, write_file
 
@@ -117,3 +120,14 @@ def test_a_malformed_file_is_recorded_and_does_not_stop_the_stream(warehouse, tm
         ("loaded", None),
         ("rejected", 2),
     ]
+
+
+def test_deliveries_hold_every_row_once_and_are_not_sorted_into_folders(spark, monkeypatch):
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: write(writer, path))
+    raw = raw_flights(spark, *({"carrier_flight_num": str(number % 80)} for number in range(90)))
+    deliveries, landed = Deliveries.of_raw_rows(raw, Scratch(spark)), []
+    for number in range(DELIVERIES):
+        deliveries.land(number)
+        landed.append(bag_of(spark.read.parquet(deliveries.watched.uri, recursiveFileLookup=True)))
+    assert landed[0] and landed[0] < landed[1] < landed[2] == bag_of(raw)
