@@ -92,15 +92,20 @@ def encode_normalized(vocabulary: Vocabulary, texts: Iterable[bytes]) -> pa.Arra
 
 
 def encode_in_slices(vocabulary: Vocabulary, texts: Iterable[bytes]) -> Iterator[pa.Array]:
-    """``encode_normalized`` for about ``SLICE_BYTES`` at a time, which bounds the memory."""
+    """``encode_normalized`` for about ``SLICE_BYTES`` at a time, which bounds the memory.
+
+    Workers outlive their tasks, so what a slice needed is given back rather than kept for reuse.
+    """
     waiting, size = [], 0
     for text in texts:
         if size > SLICE_BYTES:
             yield _encode_slice(vocabulary, waiting)
             waiting, size = [], 0
+            pa.default_memory_pool().release_unused()
         waiting.append(text)
         size += len(text)
     yield _encode_slice(vocabulary, waiting)
+    pa.default_memory_pool().release_unused()
 
 
 def _encode_slice(vocabulary: Vocabulary, texts: list[bytes]) -> pa.Array:

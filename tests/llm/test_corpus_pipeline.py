@@ -1,12 +1,13 @@
 from __future__ import annotations
 
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 
 import corpus_pipeline
 from airstrata.llm.corpus import read_table
-from airstrata.llm.vocabulary import load_vocabulary
+from airstrata.llm.vocabulary import encode_in_slices, load_vocabulary
 from airstrata.sources.scratch import materialize
 from tests.llm.samples import DOCUMENTS, frame, prose
 
@@ -48,3 +49,11 @@ def test_a_run_ends_in_ids_that_decode_again(spark, data_dir):
     rows = corpus_pipeline.run(spark, str(data_dir / "sf0.001")).collect()
     assert all(row.round_trip and row.n_tokens > 0 for row in rows)
     assert set(Counter(row.doc_id for row in rows).values()) == {1, 2}
+
+
+def test_encoding_gives_its_memory_back_after_every_slice(monkeypatch):
+    pool = Mock()
+    monkeypatch.setattr("pyarrow.default_memory_pool", lambda: pool)
+    monkeypatch.setattr("airstrata.llm.vocabulary.SLICE_BYTES", 3)
+    slices = list(encode_in_slices(load_vocabulary(), [b"first", b"second", b"third"]))
+    assert pool.release_unused.call_count == len(slices) == 3
