@@ -30,6 +30,12 @@ WEATHER_AT_DEPARTURE = (
     "description_rain",
     "horiz_vision",
 )
+READ_FROM_HISTORY = (
+    "airport_rk",
+    "effective_from_dttm",
+    "effective_to_dttm",
+    *WEATHER_AT_DEPARTURE,
+)
 NUMERIC_WEATHER = ("air_temperature", "humidity", "wind_speed", "horiz_vision")
 AT_STATION = Timeline(["station"], "scheduled_dep")
 

@@ -190,11 +190,12 @@ def _departures_and_history(extract: Extract) -> list[DataFrame]:
     """Both are read several times by the joins in time, so they are staged once and stored."""
     at_stations = departures.departures_at_stations(extract.staged_flights(), extract.dictionary())
     store = extract.scratch.materialize
-    return run_together(
-        extract.spark,
-        lambda: store(at_stations),
-        lambda: store(weather.weather_history(store(extract.staged_weather())).accepted),
-    )
+
+    def stored_history() -> DataFrame:
+        history = weather.weather_history(store(extract.staged_weather())).accepted
+        return store(history.select(*departures.READ_FROM_HISTORY))
+
+    return run_together(extract.spark, lambda: store(at_stations), stored_history)
 
 
 def _legs(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,8 +21,9 @@ from airstrata.marts.departures import (
     STRONG_WIND_METRES_PER_SECOND,
 )
 from airstrata.models.linear import CODE_SLOTS, fit_with_best_penalty
-from airstrata.operators.projection import evaluate_once
+from airstrata.operators.joins import lookup
 from airstrata.settings import DELAYED_FROM_MINUTES
+from airstrata.sources.scratch import materialize
 
 FLIGHT = ("carrier_code", "carrier_flight_num", "origin_airport_dk", "scheduled_dep")
 CODES = ("carrier_code", "origin_airport_dk", "dest_airport_dk")
@@ -99,19 +100,23 @@ def _with_features(rows: DataFrame, **further: Column) -> DataFrame:
         **further,
     }
     numbers = (F.zeroifnull(value.cast("double")).alias(name) for name, value in measured.items())
-    hasher = FeatureHasher(inputCols=list(CODES), outputCol="hashed", numFeatures=CODE_SLOTS)
-    hashed = F.unwrap_udt("hashed")
-    codes = (
-        F.struct(
-            F.zeroifnull(F.get("entries.indices", place)).alias("slot"),
-            F.zeroifnull(F.get("entries.values", place)).alias("amount"),
-        )
-        for place in range(len(CODES))
-    )
-    rows = evaluate_once(hasher.transform(rows), {"entries": hashed})
+    slots, codes = materialize(_code_slots(rows)), []
+    for code in CODES:
+        rows = lookup(rows, slots.select(code, F.col("slot").alias(f"{code}_slot")), [code])
+        slot = F.col(f"{code}_slot")
+        amount = slot.isNotNull().cast("double")
+        codes.append(F.struct(F.zeroifnull(slot).alias("slot"), amount.alias("amount")))
     return rows.withColumns({"numbers": F.struct(*numbers), "codes": F.struct(*codes)})
 
 
+def _code_slots(rows: DataFrame) -> DataFrame:
+    """Each code, alone in its row, with its ``slot``. Hashing every flight is far slower."""
+    distinct = rows.groupingSets([[code] for code in CODES], *CODES).count()
+    hasher = FeatureHasher(inputCols=list(CODES), outputCol="hashed", numFeatures=CODE_SLOTS)
+    slot = F.get(F.unwrap_udt("hashed")["indices"], 0)
+    return hasher.transform(distinct).select(*CODES, slot.alias("slot"))
+
+
 def _timed_departures(with_weather: DataFrame) -> DataFrame:
     return with_weather.where(measures.is_flown()).dropna(subset=["scheduled_dep", "dep_delay_min"])
 

@@ -4,17 +4,22 @@ Examples have a ``label``, a struct of ``numbers``, and a struct of ``codes``, e
 ``slot`` and its ``amount``. One pass over all examples sums the slope and curvature of the loss for
 all penalties at once, and a handful of passes suffice. Only those sums reach the driver: at most
 one for each pair of weights, however many examples there are.
+
+Handing single rows to Python costs far more than the sums do. So the examples make that trip once,
+and are stored in compressed blocks of columns, which every later pass hands over as they are.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import count, islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +32,10 @@ SETTLED = 1e-9
 STEPS_BETWEEN_PASSES = 3000
 BATCHES_AT_A_TIME = 16
 CODE_SLOTS = 2**13
+BLOCK_SCHEMA = (
+    "is_held_out boolean, size bigint, label_sum double, label_squares double, "
+    "lowest_label double, highest_label double, examples binary"
+)
 
 Predictor = Callable[[DataFrame], DataFrame]
 
@@ -88,16 +97,17 @@ def fit_with_best_penalty(examples: DataFrame, is_held_out: Column, logistic: bo
     flat = {f"number_{place}": number for place, number in enumerate(numbers)}
     for place, code in enumerate(codes):
         flat |= {f"slot_{place}": code["slot"], f"amount_{place}": code["amount"]}
-    flat |= {"label": F.col("label"), "is_held_out": is_held_out}
+    flat |= {"label": F.col("label")}
+    width = 1 + len(numbers) + CODE_SLOTS
     with Scratch(examples.sparkSession, "examples") as scratch:
-        stored = scratch.materialize(examples.select(*(v.alias(name) for name, v in flat.items())))
-        trials = _fit(stored.where("NOT is_held_out"), PENALTIES, logistic)
+        stored = scratch.materialize(_in_blocks(examples, flat, is_held_out))
+        trials = _fit(stored.where("NOT is_held_out"), PENALTIES, width, logistic)
         held_out = stored.where("is_held_out")
-        size = max(held_out.count(), 1)
+        size = max(_describe_labels(held_out)[0], 1)
         # Equal models must tie whatever the order in which tasks add up.
         _, totals = _sum_up(held_out, trials, logistic)
         errors = [round(sums.squared_error / size, 9) for sums in totals]
-        (weights,) = _fit(stored, [PENALTIES[errors.index(min(errors))]], logistic).tolist()
+        (weights,) = _fit(stored, [PENALTIES[errors.index(min(errors))]], width, logistic).tolist()
 
     by_slot = ",".join(map(repr, weights[-CODE_SLOTS:]))
     by_slot = F.split(F.lit(by_slot), ",").cast("array<double>")
@@ -111,11 +121,43 @@ def _fields(rows: DataFrame, struct: str) -> list[Column]:
     return [F.col(struct)[name] for name in rows.schema[struct].dataType.names]
 
 
-def _fit(examples: DataFrame, penalties: Sequence[Penalty], logistic: bool) -> np.ndarray:
+def _in_blocks(examples: DataFrame, flat: Mapping[str, Column], is_held_out: Column) -> DataFrame:
+    """One row per block of a task's examples. Held-out examples share no block with others."""
+    names, at_a_time = list(flat), BATCHES_AT_A_TIME
+
+    def block(values: pa.ChunkedArray, side: pa.Array) -> pa.RecordBatch:
+        columns = dict(zip(names, pc.list_flatten(values).to_numpy().reshape(-1, len(names)).T))
+        label, packed = columns["label"], pa.BufferOutputStream()
+        pq.write_table(pa.table(columns), packed, write_statistics=False)
+        return pa.record_batch(
+            {
+                "is_held_out": side,
+                "size": [len(label)],
+                "label_sum": [label.sum()],
+                "label_squares": [label @ label],
+                "lowest_label": [label.min()],
+                "highest_label": [label.max()],
+                "examples": [packed.getvalue().to_pybytes()],
+            }
+        )
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(batches, at_a_time)):
+            values, held_out = pa.Table.from_batches(some).columns
+            sides = held_out.unique()
+            for side in (sides.slice(place, 1) for place in range(len(sides))):
+                yield block(values.filter(pc.is_in(held_out, side)), side)
+
+    # One array reaches Python faster than as many columns.
+    values = F.array(*(value.cast("double") for value in flat.values()))
+    rows = examples.select(values.alias("values"), is_held_out.alias("is_held_out"))
+    return rows.mapInArrow(pack, BLOCK_SCHEMA)
+
+
+def _fit(blocks: DataFrame, penalties: Sequence[Penalty], width: int, logistic: bool) -> np.ndarray:
     """One row of weights per penalty: the intercept, then the numbers', then the slots'."""
-    size, mean, spread = _describe_labels(examples)
-    n_numbers = sum(name.startswith("number_") for name in examples.columns)
-    weights = np.zeros((len(penalties), 1 + n_numbers + CODE_SLOTS))
+    size, mean, spread = _describe_labels(blocks)
+    weights = np.zeros((len(penalties), width))
     if logistic and not spread:
         mean = (mean * size + 1) / (size + 2)
     weights[:, 0] = math.log(mean / (1 - mean)) if logistic else mean
@@ -126,7 +168,7 @@ def _fit(examples: DataFrame, penalties: Sequence[Penalty], logistic: bool) -> n
     best, lowest = weights.copy(), [math.inf] * len(penalties)
     for passes in count(1):
         require_convergence(passes, GIVE_UP_AFTER)
-        used, totals = _sum_up(examples, weights[unsettled], logistic)
+        used, totals = _sum_up(blocks, weights[unsettled], logistic)
         if passes == 1:
             # All examples still have the same curvature, so it shows the features' variances.
             variance = totals[0].moments()[1] / (size - 1) / (mean * (1 - mean) if logistic else 1)
@@ -181,16 +223,20 @@ def _newton_step(sums: _Sums, now: np.ndarray, lasso: np.ndarray, ridge: np.ndar
 
 
 def _sum_up(
-    examples: DataFrame, weights: np.ndarray, logistic: bool
+    blocks: DataFrame, weights: np.ndarray, logistic: bool
 ) -> tuple[np.ndarray, list[_Sums]]:
     """One pass: the weights that the examples use, and each model's totals over those weights.
 
     Tasks fill the cells of a table with one row and column per weight, which plus its transpose is
     the curvature. One more row holds the slope, and a last one the loss and the squared error.
     """
-    width, at_a_time = weights.shape[1], BATCHES_AT_A_TIME
+    width = weights.shape[1]
     names = [f"model_{number}" for number in range(len(weights))]
 
+    def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        encoded = pa.array(values).dictionary_encode()
+        return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+
     def cells_of(rows: pa.Table) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
         def columns(kind: str) -> list[np.ndarray]:
             return [rows[name].to_numpy() for name in rows.column_names if name.startswith(kind)]
@@ -212,23 +258,29 @@ def _sum_up(
         yield width * width + dense, error @ numbers.T
         yield np.add.outer(dense * width, dense), [(numbers * b) @ numbers.T / 2 for b in bend]
         for place, (slot, amount) in enumerate(codes):
-            seen, index = np.unique(slot, return_inverse=True)
+            seen, index = numbered(slot)
             bent = bend * amount
             yield width * width + seen, [np.bincount(index, e * amount) for e in error]
             yield seen * width + seen, [np.bincount(index, b * amount) / 2 for b in bent]
             mixed = [[np.bincount(index, b * number) for number in numbers] for b in bent]
             yield np.add.outer(dense * width, seen), mixed
             for other_slot, other_amount in codes[:place]:
-                pairs, index = np.unique(slot * width + other_slot, return_inverse=True)
+                pairs, index = numbered(slot * width + other_slot)
                 yield pairs, [np.bincount(index, b * other_amount) for b in bent]
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while some := list(islice(batches, at_a_time)):
-            for cells, values in cells_of(pa.Table.from_batches(some)):
-                yield pa.record_batch([cells.ravel(), *map(np.ravel, values)], ["cell", *names])
+        cells, sums = np.empty(0, np.int64), np.empty((len(names), 0))
+        for block in (block for batch in batches for block in batch["examples"]):
+            rows = pq.ParquetFile(pa.BufferReader(block.as_buffer())).read(use_threads=False)
+            places, values = zip(*cells_of(rows))
+            cells, index = numbered(np.concatenate([cells, *map(np.ravel, places)]))
+            values = np.hstack([sums, *(np.reshape(some, (len(names), -1)) for some in values)])
+            sums = np.array([np.bincount(index, of_model) for of_model in values])
+        yield pa.record_batch([cells, *sums], ["cell", *names])
 
     schema = ", ".join(["cell bigint", *(f"{name} double" for name in names)])
-    totals = examples.mapInArrow(tally, schema).groupBy("cell").sum(*names).toArrow()
+    tallied = blocks.select("examples").mapInArrow(tally, schema)
+    totals = tallied.groupBy("cell").sum(*names).toArrow()
     cells, *models = (column.to_numpy() for column in totals.sort_by("cell").columns)
     row, column = np.divmod(cells, width)
     used, inner = column[row == width], row < width
@@ -243,7 +295,12 @@ def _sum_up(
     return used, [sums(values) for values in models]
 
 
-def _describe_labels(examples: DataFrame) -> tuple[int, float, float]:
+def _describe_labels(blocks: DataFrame) -> tuple[int, float, float]:
     """The number of examples, and the mean and standard deviation of their labels."""
-    count, mean, spread = examples.agg(F.count("*"), F.avg("label"), F.stddev_pop("label")).first()
-    return count, mean or 0.0, spread or 0.0
+    totals = map(F.sum, ("size", "label_sum", "label_squares"))
+    differ = F.min("lowest_label") < F.max("highest_label")
+    size, total, squares, varies = blocks.agg(*totals, differ).first()
+    if not size:
+        return 0, 0.0, 0.0
+    mean = total / size
+    return size, mean, math.sqrt(max(squares / size - mean**2, 0.0)) if varies else 0.0

@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airstrata.functions.timestamps import epoch_seconds, shift
-from airstrata.operators.joins import lookup
 from airstrata.operators.projection import union_all
 
 DAY = "_day"
+EVENTS_PER_SHARE = 100_000
 
 Link = Callable[[Column, Column], Column]
 
@@ -81,28 +81,47 @@ class Timeline:
         """Add to every event the other columns of the latest state at or before its time.
 
         Only ``states`` has to be a series. Events may repeat, and those with a null key or time,
-        or without an earlier state, get nulls. No event is lost or multiplied. States are resolved
-        once per distinct event time, so the cost is linear however dense both sides are.
+        or without an earlier state, get nulls. No event is lost or multiplied.
+
+        Events are shuffled once, to be sorted among their day's states, behind the state with which
+        the day opens. The events of a crowded day are dealt into shares that each get those states.
         """
-        moment = [*self.keys, self.time]
+        moment, day = [*self.keys, self.time], self._day_keys()
         state = F.struct(*(name for name in states.columns if name not in moment))
-        asked = events.select(*moment).dropna().distinct()
-        merged = union_all([states.select(*moment, state.alias("_state")), asked])
-        is_question = F.col("_state").isNull()
-        so_far = self._within_day(is_question).rowsBetween(Window.unboundedPreceding, 0)
-        swept = self._with_day(merged).withColumn("_latest", F.last("_state", True).over(so_far))
-
-        closing = F.max_by("_latest", self.time)
-        earlier_days = self._across_days().rowsBetween(Window.unboundedPreceding, -1)
-        days = swept.groupBy(*self._day_keys()).agg(
-            F.last(closing, True).over(earlier_days).alias("_opening")
+        states = states.dropna(subset=moment).select(*moment, state.alias("_state"))
+        needed = F.ceil(F.count("*") / EVENTS_PER_SHARE)
+        asked = self._by_day(events).agg(needed.alias("_shares"))
+        closings = self._by_day(states).agg(F.max_by("_state", self.time).alias("_state"))
+        earlier_days = Window.partitionBy(*self.keys).orderBy(DAY, F.isnull("_shares"))
+        earlier_days = earlier_days.rowsBetween(Window.unboundedPreceding, 0)
+        openings = (
+            union_all([asked, closings])
+            .withColumn("_state", F.last("_state", True).over(earlier_days))
+            .dropna(subset=["_shares", "_state"])
         )
-        answers = (
-            swept.where(is_question)
-            .join(days, self._day_keys(), "left")
-            .select(*moment, F.coalesce("_latest", "_opening").alias("_state"))
+
+        # There is at most one crowded day for every EVENTS_PER_SHARE events.
+        crowded = asked.where("_shares > 1").select(F.struct(*day).alias("_crowded"), "_shares")
+
+        def with_shares(rows: DataFrame) -> DataFrame:
+            same_day = F.struct(*day) == F.col("_crowded")
+            return self._with_day(rows).join(F.broadcast(crowded), same_day, "left")
+
+        shares = F.coalesce("_shares", F.lit(1))
+        own_share = F.when(shares > 1, F.pmod(F.xxhash64(*events.columns), shares)).otherwise(0)
+        every_share = F.explode(F.sequence(F.lit(0), shares - 1))
+        merged = union_all(
+            [
+                with_shares(events).withColumn("_share", own_share),
+                union_all([with_shares(states), openings]).withColumn("_share", every_share),
+            ]
         )
-        return lookup(events, answers, moment).select(*events.columns, "_state.*")
+        is_event = F.col("_state").isNull()
+        # A sort is fastest if its first column tells most rows apart. Openings have no time.
+        so_far = Window.partitionBy(F.xxhash64(*day, "_share"), *day, "_share")
+        so_far = so_far.orderBy(self.time, is_event).rowsBetween(Window.unboundedPreceding, 0)
+        swept = merged.withColumn("_latest", F.last("_state", True).over(so_far))
+        return swept.where(is_event).select(*events.columns, "_latest.*")
 
     def sliding(
         self, rows: DataFrame, aggregates: Mapping[str, Column], before: int = 0, after: int = 0
@@ -193,8 +212,8 @@ class Timeline:
     def _by_day(self, rows: DataFrame) -> GroupedData:
         return self._with_day(rows).groupBy(*self._day_keys())
 
-    def _within_day(self, *tie_breaks: Column) -> WindowSpec:
-        return Window.partitionBy(*self._day_keys()).orderBy(self.time, *tie_breaks)
+    def _within_day(self) -> WindowSpec:
+        return Window.partitionBy(*self._day_keys()).orderBy(self.time)
 
     def _across_days(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(DAY)

@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
@@ -344,3 +345,38 @@ def test_the_arrival_model_needs_few_passes_over_the_flights(spark, with_weather
 
 def test_the_delay_model_needs_few_passes_over_the_flights(spark, with_weather):
     assert count_jobs(spark, lambda: flight_outcomes.predict_departure_delay(with_weather, JUNE)) < 60
+
+
+def test_every_pass_gets_all_its_examples_in_a_few_blocks(spark, monkeypatch):
+    passes, sum_up = set(), linear._sum_up
+
+    def watched(blocks, weights, logistic):
+        used, totals = sum_up(blocks, weights, logistic)
+        # Under least squares, the intercept's curvature is the number of examples.
+        examples = totals[0].curvature[(totals[0].row == 0) & (totals[0].column == 0)].sum()
+        passes.add((blocks.count(), examples))
+        return used, totals
+
+    monkeypatch.setattr(linear, "_sum_up", watched)
+    monkeypatch.setattr(linear, "BATCHES_AT_A_TIME", 1)
+    number, slot = F.col("id") % 11 / 2, (F.col("id") / 7000).cast("int")
+    rows = spark.range(30_000, numPartitions=1).select(
+        (number + slot + F.col("id") % 2).alias("label"),
+        F.struct(number).alias("numbers"),
+        F.struct(F.struct(slot.alias("slot"), F.lit(1.0).alias("amount"))).alias("codes"),
+        F.when(F.col("id") % 10 > 0, F.col("id") % 10 > 7).alias("is_recent"),
+    )
+    linear.fit_with_best_penalty(rows, F.col("is_recent"), logistic=False)
+    assert passes == {(3, 21_000), (3, 6_000), (9, 30_000)}
+
+
+def test_codes_hashed_once_get_the_slots_that_hashing_each_flight_gives(with_weather):
+    size, codes = linear.CODE_SLOTS, list(flight_outcomes.CODES)
+    no_carrier = with_weather.limit(3).withColumn("carrier_code", F.lit(None).cast("string"))
+    flights = with_weather.dropDuplicates(codes).unionByName(no_carrier)
+    hasher = FeatureHasher(inputCols=codes, outputCol="expected", numFeatures=size)
+    rows = hasher.transform(flight_outcomes._with_features(flights)).collect()
+    assert len(rows) == flights.count()
+    for row in rows:
+        slots, amounts = zip(*row.codes)
+        assert (np.bincount(slots, amounts, size) == row.expected.toArray()).all()

@@ -12,6 +12,7 @@ from airstrata import tables
 from airstrata.extract import Extract
 from airstrata.functions.timestamps import shift, wall_clock
 from airstrata.marts import queries as marts
+from airstrata.operators import timeline
 from airstrata.operators.history import with_validity
 from airstrata.operators.joins import lookup
 from airstrata.operators.timeline import Timeline, days_within
@@ -109,6 +110,42 @@ def test_the_history_of_a_hot_station_is_spread_over_tasks(spark, seconds_apart)
         assert largest_share(with_validity(readings, Timeline(["key"], "time"), ["id"], "to")) < 0.1
 
 
+def test_the_as_of_join_sorts_its_events_once_and_joins_nothing_back(spark):
+    time = shift(wall_clock("2024-01-01"), F.col("id"), "MINUTE")
+    states = hot_keyed(spark).withColumn("time", time)
+    events = states.withColumnRenamed("id", "event")
+    with session_settings(spark, AS_IF_LARGE):
+        plan = plan_of(Timeline(["key"], "time").as_of_join(events, states))
+    assert "SortMergeJoin" not in plan and plan.count("Window [") == 2
+
+
+@pytest.mark.parametrize("hot_key", [0, None])
+@pytest.mark.parametrize("hour, latest", [(25, 20), (30, 30), (None, None)])
+def test_the_as_of_join_spreads_a_crowded_moment(spark, monkeypatch, hot_key, hour, latest):
+    monkeypatch.setattr(timeline, "EVENTS_PER_SHARE", 500)
+    start = wall_clock("2024-01-01")
+    states = spark.range(0, 50, 10).withColumns(
+        {"key": F.lit(0), "time": shift(start, F.col("id"), "HOUR")}
+    )
+    events = spark.range(ROWS).select(
+        F.col("id").alias("event"),
+        F.lit(hot_key).cast("int").alias("key"),
+        shift(start, hour, "HOUR").alias("time"),
+    )
+    with session_settings(spark, AS_IF_LARGE):
+        joined = Timeline(["key"], "time").as_of_join(events, states)
+        assert largest_share(joined) < 0.1
+        found = joined.toArrow()
+    assert sorted(found["event"].to_pylist()) == list(range(ROWS))
+    assert found["id"].unique().to_pylist() == [None if hot_key is None else latest]
+
+
+def test_departures_are_matched_with_a_history_of_only_the_columns_they_read(spark, odd_extract):
+    _, history = marts._departures_and_history(Extract(spark, odd_extract))
+    stored = spark.read.parquet(*history.inputFiles()).columns
+    assert "horiz_vision" in stored and not {"hash_key", "pressure_sea"} & set(stored)
+
+
 def test_the_as_of_join_reads_each_raw_table_once(spark, odd_extract, monkeypatch):
     plans_run, materialize = [], Scratch.materialize
 
